@@ -1,0 +1,74 @@
+"""Moving an older star's fact onto the current surrogate keys.
+
+Keys follow the file order of each load, so the same id means different things in two stars. The
+only bridge is the natural key, and in a star loaded without constraints even that may be in doubt.
+"""
+
+from collections.abc import Iterable, Mapping
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from aeromart.functions.predicates import all_present, first_that_holds
+from aeromart.operators.joins import look_up
+from aeromart.plans.dimensions import code_dimension
+from aeromart.plans.facts import CODE_KEYS, DELAYS, MEASURES, OTHER_VALUES, with_code_keys
+from aeromart.schema import D_AIRLINES, D_AIRPORTS, F_FLIGHTS, Table
+from aeromart.sources.inputs import AIRLINES, AIRPORTS, LEGACY_TABLES, read_input, read_legacy_star
+from aeromart.sources.scratch import materialize
+from aeromart.sources.warehouse import Warehouse
+
+# The column that holds what each foreign key of the fact stands for.
+MEANINGS = {
+    "time_id": "flight_date",
+    "airline_id": "airline",
+    "origin_airport_id": "origin_airport",
+    "destination_airport_id": "destination_airport",
+}
+
+_LEGACY_IDS = {name: f"legacy_{name}" for name in ("flight_id", *MEANINGS)}
+_VALUES = {name: LEGACY_TABLES[F_FLIGHTS].columns[name] for name in (*MEASURES, *OTHER_VALUES)}
+
+REKEYED_FLIGHTS = Table(
+    "rekeyed_flights",
+    {"legacy_flight_id": "bigint", "flight_date": "date", **dict.fromkeys(CODE_KEYS, "int"), **_VALUES},
+)
+UNMOVED_FLIGHTS = Table(
+    "unmoved_flights", {**dict.fromkeys(_LEGACY_IDS.values(), "bigint"), **_VALUES, "reason": "string"}
+)
+
+
+def with_legacy_meanings(legacy: Mapping[Table, DataFrame], foreign_keys: Iterable[str] = MEANINGS) -> DataFrame:
+    """The distinct legacy facts, with the date or code that each of the given ids stands for.
+
+    It is null unless the id's dimension rows hold exactly one distinct non-null value.
+    """
+    facts = legacy[F_FLIGHTS].distinct()
+    for column in foreign_keys:
+        table = F_FLIGHTS.foreign_keys[column]
+        lowest, highest = F.min(table.natural_key), F.max(table.natural_key)
+        certain = legacy[table].groupBy(table.primary_key).agg(F.when(lowest == highest, lowest).alias("meaning"))
+        facts = look_up(facts, column, certain, table.primary_key, {MEANINGS[column]: "meaning"})
+    return facts
+
+
+def rekey_legacy_facts(
+    warehouse: Warehouse, legacy: Mapping[Table, DataFrame], d_airlines: DataFrame, d_airports: DataFrame
+) -> None:
+    """Store the legacy facts under the given dimensions' keys, and quarantine the rest with a reason."""
+    keyed = with_code_keys(with_legacy_meanings(legacy).withColumnsRenamed(_LEGACY_IDS), d_airlines, d_airports)
+    faults = {f"unresolved_{column}": F.isnull(meaning) for column, meaning in MEANINGS.items()}
+    faults |= {f"unlisted_{MEANINGS[key]}": F.isnull(key) for key in CODE_KEYS}
+    judged = materialize(keyed.withColumn("reason", first_that_holds(faults)))
+    with warehouse.transaction():
+        warehouse.replace(REKEYED_FLIGHTS, judged.where(F.isnull("reason")))
+        warehouse.replace(UNMOVED_FLIGHTS, judged.where(all_present("reason")))
+
+
+def legacy_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the legacy fact onto the keys of the current code lists; returns the rows that could move."""
+    warehouse = Warehouse.temporary(spark)
+    d_airlines = code_dimension(read_input(spark, data_dir, AIRLINES), D_AIRLINES)
+    d_airports = code_dimension(read_input(spark, data_dir, AIRPORTS), D_AIRPORTS)
+    rekey_legacy_facts(warehouse, read_legacy_star(spark, data_dir), d_airlines, d_airports)
+    return warehouse.read(REKEYED_FLIGHTS).select("legacy_flight_id", "flight_date", *CODE_KEYS, *DELAYS)
