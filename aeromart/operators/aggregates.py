@@ -49,6 +49,11 @@ def most_frequent(value: str, count: str) -> Column:
     return F.min_by(value, F.struct(-F.col(count), value))
 
 
+def varies(value: Column | str) -> Column:
+    """Aggregate: whether the values are not all equal. A variance can miss zero by a rounding error; this cannot."""
+    return F.min(value) < F.max(value)
+
+
 def with_percentiles(counts: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
     """Add each group's exact percentiles to a table of values and their ``count``.
 

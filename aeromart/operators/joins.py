@@ -44,9 +44,9 @@ def keep_listed(rows: DataFrame, column: str, listing: DataFrame, key: str) -> D
 def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each row the other columns of the latest version of its key at or before its time.
 
-    Both sides are sorted together and the version is carried forward, so rows are never paired
-    with every version. A key's rows meet in one task: aggregate both sides to one row per key and
-    day, or a similarly coarse time, first.
+    A version without a time holds from the beginning. Both sides are sorted together and the version
+    is carried forward, so rows are never paired with every version. A key's rows meet in one task:
+    aggregate both sides to one row per key and day, or a similarly coarse time, first.
     """
     values = [name for name in versions.columns if name not in (*keys, time)]
     packed = versions.select(*keys, time, F.struct(*values).alias("_version"))

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_BITS = 16
 MAX_BLOCK_BITS = 22
+BLOCKS_PER_TASK = 8
 
 
 def number_dimension(rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0) -> DataFrame:
@@ -15,7 +16,7 @@ def number_dimension(rows: DataFrame, order: Sequence[str], name: str, after: Co
     Only for tables with a natural bound, such as a list of short codes or a calendar. Anything that
     grows with the data goes through :func:`number_rows`.
     """
-    return rows.withColumn(name, F.row_number().over(Window.orderBy(*order)) + after)
+    return rows.coalesce(1).withColumn(name, F.row_number().over(Window.orderBy(*order)) + after)
 
 
 def number_rows(
@@ -25,6 +26,7 @@ def number_rows(
     after: int = 0,
     within: Sequence[str] = (),
     block_bits: int = DEFAULT_BLOCK_BITS,
+    block_sizes: DataFrame | None = None,
 ) -> DataFrame:
     """Number rows from ``after + 1`` by a unique integer ``position``, in each ``within`` group.
 
@@ -32,18 +34,27 @@ def number_rows(
     and shifted by the rows in earlier blocks, so the rows are shuffled once and never sorted as a
     whole. Blocks follow from the values alone: none can be hot, and the numbers do not depend on
     how the input is split or on which tasks had to run twice.
+
+    A caller that knows the ``rows`` per group and :func:`block_of` saves a scan by passing them as
+    ``block_sizes``.
     """
-    block = [*within, "_block"]
-    blocked = rows.withColumn("_block", F.shiftright(F.col(position).cast("bigint"), block_bits))
-    offsets = _block_offsets(blocked.groupBy(*block).agg(F.count("*").alias("_rows")), within, block_bits)
+    block = [*within, "block"]
+    blocked = rows.select("*", block_of(position, block_bits))
+    if block_sizes is None:
+        block_sizes = blocked.groupBy(*block).agg(F.count("*").alias("rows"))
     ranked = blocked.withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy(position)))
-    number = F.col("_offset") + F.col("_rank") + after
-    return ranked.join(offsets, block).select(*rows.columns, number.alias(name))
+    shifted = ranked.join(_block_offsets(block_sizes, within, block_bits), block, "left")
+    return shifted.withColumn(name, F.col("_offset") + F.col("_rank") + after).drop("block", "_offset", "_rank")
+
+
+def block_of(position: str, block_bits: int) -> Column:
+    """The ``block`` of ``2 ** block_bits`` consecutive values in which a position lies."""
+    return F.shiftright(F.col(position).cast("bigint"), block_bits).alias("block")
 
 
 def block_bits_for(row_count: int, tasks: int) -> int:
-    """A block size that gives every task a few blocks, up to about one well-sized file per block."""
-    return min(max((row_count // (4 * tasks)).bit_length(), DEFAULT_BLOCK_BITS), MAX_BLOCK_BITS)
+    """A block size that gives every task several blocks, up to about one well-sized file per block."""
+    return min((row_count // (BLOCKS_PER_TASK * tasks)).bit_length(), MAX_BLOCK_BITS)
 
 
 def _block_offsets(blocks: DataFrame, within: Sequence[str], block_bits: int) -> DataFrame:
@@ -55,12 +66,12 @@ def _block_offsets(blocks: DataFrame, within: Sequence[str], block_bits: int) ->
 
     def rows_before(partition: Sequence[str], order: str) -> Column:
         earlier = Window.partitionBy(*partition).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
-        return F.sum("_rows").over(earlier) - F.col("_rows")
+        return F.sum("rows").over(earlier) - F.col("rows")
 
     section = [*within, "_section"]
-    blocks = blocks.withColumn("_section", F.shiftright("_block", (64 - block_bits) // 2))
-    sections = blocks.groupBy(*section).agg(F.sum("_rows").alias("_rows"))
+    blocks = blocks.withColumn("_section", F.shiftright("block", (64 - block_bits) // 2))
+    sections = blocks.groupBy(*section).agg(F.sum("rows").alias("rows"))
     starts = sections.select(*section, rows_before(within, "_section").alias("_start"))
-    inside = blocks.withColumn("_inside", rows_before(section, "_block"))
+    inside = blocks.withColumn("_inside", rows_before(section, "block"))
     offset = F.col("_start") + F.col("_inside")
-    return inside.join(starts, section).select(*within, "_block", offset.alias("_offset"))
+    return inside.join(starts, section, "left").select(*within, "block", offset.alias("_offset"))

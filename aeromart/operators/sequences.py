@@ -5,6 +5,7 @@ last row of each slot then meet in a window over the whole key.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,7 +34,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequ
 
 
 def merge_runs(
-    spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: int, combine: Combiners
+    spans: DataFrame, keys: Sequence[str], start: str, end: str, max_gap: int | timedelta, combine: Combiners
 ) -> DataFrame:
     """Unite each key's spans into maximal runs, in which none starts over ``max_gap`` after the others end.
 

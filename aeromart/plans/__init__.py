@@ -1 +1 @@
-"""The jobs that build the star and keep it current."""
+"""The jobs that build the star and append to it."""

@@ -1,14 +1,17 @@
 """The three dimensions: airlines and airports keyed in file order, and dates keyed in date order."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import calendar_attributes, real_date
 from aeromart.functions.numbers import or_zero
+from aeromart.functions.predicates import all_present
 from aeromart.operators.constraints import enforce
 from aeromart.operators.keys import number_dimension
+from aeromart.operators.parallel import in_parallel
 from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, Table
 from aeromart.sources.inputs import AIRLINES, AIRPORTS, FLIGHTS, read_input
 from aeromart.sources.scratch import materialize
@@ -16,7 +19,12 @@ from aeromart.sources.warehouse import Warehouse
 
 
 def flight_date() -> Column:
-    """The date that a raw row's year, month and day form; null if there is no such day."""
+    """The date that a raw row's year, month and day form; an impossible one fails the query."""
+    return F.make_date("year", "month", "day").alias("flight_date")
+
+
+def flight_date_or_null() -> Column:
+    """:func:`flight_date` for jobs that count or set aside impossible dates: these give null."""
     return real_date(F.col("year"), F.col("month"), F.col("day")).alias("flight_date")
 
 
@@ -25,9 +33,19 @@ def code_dimension(code_list: DataFrame, table: Table) -> DataFrame:
     return number_dimension(code_list, ["line_no"], table.primary_key).select(*table.columns)
 
 
+def code_dimensions(airlines: DataFrame, airports: DataFrame) -> dict[Table, DataFrame]:
+    """The :func:`code_dimension` of both lists, by table."""
+    return {D_AIRLINES: code_dimension(airlines, D_AIRLINES), D_AIRPORTS: code_dimension(airports, D_AIRPORTS)}
+
+
 def observed_dates(flights: DataFrame) -> DataFrame:
     """The distinct ``flight_date`` values of raw flights, with one null if some row has no real date."""
-    return flights.select(flight_date()).distinct()
+    return flights.select(flight_date_or_null()).distinct()
+
+
+def last_key(dimension: DataFrame, table: Table) -> Column:
+    """The highest key of a dimension, 0 if it is empty, as a subquery."""
+    return dimension.agg(or_zero(F.max(table.primary_key))).scalar()
 
 
 def time_dimension(dates: DataFrame, stored: DataFrame | None = None) -> DataFrame:
@@ -35,32 +53,36 @@ def time_dimension(dates: DataFrame, stored: DataFrame | None = None) -> DataFra
 
     Given the ``stored`` dimension, only the dates that it lacks get rows, with the next free keys.
     """
-    dates, last_key = dates.select(F.col("flight_date").alias("date")), 0
+    dates, after = dates.select(F.col("flight_date").alias("date")), 0
     if stored is not None:
-        dates = dates.join(stored, "date", "left_anti")
-        last_key = stored.agg(or_zero(F.max("time_id"))).scalar()
-    keyed = number_dimension(dates, ["date"], "time_id", after=last_key)
+        dates, after = dates.join(stored, "date", "left_anti"), last_key(stored, D_TIME)
+    keyed = number_dimension(dates, ["date"], "time_id", after)
     return keyed.withColumns(calendar_attributes("date")).select(*D_TIME.columns)
 
 
-def append_dimension_rows(warehouse: Warehouse, new_rows: Mapping[Table, DataFrame]) -> None:
-    """Append to several dimensions at once, or raise ``ConstraintError`` before writing anything.
+def check_dimensions(warehouse: Warehouse, new_rows: Mapping[Table, DataFrame]) -> None:
+    """Raise ``ConstraintError`` unless the rows can be appended; a key that is stored already is refused."""
+    contents = {
+        table: rows.unionByName(warehouse.read(table)).coalesce(1) if warehouse.exists(table) else rows
+        for table, rows in new_rows.items()
+    }
+    enforce(contents)
 
-    New rows are checked together with the stored ones, so a key that exists already is refused.
-    """
+
+def store_code_lists(warehouse: Warehouse, airlines: DataFrame, airports: DataFrame) -> None:
+    """Check and store the two code dimensions alone, for a star whose flights will arrive bit by bit."""
+    dimensions = code_dimensions(airlines, airports)
+    check_dimensions(warehouse, dimensions)
     with warehouse.transaction():
-        warehouse.create(*new_rows)
-        enforce({table: rows.unionByName(warehouse.read(table)) for table, rows in new_rows.items()})
-        for table, rows in new_rows.items():
-            warehouse.append(table, rows)
+        in_parallel(warehouse.spark, [partial(warehouse.append, *dimension) for dimension in dimensions.items()])
 
 
 def extend_time_dimension(warehouse: Warehouse, rows: DataFrame) -> None:
     """Give every real ``flight_date`` of the rows a key in the stored dimension; stored keys never change."""
     stored = warehouse.read(D_TIME)
-    dates = rows.select("flight_date").where(F.col("flight_date").isNotNull()).distinct()
-    # Writing this small table whole keeps it in one folder however many batches arrive.
-    warehouse.replace(D_TIME, stored.unionByName(time_dimension(dates, stored)))
+    dates = rows.select("flight_date").where(all_present("flight_date")).distinct()
+    # Writing this small table whole keeps it in one file however many batches arrive.
+    warehouse.replace(D_TIME, stored.unionByName(time_dimension(dates, stored)).coalesce(1))
 
 
 def dim_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,5 +101,6 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
-    enforce({table: rows})
-    return Warehouse.temporary(rows.sparkSession).append(table, rows)
+    warehouse = Warehouse.temporary(rows.sparkSession)
+    check_dimensions(warehouse, {table: rows})
+    return warehouse.append(table, rows)

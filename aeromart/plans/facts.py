@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.predicates import all_present, first_that_holds
 from aeromart.operators.joins import keep_listed, look_up
-from aeromart.plans.dimensions import code_dimension, flight_date
+from aeromart.plans.dimensions import code_dimensions, flight_date
 from aeromart.schema import D_AIRLINES, D_AIRPORTS
 from aeromart.sources.inputs import FlightInputs
 
@@ -19,6 +19,7 @@ DELAYS = ("departure_delay", "arrival_delay")
 MEASURES = (*DELAYS, "air_time")
 OTHER_VALUES = ("distance", "cancelled", "diverted")
 CODE_KEYS = ("airline_id", "origin_airport_id", "destination_airport_id")
+ROLES = ("origin", "destination")
 ROUTE = ("origin_airport", "destination_airport")
 
 LOADED = "loaded"
@@ -51,10 +52,11 @@ def with_airport_key(flights: DataFrame, role: str, d_airports: DataFrame) -> Da
     return look_up(flights, role, d_airports, "iata_code", {f"{role}_id": "airport_id"})
 
 
-def with_time_key(flights: DataFrame, d_time: DataFrame) -> DataFrame:
-    """Add ``time_id`` for ``flight_date``."""
-    # The years 1 to 9999 have under 3.7 million days, so the two columns stay below 30 MB.
-    return look_up(flights, "flight_date", F.broadcast(d_time), "date", {"time_id": "time_id"})
+def with_time_key(flights: DataFrame, d_time: DataFrame, *attributes: str) -> DataFrame:
+    """Add ``time_id``, and any further attributes of the time dimension, for ``flight_date``."""
+    # The years 1 to 9999 have under 3.7 million days, which bounds this broadcast of narrow rows.
+    calendar = F.broadcast(d_time)
+    return look_up(flights, "flight_date", calendar, "date", {name: name for name in ("time_id", *attributes)})
 
 
 def with_code_keys(flights: DataFrame, d_airlines: DataFrame, d_airports: DataFrame) -> DataFrame:
@@ -67,8 +69,8 @@ def with_code_keys(flights: DataFrame, d_airlines: DataFrame, d_airports: DataFr
 
 def keyed_flights(inputs: FlightInputs) -> DataFrame:
     """All raw flights with their date and the keys that a first load gives their codes."""
-    dimensions = code_dimension(inputs.airlines, D_AIRLINES), code_dimension(inputs.airports, D_AIRPORTS)
-    return with_code_keys(with_flight_date(inputs.flights), *dimensions)
+    dimensions = code_dimensions(inputs.airlines, inputs.airports)
+    return with_code_keys(with_flight_date(inputs.flights), dimensions[D_AIRLINES], dimensions[D_AIRPORTS])
 
 
 def is_loadable() -> Column:

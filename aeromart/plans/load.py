@@ -1,39 +1,39 @@
 """Loading raw flights into the star: the first load, later batches, and restarts of either.
 
-A load first takes a census of its input, one row per day, which tells it the dates, the rows to
-expect and whether it has seen this input before. It then stores the dimensions, and the fact in
-slices of consecutive lines. Each slice is published together with the load's progress, so a load
-that stops, however it stops, resumes at the first missing slice and ends with the same tables.
+A load takes a census of its input, stores the dimensions, and then the fact in slices of
+consecutive lines. It reads the flights twice and shuffles them once. Each slice is published
+together with the load's progress, so a load that stops, however it stops, resumes at the first
+missing slice and ends with the same tables.
 """
 
 import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
+from functools import partial
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.errors import ConstraintError, WarehouseError
-from aeromart.functions.numbers import or_zero
-from aeromart.functions.predicates import all_present
-from aeromart.operators.frames import union_labelled
-from aeromart.plans.dimensions import append_dimension_rows, code_dimension, extend_time_dimension
-from aeromart.plans.facts import MEASURES, is_loadable, keep_loadable, keyed_flights
+from aeromart.operators.keys import block_bits_for
+from aeromart.operators.parallel import in_parallel
+from aeromart.plans.census import Census, take_census
+from aeromart.plans.dimensions import check_dimensions, code_dimensions, extend_time_dimension
+from aeromart.plans.facts import keep_loadable, keyed_flights
 from aeromart.plans.star import (
     MAIN_SOURCE,
     UNFINISHED_LOAD,
-    Star,
     append_facts,
     create_star,
     is_unfinished,
+    park_orphans,
     read_star,
-    reset_star,
+    with_new_flight_ids,
     with_stored_keys,
 )
-from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, F_FLIGHTS, STORED_FLIGHTS, Table
-from aeromart.sources.inputs import REQUIRED_COLUMNS, FlightInputs
-from aeromart.sources.scratch import materialize
+from aeromart.schema import F_FLIGHTS, STORED_FLIGHTS, Table
+from aeromart.sources.inputs import FlightInputs
 from aeromart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,6 +42,20 @@ ROWS_PER_SLICE = 10_000_000_000
 BATCHES = "batches"
 
 
+@dataclass(frozen=True)
+class LoadOptions:
+    """How a load proceeds. None of this changes the four tables that it ends with.
+
+    ``slices`` overrides the number of steps in which the fact is stored, and ``max_slices`` ends a
+    run after that many, to fit a maintenance window. With ``park_orphans``, rows that lack only a
+    listed airport are kept for a later backfill.
+    """
+
+    slices: int | None = None
+    max_slices: int | None = None
+    park_orphans: bool = False
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What became of a load's rows. ``unresolved`` rows had all measures but failed the second filter."""
@@ -53,90 +67,59 @@ class LoadReport:
     finished: bool
 
 
-@dataclass(frozen=True)
-class _Census:
-    dates: DataFrame
-    rows: int
-    measured: int
-    loadable: int
-    first_line: int
-    last_line: int
-    fingerprint: str
-
-    def report(self, rows_stored: int, finished: bool) -> LoadReport:
-        return LoadReport(self.rows, self.rows - self.measured, self.measured - self.loadable, rows_stored, finished)
-
-
-def load_star(
-    warehouse: Warehouse, inputs: FlightInputs, slices: int | None = None, max_slices: int | None = None
-) -> LoadReport:
+def load_star(warehouse: Warehouse, inputs: FlightInputs, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Load the three inputs into an empty star, or resume such a load.
 
     Raises ``ConstraintError``, before any write, for an impossible date, a code list that breaks its
-    constraints, or keys that are stored already. ``slices`` overrides the number of steps in which
-    the fact is stored; ``max_slices`` ends this run after that many, to fit a maintenance window.
+    constraints, or keys that are stored already.
     """
-    dimensions = {
-        D_AIRLINES: code_dimension(inputs.airlines, D_AIRLINES),
-        D_AIRPORTS: code_dimension(inputs.airports, D_AIRPORTS),
-    }
-    census = _take_census(keyed_flights(inputs))
-    if not is_unfinished(warehouse):
-        _begin(warehouse, inputs.flights, census, MAIN_SOURCE, slices, dimensions)
-    return _store_slices(warehouse, inputs.flights, census, max_slices)
+    if is_unfinished(warehouse):
+        return _resume(warehouse, inputs.flights, options)
+    dimensions = code_dimensions(inputs.airlines, inputs.airports)
+    check_dimensions(warehouse, dimensions)
+    census = take_census(keyed_flights(inputs), _block_bits(inputs.flights, options))
+    _begin(warehouse, census, MAIN_SOURCE, dimensions, options)
+    return _store_slices(warehouse, with_stored_keys(warehouse, inputs.flights), census, options)
 
 
 def append_flights(
-    warehouse: Warehouse,
-    flights: DataFrame,
-    source: str = MAIN_SOURCE,
-    slices: int | None = None,
-    max_slices: int | None = None,
+    warehouse: Warehouse, flights: DataFrame, source: str = MAIN_SOURCE, options: LoadOptions = LoadOptions()
 ) -> LoadReport:
     """Append a batch to a loaded star, or resume doing so. No stored row or key changes.
 
     ``source`` names the file whose lines ``line_no`` counts. A batch that was loaded before adds
     nothing, under any name; one that repeats only some stored lines of its source is refused.
     """
-    census = _take_census(with_stored_keys(warehouse, flights))
-    if not is_unfinished(warehouse):
-        if any(batch["fingerprint"] == census.fingerprint for batch in warehouse.note(BATCHES, [])):
-            log.info("these %d rows are loaded already", census.rows)
-            return census.report(rows_stored=0, finished=True)
-        _refuse_stored_lines(warehouse, flights, census, source)
-        _begin(warehouse, flights, census, source, slices, {})
-    return _store_slices(warehouse, flights, census, max_slices)
-
-
-def load_temporary_star(spark: SparkSession, data_dir: str) -> Warehouse:
+    if is_unfinished(warehouse):
+        return _resume(warehouse, flights, options)
+    keyed = with_stored_keys(warehouse, flights)
+    census = take_census(keyed, _block_bits(flights, options))
+    if any(batch["fingerprint"] == census.fingerprint for batch in warehouse.note(BATCHES, [])):
+        log.info("these %d rows are loaded already", census.rows)
+        return _report(census, rows_stored=0, finished=True)
+    _refuse_stored_lines(warehouse, flights, census, source)
+    _begin(warehouse, census, source, {}, options)
+    return _store_slices(warehouse, keyed, census, options)
+
+
+def load_temporary_star(spark: SparkSession, data_dir: str, options: LoadOptions = LoadOptions()) -> Warehouse:
     """A warehouse in scratch space, loaded from a data folder."""
     warehouse = Warehouse.temporary(spark)
-    load_star(warehouse, FlightInputs.from_folder(spark, data_dir))
+    load_star(warehouse, FlightInputs.from_folder(spark, data_dir), options)
     return warehouse
 
 
-def _take_census(keyed: DataFrame) -> _Census:
-    # The hash skips nulls, so it also takes in which columns are null.
-    content = F.xxhash64("line_no", *REQUIRED_COLUMNS, *map(F.isnull, REQUIRED_COLUMNS))
-    days = materialize(
-        keyed.groupBy("flight_date").agg(
-            F.count("*").alias("rows"),
-            F.count_if(all_present(*MEASURES)).alias("measured"),
-            F.count_if(is_loadable()).alias("loadable"),
-            F.min("line_no").alias("first_line"),
-            F.max("line_no").alias("last_line"),
-            F.bit_xor(content).alias("checksum"),
-        )
-    )
-    totals = [F.sum("rows"), F.sum("measured"), F.sum("loadable"), F.min("first_line"), F.max("last_line")]
-    undated_rows = F.sum(F.when(F.col("flight_date").isNull(), F.col("rows")))
-    *counts, checksum, undated = days.agg(*map(or_zero, [*totals, F.bit_xor("checksum"), undated_rows])).first()
-    if undated:
-        raise ConstraintError(f"{D_TIME.name}: missing or impossible date in {undated} flight row(s)")
-    return _Census(days, *counts, fingerprint=f"{counts[0]}:{checksum}")
-
-
-def _refuse_stored_lines(warehouse: Warehouse, flights: DataFrame, census: _Census, source: str) -> None:
+def fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the star and return its stored fact. The load logs how many rows each filter removed."""
+    return read_star(load_temporary_star(spark, data_dir)).facts.select(*F_FLIGHTS.columns)
+
+
+def _block_bits(flights: DataFrame, options: LoadOptions) -> int:
+    tasks = flights.sparkSession.sparkContext.defaultParallelism * (options.slices or 1)
+    return block_bits_for(flights.count(), tasks)
+
+
+def _refuse_stored_lines(warehouse: Warehouse, flights: DataFrame, census: Census, source: str) -> None:
     spans = [batch["lines"] for batch in warehouse.note(BATCHES, []) if batch["source"] == source]
     if not any(first <= census.last_line and census.first_line <= last for first, last in spans):
         return
@@ -146,53 +129,51 @@ def _refuse_stored_lines(warehouse: Warehouse, flights: DataFrame, census: _Cens
 
 
 def _begin(
-    warehouse: Warehouse,
-    flights: DataFrame,
-    census: _Census,
-    source: str,
-    slices: int | None,
-    dimensions: Mapping[Table, DataFrame],
+    warehouse: Warehouse, census: Census, source: str, dimensions: Mapping[Table, DataFrame], options: LoadOptions
 ) -> None:
+    progress = {
+        "fingerprint": census.fingerprint,
+        "source": source,
+        "block_bits": census.block_bits,
+        "park_orphans": options.park_orphans,
+        "pending": census.line_ranges(options.slices or ceil(census.rows / ROWS_PER_SLICE)),
+        "stored": 0,
+    }
+    writes = [partial(warehouse.append, table, rows) for table, rows in dimensions.items()]
     with warehouse.transaction():
         create_star(warehouse)
-        if dimensions:
-            append_dimension_rows(warehouse, dimensions)
-        extend_time_dimension(warehouse, census.dates)
-        pending = _line_ranges(flights, census, slices or ceil(census.rows / ROWS_PER_SLICE))
-        progress = {"fingerprint": census.fingerprint, "source": source, "pending": pending, "stored": 0}
+        in_parallel(warehouse.spark, [*writes, partial(extend_time_dimension, warehouse, census.cells)])
         warehouse.set_note(UNFINISHED_LOAD, progress)
 
 
-def _line_ranges(flights: DataFrame, census: _Census, slices: int) -> list[list[int]]:
-    """Inclusive ranges of ``line_no`` that cover the input and hold about equally many rows."""
-    ends = {census.last_line}
-    if slices > 1 and census.rows:
-        shares = [index / slices for index in range(1, slices)]
-        ends.update(flights.agg(F.percentile_approx("line_no", shares, 10 * slices)).first()[0])
-    ends = sorted(ends)
-    return [[first, last] for first, last in zip([census.first_line, *(end + 1 for end in ends)], ends)]
+def _resume(warehouse: Warehouse, flights: DataFrame, options: LoadOptions) -> LoadReport:
+    progress, keyed = warehouse.note(UNFINISHED_LOAD), with_stored_keys(warehouse, flights)
+    census = take_census(keyed, progress["block_bits"])
+    if census.fingerprint != progress["fingerprint"]:
+        raise WarehouseError(f"an unfinished load of other flights holds {warehouse.location}; finish it or reset")
+    return _store_slices(warehouse, keyed, census, options)
 
 
-def _store_slices(warehouse: Warehouse, flights: DataFrame, census: _Census, max_slices: int | None) -> LoadReport:
+def _store_slices(warehouse: Warehouse, keyed: DataFrame, census: Census, options: LoadOptions) -> LoadReport:
     progress = warehouse.note(UNFINISHED_LOAD)
-    if progress["fingerprint"] != census.fingerprint:
-        raise WarehouseError(f"an unfinished load of other flights holds {warehouse.location}; finish it or reset")
-    loadable = keep_loadable(with_stored_keys(warehouse, flights))
-    rows_per_slice = (census.loadable - progress["stored"]) // len(progress["pending"])
-    for first, last in progress["pending"][:max_slices]:
+    for first, last in progress["pending"][: options.max_slices]:
+        lines = keyed.where(F.col("line_no").between(first, last)).withColumn("source", F.lit(progress["source"]))
+        blocks = {"block_bits": census.block_bits, "block_sizes": census.block_sizes(first, last)}
         with warehouse.transaction():
-            lines = loadable.where(F.col("line_no").between(first, last))
-            progress["stored"] += append_facts(warehouse, lines, progress["source"], rows_per_slice)
+            numbered = with_new_flight_ids(warehouse, keep_loadable(lines), **blocks)
+            progress["stored"] += append_facts(warehouse, numbered)
+            if progress["park_orphans"]:
+                park_orphans(warehouse, lines)
             del progress["pending"][0]
             warehouse.set_note(UNFINISHED_LOAD, progress)
             if not progress["pending"]:
                 _finish(warehouse, census, progress)
-    report = census.report(progress["stored"], finished=not progress["pending"])
+    report = _report(census, progress["stored"], finished=not progress["pending"])
     log.info("%s", report)
     return report
 
 
-def _finish(warehouse: Warehouse, census: _Census, progress: dict) -> None:
+def _finish(warehouse: Warehouse, census: Census, progress: dict) -> None:
     rejected = census.rows - census.loadable
     if census.rows != progress["stored"] + rejected:
         raise WarehouseError(f"read {census.rows} rows, but stored {progress['stored']} and rejected {rejected}")
@@ -205,69 +186,6 @@ def _finish(warehouse: Warehouse, census: _Census, progress: dict) -> None:
     warehouse.set_note(UNFINISHED_LOAD, None)
 
 
-def table_sizes(star: Star) -> DataFrame:
-    """The ``row_count`` of each ``table_name``."""
-    counts = {table.name: rows.agg(F.count("*").alias("row_count")) for table, rows in star.tables().items()}
-    return union_labelled("table_name", counts)
-
-
-def facts_per_date(star: Star) -> DataFrame:
-    """Control totals for every stored date: its facts, their range of ids and their summed arrival delay."""
-    totals = star.facts.groupBy("time_id").agg(
-        F.count("*").alias("flights"),
-        F.min("flight_id").alias("first_flight_id"),
-        F.max("flight_id").alias("last_flight_id"),
-        F.sum("arrival_delay").alias("arrival_delay_sum"),
-    )
-    dates = star.time.select("time_id", F.col("date").alias("flight_date"))
-    with_totals = dates.join(totals, "time_id", "left").withColumn("flights", or_zero("flights"))
-    return with_totals.select("flight_date", *totals.columns)
-
-
-def fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star and return its stored fact. The load logs how many rows each filter removed."""
-    return read_star(load_temporary_star(spark, data_dir)).facts.select(*F_FLIGHTS.columns)
-
-
-def star_reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a warehouse's life cycle, and count the stored rows after each phase.
-
-    The phases are a load, the same load again, which must be refused, a reset and a reload.
-    """
-    warehouse, inputs = Warehouse.temporary(spark), FlightInputs.from_folder(spark, data_dir)
-    reset_star(warehouse)
-    phases = {}
-    for phase in ("load", "repeat", "reset", "reload"):
-        refused = False
-        if phase == "reset":
-            reset_star(warehouse)
-        else:
-            try:
-                load_star(warehouse, inputs)
-            except ConstraintError:
-                if phase != "repeat":
-                    raise
-                refused = True
-        phases[phase] = table_sizes(read_star(warehouse)).withColumn("refused", F.lit(refused))
-    return union_labelled("phase", phases)
-
-
-def star_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rehearse a recovery: stop a load after half of the fact, start it again, and total each date."""
-    warehouse, inputs = Warehouse.temporary(spark), FlightInputs.from_folder(spark, data_dir)
-    load_star(warehouse, inputs, slices=2, max_slices=1)
-    reopened = Warehouse(spark, warehouse.location)
-    if is_unfinished(reopened):
-        load_star(reopened, inputs)
-    return facts_per_date(read_star(reopened))
-
-
-def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the second half of the year, backfill the first, and show the keys that each date received."""
-    warehouse, inputs = Warehouse.temporary(spark), FlightInputs.from_folder(spark, data_dir)
-    second_half = F.col("month") > 6
-    load_star(warehouse, replace(inputs, flights=inputs.flights.where(second_half)))
-    first_batch = warehouse.read(D_TIME).select("time_id", F.lit(1).alias("batch"))
-    append_flights(warehouse, inputs.flights.where(~second_half))
-    dates = facts_per_date(read_star(warehouse)).join(first_batch, "time_id", "left").fillna({"batch": 2})
-    return dates.select("flight_date", "time_id", "batch", "flights", "first_flight_id", "last_flight_id")
+def _report(census: Census, rows_stored: int, finished: bool) -> LoadReport:
+    missing_measures, unresolved = census.rows - census.measured, census.measured - census.loadable
+    return LoadReport(census.rows, missing_measures, unresolved, rows_stored, finished)

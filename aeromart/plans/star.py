@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.errors import WarehouseError
+from aeromart.functions.predicates import all_present, any_of
 from aeromart.operators.joins import look_up
-from aeromart.operators.keys import block_bits_for, number_rows
-from aeromart.plans.facts import with_code_keys, with_flight_date, with_time_key
+from aeromart.operators.keys import DEFAULT_BLOCK_BITS, number_rows
+from aeromart.plans.dimensions import flight_date_or_null
+from aeromart.plans.facts import MEASURES, OTHER_VALUES, ROLES, with_code_keys, with_time_key
 from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, DIMENSIONS, F_FLIGHTS, STORED_FLIGHTS, Table
+from aeromart.sources.inputs import REQUIRED_COLUMNS
 from aeromart.sources.warehouse import Warehouse
 
 MAIN_SOURCE = "flights"
@@ -18,6 +21,11 @@ MAIN_SOURCE = "flights"
 LAST_FLIGHT_ID = "last_flight_id"
 UNFINISHED_LOAD = "unfinished_load"
 
+PARKED_FLIGHTS = Table(
+    "parked_flights",
+    {"source": "string", "line_no": "bigint", **REQUIRED_COLUMNS, **{f"{role}_unknown": "boolean" for role in ROLES}},
+)
+
 
 @dataclass(frozen=True)
 class Star:
@@ -37,7 +45,7 @@ class Star:
         rows = look_up(self.facts, "time_id", self.time, "time_id", {"flight_date": "date", "is_weekend": "is_weekend"})
         airline = {"airline": "iata_code", "airline_name": "airline"}
         rows = look_up(rows, "airline_id", self.airlines, "airline_id", airline)
-        for role in ("origin", "destination"):
+        for role in ROLES:
             airport = {f"{role}_airport": "iata_code", f"{role}_name": "airport", f"{role}_state": "state"}
             rows = look_up(rows, f"{role}_airport_id", self.airports, "airport_id", airport)
         return rows
@@ -78,26 +86,47 @@ def require_finished(warehouse: Warehouse) -> None:
 
 
 def with_stored_keys(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
-    """Raw flights with their date and the keys that the stored dimensions give their codes."""
-    return with_code_keys(with_flight_date(flights), warehouse.read(D_AIRLINES), warehouse.read(D_AIRPORTS))
+    """Raw flights with their date, null if impossible, and the keys that the stored dimensions give their codes."""
+    dated = flights.select("*", flight_date_or_null())
+    return with_code_keys(dated, warehouse.read(D_AIRLINES), warehouse.read(D_AIRPORTS))
+
+
+def with_new_flight_ids(
+    warehouse: Warehouse,
+    rows: DataFrame,
+    position: str = "line_no",
+    block_bits: int = DEFAULT_BLOCK_BITS,
+    block_sizes: DataFrame | None = None,
+) -> DataFrame:
+    """Number rows by ``position`` from the next free ``flight_id``. Ids of deleted facts are not used again."""
+    after = warehouse.note(LAST_FLIGHT_ID, 0)
+    return number_rows(rows, position, "flight_id", after, block_bits=block_bits, block_sizes=block_sizes)
 
 
-def with_new_flight_ids(warehouse: Warehouse, rows: DataFrame, expected_rows: int = 0) -> DataFrame:
-    """Number rows by ``line_no`` from the next free ``flight_id``. Ids of deleted facts are not used again."""
-    block_bits = block_bits_for(expected_rows, warehouse.spark.sparkContext.defaultParallelism)
-    return number_rows(rows, "line_no", "flight_id", after=warehouse.note(LAST_FLIGHT_ID, 0), block_bits=block_bits)
+def use_up_flight_ids(warehouse: Warehouse, count: int) -> None:
+    """Record that the next ``count`` ids have been given out."""
+    warehouse.set_note(LAST_FLIGHT_ID, warehouse.note(LAST_FLIGHT_ID, 0) + count)
 
 
-def as_stored_facts(warehouse: Warehouse, numbered: DataFrame, source: str) -> DataFrame:
-    """Numbered loadable rows in the stored fact's shape. Their dates must be in the time dimension."""
-    facts = with_time_key(numbered, warehouse.read(D_TIME)).withColumn("source", F.lit(source))
-    return STORED_FLIGHTS.conform(facts)
+def as_stored_facts(warehouse: Warehouse, numbered: DataFrame, corrected: bool = False) -> DataFrame:
+    """Numbered loadable rows with a ``source``, in the stored fact's shape. Their dates must have keys."""
+    facts = with_time_key(numbered, warehouse.read(D_TIME))
+    # Taking these from the date again keeps two columns out of the shuffle that numbers the rows.
+    folder = {"year": F.year("flight_date"), "month": F.month("flight_date")}
+    return STORED_FLIGHTS.conform(facts.withColumns({**folder, "corrected": F.lit(corrected)}))
 
 
-def append_facts(warehouse: Warehouse, loadable: DataFrame, source: str, expected_rows: int = 0) -> int:
-    """Number loadable keyed rows and append them to the fact; returns how many rows the new files hold."""
+def append_facts(warehouse: Warehouse, numbered: DataFrame) -> int:
+    """Append the result of :func:`with_new_flight_ids` to the fact; returns how many rows the new files hold."""
     with warehouse.transaction():
-        numbered = with_new_flight_ids(warehouse, loadable, expected_rows)
-        stored = warehouse.append(STORED_FLIGHTS, as_stored_facts(warehouse, numbered, source)).count()
-        warehouse.set_note(LAST_FLIGHT_ID, warehouse.note(LAST_FLIGHT_ID, 0) + stored)
+        stored = warehouse.append(STORED_FLIGHTS, as_stored_facts(warehouse, numbered)).count()
+        use_up_flight_ids(warehouse, stored)
     return stored
+
+
+def park_orphans(warehouse: Warehouse, keyed: DataFrame) -> None:
+    """Keep those keyed rows of a ``source`` that would load if their airports were listed."""
+    unknown = {f"{role}_unknown": F.isnull(f"{role}_airport_id") for role in ROLES}
+    otherwise_loadable = all_present("flight_date", "airline_id", *MEASURES, *OTHER_VALUES)
+    orphans = keyed.where(otherwise_loadable & any_of(unknown.values()))
+    warehouse.append(PARKED_FLIGHTS, orphans.withColumns(unknown))

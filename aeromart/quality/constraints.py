@@ -1,14 +1,13 @@
-"""The star's constraints, checked after the fact on tables that were loaded without them.
-
-The functions take the tables by their declaration, as ``Star.tables`` and ``read_legacy_star`` give them.
-"""
+"""The star's constraints, checked on stored tables: the current star, or a legacy one loaded without them."""
 
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from aeromart.errors import ConstraintError
 from aeromart.operators.constraints import (
     bound_violations,
+    enforce,
     foreign_key_violations,
     null_counts,
     primary_key_violations,
@@ -19,6 +18,14 @@ from aeromart.schema import D_AIRLINES, D_AIRPORTS, DIMENSIONS, F_FLIGHTS, Table
 from aeromart.sources.inputs import LEGACY_TABLES, read_legacy_star
 
 
+def verify_star(tables: Mapping[Table, DataFrame]) -> None:
+    """Raise ``ConstraintError`` unless the four tables meet every constraint of their declarations."""
+    enforce(tables)
+    dangling = foreign_key_violations(tables[F_FLIGHTS], F_FLIGHTS, tables).groupBy("column_name").sum("row_count")
+    if faults := [f"{F_FLIGHTS.name}: unknown {column} in {rows} row(s)" for column, rows in dangling.collect()]:
+        raise ConstraintError("; ".join(sorted(faults)))
+
+
 def _check_each(legacy: Mapping[Table, DataFrame], check: Callable[[DataFrame, Table], DataFrame]) -> DataFrame:
     results = {LEGACY_TABLES[table].name: check(rows, table) for table, rows in legacy.items()}
     return union_labelled("table_name", results)

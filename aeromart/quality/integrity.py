@@ -17,6 +17,7 @@ from aeromart.plans.facts import (
     LOADED,
     MEASURES,
     OTHER_VALUES,
+    ROLES,
     ROUTE,
     SECOND_FILTER,
     keyed_flights,
@@ -32,7 +33,7 @@ log = logging.getLogger(__name__)
 
 def with_unknown_flags(flights: DataFrame, airports: DataFrame) -> DataFrame:
     """Add ``origin_unknown``, ``destination_unknown`` and ``is_orphan``, true if either is. Works on streams."""
-    for role in ("origin", "destination"):
+    for role in ROLES:
         flag = f"{role}_unknown"
         flights = look_up(flights, f"{role}_airport", airports, "iata_code", {flag: "iata_code"})
         flights = flights.withColumn(flag, F.isnull(flag))

@@ -12,7 +12,7 @@ from aeromart.operators.aggregates import totals_by, with_percentiles
 from aeromart.operators.frames import one_row_each
 from aeromart.operators.joins import keep_listed, look_up
 from aeromart.plans.facts import ROUTE, loaded_flights, read_loaded_flights
-from aeromart.plans.legacy import with_legacy_meanings
+from aeromart.maintenance.legacy import with_legacy_meanings
 from aeromart.schema import D_AIRLINES, D_TIME, F_FLIGHTS, Table
 from aeromart.sources.inputs import AIRLINES, DELAY_CAUSES, FLIGHTS, FlightInputs, read_input, read_legacy_star
 

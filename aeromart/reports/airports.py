@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aeromart.functions.dates import first_whole_day
 from aeromart.functions.delays import LATE_MINUTES
 from aeromart.functions.numbers import or_zero, rounded_mean
-from aeromart.operators.aggregates import most_frequent, place_by, totals_by
-from aeromart.operators.joins import look_up
+from aeromart.maintenance.airports import PRECEDENCE, valid_changes
+from aeromart.operators.aggregates import latest_per_key, most_frequent, place_by, totals_by
+from aeromart.operators.joins import join_as_of, look_up
 from aeromart.operators.sequences import merge_runs
 from aeromart.plans.facts import ROUTE, loaded_flights, read_loaded_flights
-from aeromart.sources.inputs import FlightInputs
+from aeromart.sources.inputs import AIRPORT_CHANGES, FlightInputs, read_input
 from aeromart.sources.scratch import materialize
 
 
@@ -85,6 +87,21 @@ def disruption_spells(loaded: DataFrame, min_days: int = 2) -> DataFrame:
     return spells.where(F.col("days") >= min_days)
 
 
+def delay_by_name_as_of(loaded: DataFrame, airports: DataFrame, changes: DataFrame) -> DataFrame:
+    """Each origin's departure delay under each name that it had when a flight's day began."""
+    renamings = valid_changes(changes).withColumn("flight_date", first_whole_day("changed_at"))
+    names = airports.unionByName(
+        latest_per_key(renamings, ["iata_code", "flight_date"], PRECEDENCE), allowMissingColumns=True
+    ).select(F.col("iata_code").alias("origin_airport"), "flight_date", F.col("airport").alias("airport_name"))
+    named_days = join_as_of(_daily_departures(loaded), names, ["origin_airport"], "flight_date")
+    return named_days.groupBy("origin_airport", "airport_name").agg(
+        F.sum("count").alias("flights"),
+        F.min("flight_date").alias("first_date"),
+        F.max("flight_date").alias("last_date"),
+        (F.sum("total") / F.sum("count")).alias("average_departure_delay"),
+    )
+
+
 def _daily_departures(loaded: DataFrame) -> DataFrame:
     return totals_by(loaded, ["origin_airport", "flight_date"], "departure_delay")
 
@@ -109,3 +126,9 @@ def airport_rolling_delay(spark: SparkSession, data_dir: str) -> DataFrame:
 def airport_disruption_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the runs of two or more days on which an airport's departures ran late."""
     return disruption_spells(read_loaded_flights(spark, data_dir))
+
+
+def delay_by_airport_name_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Report departure delay under the name that each airport had on the day of the flight."""
+    inputs = FlightInputs.from_folder(spark, data_dir)
+    return delay_by_name_as_of(loaded_flights(inputs), inputs.airports, read_input(spark, data_dir, AIRPORT_CHANGES))

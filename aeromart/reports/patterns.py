@@ -7,7 +7,7 @@ from aeromart.functions.dates import WEEKDAY_NAMES, clock_hour, is_weekend
 from aeromart.functions.delays import is_late
 from aeromart.functions.numbers import floor_to
 from aeromart.functions.predicates import all_present
-from aeromart.operators.aggregates import totals_by
+from aeromart.operators.aggregates import totals_by, varies
 from aeromart.operators.joins import look_up
 from aeromart.plans.facts import DELAYS, loaded_flights, read_loaded_flights
 from aeromart.sources.inputs import FlightInputs
@@ -16,6 +16,7 @@ from aeromart.sources.inputs import FlightInputs
 def recovery_by_distance(loaded: DataFrame, band_miles: int = 250) -> DataFrame:
     """Per band of distance, how many minutes late departures gain on the way, and how many arrive on time."""
     gain = F.col("departure_delay") - F.col("arrival_delay")
+    both_vary = varies("departure_delay") & varies("arrival_delay")
     spreads = F.stddev_pop("departure_delay") * F.stddev_pop("arrival_delay")
     return (
         loaded.where(is_late("departure_delay"))
@@ -26,7 +27,7 @@ def recovery_by_distance(loaded: DataFrame, band_miles: int = 250) -> DataFrame:
             F.stddev_samp(gain).alias("gain_stddev"),
             (F.count_if(~is_late("arrival_delay")) / F.count("*")).alias("recovered_share"),
             # corr() would raise a division by zero where one of the delays is constant.
-            F.try_divide(F.covar_pop(*DELAYS), spreads).alias("delay_correlation"),
+            F.when(both_vary, F.covar_pop(*DELAYS) / spreads).alias("delay_correlation"),
         )
     )
 

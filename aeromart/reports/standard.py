@@ -16,6 +16,7 @@ from aeromart.sources.inputs import FlightInputs
 
 TOP = 10
 MAJOR_AIRPORT_FLIGHTS = 50_000
+MAJOR_AIRPORT_PERCENT = 1
 
 
 def top_airlines(facts: DataFrame, d_airlines: DataFrame, k: int = TOP, merge_spellings: bool = False) -> DataFrame:
@@ -43,16 +44,21 @@ def top_airports(
     """
     totals = totals_by(facts, [F.col("origin_airport_id").alias("airport_id")], "departure_delay")
     means = means_by(totals.join(d_airports, "airport_id"), "airport", merge_spellings)
-    major = F.col("count") > major_flights
-    if major_percent is not None:
-        major |= F.col("count") * 100 > F.sum("count").over(Window.partitionBy()) * major_percent
-    return top_k(means.withColumn("major", major).where("major"), "mean", "airport", k).select(
+    return top_k(major_groups(means, major_flights, major_percent), "mean", "airport", k).select(
         F.col("airport").alias("airport_name"),
         F.col("count").alias("total_flights"),
         F.col("mean").alias("average_departure_delay"),
     )
 
 
+def major_groups(groups: DataFrame, flights: int, percent: float | None = None) -> DataFrame:
+    """Of one row per airport name, those whose ``count`` exceeds ``flights`` or ``percent`` of all counts."""
+    major = F.col("count") > flights
+    if percent is not None:
+        major |= F.col("count") * 100 > F.sum("count").over(Window.partitionBy()) * percent
+    return groups.withColumn("major", major).where("major").drop("major")
+
+
 def delay_by_day_type(facts: DataFrame, d_time: DataFrame) -> DataFrame:
     """The mean arrival delay of flights on weekdays, then of those on weekends."""
     return _by_day_type(totals_by(facts, ["time_id"], "arrival_delay").join(d_time, "time_id"))
@@ -74,7 +80,7 @@ def top_airports_by_departure_delay(spark: SparkSession, data_dir: str, merge_sp
     """The ten worst origins among those with over 50,000 departures or over a hundredth of all."""
     inputs = FlightInputs.from_folder(spark, data_dir)
     facts, d_airports = keep_loadable(keyed_flights(inputs)), code_dimension(inputs.airports, D_AIRPORTS)
-    return top_airports(facts, d_airports, major_percent=1, merge_spellings=merge_spellings)
+    return top_airports(facts, d_airports, major_percent=MAJOR_AIRPORT_PERCENT, merge_spellings=merge_spellings)
 
 
 def top_airports_with_volume(spark: SparkSession, data_dir: str) -> DataFrame:

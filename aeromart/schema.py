@@ -6,7 +6,6 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True, eq=False)
@@ -33,7 +32,7 @@ class Table:
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """Pick this table's columns by name and cast them; casts to integers truncate toward zero."""
-        return rows.select([F.col(name).cast(kind) for name, kind in self.columns.items()])
+        return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))
 
 
 D_AIRLINES = Table(
@@ -108,7 +107,14 @@ F_FLIGHTS = Table(
 # it, and lies in monthly folders, so that they rewrite only the months they touch.
 STORED_FLIGHTS = replace(
     F_FLIGHTS,
-    columns={**F_FLIGHTS.columns, "source": "string", "line_no": "bigint", "year": "int", "month": "int"},
+    columns={
+        **F_FLIGHTS.columns,
+        "source": "string",
+        "line_no": "bigint",
+        "corrected": "boolean",
+        "year": "int",
+        "month": "int",
+    },
     partition_by=("year", "month"),
 )
 

@@ -4,10 +4,8 @@ Headers spell the column names in upper case. Columns are given as a mapping fro
 type; other columns in a file are ignored.
 """
 
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Collection, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,12 +13,35 @@ from aeromart.errors import InputError
 from aeromart.functions.predicates import any_of
 from aeromart.functions.text import MISSING_TOKENS, parse_number, split_fields, unquote
 from aeromart.operators.joins import broadcast_if_small
-from aeromart.operators.keys import number_dimension
+from aeromart.operators.keys import number_dimension, number_rows
+from aeromart.sources.files import existing_input
 from aeromart.sources.scratch import materialize
 
 _SPLIT = ["file_name", "_split_start"]
 
 
+def scan_csv(
+    spark: SparkSession,
+    path: str,
+    columns: Mapping[str, str],
+    optional: Collection[str] = (),
+    missing_tokens: Collection[str] = MISSING_TOKENS,
+    multi_line: bool = False,
+) -> DataFrame:
+    """The typed columns of files with one layout, read lazily, with where each row stood and if it is ``malformed``.
+
+    Raises :class:`InputError` for a missing path, or a missing column that is not ``optional``.
+    """
+    with existing_input(path):
+        # Without enforceSchema=False, a file with another column order would be misread silently.
+        raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+    absent = [name for name in columns if name.upper() not in raw.columns]
+    if lacking := [name.upper() for name in absent if name not in optional]:
+        raise InputError(f"{path} lacks the column(s) {', '.join(lacking)}")
+    texts = [(F.lit(None) if name in absent else F.col(name.upper())).cast("string").alias(name) for name in columns]
+    return _typed(raw.select(*_scan_position(), *texts), columns, missing_tokens)
+
+
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -31,10 +52,10 @@ def read_csv(
     """Read a large file, or a folder of files with one layout, in parallel.
 
     ``line_no`` numbers the data lines from 1, taking the files in name order. The text is parsed
-    once, here; the result reads a typed copy. Raises :class:`InputError` for a missing path, a
-    missing column that is not ``optional``, or an unreadable number.
+    once, here; the result reads a typed copy. Raises :class:`InputError` as :func:`scan_csv` does,
+    and for an unreadable number.
     """
-    scanned = materialize(_scan(spark, path, columns, optional, missing_tokens, multi_line=False))
+    scanned = materialize(scan_csv(spark, path, columns, optional, missing_tokens))
     _refuse_malformed(scanned, path)
     return _in_file_order(scanned, "line_no").select("line_no", *columns)
 
@@ -47,7 +68,7 @@ def read_code_list(
     missing_tokens: Collection[str] = MISSING_TOKENS,
 ) -> DataFrame:
     """Like :func:`read_csv` for a file of dimension size, whose quoted fields may hold line breaks."""
-    scanned = _scan(spark, path, columns, optional, missing_tokens, multi_line=True)
+    scanned = scan_csv(spark, path, columns, optional, missing_tokens, multi_line=True)
     _refuse_malformed(scanned, path)
     return number_dimension(scanned, [*_SPLIT, "_scan_id"], "line_no").select(F.col("line_no").cast("bigint"), *columns)
 
@@ -57,7 +78,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
     ``line_id`` numbers the lines from 1, taking the files in name order.
     """
-    with _existing(path):
+    with existing_input(path):
         text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
@@ -69,13 +90,24 @@ def file_layouts(lines: DataFrame, columns: Collection[str]) -> DataFrame:
     """Per ``file_name``, the ``header_id`` of its first line and the ``positions`` of the columns in it.
 
     Positions count from 1, and 0 stands for an absent column. Of a repeated name, the first counts.
+    The result is materialized, so Spark knows its size and broadcasts it while the files are few.
     """
     headers = lines.groupBy("file_name").agg(
-        F.min("line_id").alias("header_id"), F.min_by("line", "line_id").alias("header")
+        F.min("line_id").alias("header_id"),
+        F.min_by("line", "line_id").alias("header"),
+        (F.max("line_id") - F.count("*") >= F.min("line_id")).alias("has_gaps"),
     )
     named = headers.withColumn("names", F.transform(split_fields(F.col("header")), unquote))
     positions = F.array(*(F.array_position("names", name.upper()).cast("int") for name in columns))
-    return named.select("file_name", "header_id", positions.alias("positions"))
+    return materialize(named.select("file_name", "header_id", "has_gaps", positions.alias("positions")))
+
+
+def with_line_numbers(lines: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Add ``line_no``, which counts each file's lines from 1. Text is shuffled only if line ids have gaps."""
+    if not layouts.where("has_gaps").isEmpty():
+        return materialize(number_rows(lines, "line_id", "line_no", within=["file_name"]))
+    with_start = lines.join(layouts.select("file_name", "header_id"), "file_name")
+    return with_start.withColumn("line_no", F.col("line_id") - F.col("header_id") + 1).drop("header_id")
 
 
 def parse_lines(
@@ -87,38 +119,18 @@ def parse_lines(
     """Type the non-empty data lines of files whose layouts differ, each by its own header.
 
     Adds the columns and ``malformed`` to ``line_id, file_name, line``. Absent fields are null and
-    surplus ones ignored. An unreadable number is null too, and makes its line malformed. Pass
-    ``layouts`` if :func:`file_layouts` has been computed already.
+    surplus ones ignored. An unreadable number is null too, and makes its line malformed. Given
+    some rows of :func:`file_layouts`, only those files are parsed.
     """
     if layouts is None:
-        layouts = broadcast_if_small(file_layouts(lines, columns))
+        layouts = file_layouts(lines, columns)
     data = lines.join(layouts, "file_name").where((F.col("line_id") > F.col("header_id")) & (F.col("line") != ""))
-    picked = {
-        name: F.get("_fields", F.col("positions")[index] - 1) for index, name in enumerate(columns)
-    }
+    picked = {name: F.get("_fields", F.col("positions")[index] - 1) for index, name in enumerate(columns)}
     fields = data.withColumn("_fields", split_fields(F.col("line"))).withColumns(picked)
     texts = fields.select(*lines.columns, *(unquote(F.col(name)).alias(name) for name in columns))
     return _typed(texts, columns, missing_tokens)
 
 
-def _scan(
-    spark: SparkSession,
-    path: str,
-    columns: Mapping[str, str],
-    optional: Collection[str],
-    missing_tokens: Collection[str],
-    multi_line: bool,
-) -> DataFrame:
-    with _existing(path):
-        # Without enforceSchema=False, a file with another column order would be misread silently.
-        raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
-    absent = [name for name in columns if name.upper() not in raw.columns]
-    if lacking := [name.upper() for name in absent if name not in optional]:
-        raise InputError(f"{path} lacks the column(s) {', '.join(lacking)}")
-    texts = [(F.lit(None) if name in absent else F.col(name.upper())).cast("string").alias(name) for name in columns]
-    return _typed(raw.select(*_scan_position(), *texts), columns, missing_tokens)
-
-
 def _typed(texts: DataFrame, columns: Mapping[str, str], missing_tokens: Collection[str]) -> DataFrame:
     tokens = [F.lit(token) for token in missing_tokens]
     given = texts.withColumns({name: F.when(~F.col(name).isin(tokens), F.col(name)) for name in columns})
@@ -149,13 +161,3 @@ def _in_file_order(scanned: DataFrame, name: str) -> DataFrame:
     last_number = F.sum("_rows").over(Window.orderBy(*_SPLIT))
     shifts = broadcast_if_small(splits.select(*_SPLIT, (last_number - F.col("_last_id")).alias("_shift")))
     return scanned.join(shifts, _SPLIT).withColumn(name, F.col("_scan_id") + F.col("_shift"))
-
-
-@contextmanager
-def _existing(path: str) -> Iterator[None]:
-    try:
-        yield
-    except AnalysisException as error:
-        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            raise InputError(f"no input file at {path}") from error
-        raise

@@ -1,9 +1,25 @@
 """The few file operations that DataFrames lack, on any file system that Spark can reach."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
+from aeromart.errors import InputError
+
+
+@contextmanager
+def existing_input(path: str) -> Iterator[None]:
+    """Turn a reader's complaint that there is nothing at ``path`` into an :class:`InputError`."""
+    try:
+        yield
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise InputError(f"no input file at {path}") from error
+        raise
+
 
 class Folder:
     """A folder named by a path or URI. Names passed to the methods are relative to it."""

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, F_FLIGHTS, Table
-from aeromart.sources.csv import read_code_list, read_csv
+from aeromart.sources.csv import read_code_list, read_csv, scan_csv
+from aeromart.sources.files import existing_input
 
 # The columns without which a flights file cannot be loaded.
 REQUIRED_COLUMNS = {
@@ -84,9 +85,15 @@ LEGACY_TABLES = {
 }
 
 
+def read_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """A Parquet file or folder with an input's declared columns; raises ``InputError`` if it is missing."""
+    with existing_input(path):
+        return spark.read.schema(table.ddl).parquet(path)
+
+
 def read_input(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     """One input of a data folder."""
-    return spark.read.schema(table.ddl).parquet(f"{data_dir}/{table.name}.parquet")
+    return read_parquet(spark, f"{data_dir}/{table.name}.parquet", table)
 
 
 def read_legacy_star(spark: SparkSession, data_dir: str, *tables: Table) -> dict[Table, DataFrame]:
@@ -100,6 +107,11 @@ def read_flights_csv(spark: SparkSession, path: str, details: bool = False) -> D
     return read_csv(spark, path, REQUIRED_COLUMNS | optional, optional)
 
 
+def read_routes_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Just the two airports of each line of a flights file, whatever its other columns hold."""
+    return scan_csv(spark, path, {"origin_airport": "string", "destination_airport": "string"})
+
+
 def read_airlines_csv(spark: SparkSession, path: str) -> DataFrame:
     """The airline list, with ``line_no`` in file order."""
     return read_code_list(spark, path, AIRLINE_COLUMNS)

@@ -9,7 +9,7 @@ overwritten or deleted. One job at a time may write to a warehouse.
 from __future__ import annotations
 
 import json
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 from copy import deepcopy
 from typing import Any
@@ -97,13 +97,21 @@ class Warehouse:
     def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
         """Store rows in place of the whole table or of the named partitions; returns them as stored."""
         with self.transaction():
+            written = self._write(table, rows)
             self.create(table)
             stored = self.folders(table)
             kept = [] if partitions is None else [name for name in stored if partition_of(name) not in partitions]
-            written = self._write(table, rows)
             self._draft["tables"][table.name]["folders"] = kept + written
         return self._scan(table, written)
 
+    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite only the partitions that the changes fall in, as ``combine`` of their rows and the changes."""
+        changes = table.conform(changes)
+        with self.transaction():
+            self.create(table)
+            partitions = partitions_holding(table, changes)
+            self.replace(table, combine(self.read(table, partitions).unionByName(changes)), partitions)
+
     def note(self, key: str, default: Any = None) -> Any:
         """A small value that a job has kept with the tables, such as the last key given out."""
         return deepcopy(self._manifest()["notes"].get(key, default))
