@@ -2,6 +2,7 @@
 
 import inspect
 import pkgutil
+import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
@@ -26,14 +27,25 @@ def named_queries() -> dict[str, Query]:
 def equivalent_sql(query: Query) -> str | None:
     """The query's result stated in DuckDB SQL over the inputs of a data folder; ``None`` if SQL cannot state it.
 
-    The statement lies in the ``sql`` folder beside the query's module, and may use the relations
-    that ``sql/shared_relations.sql`` defines.
+    The statement lies in the ``sql`` folder beside the query's module. It may name the relations
+    that the package's own ``sql`` folder defines, one per file.
     """
-    statement = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
-    if not statement.exists():
+    path = Path(inspect.getfile(query)).with_name("sql") / f"{query.__name__}.sql"
+    if not path.exists():
         return None
-    shared = (_PACKAGE / "sql" / "shared_relations.sql").read_text(encoding="utf-8")
-    return f"{shared}SELECT * FROM (\n{statement.read_text(encoding='utf-8')})"
+    statement = path.read_text(encoding="utf-8")
+    definitions = [f"{name} AS (\n{text})" for name, text in _relations_used(statement).items()]
+    return f"WITH {', '.join(definitions)}\nSELECT * FROM (\n{statement})" if definitions else statement
+
+
+def _relations_used(statement: str) -> dict[str, str]:
+    """The shared relations that a statement needs, each after those that it needs itself."""
+    relations, words = {}, set(re.findall(r"\w+", statement))
+    for path in sorted((_PACKAGE / "sql").glob("*.sql")):
+        if path.stem in words:
+            text = path.read_text(encoding="utf-8")
+            relations |= {**_relations_used(text), path.stem: text}
+    return relations
 
 
 def _is_query(function: Callable) -> bool:
