@@ -66,7 +66,7 @@ _ARGUMENTS = {
     "--slices": {"type": int, "help": "store the fact in this many restartable steps"},
     "--max-slices": {"type": int, "help": "stop after this many steps; the same command resumes"},
     "--park-orphans": {"action": "store_true", "help": "keep flights with unknown airports for a later backfill"},
-    "--major-flights": {"type": int, "default": MAJOR_AIRPORT_FLIGHTS, "help": "departures that a major airport exceeds"},
+    "--major-flights": {"type": int, "default": MAJOR_AIRPORT_FLIGHTS, "help": "rank airports with more departures"},
     "--month": {"type": _month, "action": "append", "metavar": "YYYY-MM", "help": "only this month; may be repeated"},
     "--register": {"metavar": "TABLE", "help": "also point this catalog table at the export"},
     "--properties": {"type": Path, "help": "JSON file of connection properties, such as user and password"},

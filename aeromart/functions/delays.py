@@ -1,10 +1,13 @@
-"""What counts as late."""
+"""What counts as late, and how the spread of delays is reported."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 LATE_MINUTES = 15
 
+# The median and the two tail percentiles that reports show, by column name.
+PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
+
 
 def is_late(delay: str) -> Column:
     """Whether a delay in minutes reaches the industry's threshold of a quarter of an hour."""

@@ -9,32 +9,37 @@ MISSING_TOKENS = (
     "#NA", "#N/A", "#N/A N/A", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN",
 )
 
-_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
 # Possessive quantifiers keep the match iterative, so a quoted field may be of any length.
 _FIELD_AND_COMMA = r'("(?:[^"]++|"")*+"|[^,]*+),'
 
 
 def split_fields(line: Column) -> Column:
-    """The comma-separated fields of one line, still in their quotes; see :func:`unquote`."""
+    """The comma-separated fields of one line, without enclosing quotes and with doubled quotes made single."""
+
+    def unquote(field: Column) -> Column:
+        inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)
+
     quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA))
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(quoted, unquote)).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The text of a CSV field, without enclosing quotes and with doubled quotes made single."""
-    inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+def only_number_characters(text: Column) -> Column:
+    """Whether a text has nothing but digits, signs, points, exponent letters and spaces."""
+    return text.rlike(r"\A[0-9+\-.eE ]*+\z")
 
 
-def parse_number(text: Column, kind: str) -> Column:
+def parse_number(text: Column, kind: str, screened: Column | bool = False) -> Column:
     """A finite decimal number as the Spark type ``kind``; null for other text or if it does not fit.
 
     Integer types truncate toward zero, so ``11.0`` is 11. A plain cast would refuse that, and would
-    accept ``Infinity``, ``0x1p3`` and ``5d``.
+    accept ``Infinity``, ``0x1p3`` and ``5d``. Where ``screened`` holds, the caller has tested
+    :func:`only_number_characters` already, which is much cheaper once per line than once per field.
     """
-    number = F.when(text.rlike(_DECIMAL_NUMBER), text).cast("double")
+    number = F.when(F.lit(screened) | only_number_characters(text), text).try_cast("double")
     if kind == "double":
-        return F.when(F.abs(number) < float("inf"), number)
+        # Adding zero times itself turns an overflow to infinity into NaN, and leaves other numbers alone.
+        return F.nanvl(number + number * 0, F.lit(None))
     return number.try_cast(kind)
 
 

@@ -1,7 +1,6 @@
 """From the raw flights to the profiles, and from the fact to the three reports."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from aeromart.functions.dates import is_weekend
 from aeromart.functions.predicates import all_present

@@ -50,14 +50,18 @@ def reset_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def check_primary_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of each table of a newly loaded star, and how many of them have a null or repeated id."""
     tables = read_star(load_temporary_star(spark, data_dir)).tables()
-    verdicts = {table.name: _verdict(rows, primary_key_violations(rows, table.primary_key)) for table, rows in tables.items()}
+    verdicts = {
+        table.name: _verdict(rows, primary_key_violations(rows, table.primary_key)) for table, rows in tables.items()
+    }
     return union_labelled("table_name", verdicts)
 
 
 def check_unique_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load would put in each dimension, and how many of them would clash in their code or date."""
     tables = all_dimensions(FlightInputs.from_folder(spark, data_dir))
-    verdicts = {table.name: _verdict(rows, unique_key_violations(rows, table.natural_key)) for table, rows in tables.items()}
+    verdicts = {
+        table.name: _verdict(rows, unique_key_violations(rows, table.natural_key)) for table, rows in tables.items()
+    }
     return union_labelled("table_name", verdicts)
 
 

@@ -47,8 +47,12 @@ def train_late_model(loaded: DataFrame) -> PipelineModel:
     if not flights:
         raise InputError("there are no flights to train on")
     columns = list(features)
-    hasher = FeatureHasher(numFeatures=HASHED_FEATURES, inputCols=columns, categoricalCols=columns, outputCol="features")
-    learner = LogisticRegression(family="binomial", weightCol="count", regParam=PENALTY / flights, standardization=False)
+    hasher = FeatureHasher(
+        numFeatures=HASHED_FEATURES, inputCols=columns, categoricalCols=columns, outputCol="features"
+    )
+    learner = LogisticRegression(
+        family="binomial", weightCol="count", regParam=PENALTY / flights, standardization=False
+    )
     return PipelineModel([hasher, learner.fit(hasher.transform(examples))])
 
 

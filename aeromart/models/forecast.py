@@ -53,8 +53,9 @@ def backtest_forecast(loaded: DataFrame, horizon_days: int = HORIZON_DAYS) -> Da
     first_date = F.date_sub(last_date, horizon_days - 1)
     pattern = fit_weekly_pattern(daily.where(F.col("flight_date") < first_date))
     dates = F.filter(F.sequence(first_date, last_date), lambda date: F.weekday(date) == F.col("weekday"))
-    compared = pattern.withColumn("flight_date", F.explode(dates)).join(daily, ["origin_airport", "flight_date"], "left")
-    return compared.select("origin_airport", "flight_date", or_zero("late_departures").alias("late_departures"), "forecast")
+    key = ["origin_airport", "flight_date"]
+    compared = pattern.withColumn("flight_date", F.explode(dates)).join(daily, key, "left")
+    return compared.select(*key, or_zero("late_departures").alias("late_departures"), "forecast")
 
 
 def airport_late_departure_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

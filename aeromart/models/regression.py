@@ -62,7 +62,8 @@ def fit_arrival_delay(loaded: DataFrame) -> DataFrame:
     unique = F.col("varied") & (determinant > scale * NEGLIGIBLE)
 
     def slope(own: str, other: str) -> Column:
-        return F.when(unique, (cov(other, other) * cov(own, "lost") - cov(own, other) * cov(other, "lost")) / determinant)
+        numerator = cov(other, other) * cov(own, "lost") - cov(own, other) * cov(other, "lost")
+        return F.when(unique, numerator / determinant)
 
     fitted = moments.withColumns({"per_minute": slope("delay", "miles"), "per_mile": slope("miles", "delay")})
     per_minute, per_mile = F.col("per_minute"), F.col("per_mile")

@@ -9,6 +9,7 @@ from aeromart.functions.dates import midnight_minute
 from aeromart.movements.connections import MIN_CONNECTION_MINUTES
 from aeromart.movements.timeline import with_trip_times
 from aeromart.operators.aggregates import most_frequent
+from aeromart.operators.frames import group_window
 from aeromart.plans.facts import ROUTE, read_loaded_flights
 from aeromart.sources.scratch import materialize
 
@@ -18,7 +19,9 @@ def busiest_origin(loaded: DataFrame) -> str | None:
     return loaded.groupBy("origin_airport").count().agg(most_frequent("origin_airport", "count")).first()[0]
 
 
-def earliest_arrivals(loaded: DataFrame, start: str | None, connection_minutes: int = MIN_CONNECTION_MINUTES) -> DataFrame:
+def earliest_arrivals(
+    loaded: DataFrame, start: str | None, connection_minutes: int = MIN_CONNECTION_MINUTES
+) -> DataFrame:
     """Per date and airport, the earliest arrival from ``start`` by that date's flights, and its fewest ``legs``.
 
     ``arrival_minute`` counts from the date's midnight. Each pass adds one leg to the journeys that
@@ -61,6 +64,7 @@ def _worthwhile_flights(loaded: DataFrame) -> DataFrame:
     usable = with_trip_times(loaded).where(F.col("actual_arrival") > F.col("actual_departure"))
     departures = usable.groupBy("flight_date", *ROUTE, minute_of_date("actual_departure").alias("leaves"))
     fastest = departures.agg(F.min(minute_of_date("actual_arrival")).alias("arrives"))
-    later = Window.partitionBy("flight_date", *ROUTE).orderBy(F.desc("leaves")).rowsBetween(Window.unboundedPreceding, -1)
+    latest_first = group_window(["flight_date", *ROUTE]).orderBy(F.desc("leaves"))
+    later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     rated = fastest.withColumn("beaten", F.coalesce(F.min("arrives").over(later) <= F.col("arrives"), F.lit(False)))
     return rated.where(~F.col("beaten")).drop("beaten")

@@ -68,3 +68,9 @@ def with_percentiles(counts: DataFrame, keys: Sequence[str], value: str, percent
         for name, percent in percents.items()
     }
     return ranked.withColumns(percentiles).drop("_reached", "_size")
+
+
+def percentiles_by(rows: DataFrame, keys: Sequence[str], value: str, percents: Mapping[str, int]) -> DataFrame:
+    """Per group, its ``count`` and the exact percentiles of a column with few distinct values."""
+    counts = with_percentiles(rows.groupBy(*keys, value).count(), keys, value, percents)
+    return counts.groupBy(*keys).agg(F.sum("count").alias("count"), *(F.min(name).alias(name) for name in percents))

@@ -1,9 +1,9 @@
-"""Reshaping helpers."""
+"""Helpers for reshaping and grouping frames."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -27,3 +27,12 @@ def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Co
         for variant, columns in variants.items()
     ]
     return F.inline(F.array(*structs))
+
+
+def group_window(keys: Sequence[str]) -> WindowSpec:
+    """A window per group of rows, for tables with very many groups.
+
+    Spark sorts quickly only by a window's first column. Leading with a hash of all the keys lets
+    that one column tell the groups apart.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)

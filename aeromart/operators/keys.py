@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 DEFAULT_BLOCK_BITS = 16
 MAX_BLOCK_BITS = 22
-BLOCKS_PER_TASK = 8
+BLOCKS_PER_CORE = 32
 
 
 def number_dimension(rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0) -> DataFrame:
@@ -52,9 +52,10 @@ def block_of(position: str, block_bits: int) -> Column:
     return F.shiftright(F.col(position).cast("bigint"), block_bits).alias("block")
 
 
-def block_bits_for(row_count: int, tasks: int) -> int:
-    """A block size that gives every task several blocks, up to about one well-sized file per block."""
-    return min((row_count // (BLOCKS_PER_TASK * tasks)).bit_length(), MAX_BLOCK_BITS)
+def block_bits_for(rows: DataFrame, slices: int = 1) -> int:
+    """A block size that gives every core many blocks of each slice, up to about one well-sized file per block."""
+    blocks = BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism * slices
+    return min((rows.count() // blocks).bit_length(), MAX_BLOCK_BITS)
 
 
 def _block_offsets(blocks: DataFrame, within: Sequence[str], block_bits: int) -> DataFrame:

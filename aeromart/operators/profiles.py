@@ -38,25 +38,20 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, bins: int)
 def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per column: its nulls, exact distinct values, commonest value's count and numeric range."""
     kinds = dict(rows.dtypes)
-    nothing = {"text": F.lit(None).cast("string"), "number": F.lit(None).cast("double")}
-
-    def cell(name: str) -> dict:
-        held = {"text": F.col(name)} if kinds[name] == "string" else {"number": F.col(name).cast("double")}
-        return nothing | held
-
-    cells = rows.select(one_row_each("column_name", {name: cell(name) for name in columns}))
-    counts = cells.groupBy("column_name", "text", "number").count()
+    texts = [name for name in columns if kinds[name] == "string"]
+    numbers = [F.col(name).cast("double").alias(name) for name in columns if name not in texts]
     # A zero count for every column keeps it in the result when there are no rows.
-    zeros = dict.fromkeys(columns, nothing | {"count": F.lit(0)})
+    zero = {"text": F.lit(None).cast("string"), "number": F.lit(None).cast("double"), "count": F.lit(0)}
+    counts = rows.sparkSession.range(0, 1, 1, 1).select(one_row_each("column_name", dict.fromkeys(columns, zero)))
+    for value, selected in {"text": texts, "number": numbers}.items():
+        if selected:
+            cells = rows.select(*selected).unpivot([], None, "column_name", value)
+            counts = counts.unionByName(cells.groupBy("column_name", value).count(), allowMissingColumns=True)
     present = F.col("text").isNotNull() | F.col("number").isNotNull()
-    return (
-        counts.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(one_row_each("column_name", zeros)))
-        .groupBy("column_name")
-        .agg(
-            F.sum(F.when(~present, F.col("count"))).alias("null_count"),
-            F.count_if(present).alias("distinct_count"),
-            or_zero(F.max(F.when(present, F.col("count")))).alias("top_count"),
-            F.min("number").alias("min_value"),
-            F.max("number").alias("max_value"),
-        )
+    return counts.groupBy("column_name").agg(
+        F.sum(F.when(~present, F.col("count"))).alias("null_count"),
+        F.count_if(present).alias("distinct_count"),
+        or_zero(F.max(F.when(present, F.col("count")))).alias("top_count"),
+        F.min("number").alias("min_value"),
+        F.max("number").alias("max_value"),
     )

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import floor_to, or_zero
+from aeromart.operators.frames import group_window
 
 
 def with_trailing_sums(
@@ -21,7 +22,7 @@ def with_trailing_sums(
         raise ValueError("a slot must be at least as long as the trailing range")
     own, reached = floor_to(F.col(time), slot), floor_to(F.col(time) + length, slot)
     copies = cells.withColumn("_slot", F.explode(F.sequence(own, reached, F.lit(slot))))
-    trailing = Window.partitionBy(*keys, "_slot").orderBy(time).rangeBetween(-length, -1)
+    trailing = group_window([*keys, "_slot"]).orderBy(time).rangeBetween(-length, -1)
     totals = copies.withColumns({name: or_zero(F.sum(value).over(trailing)) for name, value in sums.items()})
     return totals.where(F.col("_slot") == own).drop("_slot")
 
@@ -36,7 +37,7 @@ def count_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], lengt
     The ``x`` axis is cut into slots, and each slot into a square of bands and steps. In ``y`` order,
     running sums per band give the points below a probe in whole bands, and running sums per step
     those in the band where its range ends. A range is the difference of two such prefixes. The cost
-    is two sorts, however many pairs there are, and no window outlasts one slot of one key.
+    is three sorts, however many pairs there are, and no window outlasts one slot of one key.
     """
     side = isqrt(length - 1) + 1
     slot = side * side
@@ -52,23 +53,23 @@ def count_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], lengt
         probes.select(*keys, "y", F.inline(ends))
     )
     offset = F.pmod(x, F.lit(slot)).cast("int")
-    events = events.withColumns({"slot": floor_to(x, slot), "band": (offset / side).cast("int"), "step": offset % side})
+    place = {"slot": floor_to(x, slot), "band": (offset / side).cast("int"), "step": offset % side}
+    counted = events.withColumns({**place, "below": F.lit(0)}).drop("x").repartition(*keys, "slot")
 
-    def add_level(rows: DataFrame, partition: Sequence[str], digit: str) -> DataFrame:
+    for within, digit in ((["slot"], "band"), (["slot", "band"], "step")):
         # A probe sorts before points with the same y, which are not below it.
-        ordered = Window.partitionBy(*keys, *partition).orderBy("y", "point")
-        frames = {
-            "in_range": ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing),
-            "below": ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow),
-        }
-        counts = {}
-        for name, frame in frames.items():
-            before = [F.sum(F.when(F.col(digit) < limit, F.col("point"))).over(frame) for limit in range(1, side)]
-            counts[name] = F.col(name) + F.col("prefix") * or_zero(F.get(F.array(*before), F.col(digit) - 1))
-            if digit == "band":
-                counts[name] += F.col("whole") * F.sum("point").over(frame)
-        return rows.withColumns(counts)
+        lower = group_window([*keys, *within]).orderBy("y", "point").rowsBetween(Window.unboundedPreceding, 0)
+        before = [F.sum(F.when(F.col(digit) < limit, F.col("point"))).over(lower) for limit in range(1, side)]
+        below = F.col("below") + F.col("prefix") * or_zero(F.get(F.array(*before), F.col(digit) - 1))
+        if digit == "band":
+            below += F.col("whole") * F.sum("point").over(lower)
+        counted = counted.withColumn("below", below)
 
-    counted = events.drop("x").withColumns({"in_range": F.lit(0), "below": F.lit(0)})
-    counted = add_level(add_level(counted, ["slot"], "band"), ["slot", "band"], "step")
-    return counted.groupBy(*keys).agg(F.sum("in_range").alias("in_range"), F.sum("below").alias("below"))
+    # What is in range does not depend on y, so one row per x is enough to count it.
+    totals = [F.sum(name).alias(name) for name in ("point", "prefix", "whole", "below")]
+    per_x = counted.groupBy(*keys, *place).agg(*totals)
+    along = group_window([*keys, "slot"]).orderBy("band", "step")
+    points_before = F.sum("point").over(along.rowsBetween(Window.unboundedPreceding, 0)) - F.col("point")
+    points_in_slot = F.sum("point").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranged = per_x.withColumn("in_range", F.col("prefix") * points_before + F.col("whole") * points_in_slot)
+    return ranged.groupBy(*keys).agg(F.sum("in_range").alias("in_range"), F.sum("below").alias("below"))

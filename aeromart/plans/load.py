@@ -20,7 +20,7 @@ from aeromart.operators.keys import block_bits_for
 from aeromart.operators.parallel import in_parallel
 from aeromart.plans.census import Census, take_census
 from aeromart.plans.dimensions import check_dimensions, code_dimensions, extend_time_dimension
-from aeromart.plans.facts import keep_loadable, keyed_flights
+from aeromart.plans.facts import keep_loadable, with_code_keys
 from aeromart.plans.star import (
     MAIN_SOURCE,
     UNFINISHED_LOAD,
@@ -32,7 +32,7 @@ from aeromart.plans.star import (
     with_new_flight_ids,
     with_stored_keys,
 )
-from aeromart.schema import F_FLIGHTS, STORED_FLIGHTS, Table
+from aeromart.schema import D_AIRLINES, D_AIRPORTS, F_FLIGHTS, STORED_FLIGHTS, Table
 from aeromart.sources.inputs import FlightInputs
 from aeromart.sources.warehouse import Warehouse
 
@@ -77,7 +77,8 @@ def load_star(warehouse: Warehouse, inputs: FlightInputs, options: LoadOptions =
         return _resume(warehouse, inputs.flights, options)
     dimensions = code_dimensions(inputs.airlines, inputs.airports)
     check_dimensions(warehouse, dimensions)
-    census = take_census(keyed_flights(inputs), _block_bits(inputs.flights, options))
+    keyed = with_code_keys(inputs.flights, dimensions[D_AIRLINES], dimensions[D_AIRPORTS])
+    census = take_census(keyed, block_bits_for(inputs.flights, options.slices or 1))
     _begin(warehouse, census, MAIN_SOURCE, dimensions, options)
     return _store_slices(warehouse, with_stored_keys(warehouse, inputs.flights), census, options)
 
@@ -93,7 +94,7 @@ def append_flights(
     if is_unfinished(warehouse):
         return _resume(warehouse, flights, options)
     keyed = with_stored_keys(warehouse, flights)
-    census = take_census(keyed, _block_bits(flights, options))
+    census = take_census(keyed, block_bits_for(flights, options.slices or 1))
     if any(batch["fingerprint"] == census.fingerprint for batch in warehouse.note(BATCHES, [])):
         log.info("these %d rows are loaded already", census.rows)
         return _report(census, rows_stored=0, finished=True)
@@ -114,11 +115,6 @@ def fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_star(load_temporary_star(spark, data_dir)).facts.select(*F_FLIGHTS.columns)
 
 
-def _block_bits(flights: DataFrame, options: LoadOptions) -> int:
-    tasks = flights.sparkSession.sparkContext.defaultParallelism * (options.slices or 1)
-    return block_bits_for(flights.count(), tasks)
-
-
 def _refuse_stored_lines(warehouse: Warehouse, flights: DataFrame, census: Census, source: str) -> None:
     spans = [batch["lines"] for batch in warehouse.note(BATCHES, []) if batch["source"] == source]
     if not any(first <= census.last_line and census.first_line <= last for first, last in spans):

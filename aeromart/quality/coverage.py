@@ -13,7 +13,8 @@ def find_calendar_gaps(inputs: FlightInputs) -> DataFrame:
 
     ``raw_rows`` is 0 for days that were never delivered, and otherwise counts the rejected rows.
     """
-    days = keyed_flights(inputs).groupBy("flight_date").agg(F.count("*").alias("rows"), F.max(is_loadable()).alias("loaded"))
+    totals = F.count("*").alias("rows"), F.max(is_loadable()).alias("loaded")
+    days = keyed_flights(inputs).groupBy("flight_date").agg(*totals)
     # Each delivered day stands for itself and for the undelivered days up to the next one.
     until = F.coalesce(F.lead("flight_date").over(Window.orderBy("flight_date")) - 1, "flight_date")
     stretches = days.select(

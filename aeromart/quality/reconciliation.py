@@ -26,7 +26,7 @@ def reconcile(star: Star, inputs: FlightInputs, source: str = MAIN_SOURCE) -> Da
 
     stored = totals(star.flights().where(F.col("source") == source), "stored")
     both = totals(loaded_flights(inputs), "source").join(stored, ["year", "month"], "full").fillna(0)
-    agrees = (F.col("source_flights") == F.col("stored_flights")) & (F.col("source_checksum") == F.col("stored_checksum"))
+    agrees = F.struct("source_flights", "source_checksum") == F.struct("stored_flights", "stored_checksum")
     return both.select("year", "month", "source_flights", "stored_flights", agrees.alias("agrees"))
 
 

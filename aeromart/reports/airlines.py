@@ -5,10 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from aeromart.functions.delays import is_late
-from aeromart.functions.numbers import or_zero
+from aeromart.functions.delays import PERCENTILES, is_late
 from aeromart.functions.predicates import all_present
-from aeromart.operators.aggregates import totals_by, with_percentiles
+from aeromart.operators.aggregates import percentiles_by, totals_by
 from aeromart.operators.frames import one_row_each
 from aeromart.operators.joins import keep_listed, look_up
 from aeromart.plans.facts import ROUTE, loaded_flights, read_loaded_flights
@@ -16,8 +15,6 @@ from aeromart.maintenance.legacy import with_legacy_meanings
 from aeromart.schema import D_AIRLINES, D_TIME, F_FLIGHTS, Table
 from aeromart.sources.inputs import AIRLINES, DELAY_CAUSES, FLIGHTS, FlightInputs, read_input, read_legacy_star
 
-PERCENTILES = {"p50": 50, "p90": 90, "p99": 99}
-
 
 def monthly_scorecard(loaded: DataFrame, airlines: DataFrame) -> DataFrame:
     """Each airline's on-time share per month, its rank, and the change from the calendar month before."""
@@ -59,12 +56,8 @@ def disruption_rates(flights: DataFrame, airlines: DataFrame) -> DataFrame:
 
 def delay_percentiles(loaded: DataFrame, percents: Mapping[str, int] = PERCENTILES) -> DataFrame:
     """Each airline's exact arrival delay percentiles, never interpolated, and its worst delay."""
-    minutes = with_percentiles(loaded.groupBy("airline", "arrival_delay").count(), ["airline"], "arrival_delay", percents)
-    return minutes.groupBy("airline").agg(
-        F.sum("count").alias("flights"),
-        *(F.min(name).alias(name) for name in percents),
-        F.max("arrival_delay").alias("max_delay"),
-    )
+    airlines = percentiles_by(loaded, ["airline"], "arrival_delay", {**percents, "max_delay": 100})
+    return airlines.withColumnRenamed("count", "flights")
 
 
 def route_adjusted_delay(loaded: DataFrame) -> DataFrame:
@@ -92,7 +85,8 @@ def year_over_year(loaded: DataFrame, legacy: Mapping[Table, DataFrame]) -> Data
     """Mean arrival delay per airline code and month number, in the legacy star and in the current flights."""
     resolved = with_legacy_meanings(legacy, ["airline_id", "time_id"])
     prior = resolved.where(all_present("airline", "flight_date", "arrival_delay"))
-    both = prior.select("airline", F.month("flight_date").alias("month"), F.col("arrival_delay").alias("prior")).unionByName(
+    prior = prior.select("airline", F.month("flight_date").alias("month"), F.col("arrival_delay").alias("prior"))
+    both = prior.unionByName(
         loaded.select("airline", "month", F.col("arrival_delay").alias("current")), allowMissingColumns=True
     )
     return (

@@ -1,18 +1,16 @@
-"""Reports that trade a stated error for summaries of bounded size."""
-
-from math import ceil
+"""Reports from small mergeable summaries, each with a stated error."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aeromart.functions.delays import PERCENTILES
 from aeromart.functions.predicates import all_present
+from aeromart.operators.aggregates import percentiles_by
 from aeromart.plans.facts import ROUTE, read_loaded_flights
 from aeromart.schema import Table
 from aeromart.sources.inputs import FLIGHTS, read_input
 from aeromart.sources.warehouse import Warehouse
 
-QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-
 # 2 ** 14 registers give a standard error of 0.8%, so an estimate is all but certain to be within 5%.
 SKETCH_BITS = 14
 
@@ -21,12 +19,15 @@ AIRCRAFT_SKETCHES = Table(
 )
 
 
-def delay_quantiles(loaded: DataFrame, rank_error: float = 0.005) -> DataFrame:
-    """Departure delay quantiles per origin and month; each is a delay that occurs, within ``rank_error``."""
-    # Half of the allowed error is left for merging the summaries of many tasks.
-    estimates = F.percentile_approx("departure_delay", list(QUANTILES.values()), ceil(2 / rank_error))
-    return loaded.groupBy("origin_airport", "year", "month").agg(
-        F.count("*").alias("flights"), *(estimates[index].alias(name) for index, name in enumerate(QUANTILES))
+def delay_quantiles(loaded: DataFrame) -> DataFrame:
+    """Departure delay quantiles per origin and month.
+
+    Delays are whole minutes, so a count per minute is a mergeable summary about as small as a
+    quantile sketch, and faster to build. Its rank error is zero.
+    """
+    groups = ["origin_airport", "year", "month"]
+    return percentiles_by(loaded, groups, "departure_delay", PERCENTILES).select(
+        *groups, F.col("count").alias("flights"), *PERCENTILES
     )
 
 
@@ -39,7 +40,8 @@ def store_aircraft_sketches(warehouse: Warehouse, loaded: DataFrame) -> None:
     sketch = F.hll_sketch_agg(F.xxhash64("tail_number"), SKETCH_BITS).alias("sketch")
     groups = loaded.where(all_present("tail_number")).groupBy("origin_airport", "year", "month")
     sketches = groups.agg(F.count("*").alias("flights"), sketch)
-    warehouse.append(AIRCRAFT_SKETCHES, sketches.withColumn("year_month", F.format_string("%04d-%02d", "year", "month")))
+    year_month = F.format_string("%04d-%02d", "year", "month")
+    warehouse.append(AIRCRAFT_SKETCHES, sketches.withColumn("year_month", year_month))
 
 
 def aircraft_totals(warehouse: Warehouse) -> DataFrame:

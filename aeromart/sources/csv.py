@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aeromart.errors import InputError
 from aeromart.functions.predicates import any_of
-from aeromart.functions.text import MISSING_TOKENS, parse_number, split_fields, unquote
+from aeromart.functions.text import MISSING_TOKENS, only_number_characters, parse_number, split_fields
 from aeromart.operators.joins import broadcast_if_small
 from aeromart.operators.keys import number_dimension, number_rows
 from aeromart.sources.files import existing_input
@@ -97,7 +97,7 @@ def file_layouts(lines: DataFrame, columns: Collection[str]) -> DataFrame:
         F.min_by("line", "line_id").alias("header"),
         (F.max("line_id") - F.count("*") >= F.min("line_id")).alias("has_gaps"),
     )
-    named = headers.withColumn("names", F.transform(split_fields(F.col("header")), unquote))
+    named = headers.withColumn("names", split_fields(F.col("header")))
     positions = F.array(*(F.array_position("names", name.upper()).cast("int") for name in columns))
     return materialize(named.select("file_name", "header_id", "has_gaps", positions.alias("positions")))
 
@@ -125,9 +125,8 @@ def parse_lines(
     if layouts is None:
         layouts = file_layouts(lines, columns)
     data = lines.join(layouts, "file_name").where((F.col("line_id") > F.col("header_id")) & (F.col("line") != ""))
-    picked = {name: F.get("_fields", F.col("positions")[index] - 1) for index, name in enumerate(columns)}
-    fields = data.withColumn("_fields", split_fields(F.col("line"))).withColumns(picked)
-    texts = fields.select(*lines.columns, *(unquote(F.col(name)).alias(name) for name in columns))
+    picked = [F.get("_fields", F.get("positions", index) - 1).alias(name) for index, name in enumerate(columns)]
+    texts = data.withColumn("_fields", split_fields(F.col("line"))).select(*lines.columns, *picked)
     return _typed(texts, columns, missing_tokens)
 
 
@@ -135,7 +134,10 @@ def _typed(texts: DataFrame, columns: Mapping[str, str], missing_tokens: Collect
     tokens = [F.lit(token) for token in missing_tokens]
     given = texts.withColumns({name: F.when(~F.col(name).isin(tokens), F.col(name)) for name in columns})
     numbers = {name: kind for name, kind in columns.items() if kind != "string"}
-    parsed = given.withColumns({f"_{name}": parse_number(F.col(name), kind) for name, kind in numbers.items()})
+    screened = given.withColumn("_screened", only_number_characters(F.concat_ws("", *numbers)))
+    parsed = screened.withColumns(
+        {f"_{name}": parse_number(F.col(name), kind, F.col("_screened")) for name, kind in numbers.items()}
+    )
     malformed = any_of(F.col(name).isNotNull() & F.col(f"_{name}").isNull() for name in numbers)
     values = [F.col(f"_{name}").alias(name) if name in numbers else name for name in texts.columns]
     return parsed.select(*values, malformed.alias("malformed"))

@@ -3,7 +3,7 @@ WITH cells AS (
     SELECT line_id, name, text,
            name IN ('AIRLINE', 'ORIGIN_AIRPORT', 'DESTINATION_AIRPORT') AS is_code,
            name IN ('DEPARTURE_DELAY', 'ARRIVAL_DELAY', 'AIR_TIME') AS is_minutes,
-           if(regexp_full_match(text, ' *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *'), try_cast(text AS DOUBLE), NULL) AS n,
+           try_cast(regexp_extract(text, '^ *[-+]?(\d+\.?\d*|\.\d+)([eE][-+]?\d+)? *$') AS DOUBLE) AS n,
            CASE WHEN is_minutes THEN if(isfinite(n), n, NULL)
                 WHEN name IN ('CANCELLED', 'DIVERTED') THEN try_cast(trunc(n) AS TINYINT)
                 ELSE try_cast(trunc(n) AS INT) END AS number

@@ -46,7 +46,8 @@ EPISODE_PIECES = Table(
 
 def update_delay_windows(warehouse: Warehouse, messages: DataFrame) -> None:
     """Add new departures to the four one-hour windows that each lies in."""
-    windows = _departures(warehouse, messages).groupBy("origin_airport", F.window("event_at", WINDOW_LENGTH, WINDOW_STEP))
+    window = F.window("event_at", WINDOW_LENGTH, WINDOW_STEP)
+    windows = _departures(warehouse, messages).groupBy("origin_airport", window)
     additions = windows.agg(
         F.count("*").alias("departures"),
         F.count_if(is_late("delay_minutes")).alias("late_departures"),

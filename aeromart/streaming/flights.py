@@ -7,6 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from aeromart.functions.numbers import rounded_mean
 from aeromart.operators.aggregates import place_by, totals_by
 from aeromart.operators.joins import look_up
+from aeromart.operators.keys import DEFAULT_BLOCK_BITS
+from aeromart.plans.census import take_census
 from aeromart.plans.dimensions import extend_time_dimension
 from aeromart.plans.facts import keep_loadable, loaded_flights, with_flight_date
 from aeromart.plans.star import append_facts, create_star, require_finished, with_new_flight_ids, with_stored_keys
@@ -38,10 +40,12 @@ def start_fact_load(
 
     def load_batch(batch: DataFrame) -> None:
         require_finished(warehouse)
-        loadable = keep_loadable(with_stored_keys(warehouse, batch)).withColumn("source", F.lit(source))
+        keyed = with_stored_keys(warehouse, batch).withColumn("source", F.lit(source))
+        census = take_census(keyed, DEFAULT_BLOCK_BITS)
         create_star(warehouse)
-        extend_time_dimension(warehouse, with_flight_date(batch))
-        append_facts(warehouse, with_new_flight_ids(warehouse, loadable))
+        extend_time_dimension(warehouse, census.cells)
+        sizes = census.block_sizes(census.first_line, census.last_line)
+        append_facts(warehouse, with_new_flight_ids(warehouse, keep_loadable(keyed), block_sizes=sizes))
 
     return start_job(warehouse, f"facts_{source}", flights, load_batch, interval)
 
