@@ -63,6 +63,7 @@ _ARGUMENTS = {
     "job": {"choices": ("facts", "leaderboard", "orphans", "messages")},
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
     "--source": {"default": MAIN_SOURCE, "help": "the source whose line numbers the corrections mean"},
+    "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields; files are then not split"},
     "--slices": {"type": int, "help": "store the fact in this many restartable steps"},
     "--max-slices": {"type": int, "help": "stop after this many steps; the same command resumes"},
     "--park-orphans": {"action": "store_true", "help": "keep flights with unknown airports for a later backfill"},
@@ -79,7 +80,7 @@ _ARGUMENTS = {
 
 Handler = Callable[[SparkSession, Namespace], None]
 _COMMANDS: dict[str, tuple[Handler, Sequence[str]]] = {}
-_LOAD_OPTIONS = ("--slices", "--max-slices", "--park-orphans")
+_LOAD_OPTIONS = ("--multi-line", "--slices", "--max-slices", "--park-orphans")
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -118,6 +119,10 @@ def _deliver(rows: DataFrame, output: str | None = None) -> None:
         rows.show(SHOWN_ROWS, truncate=60)
 
 
+def _csv_files(args: Namespace) -> inputs.CsvFiles:
+    return inputs.CsvFiles(args.flights, args.airlines, args.airports, args.multi_line)
+
+
 def _load_options(args: Namespace) -> LoadOptions:
     return LoadOptions(args.slices, args.max_slices, args.park_orphans)
 
@@ -125,8 +130,7 @@ def _load_options(args: Namespace) -> LoadOptions:
 @_command("etl", "flights", "airlines", "airports", "warehouse", "--major-flights", *_LOAD_OPTIONS)
 def _etl(spark: SparkSession, args: Namespace) -> None:
     """Load three CSV files into a star, and store its profiles and reports."""
-    files = args.flights, args.airlines, args.airports
-    result = run_etl(spark, *files, args.warehouse, _load_options(args), args.major_flights)
+    result = run_etl(spark, _csv_files(args), args.warehouse, _load_options(args), args.major_flights)
     if result.failures:
         raise AeromartError(f"the star is loaded, but {', '.join(table.name for table in result.failures)} failed")
     if result.load.finished:
@@ -156,7 +160,7 @@ def _init(spark: SparkSession, args: Namespace) -> None:
 @_command("append", "flights", "warehouse", *_LOAD_OPTIONS)
 def _append(spark: SparkSession, args: Namespace) -> None:
     """Append a further file of flights; its path becomes the source of its facts."""
-    flights = inputs.read_flights_csv(spark, args.flights)
+    flights = inputs.read_flights_csv(spark, args.flights, multi_line=args.multi_line)
     append_flights(Warehouse(spark, args.warehouse), flights, args.flights, _load_options(args))
 
 
@@ -258,11 +262,10 @@ def _stream(spark: SparkSession, args: Namespace) -> None:
     query.awaitTermination()
 
 
-@_command("convert", "flights", "airlines", "airports", "data_dir")
+@_command("convert", "flights", "airlines", "airports", "data_dir", "--multi-line")
 def _convert(spark: SparkSession, args: Namespace) -> None:
     """Turn the three CSV files into a data folder, which the named queries read."""
-    files = args.flights, args.airlines, args.airports
-    inputs.FlightInputs.from_csv(spark, *files, details=True).write_folder(args.data_dir)
+    inputs.FlightInputs.from_csv(spark, _csv_files(args), details=True).write_folder(args.data_dir)
 
 
 @_command("queries")

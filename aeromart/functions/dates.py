@@ -13,12 +13,13 @@ WEEKDAY_NAMES = ("monday", "tuesday", "wednesday", "thursday", "friday", "saturd
 WEEKEND_DAYS = (5, 6)
 
 
-def real_date(year: Column, month: Column, day: Column) -> Column:
-    """The date with these parts; null unless that Gregorian day exists in the years 1 to 9999."""
-    leap_year = (year % 4 == 0) & ((year % 100 != 0) | (year % 400 == 0))
-    last_day = F.when(month == 2, 28 + leap_year.cast("int")).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
-    exists = year.between(1, 9999) & month.between(1, 12) & day.between(1, last_day)
-    return F.make_date(year, month, F.when(exists, day))
+def real_date(year: str, month: str, day: str) -> Column:
+    """The date that three columns form; null unless that Gregorian day exists in the years 1 to 9999."""
+    month_exists = F.expr(f"`{year}` BETWEEN 1 AND 9999 AND `{month}` BETWEEN 1 AND 12")
+    month_length = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    # Most days need no look at the calendar.
+    day_exists = F.when(F.col(day) <= 28, F.col(day) >= 1).otherwise(F.col(day) <= month_length)
+    return F.when(F.when(month_exists, day_exists), F.make_date(year, month, day))
 
 
 def is_weekend(date: Column | str) -> Column:

@@ -18,7 +18,7 @@ def all_present(*names: str) -> Column:
 
     Unlike ``dropna``, these tests reach the Parquet scan and turn outer joins into inner ones.
     """
-    return reduce(operator.and_, (F.col(name).isNotNull() for name in names))
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in names))
 
 
 def first_that_holds(conditions: Mapping[str, Column]) -> Column:

@@ -17,8 +17,8 @@ LAST_TRAINING_MONTH = 8
 MILES_PER_MINUTE = 8
 HASHED_FEATURES = 2**15
 
-# The weight of the penalty on squared coefficients, which holds rarely seen codes close to the average.
-PENALTY = 30
+# A mild penalty on the coefficients keeps those of rarely seen codes finite.
+PENALTY = 0.01
 
 
 def timetable_features() -> dict[str, Column]:
@@ -43,16 +43,13 @@ def train_late_model(loaded: DataFrame) -> PipelineModel:
     features = timetable_features()
     label = is_late("arrival_delay").cast("double").alias("label")
     examples = materialize(loaded.withColumns(features).groupBy(*features, label).count())
-    flights = examples.agg(F.sum("count")).first()[0]
-    if not flights:
+    if examples.isEmpty():
         raise InputError("there are no flights to train on")
     columns = list(features)
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES, inputCols=columns, categoricalCols=columns, outputCol="features"
     )
-    learner = LogisticRegression(
-        family="binomial", weightCol="count", regParam=PENALTY / flights, standardization=False
-    )
+    learner = LogisticRegression(family="binomial", weightCol="count", regParam=PENALTY, tol=1e-4)
     return PipelineModel([hasher, learner.fit(hasher.transform(examples))])
 
 

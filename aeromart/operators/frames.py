@@ -20,13 +20,12 @@ def union_labelled(label: str, frames: Mapping[str, DataFrame]) -> DataFrame:
 def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Column:
     """A generator that turns a row, or an aggregate, into one row per variant.
 
-    The rows have the variant's name in the column ``label``, followed by the variant's own columns.
+    The rows have the variant's name in the column ``label``, followed by its columns, which must
+    have the same names and types in every variant.
     """
-    structs = [
-        F.struct(F.lit(variant).alias(label), *(value.alias(name) for name, value in columns.items()))
-        for variant, columns in variants.items()
-    ]
-    return F.inline(F.array(*structs))
+    names = list(next(iter(variants.values())))
+    cells = [cell for variant, columns in variants.items() for cell in (F.lit(variant), *map(columns.get, names))]
+    return F.stack(F.lit(len(variants)), *cells).alias(label, *names)
 
 
 def group_window(keys: Sequence[str]) -> WindowSpec:

@@ -96,6 +96,9 @@ def _spread_minima(state: DataFrame, edges: DataFrame, crossed: Mapping[str, Col
     results = [*(value.alias(name) for name, value in least.items()), improved.alias("_improved")]
     state = state.withColumn("_improved", F.lit(True))
     while True:
+        if searches:
+            # Searches never mix, so while the edges can be broadcast, a whole pass needs just this shuffle.
+            state = state.repartition(state.sparkSession.sparkContext.defaultParallelism, *searches)
         for _ in range(STEPS_PER_PASS):
             state = state.join(edges, follows).groupBy(*searches, F.col("target").alias("node")).agg(*results)
         state = materialize(state)

@@ -32,7 +32,7 @@ def look_up(rows: DataFrame, column: str, dimension: DataFrame, key: str, values
     ``values`` maps each new column to its name in the dimension, so one dimension can play several
     roles. The key must be unique in the dimension.
     """
-    entries = dimension.select(F.col(key).alias(column), *(F.col(old).alias(new) for new, old in values.items()))
+    entries = dimension.selectExpr(*(f"`{old}` AS `{new}`" for new, old in {column: key, **values}.items()))
     return rows.join(entries, column, "left")
 
 

@@ -25,7 +25,7 @@ def flight_date() -> Column:
 
 def flight_date_or_null() -> Column:
     """:func:`flight_date` for jobs that count or set aside impossible dates: these give null."""
-    return real_date(F.col("year"), F.col("month"), F.col("day")).alias("flight_date")
+    return real_date("year", "month", "day").alias("flight_date")
 
 
 def code_dimension(code_list: DataFrame, table: Table) -> DataFrame:

@@ -15,7 +15,7 @@ from aeromart.plans.star import read_star
 from aeromart.quality.profiles import airline_frequencies, delay_histogram
 from aeromart.reports.standard import MAJOR_AIRPORT_FLIGHTS, delay_by_day_type, top_airlines, top_airports
 from aeromart.schema import Table
-from aeromart.sources.inputs import FlightInputs
+from aeromart.sources.inputs import CsvFiles, FlightInputs
 from aeromart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -42,9 +42,7 @@ class EtlResult:
 
 def run_etl(
     spark: SparkSession,
-    flights_csv: str,
-    airlines_csv: str,
-    airports_csv: str,
+    files: CsvFiles,
     location: str,
     options: LoadOptions = LoadOptions(),
     major_flights: int = MAJOR_AIRPORT_FLIGHTS,
@@ -54,8 +52,7 @@ def run_etl(
     A missing file, an unreadable number, an impossible date or a broken constraint raises before
     anything is written to ``location``.
     """
-    inputs = FlightInputs.from_csv(spark, flights_csv, airlines_csv, airports_csv)
-    return load_and_report(Warehouse(spark, location), inputs, options, major_flights)
+    return load_and_report(Warehouse(spark, location), FlightInputs.from_csv(spark, files), options, major_flights)
 
 
 def load_and_report(

@@ -48,14 +48,16 @@ def read_csv(
     columns: Mapping[str, str],
     optional: Collection[str] = (),
     missing_tokens: Collection[str] = MISSING_TOKENS,
+    multi_line: bool = False,
 ) -> DataFrame:
     """Read a large file, or a folder of files with one layout, in parallel.
 
     ``line_no`` numbers the data lines from 1, taking the files in name order. The text is parsed
     once, here; the result reads a typed copy. Raises :class:`InputError` as :func:`scan_csv` does,
-    and for an unreadable number.
+    and for an unreadable number. With ``multi_line``, quoted fields may hold line breaks, but a file
+    can then not be split between tasks.
     """
-    scanned = materialize(scan_csv(spark, path, columns, optional, missing_tokens))
+    scanned = materialize(scan_csv(spark, path, columns, optional, missing_tokens, multi_line))
     _refuse_malformed(scanned, path)
     return _in_file_order(scanned, "line_no").select("line_no", *columns)
 

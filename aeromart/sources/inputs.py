@@ -101,10 +101,10 @@ def read_legacy_star(spark: SparkSession, data_dir: str, *tables: Table) -> dict
     return {table: read_input(spark, data_dir, LEGACY_TABLES[table]) for table in tables or LEGACY_TABLES}
 
 
-def read_flights_csv(spark: SparkSession, path: str, details: bool = False) -> DataFrame:
+def read_flights_csv(spark: SparkSession, path: str, details: bool = False, multi_line: bool = False) -> DataFrame:
     """The required columns of a flights file and, with ``details``, whichever further ones it has."""
     optional = DETAIL_COLUMNS if details else {}
-    return read_csv(spark, path, REQUIRED_COLUMNS | optional, optional)
+    return read_csv(spark, path, REQUIRED_COLUMNS | optional, optional, multi_line=multi_line)
 
 
 def read_routes_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -122,6 +122,16 @@ def read_airports_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_code_list(spark, path, AIRPORT_COLUMNS, optional=PLACE_COLUMNS)
 
 
+@dataclass(frozen=True)
+class CsvFiles:
+    """The paths of the three CSV inputs. ``multi_line`` says that quoted fields of the flights may span lines."""
+
+    flights: str
+    airlines: str
+    airports: str
+    multi_line: bool = False
+
+
 @dataclass(frozen=True)
 class FlightInputs:
     """The raw flights and the two code lists: all that a star is built from.
@@ -139,12 +149,10 @@ class FlightInputs:
         return cls(*(read_input(spark, data_dir, table) for table in (FLIGHTS, AIRLINES, AIRPORTS)))
 
     @classmethod
-    def from_csv(
-        cls, spark: SparkSession, flights: str, airlines: str, airports: str, details: bool = False
-    ) -> FlightInputs:
+    def from_csv(cls, spark: SparkSession, files: CsvFiles, details: bool = False) -> FlightInputs:
         """The three inputs from CSV files. The lists are read first, so a fault in them shows at once."""
-        airline_list, airport_list = read_airlines_csv(spark, airlines), read_airports_csv(spark, airports)
-        return cls(read_flights_csv(spark, flights, details), airline_list, airport_list)
+        lists = read_airlines_csv(spark, files.airlines), read_airports_csv(spark, files.airports)
+        return cls(read_flights_csv(spark, files.flights, details, files.multi_line), *lists)
 
     def write_folder(self, data_dir: str) -> None:
         """Store inputs that were read with ``details`` as a data folder, which must not hold them yet."""

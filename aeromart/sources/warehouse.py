@@ -153,10 +153,10 @@ class Warehouse:
 
     def _scan(self, table: Table, folders: list[str]) -> DataFrame:
         if not folders:
-            nothing = self.spark.range(1).where(F.lit(False))
-            return table.conform(nothing.withColumns(dict.fromkeys(table.columns, F.lit(None))))
+            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
+            return self.spark.sql(f"SELECT {nulls} WHERE false")
         reader = self.spark.read.schema(table.ddl).option("basePath", self._root.path(table.name))
-        return reader.parquet(*map(self._root.path, folders)).select(*table.columns)
+        return table.conform(reader.parquet(*map(self._root.path, folders)))
 
     def _manifest(self) -> dict:
         if self._draft is not None:

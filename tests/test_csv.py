@@ -63,9 +63,10 @@ def test_a_missing_path_is_refused(spark, tmp_path):
         read_lines(spark, str(tmp_path / "absent"))
 
 
-def test_names_in_a_code_list_may_span_lines(spark, write):
-    path = write('CODE\n"two\nlines"\nlast\n')
-    assert rows(read_code_list(spark, path, {"code": "string"})) == [(1, "two\nlines"), (2, "last")]
+def test_quoted_fields_may_span_lines_in_a_code_list_or_on_request(spark, write):
+    path, expected = write('CODE\n"two\nlines"\nlast\n'), [(1, "two\nlines"), (2, "last")]
+    assert rows(read_code_list(spark, path, {"code": "string"})) == expected
+    assert rows(read_csv(spark, path, {"code": "string"}, multi_line=True)) == expected
 
 
 def test_an_airport_list_needs_only_codes_and_names(spark, write):

@@ -3,12 +3,13 @@ import pytest
 from aeromart.errors import ConstraintError, InputError
 from aeromart.plans import etl
 from aeromart.plans.etl import AIRLINE_PROFILE, AIRLINE_REPORT, DAY_TYPE_REPORT, DELAY_PROFILE, report_digest, run_etl
+from aeromart.sources.inputs import CsvFiles
 from tests.sample import FLIGHT_ROWS, write_csv_files
 from tests.support import rows
 
 
 def test_three_files_become_a_star_with_profiles_and_reports(spark, warehouse, tmp_path):
-    result = run_etl(spark, *write_csv_files(tmp_path), warehouse.location, major_flights=1)
+    result = run_etl(spark, CsvFiles(*write_csv_files(tmp_path)), warehouse.location, major_flights=1)
     assert (result.load.rows_stored, result.load.unresolved, result.failures) == (6, 4, {})
     assert rows(result.outputs[AIRLINE_PROFILE]) == [("AB", 4, 2), ("ML", 3, 3), ("XX", 1, 4), ("ZZ", 5, 1)]
     filled_bins = result.outputs[DELAY_PROFILE].where("count > 0")
@@ -27,9 +28,9 @@ def test_three_files_become_a_star_with_profiles_and_reports(spark, warehouse, t
 def test_faulty_input_stops_the_job_before_any_write(spark, warehouse, tmp_path):
     flights, airlines, airports = write_csv_files(tmp_path, [(1, 2015, 2, 30, *FLIGHT_ROWS[0][4:])])
     with pytest.raises(InputError):
-        run_etl(spark, flights, airlines, str(tmp_path / "absent.csv"), warehouse.location)
+        run_etl(spark, CsvFiles(flights, airlines, str(tmp_path / "absent.csv")), warehouse.location)
     with pytest.raises(ConstraintError):
-        run_etl(spark, flights, airlines, airports, warehouse.location)
+        run_etl(spark, CsvFiles(flights, airlines, airports), warehouse.location)
     assert not (tmp_path / "warehouse").exists()
 
 

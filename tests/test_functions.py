@@ -24,7 +24,7 @@ def test_only_gregorian_days_are_real(spark):
         (9999, 12, 31): date(9999, 12, 31),
         **dict.fromkeys([(1900, 2, 29), (2015, 4, 31), (2015, 13, 1), (0, 1, 1), (10000, 1, 1), (2015, None, 1)]),
     }
-    assert evaluate(spark, "y int, m int, d int", expected, real_date(F.col("y"), F.col("m"), F.col("d"))) == expected
+    assert evaluate(spark, "y int, m int, d int", expected, real_date("y", "m", "d")) == expected
 
 
 def test_weeks_start_on_monday(spark):

@@ -3,6 +3,7 @@ from datetime import date
 from decimal import Decimal
 
 import pytest
+from pyspark import TaskContext
 
 from aeromart.errors import ConstraintError, WarehouseError
 from aeromart.maintenance.compaction import compact_facts
@@ -45,6 +46,17 @@ def test_keys_do_not_depend_on_row_order_or_partitions(spark, warehouse):
     assert facts(warehouse) == FACTS
 
 
+def test_keys_do_not_depend_on_tasks_that_fail_and_run_again(spark, warehouse, inputs):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the executor went away")
+
+    fragile = inputs.flights.coalesce(2).mapInArrow(lose_first_attempt, inputs.flights.schema)
+    load_star(warehouse, replace(inputs, flights=fragile))
+    assert facts(warehouse) == FACTS
+
+
 def test_a_cancelled_flight_with_all_measures_is_kept(spark, warehouse):
     assert load_star(warehouse, sample.inputs(spark, [flight(1, cancelled=1)])).rows_stored == 1
 
