@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart.catalog import named_queries
 from aeromart.errors import AeromartError, InputError
 from aeromart.maintenance.backfill import backfill_parked_flights
-from aeromart.maintenance.compaction import compact_facts
+from aeromart.maintenance.compaction import compact
 from aeromart.maintenance.corrections import merge_corrections
+from aeromart.maintenance.repair import load_repaired_star
 from aeromart.plans.deliveries import DELIVERED_FILES, load_deliveries, validate_deliveries
 from aeromart.plans.dimensions import store_code_lists
 from aeromart.plans.etl import report_digest, run_etl
@@ -25,7 +26,7 @@ from aeromart.publishing.export import Month, export_flights, exported_folders,
 from aeromart.quality.constraints import verify_star
 from aeromart.quality.integrity import audit_airports
 from aeromart.reports.standard import MAJOR_AIRPORT_FLIGHTS
-from aeromart.schema import D_AIRLINES, D_AIRPORTS
+from aeromart.schema import D_AIRLINES, D_AIRPORTS, STORED_FLIGHTS
 from aeromart.session import build_session
 from aeromart.sources import inputs
 from aeromart.sources.csv import read_lines
@@ -34,11 +35,12 @@ from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 from aeromart.streaming.airports import update_delay_episodes, update_delay_windows
 from aeromart.streaming.flights import start_fact_load, start_leaderboard, start_orphan_monitor
-from aeromart.streaming.messages import start_message_feed
+from aeromart.streaming.messages import LANDED_MESSAGES, start_message_feed
 from aeromart.streaming.runner import read_inbox
-from aeromart.streaming.trips import update_flight_status, update_trips
+from aeromart.streaming.trips import COMPLETED_TRIPS, MOVEMENTS, update_flight_status, update_trips
 
 MESSAGE_VIEWS = (update_delay_windows, update_delay_episodes, update_flight_status, update_trips)
+FREQUENTLY_APPENDED = (STORED_FLIGHTS, DELIVERED_FILES, LANDED_MESSAGES, MOVEMENTS, COMPLETED_TRIPS)
 SHOWN_ROWS = 50
 
 
@@ -112,7 +114,7 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
     return register
 
 
-def _deliver(rows: DataFrame, output: str | None = None) -> None:
+def _present(rows: DataFrame, output: str | None = None) -> None:
     if output:
         rows.write.parquet(output)
     else:
@@ -134,14 +136,21 @@ def _etl(spark: SparkSession, args: Namespace) -> None:
     if result.failures:
         raise AeromartError(f"the star is loaded, but {', '.join(table.name for table in result.failures)} failed")
     if result.load.finished:
-        _deliver(report_digest(Warehouse(spark, args.warehouse)).orderBy("report", "place"))
+        _present(report_digest(Warehouse(spark, args.warehouse)).orderBy("report", "place"))
 
 
 @_command("audit", "flights", "airports")
 def _audit(spark: SparkSession, args: Namespace) -> None:
     """Count the raw flights that name an unknown airport."""
     airports = inputs.read_airports_csv(spark, args.airports)
-    _deliver(audit_airports(inputs.read_routes_csv(spark, args.flights), airports))
+    _present(audit_airports(inputs.read_routes_csv(spark, args.flights), airports))
+
+
+@_command("load-repaired", "flights", "airlines", "airports", "warehouse", *_LOAD_OPTIONS)
+def _load_repaired(spark: SparkSession, args: Namespace) -> None:
+    """Load a star with five-digit airport numbers replaced by the codes that flight numbers point to."""
+    raw = inputs.FlightInputs.from_csv(spark, _csv_files(args), details=True)
+    load_repaired_star(Warehouse(spark, args.warehouse), raw, _load_options(args))
 
 
 @_command("reset", "warehouse")
@@ -168,7 +177,7 @@ def _append(spark: SparkSession, args: Namespace) -> None:
 def _validate(spark: SparkSession, args: Namespace) -> None:
     """Judge each delivered CSV file without loading it."""
     verdicts = materialize(validate_deliveries(read_lines(spark, args.inbox)))
-    _deliver(verdicts.orderBy("accepted", "file_name"), args.output)
+    _present(verdicts.orderBy("accepted", "file_name"), args.output)
     if refused := verdicts.where("NOT accepted").count():
         raise InputError(f"{refused} file(s) have faults")
 
@@ -178,7 +187,7 @@ def _load_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Append delivered CSV files, each content once, and quarantine the lines that cannot load."""
     warehouse = Warehouse(spark, args.warehouse)
     load_deliveries(warehouse, read_lines(spark, args.inbox))
-    _deliver(warehouse.read(DELIVERED_FILES).drop("fingerprint").orderBy("file_name"))
+    _present(warehouse.read(DELIVERED_FILES).drop("fingerprint").orderBy("file_name"))
 
 
 @_command("correct", "corrections", "warehouse", "--source")
@@ -203,16 +212,17 @@ def _verify(spark: SparkSession, args: Namespace) -> None:
 
 @_command("compact", "warehouse")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the months that many small appends have fragmented, and list the folders no longer in use."""
+    """Rewrite the partitions that many small appends have fragmented, and list the folders no longer in use."""
     warehouse = Warehouse(spark, args.warehouse)
-    compact_facts(warehouse)
+    for table in filter(warehouse.exists, FREQUENTLY_APPENDED):
+        compact(warehouse, table)
     print(*warehouse.unused_folders(), sep="\n")
 
 
 @_command("sql", "warehouse", "sql", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> None:
     """Run a query on the stored star."""
-    _deliver(query_star(read_star(Warehouse(spark, args.warehouse)), args.sql), args.output)
+    _present(query_star(read_star(Warehouse(spark, args.warehouse)), args.sql), args.output)
 
 
 @_command("export", "warehouse", "target", "--month", "--register")
@@ -236,7 +246,7 @@ def _load_database(spark: SparkSession, args: Namespace) -> None:
     """Copy the star into a relational database, and show the totals that the database computes."""
     database = _database(spark, args)
     copy_star(read_star(Warehouse(spark, args.warehouse)), database, args.batch_size, args.connections, args.resume)
-    _deliver(control_totals(database).orderBy("airline_id", "is_weekend"))
+    _present(control_totals(database).orderBy("airline_id", "is_weekend"))
 
 
 def _database(spark: SparkSession, args: Namespace) -> Database:
@@ -281,4 +291,4 @@ def _run_query(spark: SparkSession, args: Namespace) -> None:
     query = named_queries().get(args.name)
     if query is None:
         raise InputError(f"there is no query named {args.name}")
-    _deliver(query(spark, args.data_dir), args.output)
+    _present(query(spark, args.data_dir), args.output)

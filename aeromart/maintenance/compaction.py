@@ -1,24 +1,23 @@
-"""Undoing the fragmentation that streams and small deliveries leave in the fact."""
+"""Undoing the fragmentation that streams and small deliveries leave in a table."""
 
 from collections import Counter
 
-from aeromart.plans.star import require_finished
-from aeromart.schema import STORED_FLIGHTS
+from aeromart.schema import Table
 from aeromart.sources.warehouse import Warehouse, partition_of
 
-MAX_FOLDERS_PER_MONTH = 8
+MAX_FOLDERS_PER_PARTITION = 8
 
 
-def compact_facts(warehouse: Warehouse, max_folders: int = MAX_FOLDERS_PER_MONTH) -> set[str]:
-    """Rewrite each month that lies in more than ``max_folders`` folders into one; returns those months.
+def compact(warehouse: Warehouse, table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> set[str]:
+    """Rewrite each partition that lies in more than ``max_folders`` folders into one; returns those partitions.
 
-    No row changes. The new files hold consecutive ids, and a large month is spread over many tasks.
+    No row changes. Sorting by the table's first column, its id, spreads a large partition over many
+    tasks and gives each new file a narrow range of ids.
     """
-    require_finished(warehouse)
     with warehouse.transaction():
-        folders = Counter(map(partition_of, warehouse.folders(STORED_FLIGHTS)))
-        months = {month for month, count in folders.items() if count > max_folders}
-        if months:
-            facts = warehouse.read(STORED_FLIGHTS, months).orderBy(*STORED_FLIGHTS.partition_by, "flight_id")
-            warehouse.replace(STORED_FLIGHTS, facts, months)
-    return months
+        folders = Counter(map(partition_of, warehouse.folders(table)))
+        fragmented = {partition for partition, count in folders.items() if count > max_folders}
+        if fragmented:
+            order = [*table.partition_by, next(iter(table.columns))]
+            warehouse.replace(table, warehouse.read(table, fragmented).orderBy(*order), fragmented)
+    return fragmented

@@ -15,10 +15,13 @@ from aeromart.plans.facts import DELAYS, ROUTE, keep_loadable
 from aeromart.plans.load import load_temporary_star
 from aeromart.plans.star import (
     MAIN_SOURCE,
+    PARKED_FLIGHTS,
     as_stored_facts,
+    park_orphans,
     read_star,
     require_finished,
     use_up_flight_ids,
+    with_lineage,
     with_new_flight_ids,
     with_stored_keys,
 )
@@ -50,7 +53,8 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, source: str
 
     An updated fact keeps its ``flight_id``, and inserted ones take the next free ids in line order.
     Only the months that lose or gain a row are rewritten. Corrections that were merged before, or
-    are older than one that was, change nothing.
+    are older than one that was, change nothing. Where orphans are parked, they are corrected too, so
+    that a later backfill cannot bring back a line's old content.
     """
     require_finished(warehouse)
     of_source = F.col("source") == source
@@ -63,7 +67,12 @@ def merge_corrections(warehouse: Warehouse, corrections: DataFrame, source: str
             return
         candidates = warehouse.read(STORED_FLIGHTS).where(of_source & F.col("line_no").between(first_line, last_line))
         outdated = candidates.select("line_no", "flight_id", "year", "month").join(winners, "line_no", "left_semi")
-        _replace_facts(warehouse, materialize(outdated), with_stored_keys(warehouse, new_contents(winners)))
+        keyed = with_lineage(with_stored_keys(warehouse, new_contents(winners)), source, corrected=True)
+        _replace_facts(warehouse, materialize(outdated), keyed)
+        if warehouse.exists(PARKED_FLIGHTS):
+            still_current = warehouse.read(PARKED_FLIGHTS).join(winners, ["source", "line_no"], "left_anti")
+            warehouse.replace(PARKED_FLIGHTS, still_current)
+            park_orphans(warehouse, keyed)
 
 
 def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,5 +91,5 @@ def _replace_facts(warehouse: Warehouse, outdated: DataFrame, keyed: DataFrame)
     numbered = contents.where(all_present("flight_id")).unionByName(with_new_flight_ids(warehouse, inserts))
     months = partitions_holding(STORED_FLIGHTS, outdated.unionByName(contents, allowMissingColumns=True))
     kept = warehouse.read(STORED_FLIGHTS, months).join(outdated, "flight_id", "left_anti")
-    warehouse.replace(STORED_FLIGHTS, kept.unionByName(as_stored_facts(warehouse, numbered, corrected=True)), months)
+    warehouse.replace(STORED_FLIGHTS, kept.unionByName(as_stored_facts(warehouse, numbered)), months)
     use_up_flight_ids(warehouse, inserts.count())

@@ -83,6 +83,8 @@ def join_salted(
     """
     salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
     hot_keys = left.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
+    if hot_keys.isEmpty():
+        return left.join(right, keys)
     groups = F.coalesce("_salts", F.lit(1))
     dealt = left.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), groups))
     copied = right.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))

@@ -15,7 +15,14 @@ from aeromart.operators.constraints import out_of_bounds
 from aeromart.operators.parallel import in_parallel
 from aeromart.plans.dimensions import extend_time_dimension, flight_date_or_null, store_code_lists
 from aeromart.plans.facts import LOADED, MEASURES, outcome, with_whole_minutes
-from aeromart.plans.star import append_facts, create_star, require_finished, with_new_flight_ids, with_stored_keys
+from aeromart.plans.star import (
+    append_facts,
+    create_star,
+    require_finished,
+    with_lineage,
+    with_new_flight_ids,
+    with_stored_keys,
+)
 from aeromart.schema import Table
 from aeromart.sources.csv import file_layouts, parse_lines, with_line_numbers
 from aeromart.sources.inputs import AIRLINES, AIRPORTS, FLIGHT_LINES, REQUIRED_COLUMNS, read_input
@@ -118,8 +125,9 @@ def _judge(keyed: DataFrame) -> DataFrame:
 
 def _append_lines(warehouse: Warehouse, judged: DataFrame) -> None:
     extend_time_dimension(warehouse, judged)
-    loadable = with_whole_minutes(judged.where(F.col("reason") == LOADED)).withColumnRenamed("file_name", "source")
-    append_facts(warehouse, with_new_flight_ids(warehouse, loadable, position="line_id"))
+    loadable = with_whole_minutes(judged.where(F.col("reason") == LOADED))
+    numbered = with_new_flight_ids(warehouse, loadable, position="line_id")
+    append_facts(warehouse, with_lineage(numbered, F.col("file_name")))
 
 
 def _with_totals(files: DataFrame, judged: DataFrame) -> DataFrame:

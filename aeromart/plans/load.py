@@ -29,6 +29,7 @@ from aeromart.plans.star import (
     is_unfinished,
     park_orphans,
     read_star,
+    with_lineage,
     with_new_flight_ids,
     with_stored_keys,
 )
@@ -66,6 +67,13 @@ class LoadReport:
     rows_stored: int
     finished: bool
 
+    def __str__(self) -> str:
+        return (
+            f"read {self.rows_read} rows; removed {self.missing_measures} without both delays and an air time, "
+            f"and {self.unresolved} with an unknown code or another missing value; "
+            f"stored {self.rows_stored}{'' if self.finished else ' so far'}"
+        )
+
 
 def load_star(warehouse: Warehouse, inputs: FlightInputs, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Load the three inputs into an empty star, or resume such a load.
@@ -153,13 +161,13 @@ def _resume(warehouse: Warehouse, flights: DataFrame, options: LoadOptions) -> L
 def _store_slices(warehouse: Warehouse, keyed: DataFrame, census: Census, options: LoadOptions) -> LoadReport:
     progress = warehouse.note(UNFINISHED_LOAD)
     for first, last in progress["pending"][: options.max_slices]:
-        lines = keyed.where(F.col("line_no").between(first, last)).withColumn("source", F.lit(progress["source"]))
+        lines = keyed.where(F.col("line_no").between(first, last))
         blocks = {"block_bits": census.block_bits, "block_sizes": census.block_sizes(first, last)}
         with warehouse.transaction():
             numbered = with_new_flight_ids(warehouse, keep_loadable(lines), **blocks)
-            progress["stored"] += append_facts(warehouse, numbered)
+            progress["stored"] += append_facts(warehouse, with_lineage(numbered, progress["source"]))
             if progress["park_orphans"]:
-                park_orphans(warehouse, lines)
+                park_orphans(warehouse, with_lineage(lines, progress["source"]))
             del progress["pending"][0]
             warehouse.set_note(UNFINISHED_LOAD, progress)
             if not progress["pending"]:

@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.errors import WarehouseError
@@ -11,7 +11,7 @@ from aeromart.operators.joins import look_up
 from aeromart.operators.keys import DEFAULT_BLOCK_BITS, number_rows
 from aeromart.plans.dimensions import flight_date_or_null
 from aeromart.plans.facts import MEASURES, OTHER_VALUES, ROLES, with_code_keys, with_time_key
-from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, DIMENSIONS, F_FLIGHTS, STORED_FLIGHTS, Table
+from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, DIMENSIONS, F_FLIGHTS, LINEAGE, STORED_FLIGHTS, Table
 from aeromart.sources.inputs import REQUIRED_COLUMNS
 from aeromart.sources.warehouse import Warehouse
 
@@ -22,8 +22,7 @@ LAST_FLIGHT_ID = "last_flight_id"
 UNFINISHED_LOAD = "unfinished_load"
 
 PARKED_FLIGHTS = Table(
-    "parked_flights",
-    {"source": "string", "line_no": "bigint", **REQUIRED_COLUMNS, **{f"{role}_unknown": "boolean" for role in ROLES}},
+    "parked_flights", {**LINEAGE, **REQUIRED_COLUMNS, **{f"{role}_unknown": "boolean" for role in ROLES}}
 )
 
 
@@ -91,6 +90,11 @@ def with_stored_keys(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
     return with_code_keys(dated, warehouse.read(D_AIRLINES), warehouse.read(D_AIRPORTS))
 
 
+def with_lineage(rows: DataFrame, source: Column | str, corrected: bool = False) -> DataFrame:
+    """Add the ``source`` whose lines ``line_no`` counts, and whether a correction supplied the values."""
+    return rows.withColumns({"source": F.lit(source), "corrected": F.lit(corrected)})
+
+
 def with_new_flight_ids(
     warehouse: Warehouse,
     rows: DataFrame,
@@ -108,12 +112,12 @@ def use_up_flight_ids(warehouse: Warehouse, count: int) -> None:
     warehouse.set_note(LAST_FLIGHT_ID, warehouse.note(LAST_FLIGHT_ID, 0) + count)
 
 
-def as_stored_facts(warehouse: Warehouse, numbered: DataFrame, corrected: bool = False) -> DataFrame:
-    """Numbered loadable rows with a ``source``, in the stored fact's shape. Their dates must have keys."""
+def as_stored_facts(warehouse: Warehouse, numbered: DataFrame) -> DataFrame:
+    """Numbered loadable rows with their lineage, in the stored fact's shape. Their dates must have keys."""
     facts = with_time_key(numbered, warehouse.read(D_TIME))
     # Taking these from the date again keeps two columns out of the shuffle that numbers the rows.
     folder = {"year": F.year("flight_date"), "month": F.month("flight_date")}
-    return STORED_FLIGHTS.conform(facts.withColumns({**folder, "corrected": F.lit(corrected)}))
+    return STORED_FLIGHTS.conform(facts.withColumns(folder))
 
 
 def append_facts(warehouse: Warehouse, numbered: DataFrame) -> int:
@@ -125,7 +129,7 @@ def append_facts(warehouse: Warehouse, numbered: DataFrame) -> int:
 
 
 def park_orphans(warehouse: Warehouse, keyed: DataFrame) -> None:
-    """Keep those keyed rows of a ``source`` that would load if their airports were listed."""
+    """Keep those keyed rows, with their lineage, that would load if their airports were listed."""
     unknown = {f"{role}_unknown": F.isnull(f"{role}_airport_id") for role in ROLES}
     otherwise_loadable = all_present("flight_date", "airline_id", *MEASURES, *OTHER_VALUES)
     orphans = keyed.where(otherwise_loadable & any_of(unknown.values()))

@@ -11,7 +11,14 @@ from aeromart.operators.keys import DEFAULT_BLOCK_BITS
 from aeromart.plans.census import take_census
 from aeromart.plans.dimensions import extend_time_dimension
 from aeromart.plans.facts import keep_loadable, loaded_flights, with_flight_date
-from aeromart.plans.star import append_facts, create_star, require_finished, with_new_flight_ids, with_stored_keys
+from aeromart.plans.star import (
+    append_facts,
+    create_star,
+    require_finished,
+    with_lineage,
+    with_new_flight_ids,
+    with_stored_keys,
+)
 from aeromart.quality.integrity import with_unknown_flags
 from aeromart.schema import Table
 from aeromart.sources.inputs import FlightInputs
@@ -40,12 +47,13 @@ def start_fact_load(
 
     def load_batch(batch: DataFrame) -> None:
         require_finished(warehouse)
-        keyed = with_stored_keys(warehouse, batch).withColumn("source", F.lit(source))
+        keyed = with_stored_keys(warehouse, batch)
         census = take_census(keyed, DEFAULT_BLOCK_BITS)
         create_star(warehouse)
         extend_time_dimension(warehouse, census.cells)
         sizes = census.block_sizes(census.first_line, census.last_line)
-        append_facts(warehouse, with_new_flight_ids(warehouse, keep_loadable(keyed), block_sizes=sizes))
+        numbered = with_new_flight_ids(warehouse, keep_loadable(keyed), block_sizes=sizes)
+        append_facts(warehouse, with_lineage(numbered, source))
 
     return start_job(warehouse, f"facts_{source}", flights, load_batch, interval)
 

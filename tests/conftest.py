@@ -1,4 +1,5 @@
 import os
+import shutil
 from pathlib import Path
 
 import pytest
@@ -9,12 +10,11 @@ from aeromart.sources.warehouse import Warehouse
 from tests import sample
 from tests.edge_data import write_edge_data
 
-# Tests run many tiny queries, so they gain from compiling less and from keeping what was compiled.
+# Tests run many tiny queries, so they gain nothing from the JVM's optimising compiler.
 TEST_SETTINGS = {
     "spark.sql.shuffle.partitions": "8",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.ui.showConsoleProgress": "false",
 }
 
@@ -53,8 +53,14 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path / "warehouse"))
 
 
+@pytest.fixture(scope="session")
+def sample_star_folder(spark, inputs, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("star")
+    load_star(Warehouse(spark, str(folder)), inputs)
+    return folder
+
+
 @pytest.fixture
-def loaded_warehouse(warehouse, inputs):
-    """A warehouse that holds the sample's star."""
-    load_star(warehouse, inputs)
-    return warehouse
+def loaded_warehouse(spark, sample_star_folder, tmp_path):
+    """A warehouse that holds its own copy of the sample's star."""
+    return Warehouse(spark, str(shutil.copytree(sample_star_folder, tmp_path / "loaded")))

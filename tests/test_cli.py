@@ -5,6 +5,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from aeromart.cli import main
+from aeromart.plans.star import read_star
 from aeromart.sources.inputs import AIRPORT_CHANGES, FLIGHT_CORRECTIONS, FLIGHT_MESSAGES, FLIGHTS
 from aeromart.sources.jdbc import Database
 from aeromart.streaming.flights import AIRLINE_LEADERBOARD, DAILY_ORPHANS
@@ -55,6 +56,12 @@ def test_a_warehouse_is_loaded_maintained_and_published(spark, run, parquet_fold
     assert " 0|" in run("sql", location, "SELECT count(*) FROM f_flights")
 
 
+def test_a_repaired_load_wins_back_numeric_airports(run, warehouse, tmp_path):
+    flights = [(*FLIGHT_ROWS[0], 77), (*FLIGHT_ROWS[8], 77)]
+    run("load-repaired", *write_csv_files(tmp_path, flights), warehouse.location)
+    assert rows(read_star(warehouse).flights(), "origin_airport", "destination_airport") == [("NOR", "EAS")] * 2
+
+
 def test_the_star_is_copied_to_a_database(spark, run, loaded_warehouse, tmp_path):
     # Starting Derby this way first keeps its log file out of the working directory.
     Database.embedded(spark)

@@ -6,7 +6,7 @@ import pytest
 from pyspark import TaskContext
 
 from aeromart.errors import ConstraintError, WarehouseError
-from aeromart.maintenance.compaction import compact_facts
+from aeromart.maintenance.compaction import compact
 from aeromart.plans import load
 from aeromart.plans.load import LoadOptions, LoadReport, append_flights, load_star
 from aeromart.plans.star import is_unfinished, read_star, reset_star
@@ -142,6 +142,6 @@ def test_a_batch_that_overlaps_stored_lines_is_refused(spark, loaded_warehouse):
 def test_compaction_changes_folders_but_no_row(spark, loaded_warehouse):
     append_flights(loaded_warehouse, sample.flights(spark, [flight(20), flight(21, month=2)]))
     before = rows(loaded_warehouse.read(STORED_FLIGHTS))
-    assert compact_facts(loaded_warehouse, max_folders=1) == {"year=2015/month=1"}
+    assert compact(loaded_warehouse, STORED_FLIGHTS, max_folders=1) == {"year=2015/month=1"}
     assert len(loaded_warehouse.folders(STORED_FLIGHTS)) == 2
     assert rows(loaded_warehouse.read(STORED_FLIGHTS)) == before

@@ -106,6 +106,16 @@ def test_parked_flights_load_once_both_airports_are_known(spark, warehouse):
     verify_star(read_star(warehouse).tables())
 
 
+def test_a_backfill_loads_parked_lines_as_corrected(spark, warehouse):
+    flights = [flight(1, origin_airport="NEW"), flight(2, origin_airport="NEW"), flight(3)]
+    load_star(warehouse, sample.inputs(spark, flights), LoadOptions(park_orphans=True))
+    corrections = [upsert(1, 1), delete(2, 2), upsert(3, 3, origin_airport="NEW")]
+    merge_corrections(warehouse, frame(spark, FLIGHT_CORRECTIONS, corrections))
+    backfill_parked_flights(warehouse, frame(spark, AIRPORT_CHANGES, [(1, MARCH, "NEW", "New")]))
+    stored = read_star(warehouse).flights()
+    assert rows(stored, "line_no", "origin_airport", "corrected") == [(1, "NOR", True), (3, "NEW", True)]
+
+
 def test_numbers_are_repaired_only_with_a_clear_winner(spark, warehouse):
     origins = [(1, "NOR"), (1, "10001"), (1, "10001"), (2, "NOR"), (2, "SOU"), (2, "10002"), (None, "10003")]
     flights = [flight(line, flight_number=number, origin_airport=code) for line, (number, code) in enumerate(origins)]
