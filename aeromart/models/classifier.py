@@ -7,7 +7,6 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.errors import InputError
 from aeromart.functions.dates import clock_hour
 from aeromart.functions.delays import is_late
 from aeromart.plans.facts import ROUTE, read_loaded_flights
@@ -42,9 +41,10 @@ def train_late_model(loaded: DataFrame) -> PipelineModel:
     """
     features = timetable_features()
     label = is_late("arrival_delay").cast("double").alias("label")
-    examples = materialize(loaded.withColumns(features).groupBy(*features, label).count())
-    if examples.isEmpty():
-        raise InputError("there are no flights to train on")
+    observed = loaded.withColumns(features).groupBy(*features, label).count()
+    # Laplace smoothing: a weight of one on each outcome keeps the odds finite if the history lacks either.
+    prior = loaded.sparkSession.range(0, 2, 1, 1).selectExpr("double(id) AS label", "1 AS count")
+    examples = materialize(observed.unionByName(prior, allowMissingColumns=True))
     columns = list(features)
     hasher = FeatureHasher(
         numFeatures=HASHED_FEATURES, inputCols=columns, categoricalCols=columns, outputCol="features"

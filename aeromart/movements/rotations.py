@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.functions.dates import MINUTES_PER_DAY
 from aeromart.functions.delays import is_late
 from aeromart.functions.predicates import all_present
 from aeromart.movements.timeline import with_departure_times, with_trip_times
+from aeromart.operators.frames import group_window
 from aeromart.operators.sequences import merge_runs_in_slots, with_previous
 from aeromart.plans.facts import ROUTE, read_loaded_flights
 
@@ -73,7 +74,7 @@ def _legs_with_previous(timed: DataFrame, inbound: Sequence[str]) -> DataFrame:
     slot = ["tail_number", "planned_departure"]
     columns = dict.fromkeys([*slot, *inbound, *ROUTE, "departure_delay"])
     # Spark applies this limit in every task before the shuffle, so copies of a leg are never gathered.
-    copy = F.row_number().over(Window.partitionBy(*slot).orderBy("line_no"))
+    copy = F.row_number().over(group_window(slot).orderBy("line_no"))
     legs = timed.where(all_present("tail_number")).select(*columns, copy.alias("copy")).where(F.col("copy") == 1)
     return with_previous(legs.drop("copy"), ["tail_number"], "planned_departure", inbound, SLOT_MINUTES)
 

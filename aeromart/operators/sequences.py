@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import floor_to
+from aeromart.operators.frames import group_window
 
 Combiners = Mapping[str, Callable[[str], Column]]
 
@@ -24,7 +25,7 @@ def with_previous(rows: DataFrame, keys: Sequence[str], time: str, columns: Sequ
     def previous(window) -> dict[str, Column]:
         return {f"previous_{name}": F.lag(name).over(window) for name in (time, *columns)}
 
-    in_slot = Window.partitionBy(*keys, "_slot").orderBy(time)
+    in_slot = group_window([*keys, "_slot"]).orderBy(time)
     slotted = rows.withColumn("_slot", floor_to(F.col(time), slot))
     paired = slotted.withColumns({**previous(in_slot), "_last": F.lead(time).over(in_slot).isNull()})
     has_previous = F.col(f"previous_{time}").isNotNull()

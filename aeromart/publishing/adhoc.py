@@ -3,7 +3,7 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.errors import ParseException
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.errors import InputError
@@ -39,7 +39,7 @@ def query_star(star: Star, sql: str, parameters: Mapping[str, Any] | None = None
     """Run one Spark SQL query over ``d_airlines``, ``d_airports``, ``d_time`` and ``f_flights``.
 
     The four names become temporary views of the session, and ``parameters`` fill markers such as
-    ``:airline``. Statements that would change something raise ``InputError`` without being run.
+    ``:airline``. Faulty SQL, and statements that would change something, raise ``InputError`` unrun.
     """
     spark, query, arguments = star.facts.sparkSession, sql.strip().removesuffix(";"), dict(parameters or {})
     for table, rows in star.tables().items():
@@ -47,8 +47,8 @@ def query_star(star: Star, sql: str, parameters: Mapping[str, Any] | None = None
     try:
         # Only a query parses in parentheses, and it keeps its ORDER BY there.
         return spark.sql(f"({query}\n)", arguments)
-    except ParseException as error:
-        raise InputError(f"not a single SQL query: {error}") from error
+    except AnalysisException as error:
+        raise InputError(f"not a valid query of the star: {str(error).strip().splitlines()[0]}") from error
 
 
 def adhoc_star_sql(spark: SparkSession, data_dir: str, sql: str = QUARTERLY_DELAY_SQL) -> DataFrame:

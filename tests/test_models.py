@@ -7,8 +7,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from aeromart.errors import InputError
-from aeromart.models.classifier import calibration, held_out_predictions, late_arrival_classifier, train_late_model
+from aeromart.models.classifier import calibration, held_out_predictions, late_arrival_classifier
 from aeromart.models.clusters import FEATURES, airport_delay_clusters, peer_groups
 from aeromart.models.forecast import airport_late_departure_forecast, backtest_forecast
 from aeromart.models.regression import FACTORS, airline_airport_effects, arrival_delay_regression, fit_arrival_delay
@@ -88,9 +87,9 @@ def test_probabilities_ignore_the_delays_of_scored_flights_and_survive_nulls(spa
     assert changed == pytest.approx(original, abs=1e-9)
 
 
-def test_training_needs_flights(spark, edge_dir):
-    with pytest.raises(InputError):
-        train_late_model(read_loaded_flights(spark, edge_dir).limit(0))
+def test_without_a_history_both_outcomes_are_equally_likely(spark, edge_dir):
+    predictions = held_out_predictions(read_loaded_flights(spark, edge_dir), last_training_month=0)
+    assert set(rows(predictions, "late_probability")) == {(0.5,)}
 
 
 def scatter(points, labels):

@@ -99,7 +99,9 @@ def test_sql_keeps_its_order_and_takes_parameters(star):
     assert [row.flight_id for row in query_star(star, sql, {"least": 0}).collect()] == [7, 6, 4, 3, 1]
 
 
-@pytest.mark.parametrize("sql", ["DROP VIEW f_flights", "INSERT INTO d_time TABLE d_time", "SELECT 1; SELECT 2"])
-def test_sql_that_is_not_one_query_is_refused(star, sql):
+@pytest.mark.parametrize(
+    "sql", ["DROP VIEW f_flights", "INSERT INTO d_time TABLE d_time", "SELECT 1; SELECT 2", "SELECT typo FROM d_time"]
+)
+def test_sql_that_is_not_one_valid_query_is_refused(star, sql):
     with pytest.raises(InputError):
         query_star(star, sql)
