@@ -175,7 +175,7 @@ def _append(spark: SparkSession, args: Namespace) -> None:
 
 @_command("validate", "inbox", "--output")
 def _validate(spark: SparkSession, args: Namespace) -> None:
-    """Judge each delivered CSV file without loading it."""
+    """Check each delivered CSV file without loading it."""
     verdicts = materialize(validate_deliveries(read_lines(spark, args.inbox)))
     _present(verdicts.orderBy("accepted", "file_name"), args.output)
     if refused := verdicts.where("NOT accepted").count():

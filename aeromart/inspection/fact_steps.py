@@ -59,7 +59,7 @@ def rename_role_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def project_fact_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The four keys and six values that the second filter judges."""
+    """The four keys and six values that the second filter looks at."""
     return _looked_up(spark, data_dir, *F_FLIGHTS.foreign_keys, *MEASURES, *OTHER_VALUES)
 
 

@@ -59,10 +59,10 @@ def rekey_legacy_facts(
     keyed = with_code_keys(with_legacy_meanings(legacy).withColumnsRenamed(_LEGACY_IDS), d_airlines, d_airports)
     faults = {f"unresolved_{column}": F.isnull(meaning) for column, meaning in MEANINGS.items()}
     faults |= {f"unlisted_{MEANINGS[key]}": F.isnull(key) for key in CODE_KEYS}
-    judged = materialize(keyed.withColumn("reason", first_that_holds(faults)))
+    assessed = materialize(keyed.withColumn("reason", first_that_holds(faults)))
     with warehouse.transaction():
-        warehouse.replace(REKEYED_FLIGHTS, judged.where(F.isnull("reason")))
-        warehouse.replace(UNMOVED_FLIGHTS, judged.where(all_present("reason")))
+        warehouse.replace(REKEYED_FLIGHTS, assessed.where(F.isnull("reason")))
+        warehouse.replace(UNMOVED_FLIGHTS, assessed.where(all_present("reason")))
 
 
 def legacy_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:

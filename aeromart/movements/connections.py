@@ -31,7 +31,7 @@ def count_connections(
     leaving = F.col("planned_departure"), F.col("actual_departure")
     length = max_minutes - min_minutes + 1
     pairs = count_pairs(cells("destination_airport", *ready), cells("origin_airport", *leaving), keys, length)
-    # A round trip with a negative planned duration was counted as connecting to itself.
+    # A flight back to its own origin with a negative planned duration was counted as connecting to itself.
     loops = flights.where(
         (F.col("origin_airport") == F.col("destination_airport"))
         & F.col("scheduled_time").between(-max_minutes, -min_minutes)

@@ -9,7 +9,6 @@ from aeromart.functions.dates import midnight_minute
 from aeromart.movements.connections import MIN_CONNECTION_MINUTES
 from aeromart.movements.timeline import with_trip_times
 from aeromart.operators.aggregates import most_frequent
-from aeromart.operators.frames import group_window
 from aeromart.plans.facts import ROUTE, read_loaded_flights
 from aeromart.sources.scratch import materialize
 
@@ -28,7 +27,6 @@ def earliest_arrivals(
     the pass before improved, for all dates at once, until no arrival gets earlier.
     """
     flights = materialize(_worthwhile_flights(loaded.where(F.col("destination_airport") != start)))
-    place = ["flight_date", "airport"]
 
     def arrivals(taken: DataFrame, legs: int) -> DataFrame:
         airport = F.col("destination_airport").alias("airport")
@@ -36,8 +34,7 @@ def earliest_arrivals(
 
     candidates = arrivals(flights.where(F.col("origin_airport") == start), 1)
     for legs in count(1):
-        best = F.min(F.struct("arrival_minute", "legs")).alias("best")
-        reached = materialize(candidates.groupBy(*place).agg(best).select(*place, "best.*"))
+        reached = materialize(_keep_earliest(candidates, legs))
         improved = reached.where(F.col("legs") == legs).withColumnRenamed("airport", "origin_airport")
         if improved.isEmpty():
             return reached
@@ -52,6 +49,14 @@ def earliest_arrival_from_hub(spark: SparkSession, data_dir: str) -> DataFrame:
     return earliest_arrivals(loaded, busiest_origin(loaded))
 
 
+def _keep_earliest(candidates: DataFrame, legs: int) -> DataFrame:
+    """Per date and airport, the best arrival known so far, unless a new one with ``legs`` is strictly earlier."""
+    earliest = F.min("arrival_minute")
+    known = F.min(F.when(F.col("legs") < legs, F.col("arrival_minute")))
+    fewest_legs = F.when(earliest == known, F.min("legs")).otherwise(legs)
+    return candidates.groupBy("flight_date", "airport").agg(earliest.alias("arrival_minute"), fewest_legs.alias("legs"))
+
+
 def _worthwhile_flights(loaded: DataFrame) -> DataFrame:
     """Per date and route, the flights that no other beats by leaving later and arriving as early.
 
@@ -64,7 +69,7 @@ def _worthwhile_flights(loaded: DataFrame) -> DataFrame:
     usable = with_trip_times(loaded).where(F.col("actual_arrival") > F.col("actual_departure"))
     departures = usable.groupBy("flight_date", *ROUTE, minute_of_date("actual_departure").alias("leaves"))
     fastest = departures.agg(F.min(minute_of_date("actual_arrival")).alias("arrives"))
-    latest_first = group_window(["flight_date", *ROUTE]).orderBy(F.desc("leaves"))
+    latest_first = Window.partitionBy("flight_date", *ROUTE).orderBy(F.desc("leaves"))
     later = latest_first.rowsBetween(Window.unboundedPreceding, -1)
     rated = fastest.withColumn("beaten", F.coalesce(F.min("arrives").over(later) <= F.col("arrives"), F.lit(False)))
     return rated.where(~F.col("beaten")).drop("beaten")

@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import floor_to, or_zero
-from aeromart.operators.frames import group_window
 
 
 def with_trailing_sums(
@@ -22,7 +21,7 @@ def with_trailing_sums(
         raise ValueError("a slot must be at least as long as the trailing range")
     own, reached = floor_to(F.col(time), slot), floor_to(F.col(time) + length, slot)
     copies = cells.withColumn("_slot", F.explode(F.sequence(own, reached, F.lit(slot))))
-    trailing = group_window([*keys, "_slot"]).orderBy(time).rangeBetween(-length, -1)
+    trailing = Window.partitionBy(*keys, "_slot").orderBy(time).rangeBetween(-length, -1)
     totals = copies.withColumns({name: or_zero(F.sum(value).over(trailing)) for name, value in sums.items()})
     return totals.where(F.col("_slot") == own).drop("_slot")
 
@@ -43,13 +42,14 @@ def count_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], lengt
     slot = side * side
     x, weight = F.col("x"), F.col("weight")
 
-    def event(at: Column, point: Column | int, prefix: Column | int, whole: Column | int) -> Column:
+    def event(at: Column, point: Column | int = 0, prefix: Column | int = 0, whole: Column | int = 0) -> Column:
+        """A ``point``, or a weighted request for the points of its slot: the ``prefix`` before it, or the ``whole``."""
         values = {"x": at, "point": point, "prefix": prefix, "whole": whole}
         return F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in values.items()))
 
     crosses = floor_to(x + length, slot) > floor_to(x, slot)
-    ends = F.array(event(x, 0, -weight, weight * crosses.cast("int")), event(x + length, 0, weight, 0))
-    events = points.select(*keys, "y", F.inline(F.array(event(x, weight, 0, 0)))).unionByName(
+    ends = F.array(event(x, prefix=-weight, whole=weight * crosses.cast("int")), event(x + length, prefix=weight))
+    events = points.select(*keys, "y", F.inline(F.array(event(x, point=weight)))).unionByName(
         probes.select(*keys, "y", F.inline(ends))
     )
     offset = F.pmod(x, F.lit(slot)).cast("int")
@@ -58,7 +58,7 @@ def count_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], lengt
 
     for within, digit in ((["slot"], "band"), (["slot", "band"], "step")):
         # A probe sorts before points with the same y, which are not below it.
-        lower = group_window([*keys, *within]).orderBy("y", "point").rowsBetween(Window.unboundedPreceding, 0)
+        lower = Window.partitionBy(*within, *keys).orderBy("y", "point").rowsBetween(Window.unboundedPreceding, 0)
         before = [F.sum(F.when(F.col(digit) < limit, F.col("point"))).over(lower) for limit in range(1, side)]
         below = F.col("below") + F.col("prefix") * or_zero(F.get(F.array(*before), F.col(digit) - 1))
         if digit == "band":
@@ -68,7 +68,7 @@ def count_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], lengt
     # What is in range does not depend on y, so one row per x is enough to count it.
     totals = [F.sum(name).alias(name) for name in ("point", "prefix", "whole", "below")]
     per_x = counted.groupBy(*keys, *place).agg(*totals)
-    along = group_window([*keys, "slot"]).orderBy("band", "step")
+    along = Window.partitionBy("slot", *keys).orderBy("band", "step")
     points_before = F.sum("point").over(along.rowsBetween(Window.unboundedPreceding, 0)) - F.col("point")
     points_in_slot = F.sum("point").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
     ranged = per_x.withColumn("in_range", F.col("prefix") * points_before + F.col("whole") * points_in_slot)

@@ -1,7 +1,7 @@
 """Later deliveries of flights: CSV files whose layouts differ and whose lines cannot be trusted.
 
 The jobs take unparsed ``lines``, as ``read_lines`` gives them for a folder. Unlike the first load,
-which stops at a fault, a delivery is judged line by line.
+which stops at a fault, a delivery is assessed line by line.
 """
 
 from functools import partial
@@ -76,17 +76,17 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
         warehouse.create(DELIVERED_FILES)
         files = materialize(_unrecorded_files(numbered, warehouse.read(DELIVERED_FILES)))
         originals = materialize(layouts.join(files.where(~F.col("resend")), "file_name", "left_semi"))
-        judged = materialize(_judge(with_stored_keys(warehouse, _parse(numbered, originals))))
+        assessed = materialize(_assess(with_stored_keys(warehouse, _parse(numbered, originals))))
         steps = [
-            partial(_append_lines, warehouse, judged),
-            partial(warehouse.append, QUARANTINED_LINES, judged.where(F.col("reason") != LOADED)),
-            partial(warehouse.append, DELIVERED_FILES, _with_totals(files, judged)),
+            partial(_append_lines, warehouse, assessed),
+            partial(warehouse.append, QUARANTINED_LINES, assessed.where(F.col("reason") != LOADED)),
+            partial(warehouse.append, DELIVERED_FILES, _with_totals(files, assessed)),
         ]
         in_parallel(warehouse.spark, steps)
 
 
 def csv_delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge each delivered file before loading: required columns, real dates and readable numbers."""
+    """Check each delivered file before loading: required columns, real dates and readable numbers."""
     return validate_deliveries(read_input(spark, data_dir, FLIGHT_LINES))
 
 
@@ -117,22 +117,22 @@ def _unrecorded_files(numbered: DataFrame, recorded: DataFrame) -> DataFrame:
     return marked.join(recorded, ["file_name", "fingerprint"], "left_anti")
 
 
-def _judge(keyed: DataFrame) -> DataFrame:
+def _assess(keyed: DataFrame) -> DataFrame:
     unreadable = first_that_holds({"bad_number": F.col("malformed"), "bad_date": ~all_present("flight_date")})
-    judged = keyed.withColumn("reason", F.coalesce(unreadable, outcome()))
-    return judged.withColumn("line", F.when(F.col("reason") != LOADED, F.col("line")))
+    assessed = keyed.withColumn("reason", F.coalesce(unreadable, outcome()))
+    return assessed.withColumn("line", F.when(F.col("reason") != LOADED, F.col("line")))
 
 
-def _append_lines(warehouse: Warehouse, judged: DataFrame) -> None:
-    extend_time_dimension(warehouse, judged)
-    loadable = with_whole_minutes(judged.where(F.col("reason") == LOADED))
+def _append_lines(warehouse: Warehouse, assessed: DataFrame) -> None:
+    extend_time_dimension(warehouse, assessed)
+    loadable = with_whole_minutes(assessed.where(F.col("reason") == LOADED))
     numbered = with_new_flight_ids(warehouse, loadable, position="line_id")
     append_facts(warehouse, with_lineage(numbered, F.col("file_name")))
 
 
-def _with_totals(files: DataFrame, judged: DataFrame) -> DataFrame:
+def _with_totals(files: DataFrame, assessed: DataFrame) -> DataFrame:
     loaded = F.col("reason") == LOADED
-    totals = judged.groupBy("file_name").agg(
+    totals = assessed.groupBy("file_name").agg(
         F.count_if(loaded).alias("loaded_rows"),
         F.count_if(~loaded).alias("quarantined_rows"),
         F.sum(F.when(loaded, F.col("arrival_delay")).cast("int")).alias("arrival_delay_sum"),

@@ -2,7 +2,7 @@ WITH files AS (
     SELECT file_name, row_number() OVER (PARTITION BY list(line ORDER BY line_id) ORDER BY min(line_id)) > 1 AS resend
     FROM flight_lines
     GROUP BY file_name
-), judged AS (
+), assessed AS (
     SELECT file_name, arrival_delay, coalesce(
         NOT malformed AND NOT oversized
         AND year BETWEEN 1 AND 9999 AND try(make_date(year, month, day)) IS NOT NULL
@@ -15,5 +15,5 @@ WITH files AS (
 )
 SELECT file_name, resend, count(*) FILTER (loads) AS loaded_rows, count(*) FILTER (NOT loads) AS quarantined_rows,
        coalesce(sum(trunc(arrival_delay)) FILTER (loads), 0)::BIGINT AS arrival_delay_sum
-FROM files LEFT JOIN judged USING (file_name)
+FROM files LEFT JOIN assessed USING (file_name)
 GROUP BY ALL

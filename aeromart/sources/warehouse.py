@@ -27,7 +27,10 @@ WRITE_ID = "write_id"
 
 
 class Warehouse:
-    """The tables stored under one location. A partition is named like ``year=2015/month=3``."""
+    """The tables stored under one location. A partition is named like ``year=2015/month=3``.
+
+    An instance sees its own unpublished changes, so open a second one to read beside a running stream.
+    """
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark

@@ -59,7 +59,9 @@ def land_messages(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
     """
     warehouse.create(LANDED_MESSAGES)
     dated = batch.withColumn("received_date", utc_date("received_at"))
-    seen = warehouse.read(LANDED_MESSAGES, partitions_holding(LANDED_MESSAGES, dated))
+    same_days = warehouse.read(LANDED_MESSAGES, partitions_holding(LANDED_MESSAGES, dated))
+    # Spark broadcasts a small batch into this join, so the stored ids are scanned but not shuffled.
+    seen = same_days.join(batch.select("message_id").distinct(), "message_id", "left_semi")
     # Spark would move an anti-join before the distinct, and shuffle all copies of a message to one task.
     marked = dated.distinct().join(seen.select("message_id", F.lit(True).alias("seen")), "message_id", "left")
     lag = whole_seconds_between("event_at", "received_at")

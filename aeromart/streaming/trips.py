@@ -14,8 +14,8 @@ from aeromart.sources.warehouse import Warehouse, partitions_holding
 
 MAX_TRIP_MICROS = 12 * 60 * MICROS_PER_MINUTE
 
-# Runs of 2 ** 24 consecutive references share a folder, so a batch of recent flights touches few of
-# them, and references of any kind never make more than this many folders.
+# Runs of 2 ** 24 consecutive flight_ref values share a folder, so a batch of recent flights touches
+# few of them, and values of any kind never make more than this many folders.
 STATUS_RUN_BITS = 24
 STATUS_FOLDERS = 1024
 

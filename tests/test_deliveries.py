@@ -30,7 +30,7 @@ def inbox(tmp_path):
     return folder
 
 
-def test_files_are_judged_by_columns_dates_and_numbers(spark, inbox):
+def test_files_are_assessed_by_columns_dates_and_numbers(spark, inbox):
     (inbox / "no rows.csv").write_text(HEADER)
     (inbox / "short header.csv").write_text("YEAR,MONTH,DAY\n2016,1,1\n")
     verdicts = [row[1:] for row in rows(validate_deliveries(read_lines(spark, str(inbox))))]

@@ -125,3 +125,14 @@ def test_delay_is_totalled_within_and_between_regions(spark):
 @pytest.mark.parametrize("algorithm", [page_rank, strong_components, find_communities])
 def test_an_empty_graph_gives_no_rows(spark, algorithm):
     assert rows(algorithm(frame(spark, EDGES, []))) == []
+
+
+def test_page_rank_converges_on_more_nodes_than_the_exact_solver_takes(spark):
+    size, rng = 5000, np.random.default_rng(0)
+    spokes = {(node, int(rng.integers(30))) for node in range(size)}
+    sources, targets = np.array(sorted(spokes | {(hub, node) for node, hub in spokes})).T
+    scores, shares = np.ones(size), 0.85 / np.bincount(sources)[sources]
+    for _ in range(300):
+        scores = 1 + np.bincount(targets, scores[sources] * shares)
+    found = page_rank(frame(spark, EDGES, [(source, target, 1) for source, target in zip(sources, targets)]))
+    assert [score for _, score in rows(found)] == pytest.approx(scores / scores.sum(), rel=1e-5)

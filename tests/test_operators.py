@@ -72,7 +72,7 @@ def test_trailing_sums_reach_into_the_slot_before(spark, timeline):
     assert rows(summed) == expected
 
 
-@pytest.mark.parametrize("length", [2, 9, 11])
+@pytest.mark.parametrize("length", [1, 2, 9, 11])
 def test_pairs_are_counted_exactly(spark, length):
     rng = Random(length)
     probes, points = (

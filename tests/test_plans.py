@@ -3,10 +3,11 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from aeromart.movements.congestion import departure_congestion
+from aeromart.movements.congestion import departure_congestion, recent_traffic
 from aeromart.movements.connections import missed_connections
-from aeromart.movements.rotations import aircraft_turnarounds, delay_propagation_chains
+from aeromart.movements.rotations import aircraft_turnarounds, delay_propagation_chains, turnarounds
 from aeromart.plans.star import read_star
 from aeromart.quality.integrity import integrity_audit, orphan_flights
 from aeromart.reports.airlines import airline_delay_percentiles
@@ -48,3 +49,18 @@ def test_row_level_analyses_never_use_one_task_or_a_product_or_python(session, d
 def test_lookups_do_not_shuffle_the_flights(session, data_dir, loaded_warehouse):
     for result in (orphan_flights(session, data_dir), read_star(loaded_warehouse).flights()):
         assert "Exchange hashpartitioning" not in physical_plan(result)
+
+
+@pytest.mark.parametrize("analysis", [turnarounds, recent_traffic])
+def test_one_aircraft_at_one_airport_is_spread_over_many_tasks(session, analysis):
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    loaded = session.range(20_000).selectExpr(
+        "id AS line_no",
+        "date_add(DATE'2015-01-01', int(id / 20)) AS flight_date",
+        "int(id % 20) * 100 AS scheduled_departure",
+        *(f"'HOT' AS {name}" for name in ("tail_number", "origin_airport", "destination_airport")),
+        *(f"20 AS {name}" for name in ("scheduled_time", "departure_delay", "arrival_delay")),
+    )
+    rows_per_task = analysis(loaded).groupBy(F.spark_partition_id()).count()
+    assert max(row["count"] for row in rows_per_task.collect()) < 6000

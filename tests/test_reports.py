@@ -3,8 +3,12 @@ from collections import defaultdict
 import pytest
 
 from aeromart.plans.facts import loaded_flights, read_loaded_flights
+from aeromart.plans.star import read_star
 from aeromart.quality.profiles import airline_frequencies
+from aeromart.reports.airlines import delay_percentiles, route_adjusted_delay
+from aeromart.reports.airports import rolling_delay
 from aeromart.reports.estimates import aircraft_totals, approx_distinct_aircraft, store_aircraft_sketches
+from aeromart.reports.patterns import recovery_by_distance
 from aeromart.reports.standard import top_airlines, top_airports, weekday_weekend_delay
 from tests import sample
 from tests.support import frame, rows
@@ -55,3 +59,8 @@ def test_an_aircraft_in_two_batches_counts_once(spark, warehouse):
         batch = [sample.flight(line, tail_number=tail) for line, tail in enumerate(tails)]
         store_aircraft_sketches(warehouse, loaded_flights(sample.inputs(spark, batch)))
     assert set(rows(aircraft_totals(warehouse), "flights", "aircraft")) == {(4, 3)}
+
+
+@pytest.mark.parametrize("report", [rolling_delay, delay_percentiles, route_adjusted_delay, recovery_by_distance])
+def test_reports_on_the_stored_star_equal_those_on_the_raw_flights(loaded_warehouse, inputs, report):
+    assert rows(report(read_star(loaded_warehouse).flights())) == rows(report(loaded_flights(inputs)))
