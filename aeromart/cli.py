@@ -66,7 +66,7 @@ _ARGUMENTS = {
     "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
     "--source": {"default": MAIN_SOURCE, "help": "the source whose line numbers the corrections mean"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields; files are then not split"},
-    "--slices": {"type": int, "help": "store the fact in this many restartable steps"},
+    "--slices": {"type": int, "default": 1, "help": "store the fact in this many restartable steps"},
     "--max-slices": {"type": int, "help": "stop after this many steps; the same command resumes"},
     "--park-orphans": {"action": "store_true", "help": "keep flights with unknown airports for a later backfill"},
     "--major-flights": {"type": int, "default": MAJOR_AIRPORT_FLIGHTS, "help": "rank airports with more departures"},

@@ -1,16 +1,15 @@
 """Loading raw flights into the star: the first load, later batches, and restarts of either.
 
-A load takes a census of its input, stores the dimensions, and then the fact in slices of
-consecutive lines. It reads the flights twice and shuffles them once. Each slice is published
-together with the load's progress, so a load that stops, however it stops, resumes at the first
-missing slice and ends with the same tables.
+A load takes a census of its input, stores the dimensions, and then the fact. It reads the flights
+twice and shuffles them once. The fact may be stored in slices of consecutive lines. Each step is
+published together with the load's progress, so a load that stops, however it stops, resumes at the
+first missing step and ends with the same tables.
 """
 
 import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial
-from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,25 +33,28 @@ from aeromart.plans.star import (
     with_stored_keys,
 )
 from aeromart.schema import D_AIRLINES, D_AIRPORTS, F_FLIGHTS, STORED_FLIGHTS, Table
-from aeromart.sources.inputs import FlightInputs
+from aeromart.sources.inputs import DETAIL_COLUMNS, FlightInputs
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-ROWS_PER_SLICE = 10_000_000_000
 BATCHES = "batches"
 
+# Up to this many slices, reading the input once for each is cheaper than making a copy of it.
+MAX_RESCANS = 3
+
 
 @dataclass(frozen=True)
 class LoadOptions:
     """How a load proceeds. None of this changes the four tables that it ends with.
 
-    ``slices`` overrides the number of steps in which the fact is stored, and ``max_slices`` ends a
+    More ``slices`` make each shuffle smaller and let a restart repeat less. ``max_slices`` ends a
     run after that many, to fit a maintenance window. With ``park_orphans``, rows that lack only a
     listed airport are kept for a later backfill.
     """
 
-    slices: int | None = None
+    slices: int = 1
     max_slices: int | None = None
     park_orphans: bool = False
 
@@ -86,7 +88,7 @@ def load_star(warehouse: Warehouse, inputs: FlightInputs, options: LoadOptions =
     dimensions = code_dimensions(inputs.airlines, inputs.airports)
     check_dimensions(warehouse, dimensions)
     keyed = with_code_keys(inputs.flights, dimensions[D_AIRLINES], dimensions[D_AIRPORTS])
-    census = take_census(keyed, block_bits_for(inputs.flights, options.slices or 1))
+    census = take_census(keyed, block_bits_for(inputs.flights, options.slices))
     _begin(warehouse, census, MAIN_SOURCE, dimensions, options)
     return _store_slices(warehouse, with_stored_keys(warehouse, inputs.flights), census, options)
 
@@ -102,7 +104,7 @@ def append_flights(
     if is_unfinished(warehouse):
         return _resume(warehouse, flights, options)
     keyed = with_stored_keys(warehouse, flights)
-    census = take_census(keyed, block_bits_for(flights, options.slices or 1))
+    census = take_census(keyed, block_bits_for(flights, options.slices))
     if any(batch["fingerprint"] == census.fingerprint for batch in warehouse.note(BATCHES, [])):
         log.info("these %d rows are loaded already", census.rows)
         return _report(census, rows_stored=0, finished=True)
@@ -140,7 +142,7 @@ def _begin(
         "source": source,
         "block_bits": census.block_bits,
         "park_orphans": options.park_orphans,
-        "pending": census.line_ranges(options.slices or ceil(census.rows / ROWS_PER_SLICE)),
+        "pending": census.line_ranges(options.slices),
         "stored": 0,
     }
     writes = [partial(warehouse.append, table, rows) for table, rows in dimensions.items()]
@@ -160,7 +162,11 @@ def _resume(warehouse: Warehouse, flights: DataFrame, options: LoadOptions) -> L
 
 def _store_slices(warehouse: Warehouse, keyed: DataFrame, census: Census, options: LoadOptions) -> LoadReport:
     progress = warehouse.note(UNFINISHED_LOAD)
-    for first, last in progress["pending"][: options.max_slices]:
+    due = progress["pending"][: options.max_slices]
+    if len(due) > MAX_RESCANS:
+        # In sorted files, Parquet's statistics let each slice read little more than its own lines.
+        keyed = materialize(keyed.drop(*DETAIL_COLUMNS).sortWithinPartitions("line_no"))
+    for first, last in due:
         lines = keyed.where(F.col("line_no").between(first, last))
         blocks = {"block_bits": census.block_bits, "block_sizes": census.block_sizes(first, last)}
         with warehouse.transaction():

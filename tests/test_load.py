@@ -9,7 +9,7 @@ from aeromart.errors import ConstraintError, WarehouseError
 from aeromart.maintenance.compaction import compact
 from aeromart.plans import load
 from aeromart.plans.load import LoadOptions, LoadReport, append_flights, load_star
-from aeromart.plans.star import is_unfinished, read_star, reset_star
+from aeromart.plans.star import PARKED_FLIGHTS, is_unfinished, read_star, reset_star
 from aeromart.schema import D_TIME, F_FLIGHTS, STORED_FLIGHTS
 from aeromart.sources.warehouse import Warehouse
 from tests import sample
@@ -106,6 +106,12 @@ def test_a_stopped_load_resumes_to_the_same_tables(spark, warehouse, inputs, sto
     assert facts(reopened) == FACTS
 
 
+def test_many_slices_give_the_same_fact_and_park_each_orphan_once(warehouse, inputs):
+    load_star(warehouse, inputs, LoadOptions(slices=5, park_orphans=True))
+    assert facts(warehouse) == FACTS
+    assert rows(warehouse.read(PARKED_FLIGHTS), "line_no") == [(9,), (11,)]
+
+
 def test_files_of_a_slice_that_crashed_are_never_read(warehouse, inputs, monkeypatch):
     def write_then_crash(*arguments, append=load.append_facts):
         append(*arguments)
