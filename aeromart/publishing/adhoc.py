@@ -38,15 +38,15 @@ ORDER BY t.date
 def query_star(star: Star, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
     """Run one Spark SQL query over ``d_airlines``, ``d_airports``, ``d_time`` and ``f_flights``.
 
-    The four names become temporary views of the session, and ``parameters`` fill markers such as
-    ``:airline``. Faulty SQL, and statements that would change something, raise ``InputError`` unrun.
+    The four names hold for this query alone, and ``parameters`` fill markers such as ``:airline``.
+    Faulty SQL raises ``InputError``. So does a statement that would change something, without being run.
     """
-    spark, query, arguments = star.facts.sparkSession, sql.strip().removesuffix(";"), dict(parameters or {})
-    for table, rows in star.tables().items():
-        rows.select(*table.columns).createOrReplaceTempView(table.name)
+    tables = {table.name: rows.select(*table.columns) for table, rows in star.tables().items()}
+    bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
+    query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     try:
         # Only a query parses in parentheses, and it keeps its ORDER BY there.
-        return spark.sql(f"({query}\n)", arguments)
+        return star.facts.sparkSession.sql(f"WITH {bindings} ({query}\n)", dict(parameters or {}), **tables)
     except AnalysisException as error:
         raise InputError(f"not a valid query of the star: {str(error).strip().splitlines()[0]}") from error
 

@@ -1,6 +1,8 @@
 """Reading an inbox as a stream, and applying each of its batches to a warehouse exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +14,8 @@ from aeromart.sources.warehouse import Warehouse
 # Running totals are kept per airline or per day and combined before the shuffle, so few partitions
 # carry any volume. Each one costs a state file per batch.
 STATE_PARTITIONS = 2
-_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
+_SETTINGS_LOCK = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
@@ -65,13 +68,20 @@ def start_totals_job(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` equal to ``present`` of a streaming aggregate that has a bounded number of groups."""
-    settings = totals.sparkSession.conf
-    usual = settings.get(_SHUFFLE_PARTITIONS)
     # A query copies the session's settings when it starts.
-    settings.set(_SHUFFLE_PARTITIONS, STATE_PARTITIONS)
-    try:
+    with _shuffle_partitions(totals.sparkSession, STATE_PARTITIONS):
         return start_job(
             warehouse, table.name, totals, lambda batch: warehouse.replace(table, present(batch)), interval, "complete"
         )
-    finally:
-        settings.set(_SHUFFLE_PARTITIONS, usual)
+
+
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    setting = "spark.sql.shuffle.partitions"
+    with _SETTINGS_LOCK:
+        usual = spark.conf.get(setting)
+        spark.conf.set(setting, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(setting, usual)

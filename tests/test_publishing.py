@@ -99,6 +99,11 @@ def test_sql_keeps_its_order_and_takes_parameters(star):
     assert [row.flight_id for row in query_star(star, sql, {"least": 0}).collect()] == [7, 6, 4, 3, 1]
 
 
+def test_sql_may_hold_braces_and_leaves_no_views_behind(spark, star):
+    assert rows(query_star(star, "SELECT count(*) FROM d_airports WHERE iata_code RLIKE '^[A-Z]{3}$' -- all")) == [(3,)]
+    assert not spark.catalog.tableExists("d_airports")
+
+
 @pytest.mark.parametrize(
     "sql", ["DROP VIEW f_flights", "INSERT INTO d_time TABLE d_time", "SELECT 1; SELECT 2", "SELECT typo FROM d_time"]
 )
