@@ -1,4 +1,4 @@
-"""The named queries: every public function of the package that takes a session and a data folder."""
+"""The named flight queries: every public function of their packages that takes a session and a data folder."""
 
 import inspect
 import pkgutil
@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 Query = Callable[[SparkSession, str], DataFrame]
 
 _PACKAGE = Path(__file__).parent
+_QUERY_PACKAGES = "inspection maintenance models movements network plans publishing quality reports streaming".split()
 
 
 def named_queries() -> dict[str, Query]:
     """The queries by name, grouped by module."""
     queries = {}
-    for module in pkgutil.walk_packages([str(_PACKAGE)], f"{__package__}."):
-        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-            if function.__module__ == module.name and not name.startswith(("_", "read_")) and _is_query(function):
-                queries[name] = function
+    for package in _QUERY_PACKAGES:
+        for module in pkgutil.iter_modules([str(_PACKAGE / package)], f"{__package__}.{package}."):
+            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
+                if function.__module__ == module.name and not name.startswith(("_", "read_")) and _is_query(function):
+                    queries[name] = function
     return queries
 
 
