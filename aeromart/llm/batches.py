@@ -58,10 +58,10 @@ class Words:
     """The words of some texts, in order: the runs of bytes other than ``separators``, which must include the space."""
 
     def __init__(self, texts: pa.Array, separators: bytes):
-        data, bounds = joined_bytes(texts)
-        inside = np.frombuffer(data.translate(bytes(byte not in separators for byte in range(256))), bool)
+        self._data, bounds = joined_bytes(texts)
+        inside = np.frombuffer(self._data.translate(bytes(byte not in separators for byte in range(256))), bool)
         edges = np.flatnonzero(inside[1:] != inside[:-1])
-        self._eight_bytes_at = np.ndarray(len(data) - 7, "<u8", data, strides=1)
+        self._eight_bytes_at = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
         self._starts = edges[::2] + 1
         self.lengths = edges[1::2] - edges[::2]
         self.per_text = np.diff(np.searchsorted(self._starts, bounds))
@@ -71,6 +71,11 @@ class Words:
         """The position of each word's text among the texts."""
         return np.repeat(np.arange(len(self.per_text)), self.per_text)
 
+    def spellings(self, chosen: np.ndarray) -> list[bytes]:
+        """The words at the chosen positions."""
+        spans = zip(self._starts[chosen].tolist(), self.lengths[chosen].tolist())
+        return [self._data[start : start + length] for start, length in spans]
+
     def beginnings(self, length: int) -> np.ndarray:
         """Each word's first ``length`` bytes, at most eight, as an integer."""
         return self._heads & _LOW_BYTES[length]

@@ -77,8 +77,11 @@ def with_rank(rows: DataFrame, group: Column, block: Column, order: Sequence[Col
     return ranked.withColumn("rank", F.col("_before") + F.col("rank")).drop("_cell", "_before")
 
 
-def sample_documents(docs: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` rows with distinct, non-null ids, to fit a model on; the same rows on every run."""
-    ids = docs.select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+def sample_documents(docs: DataFrame, limit: int, among: DataFrame | None = None) -> DataFrame:
+    """At most ``limit`` rows with distinct, non-null ids, to fit a model on; the same rows on every run.
+
+    The ids are drawn from the documents themselves, or from the table ``among``.
+    """
+    ids = (among or docs).select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
     chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(F.struct("*").alias("row"))
     return chosen.groupBy("row.doc_id").agg(F.min("row").alias("row")).select("row.*")

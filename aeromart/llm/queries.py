@@ -1,18 +1,27 @@
 """Named queries: each applies one operator, with production settings, to whole tables of a data folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.llm.dedup import mark_copies
 from aeromart.llm.frames import text_or_empty
 from aeromart.llm.jaccard import JaccardJoin, near_duplicate_groups
+from aeromart.llm.language import identify_languages, train_languages
 from aeromart.llm.mixing import Mix, plan_mix
 from aeromart.llm.packing import cut_pieces, pack_pieces
 from aeromart.llm.quality import assess_quality
+from aeromart.llm.secret_scan import PATTERNS, RANDOM_KIND, bootstrap_samples, find_secrets, train_randomness
+from aeromart.llm.surrogates import replace_personal_data
 from aeromart.llm.tokens import TextEncoder
+from aeromart.llm.toxicity import score_toxicity, train_toxicity
 from aeromart.sources.files import existing_input
 
 TRAINING_MIX = Mix(weights=(5, 2, 1), total_share=1.5, max_copies=2)
+TOXIC_SCORE = 0.3
+
+SURROGATE_KEY_SETTING = "spark.aeromart.surrogates.secret"
+# Anyone can trace surrogates made with this key, so set your own for real data.
+DEMONSTRATION_KEY = "demonstration"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -22,11 +31,42 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         return spark.read.parquet(path)
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity. A quarter is ``held_out``: neither its labels nor its texts are learned from.
+
+    Of the other ``labels``, the toxic ones are the confirmed examples, and their share is the prior.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels").where(~held_out)
+    prior = labels.agg(F.avg((F.col("toxic") == 1).cast("int"))).first()[0] or 0.0
+    model = train_toxicity(docs.where(~held_out), labels.where(F.col("toxic") == 1), prior)
+    predicted = (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "score", predicted)
+
+
 def shingle_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies, linked where sets of three-word shingles are 90% alike."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), JaccardJoin(width=3, threshold=0.9))
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's secrets as ``kind:start:end``, with counts and a digest of those that fixed patterns find."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def count_of(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda span: span.kind == kind)).cast("bigint").alias(f"n_{kind}")
+
+    docs = read_table(spark, data_dir, "documents")
+    return find_secrets(docs, train_randomness(bootstrap_samples(docs))).select(
+        "doc_id",
+        *(count_of(pattern.kind) for pattern in PATTERNS),
+        F.sha2(listed(F.filter("spans", lambda span: span.kind != RANDOM_KIND)), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's main counts and verdict. ``base_failed`` marks those that are too short or mostly repetition."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_share"]))
@@ -43,6 +83,12 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def pseudonymised_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, keyed by the ``SURROGATE_KEY_SETTING``."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, DEMONSTRATION_KEY)
+    return replace_personal_data(read_table(spark, data_dir, "documents").select("doc_id", "text"), key)
+
+
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The :func:`packing_manifest` of all documents."""
     return packing_manifest(read_table(spark, data_dir, "documents"))
@@ -54,6 +100,12 @@ def packing_manifest(docs: DataFrame) -> DataFrame:
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
 
 
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of each web page, with a text model learned from the documents."""
+    model = train_languages(read_table(spark, data_dir, "documents"))
+    return identify_languages(read_table(spark, data_dir, "pages"), model)
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of identical texts and whether it stays, with a digest by which to audit that."""
     digest = F.sha2(text_or_empty(), 256).alias("text_sha256")

@@ -41,10 +41,10 @@ class Training:
     max_positives: int = 3_000
     max_unlabelled: int = 9_000
     max_features: int = 512
-    min_evidence: float = 14.0
-    penalty: float = 1e-3
+    min_evidence: float = 10.0
+    penalty: float = 3e-4
     steps: int = 400
-    learning_rate: float = 0.1
+    learning_rate: float = 0.3
 
 
 @dataclass(frozen=True)
@@ -62,22 +62,18 @@ class ToxicityModel:
 
 
 def train_toxicity(
-    positives: DataFrame, unlabelled: DataFrame, prior: float, training: Training = Training()
+    docs: DataFrame, confirmed: DataFrame, prior: float, training: Training = Training()
 ) -> ToxicityModel:
-    """Fit a model to confirmed toxic documents and to documents of which a share ``prior`` is toxic.
+    """Fit a model to documents of which a share ``prior`` is toxic, given the ``doc_id`` of some ``confirmed`` ones.
 
-    If either table is empty, there is nothing to tell apart and every text scores ``prior``.
+    The unlabelled sample is drawn from all documents. Without a confirmed one, every text scores ``prior``.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
-
-    def examples(docs: DataFrame, limit: int, confirmed: bool) -> DataFrame:
-        texts = sample_documents(docs.select("doc_id", text_or_empty().alias("text")), limit)
-        return texts.select(F.col("doc_id").cast("bigint"), F.lit(confirmed).alias("confirmed"), "text")
-
-    sample = materialize(
-        examples(positives, training.max_positives, True).union(examples(unlabelled, training.max_unlabelled, False))
-    )
+    texts = docs.select(F.col("doc_id").cast("bigint"), text_or_empty().alias("text"))
+    positives = sample_documents(texts, training.max_positives, confirmed).withColumn("confirmed", F.lit(True))
+    unlabelled = sample_documents(texts, training.max_unlabelled).withColumn("confirmed", F.lit(False))
+    sample = materialize(positives.union(unlabelled).select("doc_id", "confirmed", "text"))
     sizes = dict(sample.groupBy("confirmed").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
@@ -86,7 +82,8 @@ def train_toxicity(
     table = sample.mapInArrow(partial(_matrix_rows, features=features), schema).toArrow()
     table = table.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
     matrix = pc.list_flatten(table["values"]).to_numpy().reshape(len(table), len(features))
-    penalties = training.penalty * training.min_evidence / evidence
+    # The weaker the evidence for a feature, the more its weight costs.
+    penalties = training.penalty * (training.min_evidence / evidence) ** 2
     weights, bias = minimise_risk(matrix[sizes[False] :], matrix[: sizes[False]], prior, penalties, training)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
@@ -105,18 +102,21 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def minimise_risk(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalties: np.ndarray, training: Training = Training()
 ) -> tuple[np.ndarray, float]:
-    """The weights, none negative, and the bias that Adam finds for the non-negative risk under the logistic loss."""
+    """The weights, none negative, and the bias that Adam finds for the non-negative risk under the sigmoid loss."""
+
+    def mean_score(rows: np.ndarray) -> tuple[float, np.ndarray]:
+        """The loss of calling all these rows clean, and its gradient."""
+        scores = _sigmoid(rows @ parameters)
+        return scores.mean(), scores * (1 - scores) @ rows / len(rows)
+
     positives, unlabelled = (np.insert(rows, 0, 1, axis=1).astype(np.float32) for rows in (positives, unlabelled))
     parameters, penalties = np.zeros(positives.shape[1], np.float32), np.insert(penalties, 0, 0)
     parameters[0] = _logit(prior)
     momentum, variance = np.zeros_like(penalties), np.zeros_like(penalties)
     for step in range(1, training.steps + 1):
-        on_toxic, on_any = positives @ parameters, unlabelled @ parameters
-        toxic_chances = _sigmoid(on_toxic)
-        clean_risk = np.logaddexp(0, on_any).mean() - prior * np.logaddexp(0, on_toxic).mean()
-        clean_slope = _sigmoid(on_any) @ unlabelled / len(on_any) - prior * toxic_chances @ positives / len(on_toxic)
-        toxic_slope = prior * (toxic_chances - 1) @ positives / len(on_toxic)
-        slope = (toxic_slope + clean_slope if clean_risk >= 0 else -clean_slope) + penalties
+        (on_toxic, toxic_slope), (on_any, any_slope) = mean_score(positives), mean_score(unlabelled)
+        clean_risk, clean_slope = on_any - prior * on_toxic, any_slope - prior * toxic_slope
+        slope = (clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope) + penalties
         momentum += 0.1 * (slope - momentum)
         variance += 0.001 * (slope**2 - variance)
         rate = training.learning_rate * (1 - step / (training.steps + 1))
