@@ -48,7 +48,7 @@ LETTER_RANGES = {
     r"\p{L}": (0x61, 0x7A),
 }
 # Endings that give a name's gender in Slavic, Icelandic, Romance and Greek names.
-GENDERED_ENDING = "(?<=..)(?:ova|eva|ska|ov|ev|ski|dóttir|son|a|o|ова|ева|ина|ская|ов|ев|ин|ский|а|ος|ης|ας|ου|α|η)$"
+GENDERED_ENDING = "(?<=..)(?:ova|eva|ska|ov|ev|ski|dóttir|son|a|o|ова|ева|ина|ская|ов|ев|ин|ский|а|[οόηήαά]ς|ου|[αάηή])$"
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
