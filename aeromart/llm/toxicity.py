@@ -30,8 +30,10 @@ SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 STEM_BYTES = (4, 5, 6, 7, 8)
 FEATURE_BITS = 40
 FILTER_BITS = 18
-# A text of this many words counts each feature a sixth less than a very short one.
-TYPICAL_WORDS = 300
+# Features weigh less in longer texts, which have some by chance, but no length can hide a toxic passage.
+TYPICAL_WORDS, LEAST_WEIGHT = 300, 2 / 3
+# The votes of a text that has a feature 0, 1, 2, ... times. Abuse comes in bursts, and coincidence does not.
+VOTES = np.array([0, 1, 1.5, 2, 2.25, 2.5, 2.75, 3])
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class Training:
     max_positives: int = 3_000
     max_unlabelled: int = 9_000
     max_features: int = 512
-    min_evidence: float = 10.0
+    min_evidence: float = 16.0
     penalty: float = 3e-4
     steps: int = 400
     learning_rate: float = 0.3
@@ -77,7 +79,7 @@ def train_toxicity(
     sizes = dict(sample.groupBy("confirmed").count().collect())
     if len(sizes) < 2:
         return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
-    features, evidence = _telling_features(sample, sizes[True] / sum(sizes.values()), training)
+    features, evidence = _telling_features(sample, training)
     schema = "doc_id bigint, confirmed boolean, values array<float>"
     table = sample.mapInArrow(partial(_matrix_rows, features=features), schema).toArrow()
     table = table.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
@@ -125,30 +127,32 @@ def minimise_risk(
     return parameters[1:].astype(np.float64), float(parameters[0])
 
 
-def _telling_features(sample: DataFrame, confirmed_share: float, training: Training) -> tuple[np.ndarray, np.ndarray]:
+def _telling_features(sample: DataFrame, training: Training) -> tuple[np.ndarray, np.ndarray]:
     """The features, in ascending order, that a G-test finds most typical of the confirmed texts, and its statistic."""
-    counts = sample.mapInArrow(_count_features, "feature bigint, confirmed bigint, texts bigint")
-    totals = counts.groupBy("feature").agg(F.sum("confirmed").alias("confirmed"), F.sum("texts").alias("texts"))
-    confirmed, texts = F.col("confirmed"), F.col("texts")
-    sides = (confirmed, confirmed_share), (texts - confirmed, 1 - confirmed_share)
-    evidence = 2 * sum(seen * F.log(F.greatest(seen, F.lit(1)) / (texts * share)) for seen, share in sides)
-    scored = totals.where(confirmed > texts * confirmed_share).select("feature", evidence.alias("evidence"))
+    counts = sample.mapInArrow(_count_votes, "feature bigint, confirmed double, votes double")
+    totals = materialize(counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in ("confirmed", "votes"))))
+    confirmed, votes = F.col("confirmed"), F.col("votes")
+    usual = F.lit(totals.agg(F.sum(confirmed) / F.sum(votes)).first()[0] or 0.0)
+    sides = (confirmed, usual), (votes - confirmed, 1 - usual)
+    evidence = 2 * sum(seen * F.log(F.try_divide(F.greatest(seen, F.lit(1)), votes * share)) for seen, share in sides)
+    scored = totals.where(confirmed > votes * usual).select("feature", evidence.alias("evidence"))
     best = scored.where(F.col("evidence") >= training.min_evidence).orderBy(F.desc("evidence"), "feature")
     table = best.limit(training.max_features).toArrow().sort_by("feature")
     return table["feature"].to_numpy(), table["evidence"].to_numpy()
 
 
-def _count_features(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many texts, and how many confirmed ones, each feature occurs."""
+def _count_votes(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each feature's ``VOTES`` from all texts, and from the confirmed ones."""
     for batch in text_slices(batches, 4 * SLICE_BYTES):
         words = Words(pc.utf8_lower(batch["text"]), SEPARATORS)
-        cells = np.sort(np.concatenate([hashes * len(batch) + rows for rows, hashes in _occurrences(words)]))
-        features, rows = np.divmod(cells[starts_run(cells)], len(batch))
+        cells = np.concatenate([hashes * len(batch) + rows for rows, hashes in _occurrences(words)])
+        cells, counts = np.unique(cells, return_counts=True)
+        (features, rows), votes = np.divmod(cells, len(batch)), VOTES.take(counts, mode="clip")
         firsts = np.flatnonzero(starts_run(features))
         yield pa.record_batch({
             "feature": features[firsts],
-            "confirmed": np.add.reduceat(batch["confirmed"].to_numpy(zero_copy_only=False)[rows], firsts),
-            "texts": np.diff(firsts, append=len(features)),
+            "confirmed": np.add.reduceat(votes * batch["confirmed"].to_numpy(zero_copy_only=False)[rows], firsts),
+            "votes": np.add.reduceat(votes, firsts),
         })
 
 
@@ -173,7 +177,7 @@ def _feature_values(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray,
         cells.append((rows[likely] * len(known) + columns)[known[columns] == hashes[likely]])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(cells, len(known))
-    return rows, columns, np.log1p(counts) / (1 + words.per_text[rows] / TYPICAL_WORDS) ** 0.25
+    return rows, columns, np.log1p(counts) * np.maximum((1 + words.per_text / TYPICAL_WORDS) ** -0.25, LEAST_WEIGHT)[rows]
 
 
 def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
