@@ -6,6 +6,7 @@ import re
 from collections.abc import Callable
 from importlib import import_module
 from pathlib import Path
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,12 +21,19 @@ def named_queries() -> dict[str, Query]:
     queries = {}
     for package in _QUERY_PACKAGES:
         for module in pkgutil.iter_modules([str(_PACKAGE / package)], f"{__package__}.{package}."):
-            for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction):
-                if function.__module__ == module.name and not name.startswith(("_", "read_")) and _is_query(function):
-                    queries[name] = function
+            queries |= queries_of(import_module(module.name))
     return queries
 
 
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The queries that a module defines, by name."""
+    return {
+        name: function
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith(("_", "read_")) and _is_query(function)
+    }
+
+
 def equivalent_sql(query: Query) -> str | None:
     """The query's result stated in DuckDB SQL over the inputs of a data folder; ``None`` if SQL cannot state it.
 
