@@ -119,7 +119,7 @@ def read_back(windows: DataFrame) -> DataFrame:
 
 
 def choose_spans(tokens: Sequence[int], start: int, room: int, budget: Budget) -> Iterator[tuple[int, int, int]]:
-    """Cover the turns from ``start`` on with spans of ``room`` tokens: where history begins, new turns begin, and end."""
+    """Cover the turns from ``start`` on in spans of ``room`` tokens: first of history, first new one, and end."""
     before = list(accumulate(tokens, initial=0))
     while start < len(tokens):
         spare = min(budget.history_tokens, room - tokens[start])

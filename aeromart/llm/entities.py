@@ -47,7 +47,8 @@ def mention_pattern(text: Column) -> Column:
     """
     full_names = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_FULL_NAME), 1))
     name_words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME), 0))
-    return F.concat(F.lit(f"{_START}(?:"), F.concat_ws("|", F.lit("|".join(KINDS.values())), name_words), F.lit(f"){_END}"))
+    alternatives = F.concat_ws("|", F.lit("|".join(KINDS.values())), name_words)
+    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
 
 
 def kind_of(mention: Column) -> Column:

@@ -82,6 +82,9 @@ def sample_documents(docs: DataFrame, limit: int, among: DataFrame | None = None
 
     The ids are drawn from the documents themselves, or from the table ``among``.
     """
-    ids = (among or docs).select("doc_id").dropna().distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
+    ids, draw = (among or docs).select("doc_id").dropna(), F.xxhash64("doc_id") / 2.0**64 + 0.5
+    # The ids with the lowest draws are chosen. Tasks hold back those that stand no chance.
+    share = (2 * limit + 100) / max(ids.agg(F.approx_count_distinct("doc_id")).first()[0], 1)
+    ids = ids.where(draw < share).distinct().orderBy(draw, "doc_id").limit(limit)
     chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi").select(F.struct("*").alias("row"))
     return chosen.groupBy("row.doc_id").agg(F.min("row").alias("row")).select("row.*")

@@ -115,7 +115,7 @@ def cheapest_boundary(costs: Iterable[tuple[int, float, float]]) -> int:
 
 
 def _grouped(docs: DataFrame, join: JaccardJoin) -> tuple[DataFrame, DataFrame]:
-    """Every row's set, and for each ``fingerprint`` in a component of several ``rows`` its ``root`` and ``first_id``."""
+    """Every row's set, and per ``fingerprint`` in a component of several ``rows`` its ``root`` and ``first_id``."""
     rows, nodes, sets = _distinct_sets(docs, join)
     components = linked_components(_candidate_groups(sets, join), sets, join.ratio, join.block_sets)
     rooted = nodes.join(components, "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -194,11 +194,10 @@ def _signatures(join: JaccardJoin, boundary: int) -> Column:
     """The keys under which a set is filed: in its own band of sizes, and in that of its smallest possible partner."""
 
     def subsets(items: Column, size: int, key: Column) -> Column:
-        if size == 1:
-            return F.transform(items, lambda item: F.xxhash64(key, item))
-        return F.flatten(F.transform(
-            items, lambda item, place: subsets(F.slice(items, place + 2, F.size(items)), size - 1, F.xxhash64(key, item))
-        ))
+        def starting_with(item: Column, place: Column) -> Column:
+            return subsets(F.slice(items, place + 2, F.size(items)), size - 1, F.xxhash64(key, item))
+
+        return F.flatten(F.transform(items, starting_with)) if size else F.array(key)
 
     def only_if(condition: Column, items: str) -> Column:
         return F.when(condition, F.col(items)).otherwise(F.array().cast("array<bigint>"))

@@ -161,7 +161,8 @@ def _host_priors(evidence: DataFrame, languages: tuple[str, ...], crawl: np.ndar
         total = _summed(F.col("heard"), len(languages)).alias(f"{level}_votes")
         return rows.withColumn("heard", votes).groupBy(level).agg(total)
 
-    hosts = materialize(gather(evidence, "host", F.col("votes")).withColumn("domain", F.regexp_extract("host", _DOMAIN, 0)))
+    hosts = gather(evidence, "host", F.col("votes"))
+    hosts = materialize(hosts.withColumn("domain", F.regexp_extract("host", _DOMAIN, 0)))
     domains = gather(hosts, "domain", voice("host_votes")).withColumn("suffix", F.substring_index("domain", ".", -1))
     suffixes = gather(domains, "suffix", voice("domain_votes"))
     tilted = F.array(*(
@@ -169,7 +170,7 @@ def _host_priors(evidence: DataFrame, languages: tuple[str, ...], crawl: np.ndar
         for language, share in zip(languages, crawl.tolist())
     ))
     suffix_prior = _smoothed("suffix_votes", voice("domain_votes"), _scaled(tilted, 1 / _total(tilted)))
-    domains = domains.join(lookup(suffixes), "suffix").select("domain", "domain_votes", suffix_prior.alias("suffix_prior"))
+    domains = domains.join(lookup(suffixes), "suffix").withColumn("suffix_prior", suffix_prior).drop("suffix_votes")
     domain_prior = _smoothed("domain_votes", voice("host_votes"), F.col("suffix_prior"))
     return hosts.join(lookup(domains), "domain").select("host", "host_votes", domain_prior.alias("domain_prior"))
 

@@ -36,7 +36,7 @@ def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
 
 
 def describe_sets(texts: DataFrame, width: int, with_shingles: bool = False) -> DataFrame:
-    """Replace the non-null ``text`` by its set's ``size``, a 128-bit ``fingerprint`` and, if asked, the ``shingles``."""
+    """Replace the non-null ``text`` by its set's ``size``, 128-bit ``fingerprint`` and, if asked, ``shingles``."""
 
     def describe(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

@@ -48,7 +48,7 @@ LETTER_RANGES = {
     r"\p{L}": (0x61, 0x7A),
 }
 # Endings that give a name's gender in Slavic, Icelandic, Romance and Greek names.
-GENDERED_ENDING = "(?<=..)(?:ova|eva|ska|ov|ev|ski|dóttir|son|a|o|ова|ева|ина|ская|ов|ев|ин|ский|а|[οόηήαά]ς|ου|[αάηή])$"
+GENDERED_ENDING = "(?<=..)(?:[oe]va?|sk[ai]|dóttir|son|a|o|[ое]ва?|ина?|ская|ский|а|[οόηήαά]ς|ου|[αάηή])$"
 
 
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
@@ -58,19 +58,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    pattern, mention, kind = mention_pattern(F.col("text")), F.col("mention"), F.col("kind")
-    found = docs.select(
-        row_identity().alias("identity"), F.posexplode(F.regexp_extract_all("text", pattern, 0)).alias("place", "mention")
-    )
-    mentions = materialize(found.distinct().withColumn("kind", kind_of(mention)).withColumn("value", value_of(mention, kind)))
+    mention, matches = F.col("mention"), F.regexp_extract_all("text", mention_pattern(F.col("text")), 0)
+    found = docs.select(row_identity().alias("identity"), F.posexplode(matches).alias("place", "mention")).distinct()
+    typed = found.withColumn("kind", kind_of(mention))
+    mentions = materialize(typed.withColumn("value", value_of(mention, F.col("kind"))))
     written = mentions.join(assign_surrogates(mentions, key), ["kind", "value"]).withColumn("written", _laid_out())
     in_order = F.sort_array(F.collect_list(F.struct("place", "written")))["written"]
     replacements = materialize(written.groupBy("identity").agg(in_order.alias("replacements")))
 
     packed = docs.select(F.struct("*").alias("row"), row_identity().alias("identity"))
     text, surrogates = F.col("row.text"), F.col("replacements")
-    rewritten = F.when(surrogates.isNull(), text).otherwise(_interleave(F.split(text, mention_pattern(text)), surrogates))
-    row = F.col("row").withField("text", rewritten).withField("n_mentions", F.coalesce(F.array_size(surrogates), F.lit(0)))
+    gaps, n_mentions = F.split(text, mention_pattern(text)), F.coalesce(F.array_size(surrogates), F.lit(0))
+    rewritten = F.when(surrogates.isNull(), text).otherwise(_interleave(gaps, surrogates))
+    row = F.col("row").withField("text", rewritten).withField("n_mentions", n_mentions)
     return left_join_sparse(packed, replacements, "identity").select(row.alias("row")).select("row.*")
 
 

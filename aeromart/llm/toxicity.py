@@ -177,7 +177,8 @@ def _feature_values(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray,
         cells.append((rows[likely] * len(known) + columns)[known[columns] == hashes[likely]])
     cells, counts = np.unique(np.concatenate(cells), return_counts=True)
     rows, columns = np.divmod(cells, len(known))
-    return rows, columns, np.log1p(counts) * np.maximum((1 + words.per_text / TYPICAL_WORDS) ** -0.25, LEAST_WEIGHT)[rows]
+    weights = np.maximum((1 + words.per_text / TYPICAL_WORDS) ** -0.25, LEAST_WEIGHT)
+    return rows, columns, np.log1p(counts) * weights[rows]
 
 
 def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:

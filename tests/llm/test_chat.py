@@ -14,7 +14,8 @@ from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
 from tests.support import frame, rows
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
-HOSTILE = st.lists(st.sampled_from(["#", "### ", "</turn>", "</", "\\", "\\h", ": ", "<|", "<", "\n", "e"])).map("".join)
+FRAGMENTS = st.sampled_from(["#", "### ", "</turn>", "</", "\\", "\\h", ": ", "<|", "<", "\n", "e"])
+HOSTILE = st.lists(FRAGMENTS).map("".join)
 
 
 def digests_by_brute_force(values):

@@ -19,10 +19,11 @@ def test_only_texts_that_share_length_and_beginning_are_hashed_whole(spark):
 def test_exactly_one_row_of_each_odd_text_stays(spark):
     docs = odd_documents(spark)
     marked = rows(mark_copies(docs))
-    assert [row for row in marked if not row[3]] == [(-1, 6, 2, False), (1, 2, 3, False), (5, 5, 2, False), (None, 2, 3, False)]
+    assert [row[:3] for row in marked if not row[3]] == [(-1, 6, 2), (1, 2, 3), (5, 5, 2), (None, 2, 3)]
     kept = drop_copies(docs)
     assert kept.dtypes == docs.dtypes
-    assert rows(kept, "doc_id") == [row[:1] for row in marked if row[3]] == [(2,), (3,), (4,), (5,), (6,), (6,), (None,)]
+    staying = [(doc_id,) for doc_id in (2, 3, 4, 5, 6, 6, None)]
+    assert rows(kept, "doc_id") == [row[:1] for row in marked if row[3]] == staying
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -50,7 +50,8 @@ def test_odd_pages_get_a_language(spark, model):
     long = "<p>" + "<br>" * 200_000 + SENTENCES["fr"] * 9 + "<script " * 20_000
     values = [(1, "::", long), (2, "", page("en")), (2, "", page("en")), (None, None, None)]
     found = identify_languages(with_clashing_columns(frame(spark, PAGES, values)), model)
-    assert rows(found, "page_id", "lang", "host") == [(1, "fr", None), (2, "en", None), (2, "en", None), (None, "en", None)]
+    expected = [(1, "fr", None), (2, "en", None), (2, "en", None), (None, "en", None)]
+    assert rows(found, "page_id", "lang", "host") == expected
 
 
 def test_ties_empty_tables_and_untrained_models_have_defined_results(spark, model):
@@ -63,7 +64,8 @@ def test_ties_empty_tables_and_untrained_models_have_defined_results(spark, mode
 
 def test_the_text_model_is_accurate_on_held_out_documents(spark, data_dir):
     docs = read_table(spark, data_dir, "documents")
-    held_out = docs.where("doc_id % 2 = 1").selectExpr("doc_id AS page_id", "source AS url", "text AS html", "lang AS known")
+    pages = docs.selectExpr("doc_id AS page_id", "source AS url", "text AS html", "lang AS known")
+    held_out = pages.where("page_id % 2 = 1")
     found = identify_languages(held_out, train_languages(docs.where("doc_id % 2 = 0"))).join(held_out, "page_id")
     assert found.agg(F.expr("avg(int(lang = known))")).first()[0] > 0.98
 

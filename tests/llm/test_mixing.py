@@ -32,7 +32,8 @@ def test_weights_cycle_by_code_point_and_the_excess_is_shared_until_none_is_left
 
 def test_a_deep_tree_meets_each_target_and_reruns_agree(spark):
     rng, mix = random.Random(0), Mix({"hot": 3, None: 1}, fan_in=8)
-    values = [(doc_id, "w " * rng.randint(1, 30), rng.choice(["hot"] * 4 + [None, "unlisted"])) for doc_id in range(600)]
+    sources = rng.choices(["hot", None, "unlisted"], [4, 1, 1], k=600)
+    values = [(doc_id, "w " * rng.randint(1, 30), source) for doc_id, source in enumerate(sources)]
     plan = plan_mix(frame(spark, DOCUMENTS, values), mix)
     for source, _, target, taken, largest in per_source(plan):
         assert abs(taken - target) <= largest / 2 + 1e-6

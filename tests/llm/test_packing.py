@@ -53,9 +53,9 @@ def test_other_kinds_of_tokenizer_work_too(spark):
 @given(st.lists(st.integers(1, 20), max_size=80))
 def test_the_plan_on_counts_equals_best_fit_on_single_pieces(lengths):
     slots = [
-        (run.first_sequence + place // run.per_sequence, run.first_offset + place % run.per_sequence * run.length, run.length)
+        (run.first_sequence + sequence, run.first_offset + place * run.length, run.length)
         for run in plan_slots(Counter(lengths), 20)
-        for place in range(run.count)
+        for sequence, place in (divmod(rank, run.per_sequence) for rank in range(run.count))
     ]
     assert sorted(length for _, _, length in slots) == sorted(lengths)
     assert gapless_loads(slots) == loads_by_best_fit(lengths, 20)
