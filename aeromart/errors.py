@@ -15,3 +15,7 @@ class ConstraintError(AeromartError):
 
 class WarehouseError(AeromartError):
     """The stored tables are not in the state that the job needs."""
+
+
+class ConvergenceError(AeromartError):
+    """An iterative method did not reach the accuracy that its result must have."""

@@ -4,8 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.operators.aggregates import totals_by, varies
-from aeromart.operators.frames import one_row_each
-from aeromart.operators.linear import least_squares
+from aeromart.operators.linear import solve
 from aeromart.plans.facts import read_loaded_flights
 from aeromart.sources.scratch import materialize
 
@@ -19,20 +18,19 @@ def additive_effects(loaded: DataFrame, penalty: float = 10) -> DataFrame:
     """The minutes that each airline, origin and destination adds to the overall mean arrival delay.
 
     The effects minimise the squared errors of all flights plus ``penalty`` times their own squares.
-    Flights with the same three codes have the same prediction, so their mean stands for them all.
+    Flights with the same three codes have the same prediction, so their totals give the normal equations.
     """
     cells = materialize(totals_by(loaded, list(FACTORS.values()), "arrival_delay"))
     overall = cells.agg(F.sum("total") / F.sum("count")).scalar()
-    memberships = cells.select(
-        F.struct(*FACTORS.values()).alias("equation"),
-        (F.col("total") / F.col("count") - overall).alias("target"),
-        F.col("count").alias("weight"),
-        one_row_each("factor", {factor: {"code": F.col(column)} for factor, column in FACTORS.items()}),
-    )
-    terms = memberships.withColumns({"unknown": F.struct("factor", "code"), "coefficient": F.lit(1)})
-    effects = least_squares(terms, penalty).select("unknown.*", F.col("value").alias("effect"))
-    sizes = memberships.groupBy("factor", "code").agg(F.sum("weight").alias("flights"))
-    return sizes.join(effects, ["factor", "code"])
+    levels = [F.struct(F.lit(name).alias("factor"), F.col(code).alias("code")) for name, code in FACTORS.items()]
+    excess = (F.col("total") - F.col("count") * overall).alias("excess")
+    leveled = cells.select("count", excess, F.array(*levels).alias("levels"))
+    memberships = leveled.withColumn("equation", F.explode("levels"))
+    totals = memberships.groupBy("equation").agg(F.sum("count").alias("flights"), F.sum("excess").alias("target"))
+    own = totals.select("equation", F.col("equation").alias("unknown"), F.lit(penalty).alias("coefficient"), "target")
+    effects = solve(own.union(memberships.select("equation", F.explode("levels"), "count", F.lit(0.0))))
+    sized = effects.join(totals.withColumnRenamed("equation", "unknown"), "unknown")
+    return sized.select("unknown.*", "flights", F.col("value").alias("effect"))
 
 
 def fit_arrival_delay(loaded: DataFrame) -> DataFrame:

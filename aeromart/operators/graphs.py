@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.predicates import any_of
 from aeromart.operators.frames import union_all, union_labelled
-from aeromart.operators.linear import least_squares
+from aeromart.operators.linear import solve
 from aeromart.sources.scratch import materialize
 
 STEPS_PER_PASS = 3
@@ -21,19 +21,14 @@ def page_rank(edges: DataFrame, damping: float = 0.85) -> DataFrame:
     """The ``score`` of each ``node`` under edges with a ``weight``; a node without any always jumps.
 
     Up to scale, each score is 1 plus the damped share of every score that flows into it. Solving
-    these equations gives the converged scores at once, where repeated joins would take over a
-    hundred passes on a hub-and-spoke network.
+    these equations takes a few dozen passes over the edges, where plain repetition would take
+    about two hundred on a hub-and-spoke network.
     """
     edges = materialize(edges)
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
     inflows = edges.join(outflow, "source").withColumn("coefficient", -damping * F.col("weight") / F.col("outflow"))
-    own = _loops(edges).withColumn("coefficient", F.lit(1.0))
-    terms = (
-        inflows.unionByName(own, allowMissingColumns=True)
-        .groupBy(F.col("target").alias("equation"), F.col("source").alias("unknown"))
-        .agg(F.sum("coefficient").alias("coefficient"))
-    )
-    solution = least_squares(terms.withColumns({"target": F.lit(1.0), "weight": F.lit(1.0)}))
+    own = _loops(edges).selectExpr("target AS equation", "source AS unknown", "1D AS coefficient", "1D AS target")
+    solution = solve(own.union(inflows.selectExpr("target", "source", "coefficient", "0D")))
     score = F.col("value") / solution.agg(F.sum("value")).scalar()
     return solution.select(F.col("unknown").alias("node"), score.alias("score"))
 

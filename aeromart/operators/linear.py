@@ -1,48 +1,73 @@
-"""Sparse linear systems, stated as a DataFrame and solved by MLlib."""
+"""Sparse linear systems, stated as a DataFrame and solved by restarted GMRES (Saad and Schultz, 1986)."""
 
-from pyspark.ml.linalg import VectorUDT
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
+from aeromart.errors import ConvergenceError
 from aeromart.operators.keys import number_dimension
 from aeromart.sources.scratch import materialize
 
+TOLERANCE = 1e-13
+STEPS_PER_CYCLE = 80
+MAX_CYCLES = 20
+
 
-def least_squares(terms: DataFrame, penalty: float = 0.0) -> DataFrame:
-    """The ``value`` of each ``unknown`` that minimises the weighted squared errors of a set of equations.
+def solve(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
+    """The ``value`` of each ``unknown`` in a system that has one ``equation`` named after each of them.
 
-    ``terms`` has a row per ``equation`` and ``unknown`` with its ``coefficient``, and repeats the
-    equation's ``target`` and ``weight``. ``penalty`` times the squared values is added to the errors.
-    Unknowns are model parameters, such as one per airport; the equations may be of any number.
-    MLlib solves for up to 4,096 unknowns exactly in one pass, and iterates for more.
+    ``terms`` has a ``coefficient`` and a part of the equation's ``target``; rows for the same equation
+    and unknown add up. As in MLlib, the matrix stays distributed, and each step sends out one vector
+    of model parameters, such as one per airport. The same method runs at every size until the measured
+    residual is within ``tolerance`` of the largest target and value, or raises ``ConvergenceError``.
     """
-    terms = materialize(terms)
-    unknowns = materialize(number_dimension(terms.select("unknown").distinct(), ["unknown"], "index", after=-1))
-    size = unknowns.count()
-    if not size:
-        return unknowns.select("unknown", F.lit(0.0).alias("value"))
-    entries = F.sort_array(F.collect_list(F.struct("index", F.col("coefficient").cast("double").alias("coefficient"))))
-    equations = terms.join(unknowns, "unknown").groupBy("equation", "target", "weight").agg(entries.alias("entries"))
-    if penalty:
-        # Stated as equations, the penalty is free of the scaling that MLlib applies to its own.
-        pulls = F.array(F.struct("index", F.lit(1.0).alias("coefficient"))).alias("entries")
-        toward_zero = unknowns.select(F.lit(0.0).alias("target"), F.lit(float(penalty)).alias("weight"), pulls)
-        equations = equations.drop("equation").unionByName(toward_zero)
-    rows = materialize(equations.select("target", "weight", _sparse_vector("entries", size).alias("features")))
-    solver = LinearRegression(labelCol="target", weightCol="weight", fitIntercept=False, tol=1e-15, maxIter=5000)
-    values = F.lit(solver.fit(rows).coefficients.toArray())
-    return unknowns.select("unknown", values[F.col("index")].alias("value"))
-
-
-def _sparse_vector(entries: str, size: int) -> Column:
-    """An MLlib vector, built by way of JSON because no built-in function makes a sparse one."""
-    vector = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col(f"{entries}.index").alias("indices"),
-        F.col(f"{entries}.coefficient").alias("values"),
-    )
-    text = F.to_json(F.struct(vector.alias("vector")))
-    return F.from_json(text, StructType([StructField("vector", VectorUDT())]))["vector"]
+    sums = (F.sum(name).cast("double").alias(name) for name in ("coefficient", "target"))
+    terms = materialize(terms.groupBy("equation", "unknown").agg(*sums))
+    diagonal = terms.where(F.col("equation") == F.col("unknown"))
+    unknowns = number_dimension(diagonal, ["unknown"], "index", after=-1)
+    # Dividing each equation by its own unknown's coefficient puts busy and rare ones on one scale.
+    owners = unknowns.selectExpr("equation", "index AS row", "coefficient AS scale")
+    placed = terms.join(unknowns.select("unknown", "index"), "unknown").join(owners, "equation")
+    rows = materialize(placed.groupBy("row").agg(
+        F.collect_list(F.struct("index", (F.col("coefficient") / F.col("scale")).alias("factor"))).alias("entries"),
+        F.sum(F.col("target") / F.col("scale")).alias("target"),
+    ))
+
+    def per_row(expression: str) -> np.ndarray:
+        return rows.selectExpr("row", f"{expression} AS result").toArrow().sort_by("row")["result"].to_numpy()
+
+    def multiply(vector: np.ndarray) -> np.ndarray:
+        product = f"entry.factor * {_constant(vector)}[entry.index]"
+        return per_row(f"aggregate(entries, 0D, (total, entry) -> total + {product})")
+
+    residual = target = per_row("target")
+    values = np.zeros(len(target))
+    for _ in range(MAX_CYCLES):
+        allowed = tolerance * (np.abs(target).max(initial=0) + np.abs(values).max(initial=0))
+        if np.abs(residual).max(initial=0) <= allowed:
+            return unknowns.selectExpr("unknown", f"{_constant(values)}[index] AS value")
+        values = values + _correction(multiply, residual, allowed)
+        residual = target - multiply(values)
+    raise ConvergenceError(f"the residual of {len(values)} unknowns is still {np.abs(residual).max():.1e}")
+
+
+def _correction(multiply: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, allowed: float) -> np.ndarray:
+    """The combination of the residual and its images under the matrix that leaves the least of it."""
+    basis, images, direction = [], [], residual
+    for _ in range(min(STEPS_PER_CYCLE, len(residual))):
+        basis.append(direction / np.linalg.norm(direction))
+        images.append(direction := multiply(basis[-1]))
+        weights = np.linalg.lstsq(np.transpose(images), residual)[0]
+        # The second projection removes what rounding left of the first.
+        for _ in range(2):
+            direction = direction - (basis @ direction) @ basis
+        if np.abs(residual - weights @ images).max() <= allowed or not direction.any():
+            break
+    return weights @ basis
+
+
+def _constant(values: np.ndarray) -> str:
+    """An array in SQL that is parsed as one string rather than element by element."""
+    return f"try_cast(split('{','.join(map(repr, values.tolist()))}', ',') AS ARRAY<DOUBLE>)"

@@ -6,6 +6,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from aeromart.errors import ConvergenceError
 from aeromart.network.routes import (
     airport_pagerank,
     delay_between_regions,
@@ -13,6 +14,7 @@ from aeromart.network.routes import (
     route_network_communities,
     shortest_routings,
 )
+from aeromart.operators import linear
 from aeromart.operators.communities import find_communities
 from aeromart.operators.graphs import page_rank, shortest_paths, strong_components
 from aeromart.plans.facts import loaded_flights, read_loaded_flights
@@ -127,12 +129,20 @@ def test_an_empty_graph_gives_no_rows(spark, algorithm):
     assert rows(algorithm(frame(spark, EDGES, []))) == []
 
 
-def test_page_rank_converges_on_more_nodes_than_the_exact_solver_takes(spark):
-    size, rng = 5000, np.random.default_rng(0)
+def test_a_residual_that_is_not_met_raises(spark, monkeypatch):
+    monkeypatch.setattr(linear, "STEPS_PER_CYCLE", 1)
+    monkeypatch.setattr(linear, "MAX_CYCLES", 2)
+    with pytest.raises(ConvergenceError, match="residual"):
+        page_rank(frame(spark, EDGES, [(node, node // 2, 1) for node in range(20)]))
+
+
+@pytest.mark.parametrize("size", [300, 5000])
+def test_page_rank_is_equally_accurate_at_any_size(spark, size):
+    rng = np.random.default_rng(0)
     spokes = {(node, int(rng.integers(30))) for node in range(size)}
     sources, targets = np.array(sorted(spokes | {(hub, node) for node, hub in spokes})).T
     scores, shares = np.ones(size), 0.85 / np.bincount(sources)[sources]
     for _ in range(300):
         scores = 1 + np.bincount(targets, scores[sources] * shares)
     found = page_rank(frame(spark, EDGES, [(source, target, 1) for source, target in zip(sources, targets)]))
-    assert [score for _, score in rows(found)] == pytest.approx(scores / scores.sum(), rel=1e-5)
+    assert [score for _, score in rows(found)] == pytest.approx(scores / scores.sum(), rel=1e-9)
