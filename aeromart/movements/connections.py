@@ -1,11 +1,13 @@
 """The connections that a timetable offers, and those that delays broke."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.movements.timeline import with_trip_times
+from aeromart.operators.frames import one_row_each
 from aeromart.operators.ranges import count_pairs
 from aeromart.plans.facts import read_loaded_flights
+from aeromart.sources.scratch import materialize
 
 MIN_CONNECTION_MINUTES = 30
 MAX_CONNECTION_MINUTES = 120
@@ -20,27 +22,27 @@ def count_connections(
     is missed if fewer than ``min_minutes`` actually lay between them. A hub has quadratically many
     connections, so they are counted, never listed.
     """
-    flights = with_trip_times(loaded)
     keys = ["airport", "airline"]
-
-    def cells(airport: str, planned: Column, actual: Column) -> DataFrame:
-        groups = flights.groupBy(F.col(airport).alias("airport"), "airline", planned.alias("x"), actual.alias("y"))
-        return groups.agg(F.count("*").alias("weight"))
-
-    ready = F.col("planned_arrival") + min_minutes, F.col("actual_arrival") + min_minutes
-    leaving = F.col("planned_departure"), F.col("actual_departure")
-    length = max_minutes - min_minutes + 1
-    pairs = count_pairs(cells("destination_airport", *ready), cells("origin_airport", *leaving), keys, length)
-    # A flight back to its own origin with a negative planned duration was counted as connecting to itself.
-    loops = flights.where(
-        (F.col("origin_airport") == F.col("destination_airport"))
-        & F.col("scheduled_time").between(-max_minutes, -min_minutes)
-    ).select(
-        F.col("origin_airport").alias("airport"),
-        "airline",
-        F.lit(-1).alias("in_range"),
-        (-(leaving[1] < ready[1]).cast("int")).alias("below"),
-    )
+    ready = {"x": F.col("planned_arrival") + min_minutes, "y": F.col("actual_arrival") + min_minutes}
+    leaving = {"x": F.col("planned_departure"), "y": F.col("actual_departure")}
+    # A flight back to its own origin with a negative planned duration would be counted as connecting to itself.
+    is_loop = F.col("origin_airport") == F.col("destination_airport")
+    is_loop &= F.col("scheduled_time").between(-max_minutes, -min_minutes)
+    roles = {
+        "arrival": {"airport": F.col("destination_airport"), **ready},
+        "departure": {"airport": F.col("origin_airport"), **leaving},
+    }
+    loop_is_missed = F.when(is_loop, leaving["y"] < ready["y"]).alias("loop_is_missed")
+    ends = with_trip_times(loaded).select("airline", loop_is_missed, one_row_each("role", roles))
+    arrives = F.col("role") == "arrival"
+    cells = materialize(ends.groupBy(*keys, "x", "y").agg(
+        F.count_if(arrives).alias("probes"),
+        F.count_if(~arrives).alias("points"),
+        F.count_if(arrives & F.isnotnull("loop_is_missed")).alias("loops"),
+        F.count_if(arrives & F.col("loop_is_missed")).alias("missed_loops"),
+    ))
+    pairs = count_pairs(cells, keys, max_minutes - min_minutes + 1)
+    loops = cells.where("loops > 0").selectExpr(*keys, "-loops AS in_range", "-missed_loops AS below")
     return (
         pairs.unionByName(loops)
         .groupBy(*keys)

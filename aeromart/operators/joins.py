@@ -6,7 +6,7 @@ Joins to stored tables carry no hint: Spark broadcasts a side whose files are be
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import floor_to
@@ -78,18 +78,24 @@ def join_salted(
     """An inner join that spreads each hot key over as many tasks as its size calls for.
 
     Adaptive execution splits partitions with much input, but not those whose small input matches
-    many to many. Here the left rows of a hot key are dealt into groups of about ``rows_per_salt``,
-    and only that key's right rows are copied to each group.
+    many to many. Here the larger side of a hot key is dealt into groups of about ``rows_per_salt``,
+    and only that key's rows of the other side are copied to each group.
     """
-    salts = F.ceil(F.count("*") / rows_per_salt).alias("_salts")
-    hot_keys = left.groupBy(*keys).agg(salts).where(F.col("_salts") > 1)
+
+    def salted(rows: DataFrame, is_larger: Column) -> DataFrame:
+        groups = F.coalesce("_salts", F.lit(1))
+        one, every = F.array(F.pmod(F.xxhash64(*rows.columns), groups)), F.sequence(F.lit(0), groups - 1)
+        salts = F.when(is_larger, one).otherwise(every)
+        return rows.join(hot_keys, keys, "left").withColumn("_salt", F.explode(salts)).drop("_salts", "_left")
+
+    sides = left.select(*keys, F.lit(True).alias("_left")).union(right.select(*keys, F.lit(False)))
+    sizes = F.count_if("_left"), F.count_if(~F.col("_left"))
+    layout = F.ceil(F.greatest(*sizes) / rows_per_salt).alias("_salts"), (sizes[0] >= sizes[1]).alias("_left")
+    hot_keys = sides.groupBy(*keys).agg(*layout).where(F.col("_salts") > 1)
     if hot_keys.isEmpty():
         return left.join(right, keys)
-    groups = F.coalesce("_salts", F.lit(1))
-    dealt = left.join(hot_keys, keys, "left").withColumn("_salt", F.pmod(F.xxhash64(*left.columns), groups))
-    copied = right.join(hot_keys, keys, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), groups - 1)))
     salted_keys = [*keys, "_salt"]
     # An explicit partition count keeps the groups from being coalesced again by their input size.
     partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = dealt.drop("_salts").repartition(partitions, *salted_keys)
-    return spread.join(copied.drop("_salts").hint("merge"), salted_keys).drop("_salt")
+    spread = salted(left, F.col("_left")).repartition(partitions, *salted_keys)
+    return spread.join(salted(right, ~F.col("_left")).hint("merge"), salted_keys).drop("_salt")

@@ -26,12 +26,12 @@ def with_trailing_sums(
     return totals.where(F.col("_slot") == own).drop("_slot")
 
 
-def count_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
+def count_pairs(cells: DataFrame, keys: Sequence[str], length: int) -> DataFrame:
     """Count, per key, weighted pairs of a probe and a point without forming them.
 
-    Both sides have the keys and the integers ``x``, ``y`` and ``weight``. A pair is ``in_range`` if
-    the point's ``x`` is one of the ``length`` values from the probe's ``x`` on; it is also ``below``
-    if the point's ``y`` is less than the probe's.
+    Each cell has the keys, the integers ``x`` and ``y``, and the number of ``probes`` and of ``points``
+    there. A pair is ``in_range`` if the point's ``x`` is one of the ``length`` values from the probe's
+    ``x`` on; it is also ``below`` if the point's ``y`` is less than the probe's.
 
     The ``x`` axis is cut into slots, and each slot into a square of bands and steps. In ``y`` order,
     running sums per band give the points below a probe in whole bands, and running sums per step
@@ -40,7 +40,7 @@ def count_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], lengt
     """
     side = isqrt(length - 1) + 1
     slot = side * side
-    x, weight = F.col("x"), F.col("weight")
+    x, weight = F.col("x"), F.col("probes")
 
     def event(at: Column, point: Column | int = 0, prefix: Column | int = 0, whole: Column | int = 0) -> Column:
         """A ``point``, or a weighted request for the points of its slot: the ``prefix`` before it, or the ``whole``."""
@@ -48,10 +48,9 @@ def count_pairs(probes: DataFrame, points: DataFrame, keys: Sequence[str], lengt
         return F.struct(*(F.lit(value).cast("bigint").alias(name) for name, value in values.items()))
 
     crosses = floor_to(x + length, slot) > floor_to(x, slot)
-    ends = F.array(event(x, prefix=-weight, whole=weight * crosses.cast("int")), event(x + length, prefix=weight))
-    events = points.select(*keys, "y", F.inline(F.array(event(x, point=weight)))).unionByName(
-        probes.select(*keys, "y", F.inline(ends))
-    )
+    ends = event(x, prefix=-weight, whole=weight * crosses.cast("int")), event(x + length, prefix=weight)
+    events = cells.select(*keys, "y", F.inline(F.array(event(x, point=F.col("points")), *ends)))
+    events = events.where((F.col("point") != 0) | (F.col("prefix") != 0))
     offset = F.pmod(x, F.lit(slot)).cast("int")
     place = {"slot": floor_to(x, slot), "band": (offset / side).cast("int"), "step": offset % side}
     counted = events.withColumns({**place, "below": F.lit(0)}).drop("x").repartition(*keys, "slot")

@@ -85,8 +85,9 @@ def test_pairs_are_counted_exactly(spark, length):
             if point_key == key and x <= point_x < x + length:
                 in_range[key] += weight * point_weight
                 below[key] += weight * point_weight * (point_y < y)
-    sides = (frame(spark, "k string, x int, y int, weight int", side) for side in (probes, points))
-    assert rows(count_pairs(*sides, ["k"], length)) == [(key, in_range[key], below[key]) for key in "ab"]
+    both = [(*probe, 0) for probe in probes] + [(*point[:3], 0, point[3]) for point in points]
+    cells = frame(spark, "k string, x int, y int, probes int, points int", both)
+    assert rows(count_pairs(cells, ["k"], length)) == [(key, in_range[key], below[key]) for key in "ab"]
 
 
 def test_as_of_join_takes_the_latest_version_at_or_before_each_row(spark):
@@ -109,6 +110,12 @@ def test_salting_spreads_a_hot_key_and_loses_no_pair(spark, timeline):
     assert joined.where("k = 'a'").select(F.spark_partition_id()).distinct().count() > 3
 
 
+def test_a_key_that_is_hot_only_on_the_right_is_spread_too(spark):
+    joined = join_salted(spark.range(1).selectExpr("0 AS k"), spark.range(500).selectExpr("0 AS k", "id"), ["k"], 10)
+    assert rows(joined, "id") == [(value,) for value in range(500)]
+    assert joined.select(F.spark_partition_id()).distinct().count() > 3
+
+
 def test_only_a_counted_small_table_is_marked_for_broadcast(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
