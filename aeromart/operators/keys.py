@@ -9,6 +9,9 @@ DEFAULT_BLOCK_BITS = 16
 MAX_BLOCK_BITS = 22
 BLOCKS_PER_CORE = 32
 
+# A reader that has counted its rows leaves their number under this key in a column's metadata.
+ROW_COUNT = "row_count"
+
 
 def number_dimension(rows: DataFrame, order: Sequence[str], name: str, after: Column | int = 0) -> DataFrame:
     """Number rows from ``after + 1`` in the given order, in one task.
@@ -55,7 +58,8 @@ def block_of(position: str, block_bits: int) -> Column:
 def block_bits_for(rows: DataFrame, slices: int = 1) -> int:
     """A block size that gives every core many blocks of each slice, up to about one well-sized file per block."""
     blocks = BLOCKS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism * slices
-    return min((rows.count() // blocks).bit_length(), MAX_BLOCK_BITS)
+    counted = next((field.metadata[ROW_COUNT] for field in rows.schema if ROW_COUNT in field.metadata), None)
+    return min(((counted or rows.count()) // blocks).bit_length(), MAX_BLOCK_BITS)
 
 
 def _block_offsets(blocks: DataFrame, within: Sequence[str], block_bits: int) -> DataFrame:

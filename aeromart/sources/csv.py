@@ -8,12 +8,13 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from aeromart.errors import InputError
 from aeromart.functions.predicates import any_of
 from aeromart.functions.text import MISSING_TOKENS, only_number_characters, parse_number, split_fields
-from aeromart.operators.joins import broadcast_if_small
-from aeromart.operators.keys import number_dimension, number_rows
+from aeromart.operators.joins import MAX_BROADCAST_ROWS
+from aeromart.operators.keys import ROW_COUNT, number_dimension, number_rows
 from aeromart.sources.files import existing_input
 from aeromart.sources.scratch import materialize
 
@@ -30,11 +31,11 @@ def scan_csv(
 ) -> DataFrame:
     """The typed columns of files with one layout, read lazily, with where each row stood and if it is ``malformed``.
 
-    Raises :class:`InputError` for a missing path, or a missing column that is not ``optional``.
+    Of a repeated header name, the first column counts. Raises :class:`InputError` for a missing path,
+    or a missing column that is not ``optional``.
     """
     with existing_input(path):
-        # Without enforceSchema=False, a file with another column order would be misread silently.
-        raw = spark.read.csv(path, header=True, escape='"', enforceSchema=False, multiLine=multi_line)
+        raw = _read_by_header(spark, path, {name.upper() for name in columns}, multi_line)
     absent = [name for name in columns if name.upper() not in raw.columns]
     if lacking := [name.upper() for name in absent if name not in optional]:
         raise InputError(f"{path} lacks the column(s) {', '.join(lacking)}")
@@ -58,8 +59,7 @@ def read_csv(
     can then not be split between tasks.
     """
     scanned = materialize(scan_csv(spark, path, columns, optional, missing_tokens, multi_line))
-    _refuse_malformed(scanned, path)
-    return _in_file_order(scanned, "line_no").select("line_no", *columns)
+    return _in_file_order(scanned, "line_no", path, F.col("malformed")).select("line_no", *columns)
 
 
 def read_code_list(
@@ -71,7 +71,7 @@ def read_code_list(
 ) -> DataFrame:
     """Like :func:`read_csv` for a file of dimension size, whose quoted fields may hold line breaks."""
     scanned = scan_csv(spark, path, columns, optional, missing_tokens, multi_line=True)
-    _refuse_malformed(scanned, path)
+    _refuse_malformed(scanned.where("malformed").count(), path)
     return number_dimension(scanned, [*_SPLIT, "_scan_id"], "line_no").select(F.col("line_no").cast("bigint"), *columns)
 
 
@@ -85,7 +85,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     value = F.col("value")
     line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
     scanned = materialize(text.select(*_scan_position(), line.alias("line")))
-    return _in_file_order(scanned, "line_id").select("line_id", "file_name", "line")
+    return _in_file_order(scanned, "line_id", path, F.lit(False)).select("line_id", "file_name", "line")
 
 
 def file_layouts(lines: DataFrame, columns: Collection[str]) -> DataFrame:
@@ -132,6 +132,21 @@ def parse_lines(
     return _typed(texts, columns, missing_tokens)
 
 
+def _read_by_header(spark: SparkSession, path: str, wanted: set[str], multi_line: bool) -> DataFrame:
+    # Without enforceSchema=False, a file with another column order would be misread silently.
+    options = {"escape": '"', "multiLine": multi_line, "enforceSchema": False}
+    raw = spark.read.options(**options).csv(path, header=True)
+    # Spark tells the columns of a repeated name apart by appending their positions.
+    renamed = [place for place, name in enumerate(raw.columns) if name in {f"{stem}{place}" for stem in wanted}]
+    if not renamed:
+        return raw
+    header, names = list(spark.read.options(**options).csv(path).first()), list(raw.columns)
+    for place in renamed:
+        names[header.index(header[place])] = header[place]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.options(**options, columnPruning=True).csv(path, schema, header=True)
+
+
 def _typed(texts: DataFrame, columns: Mapping[str, str], missing_tokens: Collection[str]) -> DataFrame:
     tokens = [F.lit(token) for token in missing_tokens]
     given = texts.withColumns({name: F.when(~F.col(name).isin(tokens), F.col(name)) for name in columns})
@@ -145,8 +160,8 @@ def _typed(texts: DataFrame, columns: Mapping[str, str], missing_tokens: Collect
     return parsed.select(*values, malformed.alias("malformed"))
 
 
-def _refuse_malformed(scanned: DataFrame, path: str) -> None:
-    if count := scanned.where("malformed").count():
+def _refuse_malformed(count: int, path: str) -> None:
+    if count:
         raise InputError(f"{path} has {count} line(s) with an unreadable or oversized number")
 
 
@@ -159,9 +174,17 @@ def _scan_position() -> list[Column]:
     ]
 
 
-def _in_file_order(scanned: DataFrame, name: str) -> DataFrame:
-    """Number materialized rows by their scan position, sorting one row per split rather than the rows."""
-    splits = scanned.groupBy(*_SPLIT).agg(F.count("*").alias("_rows"), F.max("_scan_id").alias("_last_id"))
-    last_number = F.sum("_rows").over(Window.orderBy(*_SPLIT))
-    shifts = broadcast_if_small(splits.select(*_SPLIT, (last_number - F.col("_last_id")).alias("_shift")))
-    return scanned.join(shifts, _SPLIT).withColumn(name, F.col("_scan_id") + F.col("_shift"))
+def _in_file_order(scanned: DataFrame, name: str, path: str, malformed: Column) -> DataFrame:
+    """Number materialized rows by their scan position, sorting one row per split rather than the rows.
+
+    The same pass refuses malformed rows, and leaves the number of rows in the new column's metadata.
+    """
+    totals = F.count("*").alias("_rows"), F.max("_scan_id").alias("_last_id"), F.count_if(malformed).alias("_faults")
+    splits = materialize(scanned.groupBy(*_SPLIT).agg(*totals))
+    n_splits, n_rows, faults = splits.coalesce(1).agg(F.count("*"), F.sum("_rows"), F.sum("_faults")).first()
+    _refuse_malformed(faults, path)
+    shifts = splits.select(*_SPLIT, (F.sum("_rows").over(Window.orderBy(*_SPLIT)) - F.col("_last_id")).alias("_shift"))
+    if n_splits <= MAX_BROADCAST_ROWS:
+        shifts = F.broadcast(scanned.sparkSession.createDataFrame(shifts.toArrow()))
+    number = (F.col("_scan_id") + F.col("_shift")).alias(name, metadata={ROW_COUNT: n_rows or 0})
+    return scanned.join(shifts, _SPLIT).select("*", number)

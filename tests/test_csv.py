@@ -3,7 +3,7 @@ import gzip
 import pytest
 
 from aeromart.errors import InputError
-from aeromart.sources.csv import parse_lines, read_code_list, read_csv, read_lines
+from aeromart.sources.csv import parse_lines, read_code_list, read_csv, read_lines, scan_csv
 from aeromart.sources.inputs import read_airports_csv
 from tests.support import rows
 
@@ -25,6 +25,12 @@ def test_columns_bind_by_name_and_codes_stay_as_written(spark, write):
     assert rows(read_csv(spark, path, COLUMNS)) == expected
 
 
+@pytest.mark.parametrize("multi_line", [False, True])
+def test_a_repeated_header_name_means_its_first_column(spark, write, multi_line):
+    path = write("MILES,CODE,DELAY,MILES,NOTE,NOTE\n1,A,2,9,x,y\n")
+    assert rows(read_csv(spark, path, COLUMNS, multi_line=multi_line)) == [(1, "A", 2.0, 1)]
+
+
 def test_missing_tokens_can_be_chosen(spark, write):
     path = write("CODE,DELAY,MILES\nNA,-999,1\n")
     assert rows(read_csv(spark, path, COLUMNS, missing_tokens=["-999"])) == [(1, "NA", None, 1)]
@@ -35,6 +41,7 @@ def test_line_numbers_follow_the_files_however_they_are_split(spark, write, tmp_
         write("MILES\n" + "".join(f"{number}\n" for number in numbers), name)
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
+    assert scan_csv(session, str(tmp_path / "a.csv"), {"miles": "int"}).rdd.getNumPartitions() > 5
     assert rows(read_csv(session, str(tmp_path), {"miles": "int"})) == [(n, n) for n in range(1, 4001)]
 
 
