@@ -9,10 +9,11 @@ dropped, so a flight that is reported twice is loaded twice.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions.predicates import all_present, first_that_holds
+from aeromart.functions.predicates import all_present, any_of, first_that_holds
+from aeromart.operators.constraints import out_of_bounds
 from aeromart.operators.joins import keep_listed, look_up
 from aeromart.plans.dimensions import code_dimensions, flight_date
-from aeromart.schema import D_AIRLINES, D_AIRPORTS
+from aeromart.schema import D_AIRLINES, D_AIRPORTS, F_FLIGHTS
 from aeromart.sources.inputs import FlightInputs
 
 DELAYS = ("departure_delay", "arrival_delay")
@@ -78,6 +79,11 @@ def is_loadable() -> Column:
     return all_present(*MEASURES, *CODE_KEYS, *OTHER_VALUES)
 
 
+def has_oversized_value() -> Column:
+    """Whether a row has a value that the fact's column for it cannot hold."""
+    return any_of(out_of_bounds(F_FLIGHTS).values())
+
+
 def outcome() -> Column:
     """What becomes of a keyed row: the first cause for which it is rejected, or ``loaded``."""
     causes = {cause: ~all_present(*needed) for cause, needed in (FIRST_FILTER | SECOND_FILTER).items()}
@@ -89,15 +95,20 @@ def keep_loadable(keyed: DataFrame) -> DataFrame:
     return with_whole_minutes(keyed.where(is_loadable()))
 
 
+def listed_flights(inputs: FlightInputs) -> DataFrame:
+    """The raw rows whose airline and both airports are listed."""
+    flights = keep_listed(inputs.flights, "airline", inputs.airlines, "iata_code")
+    for role in ROUTE:
+        flights = keep_listed(flights, role, inputs.airports, "iata_code")
+    return flights
+
+
 def loaded_flights(inputs: FlightInputs) -> DataFrame:
     """The raw rows that become facts, with ``flight_date`` and delays in whole minutes, but without keys.
 
     Analyses start here when they need columns that the fact leaves out, such as the aircraft.
     """
-    flights = inputs.flights.where(all_present(*MEASURES, *OTHER_VALUES))
-    flights = keep_listed(flights, "airline", inputs.airlines, "iata_code")
-    for role in ROUTE:
-        flights = keep_listed(flights, role, inputs.airports, "iata_code")
+    flights = listed_flights(inputs).where(all_present(*MEASURES, *OTHER_VALUES))
     return with_whole_minutes(with_flight_date(flights))
 
 
