@@ -5,6 +5,7 @@ import logging
 import sys
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from itertools import chain
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,21 +13,25 @@ from pyspark.sql import DataFrame, SparkSession
 from aeromart.catalog import named_queries
 from aeromart.errors import AeromartError, InputError
 from aeromart.maintenance.backfill import backfill_parked_flights
-from aeromart.maintenance.compaction import compact
+from aeromart.maintenance.compaction import TARGET_BYTES, compact
 from aeromart.maintenance.corrections import merge_corrections
+from aeromart.maintenance.evolution import D_AIRCRAFT, extend_star
 from aeromart.maintenance.repair import load_repaired_star
-from aeromart.plans.deliveries import DELIVERED_FILES, load_deliveries, validate_deliveries
+from aeromart.maintenance.reset import reset_star
+from aeromart.plans.deliveries import DELIVERED_FILES, delivered_files, load_deliveries, validate_deliveries
 from aeromart.plans.dimensions import store_code_lists
-from aeromart.plans.etl import report_digest, run_etl
+from aeromart.plans.etl import OUTPUTS, report_digest, run_etl
 from aeromart.plans.load import LoadOptions, append_flights
-from aeromart.plans.star import MAIN_SOURCE, read_star, reset_star
+from aeromart.plans.star import MAIN_SOURCE, read_star
 from aeromart.publishing.adhoc import query_star
 from aeromart.publishing.database import control_totals, copy_star, reset_database
 from aeromart.publishing.export import Month, export_flights, exported_folders, register_export
 from aeromart.quality.constraints import verify_star
+from aeromart.quality.drift import profile_drift
 from aeromart.quality.integrity import audit_airports
+from aeromart.quality.profiles import AIRLINE_PROFILE, DELAY_PROFILE
 from aeromart.reports.standard import MAJOR_AIRPORT_FLIGHTS
-from aeromart.schema import D_AIRLINES, D_AIRPORTS, STORED_FLIGHTS
+from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, STORED_FLIGHTS
 from aeromart.session import build_session
 from aeromart.sources import inputs
 from aeromart.sources.csv import read_lines
@@ -40,8 +45,7 @@ from aeromart.streaming.runner import read_inbox
 from aeromart.streaming.trips import COMPLETED_TRIPS, MOVEMENTS, update_flight_status, update_trips
 
 MESSAGE_VIEWS = (update_delay_windows, update_delay_episodes, update_flight_status, update_trips)
-FREQUENTLY_APPENDED = (STORED_FLIGHTS, DELIVERED_FILES, LANDED_MESSAGES, MOVEMENTS, COMPLETED_TRIPS)
-SHOWN_ROWS = 50
+FREQUENTLY_APPENDED = (STORED_FLIGHTS, D_TIME, DELIVERED_FILES, LANDED_MESSAGES, MOVEMENTS, COMPLETED_TRIPS)
 
 
 def _month(text: str) -> Month:
@@ -63,8 +67,9 @@ _ARGUMENTS = {
     "sql": {"help": "one Spark SQL query"},
     "name": {"help": "a name that the 'queries' command lists"},
     "job": {"choices": ("facts", "leaderboard", "orphans", "messages")},
-    "--output": {"help": "write the whole result to this new Parquet folder instead of showing its first rows"},
-    "--source": {"default": MAIN_SOURCE, "help": "the source whose line numbers the corrections mean"},
+    "--output": {"help": "write the result to this new Parquet folder instead of printing it"},
+    "--source": {"default": MAIN_SOURCE, "help": "the source whose lines are meant"},
+    "--target-bytes": {"type": int, "default": TARGET_BYTES, "help": "the size of the merged files"},
     "--multi-line": {"action": "store_true", "help": "allow line breaks in quoted fields; files are then not split"},
     "--slices": {"type": int, "default": 1, "help": "store the fact in this many restartable steps"},
     "--max-slices": {"type": int, "help": "stop after this many steps; the same command resumes"},
@@ -115,10 +120,12 @@ def _command(name: str, *arguments: str) -> Callable[[Handler], Handler]:
 
 
 def _present(rows: DataFrame, output: str | None = None) -> None:
+    """Write or print every row in full. Printing fetches one partition at a time."""
     if output:
         rows.write.parquet(output)
-    else:
-        rows.show(SHOWN_ROWS, truncate=60)
+        return
+    for row in chain([rows.columns], rows.toLocalIterator()):
+        print("|", " | ".join("NULL" if value is None else str(value) for value in row), "|")
 
 
 def _csv_files(args: Namespace) -> inputs.CsvFiles:
@@ -129,14 +136,18 @@ def _load_options(args: Namespace) -> LoadOptions:
     return LoadOptions(args.slices, args.max_slices, args.park_orphans)
 
 
-@_command("etl", "flights", "airlines", "airports", "warehouse", "--major-flights", *_LOAD_OPTIONS)
+@_command("etl", "flights", "airlines", "airports", "warehouse", "--major-flights", "--output", *_LOAD_OPTIONS)
 def _etl(spark: SparkSession, args: Namespace) -> None:
-    """Load three CSV files into a star, and store its profiles and reports."""
+    """Load three CSV files into a star, and store and show its profiles and reports."""
     result = run_etl(spark, _csv_files(args), args.warehouse, _load_options(args), args.major_flights)
+    print(result.load)
+    for table, order in ((AIRLINE_PROFILE, "place"), (DELAY_PROFILE, "bin")):
+        if table in result.outputs:
+            _present(result.outputs[table].orderBy(order))
+    if result.load.finished:
+        _present(report_digest(result).orderBy("report", "place"), args.output)
     if result.failures:
         raise AeromartError(f"the star is loaded, but {', '.join(table.name for table in result.failures)} failed")
-    if result.load.finished:
-        _present(report_digest(Warehouse(spark, args.warehouse)).orderBy("report", "place"))
 
 
 @_command("audit", "flights", "airports")
@@ -182,12 +193,19 @@ def _validate(spark: SparkSession, args: Namespace) -> None:
         raise InputError(f"{refused} file(s) have faults")
 
 
-@_command("deliver", "inbox", "warehouse")
+@_command("drift", "inbox", "warehouse", "--output")
+def _drift(spark: SparkSession, args: Namespace) -> None:
+    """Compare each delivered CSV file with the profiles that 'etl' stored."""
+    drift = profile_drift(Warehouse(spark, args.warehouse), read_lines(spark, args.inbox))
+    _present(drift.orderBy("file_name", "profile"), args.output)
+
+
+@_command("deliver", "inbox", "warehouse", "--output")
 def _load_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Append delivered CSV files, each content once, and quarantine the lines that cannot load."""
     warehouse = Warehouse(spark, args.warehouse)
     load_deliveries(warehouse, read_lines(spark, args.inbox))
-    _present(warehouse.read(DELIVERED_FILES).drop("fingerprint").orderBy("file_name"))
+    _present(delivered_files(warehouse).orderBy("file_name"), args.output)
 
 
 @_command("correct", "corrections", "warehouse", "--source")
@@ -204,25 +222,34 @@ def _update_airports(spark: SparkSession, args: Namespace) -> None:
     print(f"{backfill_parked_flights(Warehouse(spark, args.warehouse), changes).count()} parked flight(s) loaded")
 
 
+@_command("extend", "flights", "warehouse", "--source", "--multi-line")
+def _extend(spark: SparkSession, args: Namespace) -> None:
+    """Add the aircraft and the timetable to the facts that were loaded from a file."""
+    flights = inputs.read_flights_csv(spark, args.flights, details=True, multi_line=args.multi_line)
+    extend_star(Warehouse(spark, args.warehouse), flights, args.source)
+
+
 @_command("verify", "warehouse")
 def _verify(spark: SparkSession, args: Namespace) -> None:
     """Check every constraint of the stored star."""
     verify_star(read_star(Warehouse(spark, args.warehouse)).tables())
 
 
-@_command("compact", "warehouse")
+@_command("compact", "warehouse", "--target-bytes")
 def _compact(spark: SparkSession, args: Namespace) -> None:
-    """Rewrite the partitions that many small appends have fragmented, and list the folders no longer in use."""
+    """Merge the small files that frequent appends leave, and list the folders that were rewritten."""
     warehouse = Warehouse(spark, args.warehouse)
     for table in filter(warehouse.exists, FREQUENTLY_APPENDED):
-        compact(warehouse, table)
-    print(*warehouse.unused_folders(), sep="\n")
+        for partition in sorted(compact(warehouse, table, args.target_bytes)):
+            print(f"{warehouse.location}/{table.name}/{partition}")
 
 
 @_command("sql", "warehouse", "sql", "--output")
 def _sql(spark: SparkSession, args: Namespace) -> None:
-    """Run a query on the stored star."""
-    _present(query_star(read_star(Warehouse(spark, args.warehouse)), args.sql), args.output)
+    """Run a query on the stored star, its profiles and its reports."""
+    warehouse = Warehouse(spark, args.warehouse)
+    further = {table.name: warehouse.read(table) for table in (*OUTPUTS, D_AIRCRAFT) if warehouse.exists(table)}
+    _present(query_star(read_star(warehouse), args.sql, further=further), args.output)
 
 
 @_command("export", "warehouse", "target", "--month", "--register")

@@ -46,3 +46,8 @@ def parse_number(text: Column, kind: str, screened: Column | bool = False) -> Co
 def ignoring_case_and_accents(text: Column | str) -> Column:
     """The text under a collation that makes ``e7``, ``E7`` and ``É7`` equal; white space still counts."""
     return F.collate(text, "UNICODE_CI_AI")
+
+
+def sql_literal(text: str) -> str:
+    """The text as Spark SQL spells it, for the clauses that take no parameter."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -13,7 +13,8 @@ WITH cells AS (
             SELECT {kind: typeof(first(COLUMNS(*))), filled: count(COLUMNS(*))}
             FROM (
                 SELECT flight_id, time_id, airline_id, origin_airport_id, destination_airport_id, departure_delay,
-                       arrival_delay, air_time::FLOAT AS air_time, distance, cancelled, diverted
+                       arrival_delay, air_time::FLOAT AS air_time, distance, cancelled, diverted,
+                       'flights' AS source, line_no, false AS corrected, 1::BIGINT AS write_no, year, month
                 FROM loaded_flights
             )
         ) ON COLUMNS(*)

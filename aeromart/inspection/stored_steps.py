@@ -5,22 +5,24 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import or_zero
 from aeromart.inspection.dimension_steps import all_dimensions
+from aeromart.maintenance.reset import reset_star
 from aeromart.operators.constraints import primary_key_violations, unique_key_violations
 from aeromart.operators.frames import one_row_each, union_labelled
 from aeromart.plans.drills import table_sizes
 from aeromart.plans.load import LoadOptions, load_temporary_star
-from aeromart.plans.star import read_star, reset_star
-from aeromart.schema import DIMENSIONS
+from aeromart.plans.star import read_star
+from aeromart.schema import DIMENSIONS, F_FLIGHTS, STORED_FLIGHTS
 from aeromart.sources.inputs import FlightInputs
 from aeromart.sources.jdbc import BATCH_SIZE
+from aeromart.sources.scratch import materialize
 
 
 def create_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every column of the four tables with its stored type, and how many values a load puts in it."""
-    descriptions = {}
-    for table, rows in read_star(load_temporary_star(spark, data_dir)).tables().items():
-        kinds = dict(rows.dtypes)
-        columns = {name: {"column_type": F.lit(kinds[name]), "filled": F.count(name)} for name in table.columns}
+    """Every column of the four tables with its type in the catalog, and how many values a load puts in it."""
+    warehouse, descriptions = load_temporary_star(spark, data_dir), {}
+    for table in (*DIMENSIONS, F_FLIGHTS):
+        rows = spark.table(warehouse.name_of(table))
+        columns = {name: {"column_type": F.lit(kind), "filled": F.count(name)} for name, kind in rows.dtypes}
         descriptions[table.name] = rows.select(one_row_each("column_name", columns))
     return union_labelled("table_name", descriptions)
 
@@ -32,9 +34,9 @@ def append_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def append_fact_batched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Control totals for each run of 50,000 ids of a fact that was stored in slices, to locate a faulty batch."""
-    facts = read_star(load_temporary_star(spark, data_dir, LoadOptions(slices=2))).facts
-    return facts.groupBy(F.ceil(F.col("flight_id") / BATCH_SIZE).alias("batch")).agg(
+    """Append the fact in writes of 50,000 rows, and total the rows that each write stored, to locate a faulty one."""
+    facts = load_temporary_star(spark, data_dir, LoadOptions(batch_rows=BATCH_SIZE)).read(STORED_FLIGHTS)
+    return facts.groupBy(F.col("write_no").alias("batch")).agg(
         F.count("*").alias("flights"), F.sum("arrival_delay").alias("arrival_delay_sum")
     )
 
@@ -42,7 +44,7 @@ def append_fact_batched(spark: SparkSession, data_dir: str) -> DataFrame:
 def reset_star_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The size of each table of a loaded star before and after a reset."""
     warehouse = load_temporary_star(spark, data_dir)
-    before = table_sizes(read_star(warehouse).tables())
+    before = materialize(table_sizes(read_star(warehouse).tables()))
     reset_star(warehouse)
     return union_labelled("moment", {"before": before, "after": table_sizes(read_star(warehouse).tables())})
 

@@ -1,16 +1,17 @@
 """Hand-entered changes to the airport list: the current dimension, and each airport's history.
 
 A change carries the airport's whole new record. It is valid if it would fit the dimension's
-columns; invalid ones have no effect. Codes compare exactly. Of two changes that take effect at the
-same time, the one with the higher id counts.
+columns; invalid ones have no effect. Of two changes that take effect at the same time, the one with
+the higher id counts.
 """
 
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.predicates import all_present, first_that_holds
+from aeromart.functions.text import ignoring_case_and_accents
 from aeromart.operators.aggregates import latest_per_key
 from aeromart.operators.constraints import row_faults
 from aeromart.operators.frames import union_all
@@ -18,9 +19,12 @@ from aeromart.operators.keys import number_dimension
 from aeromart.plans.dimensions import code_dimension, last_key
 from aeromart.schema import D_AIRPORTS, Table
 from aeromart.sources.inputs import AIRPORT_CHANGES, AIRPORTS, read_input
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 
 PRECEDENCE = ("changed_at", "change_id")
+COORDINATE_LIMIT = 1000
+_CHANGED_RECORD = replace(D_AIRPORTS, required=("iata_code", "airport"))
 
 # The attributes whose change opens a new version in the history.
 TRACKED = ("airport", "city", "state")
@@ -40,38 +44,40 @@ AIRPORT_HISTORY = Table(
 )
 
 
-def change_fault() -> Column:
-    """Why a change does not fit the dimension, such as ``missing_airport``; null for a valid one."""
-    return first_that_holds(row_faults(replace(D_AIRPORTS, required=("iata_code", "airport"))))
-
-
 def valid_changes(changes: DataFrame) -> DataFrame:
-    """The changes without a :func:`change_fault`."""
-    return changes.where(F.isnull(change_fault()))
+    """The changes that count where no coordinate is stored, so that one just below 1000 need not round to fit."""
+    unrounded = {f"oversized_{name}": F.abs(name) >= COORDINATE_LIMIT for name in ("latitude", "longitude")}
+    return changes.where(F.isnull(first_that_holds(row_faults(_CHANGED_RECORD) | unrounded)))
 
 
-def upsert_airports(warehouse: Warehouse, changes: DataFrame) -> None:
+def upsert_airports(warehouse: Warehouse, changes: DataFrame, one_spelling: bool = True) -> None:
     """Give each code its latest valid record, and set the invalid changes aside with a reason.
 
-    Stored codes keep their keys, and new ones take the next free keys in code order. The accepted
-    changes are kept, so one that is sent again or late never undoes a newer one.
+    Stored codes keep their keys, and new ones take the next free keys in code order. The dimension's
+    unique key ignores case and accents, so with ``one_spelling`` only the stored spelling of a code is
+    valid, or else the first to be used. The accepted changes are kept, so one that is sent again or
+    late never undoes a newer one, and a run that stops can be repeated.
     """
-    with warehouse.transaction():
-        rejected = changes.withColumn("reason", change_fault()).where(all_present("reason"))
-        _add_to_log(warehouse, REJECTED_CHANGES, rejected)
-        accepted = _add_to_log(warehouse, ACCEPTED_CHANGES, valid_changes(changes))
-        latest, stored = latest_per_key(accepted, ["iata_code"], PRECEDENCE), warehouse.read(D_AIRPORTS)
-        unchanged = stored.join(accepted, "iata_code", "left_anti")
-        updated = latest.join(stored.select("iata_code", "airport_id"), "iata_code")
-        new_codes = latest.join(stored, "iata_code", "left_anti")
-        inserted = number_dimension(new_codes, ["iata_code"], "airport_id", last_key(stored, D_AIRPORTS))
-        warehouse.replace(D_AIRPORTS, union_all(map(D_AIRPORTS.conform, (unchanged, updated, inserted))).coalesce(1))
+    warehouse.create(D_AIRPORTS, ACCEPTED_CHANGES, REJECTED_CHANGES)
+    stored = warehouse.read(D_AIRPORTS)
+    assessed = changes.withColumn("reason", first_that_holds(row_faults(_CHANGED_RECORD)))
+    if one_spelling:
+        assessed = materialize(_refuse_other_spellings(assessed, stored))
+    _add_to_log(warehouse, REJECTED_CHANGES, assessed.where(all_present("reason")))
+    _add_to_log(warehouse, ACCEPTED_CHANGES, assessed.where(F.isnull("reason")))
+    latest = latest_per_key(warehouse.read(ACCEPTED_CHANGES), ["iata_code"], PRECEDENCE)
+    unchanged = stored.join(latest, "iata_code", "left_anti")
+    updated = latest.join(stored.select("iata_code", "airport_id"), "iata_code")
+    new_codes = latest.join(stored, "iata_code", "left_anti")
+    inserted = number_dimension(new_codes, ["iata_code"], "airport_id", last_key(stored, D_AIRPORTS))
+    warehouse.rewrite(D_AIRPORTS, union_all(map(D_AIRPORTS.conform, (unchanged, updated, inserted))).coalesce(1))
 
 
 def airport_versions(airports: DataFrame, changes: DataFrame) -> DataFrame:
     """Every version of each code's name and place, with the period in which it held.
 
-    A listed airport's first version has no start. ``valid_to`` is exclusive, and null for the current one.
+    Codes compare exactly. A listed airport's first version has no start. ``valid_to`` is exclusive, and
+    null for the current one.
     """
     changed = latest_per_key(valid_changes(changes), ["iata_code", "changed_at"], ["change_id"])
     states = airports.unionByName(changed, allowMissingColumns=True).withColumnRenamed("changed_at", "valid_from")
@@ -83,13 +89,15 @@ def airport_versions(airports: DataFrame, changes: DataFrame) -> DataFrame:
 
 def store_airport_history(warehouse: Warehouse, airports: DataFrame, changes: DataFrame) -> DataFrame:
     """Store the :func:`airport_versions` that follow from the original list and all changes so far."""
-    return warehouse.replace(AIRPORT_HISTORY, airport_versions(airports, changes))
+    warehouse.overwrite(AIRPORT_HISTORY, airport_versions(airports, changes))
+    return warehouse.read(AIRPORT_HISTORY)
 
 
 def airport_dimension_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the airport changes into a stored dimension, and say what became of each row."""
     warehouse = Warehouse.temporary(spark)
-    before = warehouse.append(D_AIRPORTS, code_dimension(read_input(spark, data_dir, AIRPORTS), D_AIRPORTS))
+    before = D_AIRPORTS.conform(code_dimension(read_input(spark, data_dir, AIRPORTS), D_AIRPORTS))
+    warehouse.append(D_AIRPORTS, before)
     upsert_airports(warehouse, read_input(spark, data_dir, AIRPORT_CHANGES))
     content = F.struct(*D_AIRPORTS.columns)
     compared = warehouse.read(D_AIRPORTS).join(before.select("airport_id", content.alias("was")), "airport_id", "left")
@@ -103,6 +111,14 @@ def airport_dimension_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return store_airport_history(Warehouse.temporary(spark), airports, changes)
 
 
-def _add_to_log(warehouse: Warehouse, log: Table, changes: DataFrame) -> DataFrame:
-    warehouse.create(log)
-    return warehouse.replace(log, warehouse.read(log).unionByName(log.conform(changes)).distinct())
+def _refuse_other_spellings(assessed: DataFrame, stored: DataFrame) -> DataFrame:
+    code = ignoring_case_and_accents("iata_code")
+    # A stored code has no time of change, and null sorts first.
+    uses = stored.select("iata_code").unionByName(assessed.where(F.isnull("reason")), allowMissingColumns=True)
+    spellings = uses.groupBy(code.alias("code")).agg(F.min_by("iata_code", F.struct(*PRECEDENCE)).alias("iata_code"))
+    marked = assessed.join(spellings.select("iata_code", F.lit(True).alias("valid")), "iata_code", "left")
+    return marked.withColumn("reason", F.coalesce("reason", F.when(F.isnull("valid"), "repeated_iata_code")))
+
+
+def _add_to_log(warehouse: Warehouse, log: Table, changes: DataFrame) -> None:
+    warehouse.append(log, log.conform(changes).subtract(warehouse.read(log)))

@@ -5,39 +5,48 @@ from pyspark.sql import functions as F
 
 from aeromart.maintenance.airports import ACCEPTED_CHANGES, upsert_airports
 from aeromart.operators.joins import look_up
-from aeromart.plans.facts import ROLES, ROUTE, is_loadable, keep_loadable
+from aeromart.plans.facts import ROLES, ROUTE, has_oversized_value, keep_loadable
 from aeromart.plans.load import LoadOptions, load_temporary_star
-from aeromart.plans.star import PARKED_FLIGHTS, append_facts, require_finished, with_new_flight_ids, with_stored_keys
+from aeromart.plans.star import PARKED_FLIGHTS, StarChange, with_stored_keys
+from aeromart.schema import STORED_FLIGHTS
 from aeromart.sources.inputs import AIRPORT_CHANGES, read_input
 from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 
 
-def backfill_parked_flights(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
+def backfill_parked_flights(warehouse: Warehouse, changes: DataFrame, one_spelling: bool = True) -> DataFrame:
     """Upsert the airport changes, then move the parked flights that now resolve into the fact.
 
     Returns the moved rows with their ``flight_id`` and ``loadable_at``, when the last of their
     unknown airports became known. The others stay parked, and a second run moves nothing.
     """
-    require_finished(warehouse)
-    with warehouse.transaction():
-        warehouse.create(PARKED_FLIGHTS)
-        upsert_airports(warehouse, changes)
-        keyed = with_stored_keys(warehouse, warehouse.read(PARKED_FLIGHTS))
-        resolved = _with_loadable_at(keep_loadable(keyed), warehouse.read(ACCEPTED_CHANGES))
-        recovered = materialize(with_new_flight_ids(warehouse, resolved))
-        append_facts(warehouse, recovered)
-        warehouse.replace(PARKED_FLIGHTS, keyed.where(~is_loadable()))
+    change = StarChange(warehouse, "backfill")
+    warehouse.create(PARKED_FLIGHTS)
+    if change.resumed:
+        _unpark(warehouse, warehouse.read(STORED_FLIGHTS))
+    upsert_airports(warehouse, changes, one_spelling)
+    loadable = keep_loadable(with_stored_keys(warehouse, warehouse.read(PARKED_FLIGHTS)).where(~has_oversized_value()))
+    recovered = materialize(change.with_new_flight_ids(_with_loadable_at(loadable, warehouse.read(ACCEPTED_CHANGES))))
+    change.begin()
+    if count := recovered.count():
+        change.append_facts(recovered, count)
+        change.record()
+        _unpark(warehouse, recovered)
+    change.finish()
     return recovered
 
 
 def late_airport_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star with its orphans parked, and return those that the airport changes let in."""
+    """Load the star with its orphans parked, and return those that the airport changes, in any spelling, let in."""
     warehouse = load_temporary_star(spark, data_dir, LoadOptions(park_orphans=True))
-    recovered = backfill_parked_flights(warehouse, read_input(spark, data_dir, AIRPORT_CHANGES))
+    recovered = backfill_parked_flights(warehouse, read_input(spark, data_dir, AIRPORT_CHANGES), one_spelling=False)
     return recovered.select("flight_id", "line_no", "flight_date", *ROUTE, "arrival_delay", "loadable_at")
 
 
+def _unpark(warehouse: Warehouse, loaded: DataFrame) -> None:
+    warehouse.rewrite(PARKED_FLIGHTS, warehouse.read(PARKED_FLIGHTS).join(loaded, ["source", "line_no"], "left_anti"))
+
+
 def _with_loadable_at(parked: DataFrame, accepted_changes: DataFrame) -> DataFrame:
     known = materialize(accepted_changes.groupBy("iata_code").agg(F.min("changed_at").alias("known_at")))
     for role in ROLES:

@@ -1,23 +1,65 @@
-"""Undoing the fragmentation that streams and small deliveries leave in a table."""
+"""Merging the small files that streams and deliveries leave in a table."""
 
-from collections import Counter
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from aeromart.schema import Table
-from aeromart.sources.warehouse import Warehouse, partition_of
+from aeromart.errors import WarehouseError
+from aeromart.operators.frames import content_checksum
+from aeromart.plans.facts import DELAYS
+from aeromart.schema import STORED_FLIGHTS, Table
+from aeromart.sources.scratch import materialize
+from aeromart.sources.warehouse import Warehouse, partition_name
 
-MAX_FOLDERS_PER_PARTITION = 8
+TARGET_BYTES = 128 << 20
 
 
-def compact(warehouse: Warehouse, table: Table, max_folders: int = MAX_FOLDERS_PER_PARTITION) -> set[str]:
-    """Rewrite each partition that lies in more than ``max_folders`` folders into one; returns those partitions.
+def file_totals(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The number of ``files`` with rows in each partition, and their ``bytes``. Only the files' footers are read."""
+    files = warehouse.read(table).select(*table.partition_by, "_metadata.file_path", "_metadata.file_size").distinct()
+    return files.groupBy(*table.partition_by).agg(F.count("*").alias("files"), F.sum("file_size").alias("bytes"))
 
-    No row changes. Sorting by the table's first column, its id, spreads a large partition over many
-    tasks and gives each new file a narrow range of ids.
+
+def compact(warehouse: Warehouse, table: Table, target_bytes: int = TARGET_BYTES) -> set[str]:
+    """Rewrite the partitions that have more than one file per half of ``target_bytes``, plus one; returns them.
+
+    No row changes, which a checksum confirms before any file is replaced. A compaction that stops loses
+    nothing and can be run again. Merged files are smaller than their parts, so a partition may take two passes.
     """
-    with warehouse.transaction():
-        folders = Counter(map(partition_of, warehouse.folders(table)))
-        fragmented = {partition for partition, count in folders.items() if count > max_folders}
-        if fragmented:
-            order = [*table.partition_by, next(iter(table.columns))]
-            warehouse.replace(table, warehouse.read(table, fragmented).orderBy(*order), fragmented)
-    return fragmented
+    warehouse.create(table)
+    compacted = set()
+    while True:
+        fragmented = file_totals(warehouse, table).where(F.col("files") > 1 + 2 * F.col("bytes") / target_bytes)
+        sizes = dict(fragmented.select(partition_name(table), "bytes").collect())
+        if not sizes:
+            return compacted
+        _merge_files(warehouse, table, set(sizes), -(-sum(sizes.values()) // target_bytes))
+        compacted.update(sizes)
+
+
+def compact_fact(warehouse: Warehouse, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """Compact the fact; returns each month's control totals, and its files before and after."""
+    warehouse.create(STORED_FLIGHTS)
+    before = materialize(file_totals(warehouse, STORED_FLIGHTS).selectExpr("year", "month", "files AS files_before"))
+    compact(warehouse, STORED_FLIGHTS, target_bytes)
+    after = file_totals(warehouse, STORED_FLIGHTS).withColumnsRenamed({"files": "files_after", "bytes": "bytes_after"})
+    totals = warehouse.read(STORED_FLIGHTS).groupBy("year", "month").agg(
+        F.count("*").alias("flights"),
+        F.min("flight_id").alias("first_flight_id"),
+        F.max("flight_id").alias("last_flight_id"),
+        *(F.try_sum(name).alias(f"{name}_sum") for name in ("flight_id", *DELAYS)),
+    )
+    return totals.join(before, ["year", "month"]).join(after, ["year", "month"])
+
+
+def _merge_files(warehouse: Warehouse, table: Table, partitions: set[str], files: int) -> None:
+    """Ranges of the table's first column, its id, spread a large partition over tasks and keep files selective."""
+    rows, order = warehouse.read(table, partitions), [*table.partition_by, next(iter(table.columns))]
+
+    def confirm(copy: DataFrame) -> None:
+        if copy.agg(content_checksum(rows.columns)).first() != rows.agg(content_checksum(rows.columns)).first():
+            raise WarehouseError(f"the merged rows of {table.name} differ from the stored ones")
+
+    def arrange(copy: DataFrame) -> DataFrame:
+        return copy.repartitionByRange(files, *order).sortWithinPartitions(*order)
+
+    warehouse.rewrite(table, rows, partitions, confirm, arrange)

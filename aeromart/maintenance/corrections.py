@@ -14,15 +14,13 @@ from aeromart.plans.dimensions import extend_time_dimension
 from aeromart.plans.facts import DELAYS, ROUTE, keep_loadable
 from aeromart.plans.load import load_temporary_star
 from aeromart.plans.star import (
+    CORRECTION,
     MAIN_SOURCE,
     PARKED_FLIGHTS,
+    StarChange,
     as_stored_facts,
-    park_orphans,
     read_star,
-    require_finished,
-    use_up_flight_ids,
     with_lineage,
-    with_new_flight_ids,
     with_stored_keys,
 )
 from aeromart.schema import STORED_FLIGHTS, Table
@@ -32,7 +30,12 @@ from aeromart.sources.warehouse import Warehouse, partitions_holding
 
 PRECEDENCE = ("received_at", "correction_id")
 
-MERGED_CORRECTIONS = Table("merged_corrections", {"source": "string", **FLIGHT_CORRECTIONS.columns})
+MERGED_CORRECTIONS = Table(
+    "merged_corrections", {"source": "string", **FLIGHT_CORRECTIONS.columns, "write_no": "bigint"}
+)
+
+# What a correction supplies anew. An updated fact keeps any column that was added to the table later.
+_CORRECTED_COLUMNS = STORED_FLIGHTS.columns.keys() - {"flight_id", "line_no", "year", "month"}
 
 
 def winning_corrections(corrections: DataFrame, applied: DataFrame) -> DataFrame:
@@ -49,30 +52,35 @@ def new_contents(corrections: DataFrame) -> DataFrame:
 
 
 def merge_corrections(warehouse: Warehouse, corrections: DataFrame, source: str = MAIN_SOURCE) -> None:
-    """Apply corrections to the lines of ``source`` as updates, inserts and deletes, all at once.
+    """Apply corrections to the lines of ``source`` as updates, inserts and deletes.
 
     An updated fact keeps its ``flight_id``, and inserted ones take the next free ids in line order.
     Only the months that lose or gain a row are rewritten. Corrections that were merged before, or
     are older than one that was, change nothing. Where orphans are parked, they are corrected too, so
     that a later backfill cannot bring back a line's old content.
     """
-    require_finished(warehouse)
-    of_source = F.col("source") == source
-    with warehouse.transaction():
-        warehouse.create(MERGED_CORRECTIONS)
-        winners = winning_corrections(corrections, warehouse.read(MERGED_CORRECTIONS).where(of_source))
-        winners = warehouse.append(MERGED_CORRECTIONS, winners.withColumn("source", F.lit(source)))
-        first_line, last_line = winners.agg(F.min("line_no"), F.max("line_no")).first()
-        if first_line is None:
-            return
-        candidates = warehouse.read(STORED_FLIGHTS).where(of_source & F.col("line_no").between(first_line, last_line))
-        outdated = candidates.select("line_no", "flight_id", "year", "month").join(winners, "line_no", "left_semi")
-        keyed = with_lineage(with_stored_keys(warehouse, new_contents(winners)), source, corrected=True)
-        _replace_facts(warehouse, materialize(outdated), keyed)
-        if warehouse.exists(PARKED_FLIGHTS):
-            still_current = warehouse.read(PARKED_FLIGHTS).join(winners, ["source", "line_no"], "left_anti")
-            warehouse.replace(PARKED_FLIGHTS, still_current)
-            park_orphans(warehouse, keyed)
+    change, of_source = StarChange(warehouse, CORRECTION, MERGED_CORRECTIONS), F.col("source") == source
+    warehouse.create(MERGED_CORRECTIONS)
+    winners = winning_corrections(corrections, warehouse.read(MERGED_CORRECTIONS).where(of_source))
+    winners = materialize(winners.withColumn("source", F.lit(source)))
+    first_line, last_line = winners.agg(F.min("line_no"), F.max("line_no")).first()
+    if first_line is None:
+        return
+    stored = warehouse.read(STORED_FLIGHTS).where(of_source & F.col("line_no").between(first_line, last_line))
+    outdated = materialize(stored.drop(*_CORRECTED_COLUMNS).join(winners, "line_no", "left_semi"))
+    keyed = with_lineage(with_stored_keys(warehouse, new_contents(winners)), source, corrected=True)
+    loadable = keep_loadable(keyed.where(all_present("flight_date")))
+    contents = materialize(loadable.join(outdated.select("line_no", "flight_id"), "line_no", "left"))
+    change.begin()
+    extend_time_dimension(warehouse, keyed)
+    _replace_facts(change, outdated, contents)
+    if warehouse.exists(PARKED_FLIGHTS):
+        warehouse.create(PARKED_FLIGHTS)
+        still_current = warehouse.read(PARKED_FLIGHTS).join(winners, ["source", "line_no"], "left_anti")
+        warehouse.rewrite(PARKED_FLIGHTS, still_current)
+        change.park_orphans(keyed)
+    warehouse.append(MERGED_CORRECTIONS, change.stamp(winners))
+    change.finish()
 
 
 def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +91,12 @@ def fact_corrections_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return flights.select("flight_id", "line_no", "flight_date", "airline", *ROUTE, *DELAYS, "corrected")
 
 
-def _replace_facts(warehouse: Warehouse, outdated: DataFrame, keyed: DataFrame) -> None:
-    extend_time_dimension(warehouse, keyed)
-    loadable = keep_loadable(keyed.where(all_present("flight_date")))
-    contents = materialize(loadable.join(outdated.select("line_no", "flight_id"), "line_no", "left"))
-    inserts = contents.where(F.isnull("flight_id"))
-    numbered = contents.where(all_present("flight_id")).unionByName(with_new_flight_ids(warehouse, inserts))
+def _replace_facts(change: StarChange, outdated: DataFrame, contents: DataFrame) -> None:
+    warehouse, inserts = change.warehouse, contents.where(F.isnull("flight_id"))
+    numbered = contents.where(all_present("flight_id")).unionByName(change.with_new_flight_ids(inserts))
+    added_values = outdated.drop("line_no", "year", "month")
+    facts = as_stored_facts(warehouse, change.stamp(numbered)).join(added_values, "flight_id", "left")
     months = partitions_holding(STORED_FLIGHTS, outdated.unionByName(contents, allowMissingColumns=True))
     kept = warehouse.read(STORED_FLIGHTS, months).join(outdated, "flight_id", "left_anti")
-    warehouse.replace(STORED_FLIGHTS, kept.unionByName(as_stored_facts(warehouse, numbered)), months)
-    use_up_flight_ids(warehouse, inserts.count())
+    warehouse.rewrite(STORED_FLIGHTS, kept.unionByName(facts), months)
+    change.progress.last_flight_id += inserts.count()

@@ -60,9 +60,8 @@ def rekey_legacy_facts(
     faults = {f"unresolved_{column}": F.isnull(meaning) for column, meaning in MEANINGS.items()}
     faults |= {f"unlisted_{MEANINGS[key]}": F.isnull(key) for key in CODE_KEYS}
     assessed = materialize(keyed.withColumn("reason", first_that_holds(faults)))
-    with warehouse.transaction():
-        warehouse.replace(REKEYED_FLIGHTS, assessed.where(F.isnull("reason")))
-        warehouse.replace(UNMOVED_FLIGHTS, assessed.where(all_present("reason")))
+    warehouse.overwrite(REKEYED_FLIGHTS, assessed.where(F.isnull("reason")))
+    warehouse.overwrite(UNMOVED_FLIGHTS, assessed.where(all_present("reason")))
 
 
 def legacy_fact_rekey(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,7 +69,7 @@ def load_repaired_star(warehouse: Warehouse, inputs: FlightInputs, options: Load
     """Like ``load_star``, with numeric airports repaired first. The crosswalk is stored beside the star."""
     crosswalk = materialize(infer_crosswalk(inputs.flights, inputs.airports))
     report = load_star(warehouse, replace(inputs, flights=repair_airports(inputs.flights, crosswalk)), options)
-    warehouse.replace(AIRPORT_CROSSWALK, crosswalk)
+    warehouse.overwrite(AIRPORT_CROSSWALK, crosswalk)
     return report
 
 

@@ -1,7 +1,13 @@
-WITH latest AS (
+WITH storable AS (
+    SELECT * FROM (SELECT * FROM valid_changes UNION ALL BY NAME SELECT * FROM airports)
+    WHERE greatest(abs(latitude), abs(longitude), 0) < 999.999999995
+    QUALIFY iata_code = first(iata_code) OVER (
+        PARTITION BY lower(strip_accents(iata_code)) ORDER BY changed_at NULLS FIRST, change_id
+    )
+), latest AS (
     SELECT iata_code, airport, city, state, country,
            latitude::VARCHAR::DECIMAL(11, 8) AS latitude, longitude::VARCHAR::DECIMAL(11, 8) AS longitude
-    FROM (SELECT * FROM valid_changes UNION ALL BY NAME SELECT * FROM airports)
+    FROM storable
     QUALIFY row_number() OVER (PARTITION BY iata_code ORDER BY changed_at DESC NULLS LAST, change_id DESC) = 1
 )
 SELECT coalesce(

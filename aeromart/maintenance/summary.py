@@ -2,6 +2,8 @@
 
 A maximum cannot be corrected by subtraction, so the summary rests on a table that counts the flights
 per whole minute of delay. A correction takes one from its line's old count and adds one to the new.
+Each refresh writes its changes to a partition of its own and its corrections last, so one that
+stopped is simply overwritten by the next.
 """
 
 from dataclasses import replace
@@ -17,6 +19,7 @@ from aeromart.plans.dimensions import flight_date_or_null
 from aeromart.plans.facts import loaded_flights
 from aeromart.schema import Table
 from aeromart.sources.inputs import FLIGHT_CORRECTIONS, REQUIRED_COLUMNS, FlightInputs, read_input
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 
 GROUP = {"year": "int", "month": "int", "airline": "string"}
@@ -24,47 +27,62 @@ GROUP = {"year": "int", "month": "int", "airline": "string"}
 MONTHLY_SUMMARY = Table(
     "monthly_summary", {**GROUP, "flights": "bigint", "average_arrival_delay": "double", "max_arrival_delay": "int"}
 )
-DELAY_COUNTS = Table("monthly_delay_counts", {**GROUP, "arrival_delay": "int", "flights": "bigint"})
-SUMMARIZED_CORRECTIONS = replace(FLIGHT_CORRECTIONS, name="summarized_corrections")
+DELAY_COUNTS = Table(
+    "monthly_delay_counts",
+    {**GROUP, "arrival_delay": "int", "flights": "bigint", "refresh": "int"},
+    partition_by=("refresh",),
+)
+SUMMARIZED_CORRECTIONS = Table(
+    "summarized_corrections", {**FLIGHT_CORRECTIONS.columns, "refresh": "int"}, partition_by=("refresh",)
+)
 
 
 def build_summary(warehouse: Warehouse, inputs: FlightInputs) -> None:
     """Store the summary of the flights that load, as they were before any correction."""
-    with warehouse.transaction():
-        warehouse.drop(SUMMARIZED_CORRECTIONS)
-        warehouse.create(SUMMARIZED_CORRECTIONS)
-        _store(warehouse, loaded_flights(inputs).withColumn("flights", F.lit(1)))
+    warehouse.drop(SUMMARIZED_CORRECTIONS, DELAY_COUNTS)
+    _store_counts(warehouse, loaded_flights(inputs).withColumn("flights", F.lit(1)), refresh=0)
+    warehouse.create(SUMMARIZED_CORRECTIONS)
+    _store_summary(warehouse)
 
 
 def refresh_summary(warehouse: Warehouse, inputs: FlightInputs, corrections: DataFrame) -> None:
     """Bring the summary of ``inputs`` up to date. Corrections that it reflects already change nothing."""
-    with warehouse.transaction():
-        applied = warehouse.read(SUMMARIZED_CORRECTIONS)
-        winners = warehouse.append(SUMMARIZED_CORRECTIONS, winning_corrections(corrections, applied))
-        superseded = latest_per_key(applied.join(winners, "line_no", "left_semi"), ["line_no"], PRECEDENCE)
-        originals = inputs.flights.join(winners.join(applied, "line_no", "left_anti"), "line_no", "left_semi")
-        signed = [(originals, -1), (new_contents(superseded), -1), (new_contents(winners), 1)]
-        lines = union_all(rows.select(*REQUIRED_COLUMNS, F.lit(sign).alias("flights")) for rows, sign in signed)
-        changes = loaded_flights(replace(inputs, flights=lines.where(flight_date_or_null().isNotNull())))
-        _store(warehouse, warehouse.read(DELAY_COUNTS).unionByName(DELAY_COUNTS.conform(changes)))
+    applied = warehouse.read(SUMMARIZED_CORRECTIONS)
+    refresh = applied.agg(or_zero(F.max("refresh"))).first()[0] + 1
+    winners = materialize(winning_corrections(corrections, applied).withColumn("refresh", F.lit(refresh)))
+    superseded = latest_per_key(applied.join(winners, "line_no", "left_semi"), ["line_no"], PRECEDENCE)
+    originals = inputs.flights.join(winners.join(applied, "line_no", "left_anti"), "line_no", "left_semi")
+    signed = [(originals, -1), (new_contents(superseded), -1), (new_contents(winners), 1)]
+    lines = union_all(rows.select(*REQUIRED_COLUMNS, F.lit(sign).alias("flights")) for rows, sign in signed)
+    changes = loaded_flights(replace(inputs, flights=lines.where(flight_date_or_null().isNotNull())))
+    _store_counts(warehouse, changes, refresh)
+    warehouse.overwrite(SUMMARIZED_CORRECTIONS, winners, {f"refresh={refresh}"})
+    _store_summary(warehouse)
 
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the monthly summary, refresh it from the corrections, and show each group's gain or loss of flights."""
     warehouse, inputs = Warehouse.temporary(spark), FlightInputs.from_folder(spark, data_dir)
     build_summary(warehouse, inputs)
-    before = warehouse.read(MONTHLY_SUMMARY).select(*GROUP, F.col("flights").alias("flights_before"))
+    before = materialize(warehouse.read(MONTHLY_SUMMARY).select(*GROUP, F.col("flights").alias("flights_before")))
     refresh_summary(warehouse, inputs, read_input(spark, data_dir, FLIGHT_CORRECTIONS))
     compared = warehouse.read(MONTHLY_SUMMARY).join(before, list(GROUP), "left")
     return compared.withColumn("flights_change", F.col("flights") - or_zero("flights_before")).drop("flights_before")
 
 
-def _store(warehouse: Warehouse, weighted: DataFrame) -> None:
-    totals = weighted.groupBy(*GROUP, "arrival_delay").agg(F.sum("flights").alias("flights"))
-    counts = warehouse.replace(DELAY_COUNTS, totals.where(F.col("flights") > 0))
+def _store_counts(warehouse: Warehouse, weighted: DataFrame, refresh: int) -> None:
+    warehouse.overwrite(DELAY_COUNTS, _totals(weighted).withColumn("refresh", F.lit(refresh)), {f"refresh={refresh}"})
+
+
+def _totals(weighted: DataFrame) -> DataFrame:
+    return weighted.groupBy(*GROUP, "arrival_delay").agg(F.sum("flights").alias("flights")).where("flights != 0")
+
+
+def _store_summary(warehouse: Warehouse) -> None:
+    counts = _totals(warehouse.read(DELAY_COUNTS))
     summary = counts.groupBy(*GROUP).agg(
         F.sum("flights").alias("flights"),
         (F.sum(F.col("arrival_delay") * F.col("flights")) / F.sum("flights")).alias("average_arrival_delay"),
         F.max("arrival_delay").alias("max_arrival_delay"),
     )
-    warehouse.replace(MONTHLY_SUMMARY, summary)
+    warehouse.overwrite(MONTHLY_SUMMARY, summary)

@@ -26,3 +26,11 @@ def one_row_each(label: str, variants: Mapping[str, Mapping[str, Column]]) -> Co
     names = list(next(iter(variants.values())))
     cells = [cell for variant, columns in variants.items() for cell in (F.lit(variant), *map(columns.get, names))]
     return F.stack(F.lit(len(variants)), *cells).alias(label, *names)
+
+
+def content_checksum(columns: Iterable[str]) -> Column:
+    """Aggregate: a value that is equal for the same rows in any order, and all but surely differs for others."""
+    names = sorted(columns)
+    # The hash skips nulls, so it also takes in which columns are null.
+    hashes = F.xxhash64(*names, *map(F.isnull, names)).cast("decimal(28,0)")
+    return F.struct(F.count("*").alias("rows"), F.sum(hashes).alias("hashes")).alias("checksum")

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import or_zero
@@ -14,6 +14,15 @@ def value_counts(rows: DataFrame, column: str) -> DataFrame:
     return rows.where(F.col(column).isNotNull()).groupBy(column).count()
 
 
+def bin_of(value: Column, low: float, high: float, bins: int) -> Column:
+    """The bin of the :func:`histogram` in which a value lies, from 0; null outside the range."""
+    width = (high - low) / bins
+    # The division can land a value just beside an edge in the wrong bin; the edges themselves decide.
+    guess = F.floor((value - low) / width)
+    index = guess - (value < low + guess * width).cast("int") + (value >= low + (guess + 1) * width).cast("int")
+    return F.when(value.between(low, high), F.least(index, F.lit(bins - 1)))
+
+
 def histogram(rows: DataFrame, column: str, low: float, high: float, bins: int) -> DataFrame:
     """Count values in equally wide bins: one row of ``bin, bin_start, bin_end, count`` per bin, even if empty.
 
@@ -21,11 +30,9 @@ def histogram(rows: DataFrame, column: str, low: float, high: float, bins: int)
     """
     if bins < 1 or not low < high:
         raise ValueError("a histogram needs at least one bin, and low below high")
-    value, width = F.col(column), (high - low) / bins
-    # The division can land a value just beside an edge in the wrong bin; the edges themselves decide.
-    guess = F.floor((value - low) / width)
-    index = guess - (value < low + guess * width).cast("int") + (value >= low + (guess + 1) * width).cast("int")
-    counts = rows.where(value.between(low, high)).groupBy(F.least(index, F.lit(bins - 1)).alias("id")).count()
+    width = (high - low) / bins
+    in_range = rows.where(F.col(column).between(low, high))
+    counts = in_range.groupBy(bin_of(F.col(column), low, high, bins).alias("id")).count()
     every_bin = rows.sparkSession.range(0, bins, 1, 1).join(counts, "id", "left")
     return every_bin.select(
         F.col("id").cast("int").alias("bin"),

@@ -4,6 +4,7 @@ The census finds the dates, counts what each filter will reject, sizes the block
 is numbered, and takes a fingerprint by which the same input is recognised later.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -14,8 +15,8 @@ from aeromart.functions.numbers import or_zero
 from aeromart.functions.predicates import all_present
 from aeromart.operators.keys import block_of
 from aeromart.plans.dimensions import flight_date_or_null
-from aeromart.plans.facts import MEASURES, is_loadable
-from aeromart.schema import D_TIME
+from aeromart.plans.facts import MEASURES, has_oversized_value, is_loadable
+from aeromart.schema import D_TIME, F_FLIGHTS
 from aeromart.sources.inputs import REQUIRED_COLUMNS
 from aeromart.sources.scratch import materialize
 
@@ -56,16 +57,26 @@ class Census:
         in_range = F.col("block").between(first_line >> self.block_bits, last_line >> self.block_bits)
         return self.cells.where(in_range).groupBy("block").agg(F.sum("loadable").alias("rows"))
 
+    def loadable_between(self, first_line: int, last_line: int) -> int:
+        """The loadable rows in one of the :meth:`line_ranges`."""
+        if (first_line, last_line) == (self.first_line, self.last_line):
+            return self.loadable
+        return self.block_sizes(first_line, last_line).agg(or_zero(F.sum("rows"))).first()[0]
 
-def take_census(keyed: DataFrame, block_bits: int) -> Census:
-    """Count raw flights that have their code keys; raises ``ConstraintError`` if one has no real date."""
+
+def take_census(keyed: DataFrame, block_bits: int, keep: Callable[[DataFrame], DataFrame] = materialize) -> Census:
+    """Count raw flights that have their code keys, and ``keep`` the cells for further use.
+
+    Raises ``ConstraintError`` if a row has no real date, or would load but has a value too large for the fact.
+    """
     # The hash skips nulls, so it also takes in which columns are null.
     content = F.xxhash64("line_no", *REQUIRED_COLUMNS, *map(F.isnull, REQUIRED_COLUMNS))
-    cells = materialize(
+    cells = keep(
         keyed.groupBy(block_of("line_no", block_bits), flight_date_or_null()).agg(
             F.count("*").alias("rows"),
             F.count_if(all_present(*MEASURES)).alias("measured"),
             F.count_if(is_loadable()).alias("loadable"),
+            F.count_if(is_loadable() & has_oversized_value()).alias("oversized"),
             F.min("line_no").alias("first_line"),
             F.max("line_no").alias("last_line"),
             F.bit_xor(content).alias("checksum"),
@@ -78,9 +89,12 @@ def take_census(keyed: DataFrame, block_bits: int) -> Census:
         "first_line": F.min("first_line"),
         "last_line": F.max("last_line"),
         "checksum": F.bit_xor("checksum"),
+        "oversized": F.sum("oversized"),
         "undated": F.sum(F.when(F.isnull("flight_date"), F.col("rows"))),
     }
     totals = cells.agg(*(or_zero(total).alias(name) for name, total in roll_ups.items())).first().asDict()
     if undated := totals.pop("undated"):
         raise ConstraintError(f"{D_TIME.name}: missing or impossible date in {undated} flight row(s)")
+    if oversized := totals.pop("oversized"):
+        raise ConstraintError(f"{F_FLIGHTS.name}: oversized value in {oversized} flight row(s)")
     return Census(cells, block_bits, **totals)

@@ -15,14 +15,7 @@ from aeromart.operators.constraints import out_of_bounds
 from aeromart.operators.parallel import in_parallel
 from aeromart.plans.dimensions import extend_time_dimension, flight_date_or_null, store_code_lists
 from aeromart.plans.facts import LOADED, MEASURES, outcome, with_whole_minutes
-from aeromart.plans.star import (
-    append_facts,
-    create_star,
-    require_finished,
-    with_lineage,
-    with_new_flight_ids,
-    with_stored_keys,
-)
+from aeromart.plans.star import StarChange, with_lineage, with_stored_keys
 from aeromart.schema import Table
 from aeromart.sources.csv import file_layouts, parse_lines, with_line_numbers
 from aeromart.sources.inputs import AIRLINES, AIRPORTS, FLIGHT_LINES, REQUIRED_COLUMNS, read_input
@@ -34,10 +27,17 @@ _WHOLE_MINUTES = Table("whole_minutes", dict.fromkeys(MEASURES, "int"))
 
 DELIVERED_FILES = Table(
     "delivered_files",
-    {"file_name": "string", "fingerprint": "string", "resend": "boolean", **dict.fromkeys(_TOTALS, "bigint")},
+    {
+        "file_name": "string",
+        "fingerprint": "string",
+        "resend": "boolean",
+        **dict.fromkeys(_TOTALS, "bigint"),
+        "write_no": "bigint",
+    },
 )
 QUARANTINED_LINES = Table(
-    "quarantined_lines", {"file_name": "string", "line_no": "bigint", "line": "string", "reason": "string"}
+    "quarantined_lines",
+    {"file_name": "string", "line_no": "bigint", "line": "string", "reason": "string", "write_no": "bigint"},
 )
 
 
@@ -68,21 +68,26 @@ def load_deliveries(warehouse: Warehouse, lines: DataFrame) -> None:
     A file is known by its content. One that repeats an earlier file, of this run or a former one, is
     recorded as a resend and skipped, so a whole inbox can be offered again and again.
     """
-    require_finished(warehouse)
+    change = StarChange(warehouse, "delivery", DELIVERED_FILES, QUARANTINED_LINES)
     layouts = file_layouts(lines, REQUIRED_COLUMNS)
     numbered = with_line_numbers(lines, layouts)
-    with warehouse.transaction():
-        create_star(warehouse)
-        warehouse.create(DELIVERED_FILES)
-        files = materialize(_unrecorded_files(numbered, warehouse.read(DELIVERED_FILES)))
-        originals = materialize(layouts.join(files.where(~F.col("resend")), "file_name", "left_semi"))
-        assessed = materialize(_assess(with_stored_keys(warehouse, _parse(numbered, originals))))
-        steps = [
-            partial(_append_lines, warehouse, assessed),
-            partial(warehouse.append, QUARANTINED_LINES, assessed.where(F.col("reason") != LOADED)),
-            partial(warehouse.append, DELIVERED_FILES, _with_totals(files, assessed)),
-        ]
-        in_parallel(warehouse.spark, steps)
+    warehouse.create(DELIVERED_FILES, QUARANTINED_LINES)
+    files = materialize(_unrecorded_files(numbered, warehouse.read(DELIVERED_FILES)))
+    originals = materialize(layouts.join(files.where(~F.col("resend")), "file_name", "left_semi"))
+    assessed = materialize(_assess(with_stored_keys(warehouse, _parse(numbered, originals))))
+    change.begin()
+    steps = [
+        partial(_append_lines, change, assessed),
+        partial(warehouse.append, QUARANTINED_LINES, change.stamp(assessed.where(F.col("reason") != LOADED))),
+        partial(warehouse.append, DELIVERED_FILES, change.stamp(_with_totals(files, assessed))),
+    ]
+    in_parallel(warehouse.spark, steps)
+    change.finish()
+
+
+def delivered_files(warehouse: Warehouse) -> DataFrame:
+    """The record of the files handled: whether each was a resend, and what became of its lines."""
+    return warehouse.read(DELIVERED_FILES).drop("fingerprint", "write_no")
 
 
 def csv_delivery_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +100,7 @@ def csv_delivery_load(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     store_code_lists(warehouse, read_input(spark, data_dir, AIRLINES), read_input(spark, data_dir, AIRPORTS))
     load_deliveries(warehouse, read_input(spark, data_dir, FLIGHT_LINES))
-    return warehouse.read(DELIVERED_FILES).drop("fingerprint")
+    return delivered_files(warehouse)
 
 
 def _parse(lines: DataFrame, layouts: DataFrame) -> DataFrame:
@@ -123,11 +128,11 @@ def _assess(keyed: DataFrame) -> DataFrame:
     return assessed.withColumn("line", F.when(F.col("reason") != LOADED, F.col("line")))
 
 
-def _append_lines(warehouse: Warehouse, assessed: DataFrame) -> None:
-    extend_time_dimension(warehouse, assessed)
+def _append_lines(change: StarChange, assessed: DataFrame) -> None:
+    extend_time_dimension(change.warehouse, assessed)
     loadable = with_whole_minutes(assessed.where(F.col("reason") == LOADED))
-    numbered = with_new_flight_ids(warehouse, loadable, position="line_id")
-    append_facts(warehouse, with_lineage(numbered, F.col("file_name")))
+    numbered = change.with_new_flight_ids(loadable, position="line_id")
+    change.append_facts(with_lineage(numbered, F.col("file_name")), loadable.count())
 
 
 def _with_totals(files: DataFrame, assessed: DataFrame) -> DataFrame:

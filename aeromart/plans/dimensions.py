@@ -73,16 +73,16 @@ def store_code_lists(warehouse: Warehouse, airlines: DataFrame, airports: DataFr
     """Check and store the two code dimensions alone, for a star whose flights will arrive bit by bit."""
     dimensions = code_dimensions(airlines, airports)
     check_dimensions(warehouse, dimensions)
-    with warehouse.transaction():
-        in_parallel(warehouse.spark, [partial(warehouse.append, *dimension) for dimension in dimensions.items()])
+    warehouse.create(*dimensions)
+    in_parallel(warehouse.spark, [partial(warehouse.append, *dimension) for dimension in dimensions.items()])
 
 
 def extend_time_dimension(warehouse: Warehouse, rows: DataFrame) -> None:
     """Give every real ``flight_date`` of the rows a key in the stored dimension; stored keys never change."""
-    stored = warehouse.read(D_TIME)
     dates = rows.select("flight_date").where(all_present("flight_date")).distinct()
-    # Writing this small table whole keeps it in one file however many batches arrive.
-    warehouse.replace(D_TIME, stored.unionByName(time_dimension(dates, stored)).coalesce(1))
+    # The calendar bounds the new rows. Most batches of a stream bring none, and should leave no empty file.
+    if new_rows := time_dimension(dates, warehouse.read(D_TIME)).toArrow():
+        warehouse.append(D_TIME, warehouse.spark.createDataFrame(new_rows).coalesce(1))
 
 
 def dim_airlines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,4 +103,5 @@ def dim_time(spark: SparkSession, data_dir: str) -> DataFrame:
 def _stored(table: Table, rows: DataFrame) -> DataFrame:
     warehouse = Warehouse.temporary(rows.sparkSession)
     check_dimensions(warehouse, {table: rows})
-    return warehouse.append(table, rows)
+    warehouse.append(table, rows)
+    return warehouse.read(table)

@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 
 from aeromart.errors import ConstraintError
 from aeromart.functions.numbers import or_zero
+from aeromart.maintenance.reset import reset_star
 from aeromart.operators.frames import union_labelled
 from aeromart.plans.load import LoadOptions, append_flights, load_star
-from aeromart.plans.star import Star, is_unfinished, read_star, reset_star
+from aeromart.plans.star import Star, is_unfinished, read_star
 from aeromart.schema import D_TIME, Table
 from aeromart.sources.inputs import FlightInputs
+from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 
 
@@ -47,7 +49,7 @@ def star_reset_and_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     phases = {}
 
     def record(phase: str, refused: bool = False) -> None:
-        phases[phase] = table_sizes(read_star(warehouse).tables()).withColumn("refused", F.lit(refused))
+        phases[phase] = materialize(table_sizes(read_star(warehouse).tables())).withColumn("refused", F.lit(refused))
 
     reset_star(warehouse)
     load_star(warehouse, inputs)
@@ -80,7 +82,7 @@ def star_incremental_append(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, inputs = Warehouse.temporary(spark), FlightInputs.from_folder(spark, data_dir)
     second_half = F.col("month") > 6
     load_star(warehouse, replace(inputs, flights=inputs.flights.where(second_half)))
-    first_batch = warehouse.read(D_TIME).select("time_id", F.lit(1).alias("batch"))
+    first_batch = materialize(warehouse.read(D_TIME).select("time_id", F.lit(1).alias("batch")))
     append_flights(warehouse, inputs.flights.where(~second_half))
     dates = facts_per_date(read_star(warehouse)).join(first_batch, "time_id", "left").fillna({"batch": 2})
     return dates.select("flight_date", "time_id", "batch", "flights", "first_flight_id", "last_flight_id")

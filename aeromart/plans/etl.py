@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from aeromart.errors import AeromartError
 from aeromart.operators.frames import union_labelled
 from aeromart.operators.parallel import in_parallel
 from aeromart.plans.load import LoadOptions, LoadReport, load_star
 from aeromart.plans.star import read_star
-from aeromart.quality.profiles import airline_frequencies, delay_histogram
+from aeromart.quality.profiles import AIRLINE_PROFILE, DELAY_PROFILE, airline_frequencies, delay_histogram
 from aeromart.reports.standard import MAJOR_AIRPORT_FLIGHTS, delay_by_day_type, top_airlines, top_airports
 from aeromart.schema import Table
 from aeromart.sources.inputs import CsvFiles, FlightInputs
@@ -20,8 +21,6 @@ from aeromart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-AIRLINE_PROFILE = Table("profile_airlines", {"airline": "string", "flights": "bigint", "place": "int"})
-DELAY_PROFILE = Table("profile_arrival_delay", {"bin": "int", "bin_start": "int", "bin_end": "int", "count": "bigint"})
 AIRLINE_REPORT = Table("report_airlines", {"airline_name": "string", "average_delay": "double"})
 AIRPORT_REPORT = Table(
     "report_airports", {"airport_name": "string", "total_flights": "bigint", "average_departure_delay": "double"}
@@ -29,6 +28,7 @@ AIRPORT_REPORT = Table(
 DAY_TYPE_REPORT = Table(
     "report_day_type", {"is_weekend": "boolean", "average_arrival_delay": "double", "day_type": "string"}
 )
+OUTPUTS = (AIRLINE_PROFILE, DELAY_PROFILE, AIRLINE_REPORT, AIRPORT_REPORT, DAY_TYPE_REPORT)
 
 
 @dataclass(frozen=True)
@@ -74,38 +74,40 @@ def load_and_report(
         DAY_TYPE_REPORT: partial(delay_by_day_type, star.facts, star.time),
     }
     attempts = [partial(_try_to_store, warehouse, table, build) for table, build in builders.items()]
-    with warehouse.transaction():
-        outcomes = dict(zip(builders, in_parallel(warehouse.spark, attempts)))
+    outcomes = dict(zip(builders, in_parallel(warehouse.spark, attempts)))
     failures = {table: outcome for table, outcome in outcomes.items() if isinstance(outcome, Exception)}
     return EtlResult(load, {table: rows for table, rows in outcomes.items() if table not in failures}, failures)
 
 
-def report_digest(warehouse: Warehouse) -> DataFrame:
-    """The three stored reports as one table of ``report, label, place, average_delay``."""
+def report_digest(result: EtlResult) -> DataFrame:
+    """Those of the three reports that succeeded, as one table of ``report, label, place, average_delay``."""
 
     def lines(table: Table, label: str, mean: str, ranked: bool) -> DataFrame:
         order = Window.orderBy(F.desc(mean), label) if ranked else Window.orderBy(label)
         place = F.row_number().over(order).alias("place")
-        return warehouse.read(table).select(F.col(label).alias("label"), place, F.col(mean).alias("average_delay"))
+        return result.outputs[table].select(F.col(label).alias("label"), place, F.col(mean).alias("average_delay"))
 
-    reports = {
-        "airlines": lines(AIRLINE_REPORT, "airline_name", "average_delay", ranked=True),
-        "airports": lines(AIRPORT_REPORT, "airport_name", "average_departure_delay", ranked=True),
-        "day_type": lines(DAY_TYPE_REPORT, "day_type", "average_arrival_delay", ranked=False),
+    layouts = {
+        "airlines": (AIRLINE_REPORT, "airline_name", "average_delay", True),
+        "airports": (AIRPORT_REPORT, "airport_name", "average_departure_delay", True),
+        "day_type": (DAY_TYPE_REPORT, "day_type", "average_arrival_delay", False),
     }
+    reports = {name: lines(table, *layout) for name, (table, *layout) in layouts.items() if table in result.outputs}
+    if not reports:
+        raise AeromartError("none of the three reports was stored")
     return union_labelled("report", reports)
 
 
 def star_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job on a data folder instead of CSV files, and return its three reports."""
-    warehouse = Warehouse.temporary(spark)
-    load_and_report(warehouse, FlightInputs.from_folder(spark, data_dir))
-    return report_digest(warehouse)
+    return report_digest(load_and_report(Warehouse.temporary(spark), FlightInputs.from_folder(spark, data_dir)))
 
 
 def _try_to_store(warehouse: Warehouse, table: Table, build: Callable[[], DataFrame]) -> DataFrame | Exception:
     try:
-        return warehouse.replace(table, build())
+        warehouse.overwrite(table, build())
     except Exception as error:
         log.exception("%s failed", table.name)
+        warehouse.drop(table)
         return error
+    return warehouse.read(table)

@@ -1,9 +1,9 @@
 """Loading raw flights into the star: the first load, later batches, and restarts of either.
 
 A load takes a census of its input, stores the dimensions, and then the fact. It reads the flights
-twice and shuffles them once. The fact may be stored in slices of consecutive lines. Each step is
-published together with the load's progress, so a load that stops, however it stops, resumes at the
-first missing step and ends with the same tables.
+twice and shuffles them once. The fact may be stored in slices of consecutive lines. The load records
+its progress after each write, so one that stops, however it stops, resumes at the first unrecorded
+write and ends with the same tables.
 """
 
 import logging
@@ -15,31 +15,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.errors import ConstraintError, WarehouseError
-from aeromart.operators.keys import block_bits_for
+from aeromart.operators.constraints import enforce
+from aeromart.operators.keys import block_bits_for, number_rows
 from aeromart.operators.parallel import in_parallel
 from aeromart.plans.census import Census, take_census
-from aeromart.plans.dimensions import check_dimensions, code_dimensions, extend_time_dimension
+from aeromart.plans.dimensions import check_dimensions, code_dimensions, extend_time_dimension, time_dimension
 from aeromart.plans.facts import keep_loadable, with_code_keys
-from aeromart.plans.star import (
-    MAIN_SOURCE,
-    UNFINISHED_LOAD,
-    append_facts,
-    create_star,
-    is_unfinished,
-    park_orphans,
-    read_star,
-    with_lineage,
-    with_new_flight_ids,
-    with_stored_keys,
-)
-from aeromart.schema import D_AIRLINES, D_AIRPORTS, F_FLIGHTS, STORED_FLIGHTS, Table
+from aeromart.plans.star import APPEND, LOAD, MAIN_SOURCE, PARKED_FLIGHTS, StarChange, with_lineage, with_stored_keys
+from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, F_FLIGHTS, STORED_FLIGHTS, Table
 from aeromart.sources.inputs import DETAIL_COLUMNS, FlightInputs
 from aeromart.sources.scratch import materialize
 from aeromart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-BATCHES = "batches"
+# The notes in the progress table: the inputs that are loaded, and the plan of the load under way.
+LOADED_INPUTS, PLAN = "inputs", "plan"
 
 # Up to this many slices, reading the input once for each is cheaper than making a copy of it.
 MAX_RESCANS = 3
@@ -47,16 +38,17 @@ MAX_RESCANS = 3
 
 @dataclass(frozen=True)
 class LoadOptions:
-    """How a load proceeds. None of this changes the four tables that it ends with.
+    """How a load proceeds. None of this changes the keys and values that it ends with.
 
     More ``slices`` make each shuffle smaller and let a restart repeat less. ``max_slices`` ends a
-    run after that many, to fit a maintenance window. With ``park_orphans``, rows that lack only a
-    listed airport are kept for a later backfill.
+    run after that many, to fit a maintenance window. ``batch_rows`` limits the facts of one write.
+    With ``park_orphans``, rows that lack only a listed airport are kept for a later backfill.
     """
 
     slices: int = 1
     max_slices: int | None = None
     park_orphans: bool = False
+    batch_rows: int | None = None
 
 
 @dataclass(frozen=True)
@@ -80,17 +72,19 @@ class LoadReport:
 def load_star(warehouse: Warehouse, inputs: FlightInputs, options: LoadOptions = LoadOptions()) -> LoadReport:
     """Load the three inputs into an empty star, or resume such a load.
 
-    Raises ``ConstraintError``, before any write, for an impossible date, a code list that breaks its
-    constraints, or keys that are stored already.
+    Raises ``ConstraintError``, before any write, for an impossible date, a value too large for the
+    fact, a code list that breaks its constraints, or keys that are stored already.
     """
-    if is_unfinished(warehouse):
-        return _resume(warehouse, inputs.flights, options)
+    change = StarChange(warehouse, LOAD, PARKED_FLIGHTS)
     dimensions = code_dimensions(inputs.airlines, inputs.airports)
-    check_dimensions(warehouse, dimensions)
     keyed = with_code_keys(inputs.flights, dimensions[D_AIRLINES], dimensions[D_AIRPORTS])
-    census = take_census(keyed, block_bits_for(inputs.flights, options.slices))
-    _begin(warehouse, census, MAIN_SOURCE, dimensions, options)
-    return _store_slices(warehouse, with_stored_keys(warehouse, inputs.flights), census, options)
+    check = partial(enforce, dimensions) if change.resumed else partial(check_dimensions, warehouse, dimensions)
+    _, census = in_parallel(warehouse.spark, [check, partial(_count_input, change, inputs.flights, keyed, options)])
+    _begin(change, census, MAIN_SOURCE, options)
+    if not change.progress.last_flight_id:
+        dates = census.cells.select("flight_date").distinct()
+        _store_dimensions(warehouse, {**dimensions, D_TIME: time_dimension(dates)})
+    return _store_slices(change, with_stored_keys(warehouse, inputs.flights), census, options)
 
 
 def append_flights(
@@ -101,16 +95,16 @@ def append_flights(
     ``source`` names the file whose lines ``line_no`` counts. A batch that was loaded before adds
     nothing, under any name; one that repeats only some stored lines of its source is refused.
     """
-    if is_unfinished(warehouse):
-        return _resume(warehouse, flights, options)
-    keyed = with_stored_keys(warehouse, flights)
-    census = take_census(keyed, block_bits_for(flights, options.slices))
-    if any(batch["fingerprint"] == census.fingerprint for batch in warehouse.note(BATCHES, [])):
+    change, keyed = StarChange(warehouse, APPEND, PARKED_FLIGHTS), with_stored_keys(warehouse, flights)
+    census = _count_input(change, flights, keyed, options)
+    if any(loaded["fingerprint"] == census.fingerprint for loaded in change.progress.notes.get(LOADED_INPUTS, [])):
         log.info("these %d rows are loaded already", census.rows)
         return _report(census, rows_stored=0, finished=True)
-    _refuse_stored_lines(warehouse, flights, census, source)
-    _begin(warehouse, census, source, {}, options)
-    return _store_slices(warehouse, keyed, census, options)
+    if not change.resumed:
+        _refuse_stored_lines(change, flights, census, source)
+    _begin(change, census, source, options)
+    extend_time_dimension(warehouse, census.cells)
+    return _store_slices(change, keyed, census, options)
 
 
 def load_temporary_star(spark: SparkSession, data_dir: str, options: LoadOptions = LoadOptions()) -> Warehouse:
@@ -121,79 +115,94 @@ def load_temporary_star(spark: SparkSession, data_dir: str, options: LoadOptions
 
 
 def fact_flights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the star and return its stored fact. The load logs how many rows each filter removed."""
-    return read_star(load_temporary_star(spark, data_dir)).facts.select(*F_FLIGHTS.columns)
+    """Load the star and return its stored fact. The load warns of how many rows each filter removed."""
+    return load_temporary_star(spark, data_dir).read(STORED_FLIGHTS).select(*F_FLIGHTS.columns)
 
 
-def _refuse_stored_lines(warehouse: Warehouse, flights: DataFrame, census: Census, source: str) -> None:
-    spans = [batch["lines"] for batch in warehouse.note(BATCHES, []) if batch["source"] == source]
+def _count_input(change: StarChange, flights: DataFrame, keyed: DataFrame, options: LoadOptions) -> Census:
+    if not change.resumed:
+        return take_census(keyed, block_bits_for(flights, options.slices))
+    plan = change.progress.notes[PLAN]
+    census = take_census(keyed, plan["block_bits"])
+    if (census.fingerprint, census.loadable) != (plan["fingerprint"], plan["loadable"]):
+        location = change.warehouse.location
+        raise WarehouseError(f"an unfinished load of other flights holds {location}; finish it or reset")
+    return census
+
+
+def _refuse_stored_lines(change: StarChange, flights: DataFrame, census: Census, source: str) -> None:
+    spans = [loaded["lines"] for loaded in change.progress.notes.get(LOADED_INPUTS, []) if loaded["source"] == source]
     if not any(first <= census.last_line and census.first_line <= last for first, last in spans):
         return
     in_span = (F.col("source") == source) & F.col("line_no").between(census.first_line, census.last_line)
-    if repeated := flights.join(warehouse.read(STORED_FLIGHTS).where(in_span), "line_no", "left_semi").count():
+    if repeated := flights.join(change.warehouse.read(STORED_FLIGHTS).where(in_span), "line_no", "left_semi").count():
         raise ConstraintError(f"{F_FLIGHTS.name}: {repeated} line(s) of {source} are stored already")
 
 
-def _begin(
-    warehouse: Warehouse, census: Census, source: str, dimensions: Mapping[Table, DataFrame], options: LoadOptions
-) -> None:
-    progress = {
-        "fingerprint": census.fingerprint,
-        "source": source,
-        "block_bits": census.block_bits,
-        "park_orphans": options.park_orphans,
-        "pending": census.line_ranges(options.slices),
-        "stored": 0,
-    }
-    writes = [partial(warehouse.append, table, rows) for table, rows in dimensions.items()]
-    with warehouse.transaction():
-        create_star(warehouse)
-        in_parallel(warehouse.spark, [*writes, partial(extend_time_dimension, warehouse, census.cells)])
-        warehouse.set_note(UNFINISHED_LOAD, progress)
-
-
-def _resume(warehouse: Warehouse, flights: DataFrame, options: LoadOptions) -> LoadReport:
-    progress, keyed = warehouse.note(UNFINISHED_LOAD), with_stored_keys(warehouse, flights)
-    census = take_census(keyed, progress["block_bits"])
-    if census.fingerprint != progress["fingerprint"]:
-        raise WarehouseError(f"an unfinished load of other flights holds {warehouse.location}; finish it or reset")
-    return _store_slices(warehouse, keyed, census, options)
-
-
-def _store_slices(warehouse: Warehouse, keyed: DataFrame, census: Census, options: LoadOptions) -> LoadReport:
-    progress = warehouse.note(UNFINISHED_LOAD)
-    due = progress["pending"][: options.max_slices]
+def _begin(change: StarChange, census: Census, source: str, options: LoadOptions) -> None:
+    if not change.resumed:
+        change.progress.notes[PLAN] = {
+            "fingerprint": census.fingerprint,
+            "loadable": census.loadable,
+            "source": source,
+            "block_bits": census.block_bits,
+            "park_orphans": options.park_orphans,
+            "pending": census.line_ranges(options.slices),
+            "ids_before_load": change.progress.last_flight_id,
+            "ids_before_slice": change.progress.last_flight_id,
+        }
+    change.begin()
+
+
+def _store_dimensions(warehouse: Warehouse, dimensions: Mapping[Table, DataFrame]) -> None:
+    in_parallel(warehouse.spark, [partial(warehouse.overwrite, table, rows) for table, rows in dimensions.items()])
+
+
+def _store_slices(change: StarChange, keyed: DataFrame, census: Census, options: LoadOptions) -> LoadReport:
+    plan = change.progress.notes[PLAN]
+    due = plan["pending"][: options.max_slices]
     if len(due) > MAX_RESCANS:
         # In sorted files, Parquet's statistics let each slice read little more than its own lines.
         keyed = materialize(keyed.drop(*DETAIL_COLUMNS).sortWithinPartitions("line_no"))
     for first, last in due:
-        lines = keyed.where(F.col("line_no").between(first, last))
+        lines, after = keyed.where(F.col("line_no").between(first, last)), plan["ids_before_slice"]
         blocks = {"block_bits": census.block_bits, "block_sizes": census.block_sizes(first, last)}
-        with warehouse.transaction():
-            numbered = with_new_flight_ids(warehouse, keep_loadable(lines), **blocks)
-            progress["stored"] += append_facts(warehouse, with_lineage(numbered, progress["source"]))
-            if progress["park_orphans"]:
-                park_orphans(warehouse, with_lineage(lines, progress["source"]))
-            del progress["pending"][0]
-            warehouse.set_note(UNFINISHED_LOAD, progress)
-            if not progress["pending"]:
-                _finish(warehouse, census, progress)
-    report = _report(census, progress["stored"], finished=not progress["pending"])
-    log.info("%s", report)
+        numbered = number_rows(keep_loadable(lines), "line_no", "flight_id", after, **blocks)
+        numbered = with_lineage(numbered, plan["source"])
+        _append_batches(change, numbered, after + census.loadable_between(first, last), options.batch_rows)
+        if plan["park_orphans"]:
+            change.park_orphans(with_lineage(lines, plan["source"]))
+        plan.update(pending=plan["pending"][1:], ids_before_slice=change.progress.last_flight_id)
+        if plan["pending"]:
+            change.record()
+        else:
+            _finish(change, census)
+    report = _report(census, change.progress.last_flight_id - plan["ids_before_load"], finished=not plan["pending"])
+    log.log(logging.WARNING if report.unresolved else logging.INFO, "%s", report)
     return report
 
 
-def _finish(warehouse: Warehouse, census: Census, progress: dict) -> None:
-    rejected = census.rows - census.loadable
-    if census.rows != progress["stored"] + rejected:
-        raise WarehouseError(f"read {census.rows} rows, but stored {progress['stored']} and rejected {rejected}")
-    batch = {
-        "fingerprint": census.fingerprint,
-        "source": progress["source"],
-        "lines": [census.first_line, census.last_line],
-    }
-    warehouse.set_note(BATCHES, [*warehouse.note(BATCHES, []), batch])
-    warehouse.set_note(UNFINISHED_LOAD, None)
+def _append_batches(change: StarChange, numbered: DataFrame, last_id: int, batch_rows: int | None) -> None:
+    """Append those facts of a slice, up to ``last_id``, that are not stored yet. The last write is not recorded."""
+    if batch_rows:
+        numbered = materialize(numbered)
+    while (stored := change.progress.last_flight_id) < last_id:
+        count = min(batch_rows or last_id, last_id - stored)
+        change.append_facts(numbered.where(F.col("flight_id").between(stored + 1, stored + count)), count)
+        if stored + count < last_id:
+            change.record()
+
+
+def _finish(change: StarChange, census: Census) -> None:
+    plan = change.progress.notes.pop(PLAN)
+    stored = change.warehouse.read(STORED_FLIGHTS).where(F.col("flight_id") > plan["ids_before_load"]).count()
+    if stored != census.loadable:
+        rejected = census.rows - census.loadable
+        raise WarehouseError(f"read {census.rows} rows, but stored {stored} and rejected {rejected}")
+    lines = [census.first_line, census.last_line]
+    loaded = {"fingerprint": census.fingerprint, "source": plan["source"], "lines": lines}
+    change.progress.notes.setdefault(LOADED_INPUTS, []).append(loaded)
+    change.finish()
 
 
 def _report(census: Census, rows_stored: int, finished: bool) -> LoadReport:

@@ -1,4 +1,4 @@
-"""The stored star: creating, resetting, reading and adding numbered facts to it."""
+"""The stored star: creating it, reading it, and changing it in restartable steps."""
 
 from dataclasses import dataclass
 
@@ -11,15 +11,15 @@ from aeromart.operators.joins import look_up
 from aeromart.operators.keys import DEFAULT_BLOCK_BITS, number_rows
 from aeromart.plans.dimensions import flight_date_or_null
 from aeromart.plans.facts import MEASURES, OTHER_VALUES, ROLES, with_code_keys, with_time_key
+from aeromart.plans.progress import STAR_PROGRESS, read_progress, record_progress
 from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, DIMENSIONS, F_FLIGHTS, LINEAGE, STORED_FLIGHTS, Table
 from aeromart.sources.inputs import REQUIRED_COLUMNS
 from aeromart.sources.warehouse import Warehouse
 
 MAIN_SOURCE = "flights"
 
-# The notes that the star keeps in its warehouse.
-LAST_FLIGHT_ID = "last_flight_id"
-UNFINISHED_LOAD = "unfinished_load"
+# While one of these jobs is unfinished, the star cannot be read. The others only add facts, all in one step.
+LOAD, APPEND, CORRECTION, EXTENSION = EXCLUSIVE_JOBS = ("load", "append", "correction", "extension")
 
 PARKED_FLIGHTS = Table(
     "parked_flights", {**LINEAGE, **REQUIRED_COLUMNS, **{f"{role}_unknown": "boolean" for role in ROLES}}
@@ -55,33 +55,20 @@ def create_star(warehouse: Warehouse) -> None:
     warehouse.create(*DIMENSIONS, STORED_FLIGHTS)
 
 
-def reset_star(warehouse: Warehouse) -> None:
-    """Start over with four empty tables. Safe to repeat, and on a location that was never used.
-
-    The fact is dropped first, then the dimensions, then all that jobs have derived from them or
-    recorded about them, since none of it would be true of the next load.
-    """
-    with warehouse.transaction():
-        warehouse.drop(STORED_FLIGHTS, *reversed(DIMENSIONS))
-        warehouse.clear()
-        create_star(warehouse)
-
-
 def read_star(warehouse: Warehouse) -> Star:
-    """The stored star; raises ``WarehouseError`` if it is absent or a load of it is unfinished."""
-    require_finished(warehouse)
-    return Star(*(warehouse.read(table) for table in (*DIMENSIONS, STORED_FLIGHTS)))
+    """The stored star; raises ``WarehouseError`` if it is absent or one of the ``EXCLUSIVE_JOBS`` is unfinished."""
+    progress = read_progress(warehouse)
+    if progress.unfinished in EXCLUSIVE_JOBS:
+        raise _held_by(warehouse, progress.unfinished)
+    facts = warehouse.read(STORED_FLIGHTS)
+    if progress.unfinished:
+        facts = facts.where(F.col("flight_id") <= progress.last_flight_id)
+    return Star(*map(warehouse.read, DIMENSIONS), facts)
 
 
 def is_unfinished(warehouse: Warehouse) -> bool:
-    """Whether a load has stored part of its rows and has yet to be run to its end."""
-    return warehouse.note(UNFINISHED_LOAD) is not None
-
-
-def require_finished(warehouse: Warehouse) -> None:
-    """Raise ``WarehouseError`` while a load is unfinished."""
-    if is_unfinished(warehouse):
-        raise WarehouseError(f"a load of {warehouse.location} is unfinished; run it again with the same input")
+    """Whether a job has begun to change the star and has yet to be run to its end."""
+    return read_progress(warehouse).unfinished is not None
 
 
 def with_stored_keys(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
@@ -90,28 +77,6 @@ def with_stored_keys(warehouse: Warehouse, flights: DataFrame) -> DataFrame:
     return with_code_keys(dated, warehouse.read(D_AIRLINES), warehouse.read(D_AIRPORTS))
 
 
-def with_lineage(rows: DataFrame, source: Column | str, corrected: bool = False) -> DataFrame:
-    """Add the ``source`` whose lines ``line_no`` counts, and whether a correction supplied the values."""
-    return rows.withColumns({"source": F.lit(source), "corrected": F.lit(corrected)})
-
-
-def with_new_flight_ids(
-    warehouse: Warehouse,
-    rows: DataFrame,
-    position: str = "line_no",
-    block_bits: int = DEFAULT_BLOCK_BITS,
-    block_sizes: DataFrame | None = None,
-) -> DataFrame:
-    """Number rows by ``position`` from the next free ``flight_id``. Ids of deleted facts are not used again."""
-    after = warehouse.note(LAST_FLIGHT_ID, 0)
-    return number_rows(rows, position, "flight_id", after, block_bits=block_bits, block_sizes=block_sizes)
-
-
-def use_up_flight_ids(warehouse: Warehouse, count: int) -> None:
-    """Record that the next ``count`` ids have been given out."""
-    warehouse.set_note(LAST_FLIGHT_ID, warehouse.note(LAST_FLIGHT_ID, 0) + count)
-
-
 def as_stored_facts(warehouse: Warehouse, numbered: DataFrame) -> DataFrame:
     """Numbered loadable rows with their lineage, in the stored fact's shape. Their dates must have keys."""
     facts = with_time_key(numbered, warehouse.read(D_TIME))
@@ -120,17 +85,72 @@ def as_stored_facts(warehouse: Warehouse, numbered: DataFrame) -> DataFrame:
     return STORED_FLIGHTS.conform(facts.withColumns(folder))
 
 
-def append_facts(warehouse: Warehouse, numbered: DataFrame) -> int:
-    """Append the result of :func:`with_new_flight_ids` to the fact; returns how many rows the new files hold."""
-    with warehouse.transaction():
-        stored = warehouse.append(STORED_FLIGHTS, as_stored_facts(warehouse, numbered)).count()
-        use_up_flight_ids(warehouse, stored)
-    return stored
+class StarChange:
+    """One run of a job that writes the fact, and perhaps ``logs`` whose rows have a ``write_no``.
+
+    If the job was stopped before, what it wrote after its last record is removed. If another job was,
+    ``WarehouseError`` is raised. Otherwise nothing is written until :meth:`begin`.
+    """
+
+    def __init__(self, warehouse: Warehouse, job: str, *logs: Table):
+        self.warehouse, self._job = warehouse, job
+        warehouse.create(*filter(warehouse.exists, (STAR_PROGRESS, *DIMENSIONS, STORED_FLIGHTS, *logs)))
+        self.progress = read_progress(warehouse)
+        self.resumed = self.progress.unfinished == job
+        if self.resumed:
+            warehouse.delete(STORED_FLIGHTS, F.col("flight_id") > self.progress.last_flight_id)
+            for table in logs:
+                warehouse.delete(table, F.col("write_no") >= self.progress.step)
+        elif self.progress.unfinished:
+            raise _held_by(warehouse, self.progress.unfinished)
+
+    def begin(self) -> None:
+        """Mark the job as unfinished, before its first write."""
+        self.progress.unfinished = self._job
+        self.record()
+        create_star(self.warehouse)
+
+    def record(self) -> None:
+        """Make what has been written so far, and the notes, last through a restart."""
+        record_progress(self.warehouse, self.progress)
+
+    def finish(self) -> None:
+        """Record the last step and free the star."""
+        self.progress.unfinished = None
+        self.record()
+
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add the ``write_no`` of the present step."""
+        return rows.withColumn("write_no", F.lit(self.progress.step))
+
+    def with_new_flight_ids(
+        self,
+        rows: DataFrame,
+        position: str = "line_no",
+        block_bits: int = DEFAULT_BLOCK_BITS,
+        block_sizes: DataFrame | None = None,
+    ) -> DataFrame:
+        """Number rows by ``position`` from the next free ``flight_id``. Ids of deleted facts are not used again."""
+        after = self.progress.last_flight_id
+        return number_rows(rows, position, "flight_id", after, block_bits=block_bits, block_sizes=block_sizes)
+
+    def append_facts(self, numbered: DataFrame, count: int) -> None:
+        """Append the rows, with their lineage, that have the next ``count`` free ids."""
+        self.warehouse.append(STORED_FLIGHTS, as_stored_facts(self.warehouse, self.stamp(numbered)))
+        self.progress.last_flight_id += count
+
+    def park_orphans(self, keyed: DataFrame) -> None:
+        """Keep those keyed rows, with their lineage, that would load if their airports were listed."""
+        unknown = {f"{role}_unknown": F.isnull(f"{role}_airport_id") for role in ROLES}
+        otherwise_loadable = all_present("flight_date", "airline_id", *MEASURES, *OTHER_VALUES)
+        orphans = keyed.where(otherwise_loadable & any_of(unknown.values()))
+        self.warehouse.append(PARKED_FLIGHTS, self.stamp(orphans.withColumns(unknown)))
+
+
+def with_lineage(rows: DataFrame, source: Column | str, corrected: bool = False) -> DataFrame:
+    """Add the ``source`` whose lines ``line_no`` counts, and whether a correction supplied the values."""
+    return rows.withColumns({"source": F.lit(source), "corrected": F.lit(corrected)})
 
 
-def park_orphans(warehouse: Warehouse, keyed: DataFrame) -> None:
-    """Keep those keyed rows, with their lineage, that would load if their airports were listed."""
-    unknown = {f"{role}_unknown": F.isnull(f"{role}_airport_id") for role in ROLES}
-    otherwise_loadable = all_present("flight_date", "airline_id", *MEASURES, *OTHER_VALUES)
-    orphans = keyed.where(otherwise_loadable & any_of(unknown.values()))
-    warehouse.append(PARKED_FLIGHTS, orphans.withColumns(unknown))
+def _held_by(warehouse: Warehouse, job: str) -> WarehouseError:
+    return WarehouseError(f"the {job} of {warehouse.location} is unfinished; run it again with the same input")

@@ -10,6 +10,7 @@ from aeromart.errors import InputError
 from aeromart.functions.delays import LATE_MINUTES
 from aeromart.plans.load import load_temporary_star
 from aeromart.plans.star import Star, read_star
+from aeromart.schema import F_FLIGHTS, STORED_FLIGHTS
 
 # An example that joins all four tables, with the airports in both roles.
 QUARTERLY_DELAY_SQL = """
@@ -35,13 +36,16 @@ ORDER BY t.date
 """
 
 
-def query_star(star: Star, sql: str, parameters: Mapping[str, Any] | None = None) -> DataFrame:
-    """Run one Spark SQL query over ``d_airlines``, ``d_airports``, ``d_time`` and ``f_flights``.
+def query_star(
+    star: Star, sql: str, parameters: Mapping[str, Any] | None = None, further: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Run one Spark SQL query over ``d_airlines``, ``d_airports``, ``d_time``, ``f_flights`` and ``further`` tables.
 
-    The four names hold for this query alone, and ``parameters`` fill markers such as ``:airline``.
+    The names hold for this query alone, and ``parameters`` fill markers such as ``:airline``.
     Faulty SQL raises ``InputError``. So does a statement that would change something, without being run.
     """
-    tables = {table.name: rows.select(*table.columns) for table, rows in star.tables().items()}
+    tables = {table.name: rows for table, rows in star.tables().items()} | dict(further or {})
+    tables[F_FLIGHTS.name] = star.facts.drop(*STORED_FLIGHTS.columns.keys() - F_FLIGHTS.columns.keys())
     bindings = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in tables)
     query = sql.strip().removesuffix(";").replace("{", "{{").replace("}", "}}")
     try:

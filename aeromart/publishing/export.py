@@ -3,13 +3,14 @@
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from aeromart.functions.predicates import any_of
+from aeromart.functions.text import sql_literal
+from aeromart.operators.frames import content_checksum
 from aeromart.plans.load import load_temporary_star
 from aeromart.plans.star import Star, read_star
 from aeromart.schema import Table
-from aeromart.sources.warehouse import Warehouse, partition_of
+from aeromart.sources.inputs import read_parquet
+from aeromart.sources.warehouse import Warehouse, partition_name, partitions_holding
 
 Month = tuple[int, int]
 
@@ -34,48 +35,46 @@ WIDE_FLIGHTS = Table(
 
 
 def export_flights(star: Star, target: Warehouse, months: Collection[Month] | None = None) -> None:
-    """Write one folder per year and month. Given ``months``, only these are read and their folders replaced.
+    """Write one plain Parquet folder per year and month; given ``months``, only these are read.
 
-    The fact lies in monthly folders already, so the export needs no shuffle.
+    A month that was exported before is replaced only if its rows have changed. The fact lies in monthly
+    folders already, so the export shuffles nothing but checksums.
     """
-    flights, partitions = star.flights(), None
-    if months is not None:
-        flights = flights.where(any_of((F.col("year") == year) & (F.col("month") == month) for year, month in months))
-        partitions = {f"year={year}/month={month}" for year, month in months}
-    target.replace(WIDE_FLIGHTS, flights, partitions)
+    flights = WIDE_FLIGHTS.conform(star.flights())
+    chosen = None if months is None else {f"year={year}/month={month}" for year, month in months}
+    if chosen is not None:
+        flights = flights.where(partition_name(WIDE_FLIGHTS).isin(*chosen))
+    if not target.exists(WIDE_FLIGHTS):
+        target.overwrite(WIDE_FLIGHTS, flights)
+    elif changed := _changed_months(flights, target.read(WIDE_FLIGHTS, chosen)):
+        target.overwrite(WIDE_FLIGHTS, flights.where(partition_name(WIDE_FLIGHTS).isin(*changed)), changed)
 
 
 def exported_folders(target: Warehouse) -> dict[Month, str]:
-    """The URI of each exported month's current folder."""
+    """The URI of each exported month's folder."""
     folders = {}
-    for folder in target.folders(WIDE_FLIGHTS):
-        year, month = (int(part.partition("=")[2]) for part in partition_of(folder).split("/"))
-        folders[year, month] = f"{target.location}/{folder}"
+    for partition in target.partitions(WIDE_FLIGHTS):
+        year, month = (int(part.partition("=")[2]) for part in partition.split("/"))
+        folders[year, month] = f"{target.location}/{WIDE_FLIGHTS.name}/{partition}"
     return folders
 
 
 def register_export(target: Warehouse, name: str) -> None:
-    """Point the partitions of an external catalog table at the current folders, for tools that use the metastore."""
-    spark, folders = target.spark, exported_folders(target)
-    root = _sql_text(f"{target.location}/{WIDE_FLIGHTS.name}")
+    """Show the export as an external table of the given name, for tools that use the metastore."""
+    root = sql_literal(f"{target.location}/{WIDE_FLIGHTS.name}")
     layout = f"({WIDE_FLIGHTS.ddl}) USING parquet PARTITIONED BY (year, month)"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {root}")
-    registered = {row.partition.replace("/", ", ") for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-    current = {f"year={year}, month={month}": _sql_text(folder) for (year, month), folder in folders.items()}
-    for partition, folder in current.items():
-        change = f"PARTITION ({partition}) SET" if partition in registered else f"ADD PARTITION ({partition})"
-        spark.sql(f"ALTER TABLE {name} {change} LOCATION {folder}")
-    for partition in registered - current.keys():
-        spark.sql(f"ALTER TABLE {name} DROP PARTITION ({partition})")
+    target.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} {layout} LOCATION {root}")
+    target.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
 
 
 def flight_wide_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export the whole star, then its latest month again as a nightly run would; returns the exported rows."""
+    """Export the whole star, then its latest month again as a nightly run would; returns what the folders hold."""
     star, target = read_star(load_temporary_star(spark, data_dir)), Warehouse.temporary(spark)
     export_flights(star, target)
     export_flights(star, target, months=sorted(exported_folders(target))[-1:])
-    return target.read(WIDE_FLIGHTS)
+    return WIDE_FLIGHTS.conform(read_parquet(spark, f"{target.location}/{WIDE_FLIGHTS.name}", WIDE_FLIGHTS))
 
 
-def _sql_text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _changed_months(flights: DataFrame, exported: DataFrame) -> set[str]:
+    new, old = (rows.groupBy("year", "month").agg(content_checksum(rows.columns)) for rows in (flights, exported))
+    return partitions_holding(WIDE_FLIGHTS, new.union(old).groupBy(*new.columns).count().where("count = 1"))

@@ -5,12 +5,17 @@ from pyspark.sql import functions as F
 
 from aeromart.operators.aggregates import place_by
 from aeromart.operators.profiles import column_profile, histogram, value_counts
+from aeromart.schema import Table
 from aeromart.sources.inputs import FLIGHTS, REQUIRED_COLUMNS, read_input
+from aeromart.sources.warehouse import Warehouse
 
 # The arrival delay histogram: its range in minutes and its number of bins.
 HISTOGRAM_RANGE = (-60, 180)
 HISTOGRAM_BINS = 120
 
+AIRLINE_PROFILE = Table("profile_airlines", {"airline": "string", "flights": "bigint", "place": "int"})
+DELAY_PROFILE = Table("profile_arrival_delay", {"bin": "int", "bin_start": "int", "bin_end": "int", "count": "bigint"})
+
 
 def airline_frequencies(flights: DataFrame) -> DataFrame:
     """The rows of each airline code as written, listed or not, most frequent first."""
@@ -24,6 +29,12 @@ def delay_histogram(flights: DataFrame) -> DataFrame:
     return bins.withColumns({edge: F.col(edge).cast("int") for edge in ("bin_start", "bin_end")})
 
 
+def store_profiles(warehouse: Warehouse, flights: DataFrame) -> None:
+    """Store both profiles of the raw flights, as the whole job does."""
+    warehouse.overwrite(AIRLINE_PROFILE, airline_frequencies(flights))
+    warehouse.overwrite(DELAY_PROFILE, delay_histogram(flights))
+
+
 def flights_per_airline(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of raw records per airline code, most frequent first."""
     return airline_frequencies(read_input(spark, data_dir, FLIGHTS))

@@ -104,8 +104,8 @@ F_FLIGHTS = Table(
 )
 
 # In Parquet the fact also records the line that each row came from, so that corrections can find
-# it, and lies in monthly folders, so that they rewrite only the months they touch.
-LINEAGE = {"source": "string", "line_no": "bigint", "corrected": "boolean"}
+# it, and the write that stored it. It lies in monthly folders, so that they rewrite only the months they touch.
+LINEAGE = {"source": "string", "line_no": "bigint", "corrected": "boolean", "write_no": "bigint"}
 STORED_FLIGHTS = replace(
     F_FLIGHTS, columns={**F_FLIGHTS.columns, **LINEAGE, "year": "int", "month": "int"}, partition_by=("year", "month")
 )

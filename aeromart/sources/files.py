@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
 from uuid import uuid4
 
 from pyspark.errors import AnalysisException
@@ -9,6 +10,11 @@ from pyspark.sql import SparkSession
 
 from aeromart.errors import InputError
 
+SUPERSEDED = "_superseded"
+
+# The URIs of the folders that this application has made.
+_OWN_FOLDERS: set[str] = set()
+
 
 @contextmanager
 def existing_input(path: str) -> Iterator[None]:
@@ -54,7 +60,7 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a small file appear whole; raises ``FileExistsError`` if the name is taken."""
-        draft = f"_draft-{uuid4().hex}"
+        draft = f"{name}.draft-{uuid4().hex}"
         stream = self._file_system.create(self._entry(draft), False)
         try:
             stream.write(text.encode())
@@ -67,9 +73,30 @@ class Folder:
         if self.exists(new_name) or not self._file_system.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(self.path(new_name))
 
+    def claim(self, name: str) -> None:
+        """Note that this application is about to make a folder. One that is there already is not its own."""
+        if not self.is_own(name) and not self.exists(name):
+            _OWN_FOLDERS.add(self.path(name))
+
+    def is_own(self, name: str) -> bool:
+        """Whether an entry is, or lies in, a folder that this application has made."""
+        parts = self.path(name).split("/")
+        return any("/".join(parts[:depth]) in _OWN_FOLDERS for depth in range(1, len(parts) + 1))
+
+    def discard(self, name: str) -> None:
+        """Take an entry away. Only this application's own is deleted; any other is kept below ``SUPERSEDED``."""
+        if self.is_own(name):
+            self._file_system.delete(self._entry(name), True)
+            _OWN_FOLDERS.discard(self.path(name))
+        elif self.exists(name):
+            kept = f"{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}/{name}"
+            self._file_system.mkdirs(self._entry(kept).getParent())
+            self.rename(name, kept)
+
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder with a new random name that lasts until the application ends; returns its URI."""
         name = f"{prefix}-{uuid4().hex}"
+        self.claim(name)
         self._file_system.mkdirs(self._entry(name))
         self._file_system.deleteOnExit(self._entry(name))
         return self.path(name)

@@ -1,193 +1,213 @@
-"""A folder of Parquet tables that jobs change by writing first and publishing afterwards.
+"""A database in Spark's catalog whose tables are plain Parquet folders, ``<location>/<table>/[<partition>/]``.
 
-Spark writes every result to a new folder, ``<table>/write_id=<id>/[<partition>/]``. A job then
-publishes one small numbered manifest that lists the current folders of all tables. Readers thus see
-all of a job's changes or none, a failed job can simply be run again, and no file is ever
-overwritten or deleted. One job at a time may write to a warehouse.
+Any reader of the catalog or of the folders sees the same rows. Jobs that write different tables can
+run at once; each table takes one writer at a time.
+
+Dropping or overwriting frees the files that this application wrote. Files that it found are moved to
+``_superseded`` first, for the owner's retention policy to expire; see :meth:`Folder.discard`.
 """
 
 from __future__ import annotations
 
+import hashlib
 import json
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
-from copy import deepcopy
-from typing import Any
-from uuid import uuid4
+from collections.abc import Callable, Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.errors import WarehouseError
+from aeromart.functions.text import sql_literal
 from aeromart.schema import Table
 from aeromart.sources.files import Folder
 from aeromart.sources.scratch import scratch_path
 
-WRITE_ID = "write_id"
+_STAGING = "_staging"
+_READY = "_ready.json"
 
 
 class Warehouse:
-    """The tables stored under one location. A partition is named like ``year=2015/month=3``.
-
-    An instance sees its own unpublished changes, so open a second one to read beside a running stream.
-    """
+    """The tables under one location. A partition is named like ``year=2015/month=3``, or ``""`` if there are none."""
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
-        self._root = Folder(spark, location)
-        self._manifests = Folder(spark, self._root.path("_manifests"))
-        self._published = {"version": 0, "tables": {}, "notes": {}}
-        self._draft: dict | None = None
-        for newest in self._manifests.find("*.json")[-1:]:
-            self._published = json.loads(self._manifests.read_text(newest))
+        self.folder = Folder(spark, location)
+        self.location = self.folder.location
+        self.database = f"aeromart_{hashlib.sha256(self.location.encode()).hexdigest()[:16]}"
+        self._columns: dict[str, dict[str, str]] = {}
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Warehouse:
         """An empty warehouse in scratch space, which lasts as long as the application."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    @property
-    def location(self) -> str:
-        """The URI of the warehouse folder."""
-        return self._root.location
-
-    @contextmanager
-    def transaction(self) -> Iterator[None]:
-        """Publish the changes made in the block together, or none if it raises. Blocks may nest."""
-        if self._draft is not None:
-            yield
-            return
-        self._draft = deepcopy(self._manifest())
-        try:
-            yield
-            if self._draft != self._published:
-                self._publish(self._draft)
-        finally:
-            self._draft = None
+    def name_of(self, table: Table) -> str:
+        """The table's name in Spark SQL."""
+        return f"{self.database}.{table.name}"
 
     def exists(self, table: Table) -> bool:
         """Whether the table has been created and not dropped since."""
-        return table.name in self._manifest()["tables"]
+        return self.folder.exists(table.name) or self._is_being_rewritten(table)
 
     def create(self, *tables: Table) -> None:
-        """Create those of the tables that are missing, empty and with their declared types."""
-        with self.transaction():
-            for table in tables:
-                self._draft["tables"].setdefault(table.name, {"columns": table.ddl, "folders": []})
+        """Make the tables ready for writing: create those that are missing, and finish a rewrite that was stopped."""
+        for table in tables:
+            if not self.folder.exists(table.name):
+                self._forget(table)
+                self.folder.claim(table.name)
+                self._declare(table, table.columns)
+            if self._is_being_rewritten(table):
+                self._install_staged(table)
 
     def drop(self, *tables: Table) -> None:
-        """Drop those of the tables that exist. Their files stay; see :meth:`unused_folders`."""
-        with self.transaction():
-            for table in tables:
-                self._draft["tables"].pop(table.name, None)
-
-    def clear(self) -> None:
-        """Drop every table and forget every note."""
-        with self.transaction():
-            self._draft.update(tables={}, notes={})
+        """Drop those of the tables that exist."""
+        for table in tables:
+            self.folder.discard(f"{_STAGING}/{table.name}")
+            self.folder.discard(table.name)
+            self._forget(table)
+
+    def add_columns(self, table: Table, columns: Mapping[str, str]) -> None:
+        """Add those of the columns that the table lacks. They are null in rows that are written without them."""
+        stored = self._stored_columns(table)
+        if new := {name: kind for name, kind in columns.items() if name not in stored}:
+            self.spark.sql(f"ALTER TABLE {self.name_of(table)} ADD COLUMNS ({Table(table.name, new).ddl})")
+            self._columns[table.name] = dict(self.spark.table(self.name_of(table)).dtypes)
 
     def read(self, table: Table, partitions: Collection[str] | None = None) -> DataFrame:
-        """The table, or the named partitions of it, as of now; later changes do not affect the result."""
-        folders = self.folders(table)
-        if partitions is not None:
-            folders = [folder for folder in folders if partition_of(folder) in partitions]
-        return self._scan(table, folders)
-
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows by column name, creating the table if it is missing; returns them as stored."""
-        return self.replace(table, rows, partitions=())
-
-    def replace(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> DataFrame:
-        """Store rows in place of the whole table or of the named partitions; returns them as stored."""
-        with self.transaction():
-            written = self._write(table, rows)
-            self.create(table)
-            stored = self.folders(table)
-            kept = [] if partitions is None else [name for name in stored if partition_of(name) not in partitions]
-            self._draft["tables"][table.name]["folders"] = kept + written
-        return self._scan(table, written)
-
-    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Rewrite only the partitions that the changes fall in, as ``combine`` of their rows and the changes."""
-        changes = table.conform(changes)
-        with self.transaction():
+        """The table, or the named partitions of it: its declared columns, then any that were added."""
+        if self._is_being_rewritten(table):
+            raise WarehouseError(f"{table.name} is being rewritten; if that job has stopped, run it again")
+        added = [name for name in self._stored_columns(table) if name not in table.columns]
+        self.spark.catalog.refreshTable(self.name_of(table))
+        rows = self.spark.table(self.name_of(table)).selectExpr(*table.columns, *added)
+        return rows if partitions is None else rows.where(partition_name(table).isin(*partitions))
+
+    def partitions(self, table: Table) -> list[str]:
+        """The partitions that have a folder."""
+        pattern = "/".join([table.name, *(f"{name}=*" for name in table.partition_by)])
+        return [folder.partition("/")[2] for folder in self.folder.find(pattern)]
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows by column name, creating the table if it is missing."""
+        self.create(table)
+        self._in_stored_shape(table, rows).write.insertInto(self.name_of(table))
+
+    def overwrite(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
+        """Store rows that come from elsewhere in place of the whole table, or of the named partitions."""
+        self.create(table)
+        self._overwrite(table, rows, self.partitions(table) if partitions is None else partitions)
+
+    def rewrite(
+        self,
+        table: Table,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        check: Callable[[DataFrame], None] | None = None,
+        arrange: Callable[[DataFrame], DataFrame] | None = None,
+    ) -> None:
+        """Like :meth:`overwrite`, for rows that are computed from the very rows they replace.
+
+        An overwrite that stops midway has lost those, so the new rows are first copied to ``_staging``,
+        from where :meth:`create` can finish the job. ``check`` may refuse that copy by raising, and
+        ``arrange`` partitions it into the final files.
+        """
+        self.create(table)
+        staged, shaped = f"{_STAGING}/{table.name}", self._in_stored_shape(table, rows)
+        self.folder.discard(staged)
+        self.folder.claim(staged)
+        shaped.write.partitionBy(*table.partition_by).parquet(self.folder.path(staged))
+        if check:
+            check(self.spark.read.schema(shaped.schema).parquet(self.folder.path(staged)))
+        scope = self.partitions(table) if partitions is None else sorted(partitions)
+        self.folder.create_text(f"{staged}/{_READY}", json.dumps({"partitions": scope, "columns": dict(shaped.dtypes)}))
+        self._install_staged(table, arrange)
+
+    def delete(self, table: Table, condition: Column) -> None:
+        """Remove the rows that meet a condition, rewriting only the partitions that hold any."""
+        if self.exists(table):
             self.create(table)
-            partitions = partitions_holding(table, changes)
-            self.replace(table, combine(self.read(table, partitions).unionByName(changes)), partitions)
-
-    def note(self, key: str, default: Any = None) -> Any:
-        """A small value that a job has kept with the tables, such as the last key given out."""
-        return deepcopy(self._manifest()["notes"].get(key, default))
-
-    def set_note(self, key: str, value: Any) -> None:
-        """Keep a small JSON value with the tables; ``None`` forgets it."""
-        with self.transaction():
-            if value is None:
-                self._draft["notes"].pop(key, None)
-            else:
-                self._draft["notes"][key] = deepcopy(value)
-
-    def folders(self, table: Table) -> list[str]:
-        """The folders that now make up the table, relative to the warehouse."""
-        entry = self._manifest()["tables"].get(table.name)
-        if entry is None:
+            if partitions := partitions_holding(table, self.read(table).where(condition)):
+                self.rewrite(table, self.read(table, partitions).where(~condition.eqNullSafe(True)), partitions)
+
+    def _is_being_rewritten(self, table: Table) -> bool:
+        return self.folder.exists(f"{_STAGING}/{table.name}/{_READY}")
+
+    def _install_staged(self, table: Table, arrange: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        staged = f"{_STAGING}/{table.name}"
+        ready = json.loads(self.folder.read_text(f"{staged}/{_READY}"))
+        self.add_columns(table, ready["columns"])
+        rows = self.spark.read.schema(Table(table.name, ready["columns"]).ddl).parquet(self.folder.path(staged))
+        refilled = [partition for partition in ready["partitions"] if self.folder.exists(f"{staged}/{partition}")]
+        self._overwrite(table, arrange(rows) if arrange else rows, ready["partitions"], refilled)
+        self.folder.discard(f"{staged}/{_READY}")
+        self.folder.discard(staged)
+
+    def _overwrite(
+        self, table: Table, rows: DataFrame, partitions: Collection[str], refilled: Collection[str] = ("",)
+    ) -> None:
+        """Spark replaces this application's folders that get new rows. The others are taken out of its way."""
+        shaped = self._in_stored_shape(table, rows)
+        for partition in partitions:
+            folder = f"{table.name}/{partition}".rstrip("/")
+            if partition not in refilled or not self.folder.is_own(folder):
+                self.folder.discard(folder)
+                self.folder.claim(folder)
+                if partition:
+                    values = ", ".join(part.replace("=", " = '") + "'" for part in partition.split("/"))
+                    self.spark.sql(f"ALTER TABLE {self.name_of(table)} DROP IF EXISTS PARTITION ({values})")
+        shaped.write.insertInto(self.name_of(table), overwrite=True)
+
+    def _in_stored_shape(self, table: Table, rows: DataFrame) -> DataFrame:
+        stored = self._stored_columns(table)
+        absent = stored.keys() - table.columns.keys() - set(rows.columns)
+        values = {name: "NULL" if name in absent else f"`{name}`" for name in stored}
+        return rows.selectExpr(*(f"CAST({values[name]} AS {kind}) AS `{name}`" for name, kind in stored.items()))
+
+    def _stored_columns(self, table: Table) -> dict[str, str]:
+        if table.name not in self._columns:
+            self._adopt(table)
+        stored = self._columns[table.name]
+        if not table.columns.items() <= stored.items():
+            raise WarehouseError(f"{table.name} is stored with other columns: {stored}")
+        return stored
+
+    def _adopt(self, table: Table) -> None:
+        """Tell the catalog about a table that an earlier application stored, and about its partitions."""
+        if not self.folder.exists(table.name):
             raise WarehouseError(f"{self.location} has no table {table.name}")
-        if entry["columns"] != table.ddl:
-            raise WarehouseError(f"{table.name} is stored with other columns: {entry['columns']}")
-        return list(entry["folders"])
-
-    def unused_folders(self) -> list[str]:
-        """The URIs of dropped, replaced and never published folders, for a retention policy to expire."""
-        used = {folder for entry in self._manifest()["tables"].values() for folder in entry["folders"]}
-        parents = {folder.rsplit("/", cut)[0] for folder in used for cut in range(1, folder.count("/"))}
-        unused, pending = [], self._root.find(f"*/{WRITE_ID}=*")
-        while pending:
-            folder = pending.pop()
-            if folder in parents:
-                pending += self._root.find(f"{folder}/*=*")
-            elif folder not in used:
-                unused.append(self._root.path(folder))
-        return sorted(unused)
-
-    def _write(self, table: Table, rows: DataFrame) -> list[str]:
-        target = f"{table.name}/{WRITE_ID}=w{uuid4().hex}"
-        table.conform(rows).write.partitionBy(*table.partition_by).parquet(self._root.path(target))
-        return self._root.find("/".join([target, *(f"{name}=*" for name in table.partition_by)]))
-
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
-        if not folders:
-            nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in table.columns.items())
-            return self.spark.sql(f"SELECT {nulls} WHERE false")
-        reader = self.spark.read.schema(table.ddl).option("basePath", self._root.path(table.name))
-        return table.conform(reader.parquet(*map(self._root.path, folders)))
-
-    def _manifest(self) -> dict:
-        if self._draft is not None:
-            return self._draft
-        while self._manifests.exists(newer := _manifest_name(self._published["version"] + 1)):
-            self._published = json.loads(self._manifests.read_text(newer))
-        return self._published
-
-    def _publish(self, draft: dict) -> None:
-        draft["version"] += 1
-        try:
-            self._manifests.create_text(_manifest_name(draft["version"]), json.dumps(draft, indent=1))
-        except FileExistsError as error:
-            raise WarehouseError(f"another job changed {self.location} meanwhile; run this one again") from error
-        self._published = draft
-
-
-def partition_of(folder: str) -> str:
-    """The partition that a folder of a table belongs to; empty for an unpartitioned table."""
-    return "/".join(folder.split("/")[2:])
-
-
-def partitions_holding(table: Table, rows: DataFrame) -> set[str]:
-    """The partitions in which the rows belong. Partitions are days or months, so the calendar bounds them."""
-    values = rows.select(*table.partition_by).distinct()
+        name, path = self.name_of(table), self.folder.path(table.name)
+        if not self.spark.catalog.tableExists(name):
+            files = self.spark.read.schema(table.ddl).parquet(path).inputFiles()
+            columns = dict(self.spark.read.parquet(path).dtypes) if files else table.columns
+            self._declare(table, columns, f"LOCATION {sql_literal(path)}")
+        if table.partition_by:
+            self.spark.sql(f"REPAIR TABLE {name} SYNC PARTITIONS")
+        self._columns[table.name] = dict(self.spark.table(name).dtypes)
+
+    def _declare(self, table: Table, columns: Mapping[str, str], location: str = "") -> None:
+        columns = {name: kind for name, kind in columns.items() if name not in table.partition_by}
+        columns |= {name: table.columns[name] for name in table.partition_by}
+        folders = f"PARTITIONED BY ({', '.join(table.partition_by)})" if table.partition_by else ""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION {sql_literal(self.location)}")
+        self.spark.sql(
+            f"CREATE TABLE {self.name_of(table)} ({Table(table.name, columns).ddl}) USING parquet "
+            f"OPTIONS (partitionOverwriteMode 'dynamic') {folders} {location}"
+        )
+        self._columns[table.name] = columns
+
+    def _forget(self, table: Table) -> None:
+        self._columns.pop(table.name, None)
+        if self.spark.catalog.tableExists(self.name_of(table)):
+            self.spark.sql(f"DROP TABLE {self.name_of(table)}")
+
+
+def partition_name(table: Table) -> Column:
+    """The partition in which a row belongs."""
     parts = [F.concat(F.lit(f"{name}="), F.col(name).cast("string")) for name in table.partition_by]
-    return {row[0] for row in values.select(F.concat_ws("/", *parts)).collect()}
+    return F.concat_ws("/", *parts).alias("partition")
 
 
-def _manifest_name(version: int) -> str:
-    return f"{version:010d}.json"
+def partitions_holding(table: Table, rows: DataFrame) -> set[str]:
+    """The partitions in which the rows belong. These are days, months or a fixed number of buckets, so they are few."""
+    names = rows.select(*table.partition_by).distinct().select(partition_name(table))
+    return {row.partition for row in names.collect()}

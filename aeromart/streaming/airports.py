@@ -16,6 +16,7 @@ from aeromart.operators.joins import keep_listed
 from aeromart.operators.sequences import merge_runs
 from aeromart.schema import D_AIRPORTS, Table
 from aeromart.sources.warehouse import Warehouse
+from aeromart.streaming.runner import Batch
 
 WINDOW_LENGTH = "60 minutes"
 WINDOW_STEP = "15 minutes"
@@ -26,7 +27,13 @@ _EPISODE_TOTALS = ("departures", "total_delay_minutes")
 
 DELAY_WINDOWS = Table(
     "airport_delay_windows",
-    {"origin_airport": "string", "window_start": "timestamp", **dict.fromkeys(_WINDOW_TOTALS, "bigint"), "day": "date"},
+    {
+        "origin_airport": "string",
+        "window_start": "timestamp",
+        **dict.fromkeys(_WINDOW_TOTALS, "bigint"),
+        "batch": "bigint",
+        "day": "date",
+    },
     partition_by=("day",),
 )
 
@@ -38,16 +45,17 @@ EPISODE_PIECES = Table(
         "first_at": "timestamp",
         "last_at": "timestamp",
         **dict.fromkeys(_EPISODE_TOTALS, "bigint"),
+        "batch": "bigint",
         "day": "date",
     },
     partition_by=("day",),
 )
 
 
-def update_delay_windows(warehouse: Warehouse, messages: DataFrame) -> None:
+def update_delay_windows(batch: Batch, messages: DataFrame) -> None:
     """Add new departures to the four one-hour windows that each lies in."""
     window = F.window("event_at", WINDOW_LENGTH, WINDOW_STEP)
-    windows = _departures(warehouse, messages).groupBy("origin_airport", window)
+    windows = _departures(batch.warehouse, messages).groupBy("origin_airport", window)
     additions = windows.agg(
         F.count("*").alias("departures"),
         F.count_if(is_late("delay_minutes")).alias("late_departures"),
@@ -58,7 +66,7 @@ def update_delay_windows(warehouse: Warehouse, messages: DataFrame) -> None:
         sums = (F.sum(name).alias(name) for name in _WINDOW_TOTALS)
         return rows.groupBy("day", "origin_airport", "window_start").agg(*sums)
 
-    warehouse.merge(DELAY_WINDOWS, additions, add_up)
+    batch.merge(DELAY_WINDOWS, additions, add_up)
 
 
 def delay_windows(warehouse: Warehouse) -> DataFrame:
@@ -67,9 +75,9 @@ def delay_windows(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(DELAY_WINDOWS).select("origin_airport", "window_start", "departures", "late_departures", mean)
 
 
-def update_delay_episodes(warehouse: Warehouse, messages: DataFrame) -> None:
+def update_delay_episodes(batch: Batch, messages: DataFrame) -> None:
     """Add new late departures to their airport's episodes; one that falls between two episodes can unite them."""
-    late = _departures(warehouse, messages).where(is_late("delay_minutes"))
+    late = _departures(batch.warehouse, messages).where(is_late("delay_minutes"))
     # Departures within one gap's length always share an episode, so an airport brings few rows per day.
     cells = late.groupBy("origin_airport", F.window("event_at", f"{EPISODE_GAP_MINUTES} minutes")).agg(
         F.min("event_at").alias("first_at"),
@@ -77,7 +85,7 @@ def update_delay_episodes(warehouse: Warehouse, messages: DataFrame) -> None:
         F.count("*").alias("departures"),
         F.sum("delay_minutes").alias("total_delay_minutes"),
     )
-    warehouse.merge(EPISODE_PIECES, cells.withColumn("day", utc_date("first_at")), lambda rows: _unite(rows, "day"))
+    batch.merge(EPISODE_PIECES, cells.withColumn("day", utc_date("first_at")), lambda rows: _unite(rows, "day"))
 
 
 def delay_episodes(warehouse: Warehouse) -> DataFrame:

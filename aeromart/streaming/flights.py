@@ -11,19 +11,12 @@ from aeromart.operators.keys import DEFAULT_BLOCK_BITS
 from aeromart.plans.census import take_census
 from aeromart.plans.dimensions import extend_time_dimension
 from aeromart.plans.facts import keep_loadable, loaded_flights, with_flight_date
-from aeromart.plans.star import (
-    append_facts,
-    create_star,
-    require_finished,
-    with_lineage,
-    with_new_flight_ids,
-    with_stored_keys,
-)
+from aeromart.plans.star import StarChange, with_lineage, with_stored_keys
 from aeromart.quality.integrity import with_unknown_flags
 from aeromart.schema import Table
 from aeromart.sources.inputs import FlightInputs
 from aeromart.sources.warehouse import Warehouse
-from aeromart.streaming.runner import start_job, start_totals_job
+from aeromart.streaming.runner import Batch, start_job, start_totals_job
 
 STREAM_SOURCE = "stream"
 ALERT_PERCENT = 5
@@ -41,19 +34,25 @@ def start_fact_load(
 ) -> StreamingQuery:
     """Append each batch to a star whose code lists are stored, giving new dates and facts the next free keys.
 
-    The dimensions are read anew for every batch. An impossible date stops the job before its batch
-    is published.
+    The dimensions are read anew for every batch. An impossible date or an oversized value stops the
+    job before its batch writes anything.
     """
+    job = f"stream '{source}'"
 
-    def load_batch(batch: DataFrame) -> None:
-        require_finished(warehouse)
-        keyed = with_stored_keys(warehouse, batch)
-        census = take_census(keyed, DEFAULT_BLOCK_BITS)
-        create_star(warehouse)
+    def load_batch(batch: Batch, rows: DataFrame) -> None:
+        change = StarChange(warehouse, job)
+        if change.progress.notes.get(job) == batch.number:
+            return
+        keyed = with_stored_keys(warehouse, rows)
+        census = take_census(keyed, DEFAULT_BLOCK_BITS, keep=lambda cells: cells.persist())
+        change.begin()
         extend_time_dimension(warehouse, census.cells)
         sizes = census.block_sizes(census.first_line, census.last_line)
-        numbered = with_new_flight_ids(warehouse, keep_loadable(keyed), block_sizes=sizes)
-        append_facts(warehouse, with_lineage(numbered, source))
+        numbered = change.with_new_flight_ids(keep_loadable(keyed), block_sizes=sizes)
+        change.append_facts(with_lineage(numbered, source), census.loadable)
+        change.progress.notes[job] = batch.number
+        change.finish()
+        census.cells.unpersist()
 
     return start_job(warehouse, f"facts_{source}", flights, load_batch, interval)
 

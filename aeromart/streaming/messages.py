@@ -15,18 +15,24 @@ from aeromart.errors import WarehouseError
 from aeromart.functions.dates import utc_date, whole_seconds_between
 from aeromart.schema import Table
 from aeromart.sources.inputs import FLIGHT_MESSAGES
-from aeromart.sources.warehouse import Warehouse, partitions_holding
-from aeromart.streaming.runner import start_job
+from aeromart.sources.warehouse import Warehouse
+from aeromart.streaming.runner import CHECKPOINTS, Batch, start_job
 
 # Brings a stored table up to date, given the messages that have not been seen before.
-View = Callable[[Warehouse, DataFrame], None]
+View = Callable[[Batch, DataFrame], None]
 
 LATE_SECONDS = 3600
-FED_VIEWS = "message_views"
+FED_VIEWS = f"{CHECKPOINTS}/message_views.txt"
 
 LANDED_MESSAGES = Table(
     "landed_messages",
-    {**FLIGHT_MESSAGES.columns, "lag_seconds": "bigint", "is_late": "boolean", "received_date": "date"},
+    {
+        **FLIGHT_MESSAGES.columns,
+        "lag_seconds": "bigint",
+        "is_late": "boolean",
+        "batch": "bigint",
+        "received_date": "date",
+    },
     partition_by=("received_date",),
 )
 
@@ -38,32 +44,43 @@ def start_message_feed(
 
     A view sees only new messages, so a feed must be resumed with the views that it was started with.
     """
-    names = sorted(view.__name__ for view in views)
-    if warehouse.note(FED_VIEWS, names) != names:
-        raise WarehouseError(f"the feed of {warehouse.location} was started with the views {warehouse.note(FED_VIEWS)}")
-    warehouse.set_note(FED_VIEWS, names)
+    _keep_to_views(warehouse, ", ".join(sorted(view.__name__ for view in views)))
 
-    def apply_batch(batch: DataFrame) -> None:
-        fresh = land_messages(warehouse, batch)
+    def apply_batch(batch: Batch, rows: DataFrame) -> None:
+        try:
+            fresh = land_messages(batch, rows.persist())
+        finally:
+            rows.unpersist()
         for update in views:
-            update(warehouse, fresh)
+            update(batch, fresh)
 
     return start_job(warehouse, "messages", messages, apply_batch, interval)
 
 
-def land_messages(warehouse: Warehouse, batch: DataFrame) -> DataFrame:
+def land_messages(batch: Batch, messages: DataFrame) -> DataFrame:
     """Append the messages that are not stored yet, with how late each came in; returns just those.
 
     Copies of a message are identical, down to when it was first received, so an earlier copy can
-    only lie in that day's folder.
+    only lie in that day's folder, and there in a file whose ids overlap those of the batch.
     """
-    warehouse.create(LANDED_MESSAGES)
-    dated = batch.withColumn("received_date", utc_date("received_at"))
-    same_days = warehouse.read(LANDED_MESSAGES, partitions_holding(LANDED_MESSAGES, dated))
+    batch.start_on(LANDED_MESSAGES)
+    dated = messages.withColumn("received_date", utc_date("received_at"))
+    extent = F.collect_set("received_date"), F.min("message_id"), F.max("message_id")
+    dates, first_id, last_id = dated.agg(*extent).first()
+    days, in_range = [f"received_date={date}" for date in dates], F.col("message_id").between(first_id, last_id)
+    stored = batch.warehouse.read(LANDED_MESSAGES, days).where(in_range)
     # Spark broadcasts a small batch into this join, so the stored ids are scanned but not shuffled.
-    seen = same_days.join(batch.select("message_id").distinct(), "message_id", "left_semi")
+    seen = stored.join(messages.select("message_id").distinct(), "message_id", "left_semi")
     # Spark would move an anti-join before the distinct, and shuffle all copies of a message to one task.
     marked = dated.distinct().join(seen.select("message_id", F.lit(True).alias("seen")), "message_id", "left")
     lag = whole_seconds_between("event_at", "received_at")
     lateness = {"lag_seconds": lag, "is_late": F.coalesce(lag > LATE_SECONDS, F.lit(False))}
-    return warehouse.append(LANDED_MESSAGES, marked.where(F.isnull("seen")).withColumns(lateness))
+    batch.append(LANDED_MESSAGES, marked.where(F.isnull("seen")).withColumns(lateness))
+    return batch.warehouse.read(LANDED_MESSAGES, days).where(F.col("batch") == batch.number)
+
+
+def _keep_to_views(warehouse: Warehouse, names: str) -> None:
+    if not warehouse.folder.exists(FED_VIEWS):
+        warehouse.folder.create_text(FED_VIEWS, names)
+    elif (fed := warehouse.folder.read_text(FED_VIEWS)) != names:
+        raise WarehouseError(f"the feed of {warehouse.location} was started with the views [{fed}]")

@@ -2,14 +2,18 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass
+from itertools import count
 from threading import Lock
-from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeromart.schema import Table
-from aeromart.sources.warehouse import Warehouse
+from aeromart.sources.warehouse import Warehouse, partitions_holding
+
+CHECKPOINTS = "_checkpoints"
 
 # Running totals are kept per airline or per day and combined before the shuffle, so few partitions
 # carry any volume. Each one costs a state file per batch.
@@ -26,38 +30,57 @@ def read_inbox(spark: SparkSession, inbox: str, table: Table, files_per_batch: i
     return reader.parquet(inbox)
 
 
+@dataclass(frozen=True)
+class Batch:
+    """A micro-batch's way to write to tables whose rows record the ``batch`` that stored them.
+
+    After a stop, Spark offers the last batch again under the same number, so the first of each run ``may_repeat``.
+    """
+
+    warehouse: Warehouse
+    number: int
+    may_repeat: bool
+
+    def start_on(self, *tables: Table) -> None:
+        """Make tables ready for :meth:`append`, without any rows that an earlier attempt at this batch left."""
+        if self.may_repeat:
+            for table in tables:
+                self.warehouse.delete(table, F.col("batch") == self.number)
+        self.warehouse.create(*tables)
+
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows to a table."""
+        self.warehouse.append(table, rows.withColumn("batch", F.lit(self.number)))
+
+    def merge(self, table: Table, changes: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite only the partitions that the changes fall in, as ``combine`` of their rows and the changes."""
+        self.warehouse.create(table)
+        changes = table.conform(changes.withColumn("batch", F.lit(self.number)))
+        partitions = partitions_holding(table, changes)
+        stored = self.warehouse.read(table, partitions)
+        if partitions and (not self.may_repeat or stored.where(F.col("batch") == self.number).isEmpty()):
+            merged = combine(stored.unionByName(changes)).withColumn("batch", F.lit(self.number))
+            self.warehouse.rewrite(table, merged.hint("rebalance", *table.partition_by), partitions)
+
+
 def start_job(
     warehouse: Warehouse,
     name: str,
     stream: DataFrame,
-    apply_batch: Callable[[DataFrame], object],
+    apply_batch: Callable[[Batch, DataFrame], None],
     interval: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Start or resume the job ``name``, which polls at ``interval`` or else ends once it has caught up.
+    """Start or resume the job ``name``, which polls at ``interval`` or else ends once it has caught up."""
+    earlier_batches = count()
 
-    The batch's number is published together with its changes. After a crash Spark offers the last
-    batch again, and it is applied only if that publication had not happened.
-    """
-    key = f"stream_{name}"
-    if warehouse.note(key) is None:
-        # A reset forgets this note, and with it the checkpoint, so the job then starts from the beginning.
-        warehouse.set_note(key, {"checkpoint": f"_checkpoints/{name}-{uuid4().hex}", "batch": -1})
-
-    def apply_once(batch: DataFrame, number: int) -> None:
-        with warehouse.transaction():
-            progress = warehouse.note(key)
-            if number > progress["batch"]:
-                apply_batch(batch)
-                warehouse.set_note(key, {**progress, "batch": number})
-            else:
-                # Stateful operators commit their state only when the batch is read to its end.
-                batch.write.format("noop").mode("append").save()
+    def apply(rows: DataFrame, number: int) -> None:
+        apply_batch(Batch(warehouse, number, may_repeat=not next(earlier_batches)), rows)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    checkpoint = f"{warehouse.location}/{warehouse.note(key)['checkpoint']}"
+    checkpoint = f"{warehouse.location}/{CHECKPOINTS}/{name}"
     writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", checkpoint).trigger(**trigger)
-    return writer.foreachBatch(apply_once).start()
+    return writer.foreachBatch(apply).start()
 
 
 def start_totals_job(
@@ -68,11 +91,13 @@ def start_totals_job(
     interval: str | None = None,
 ) -> StreamingQuery:
     """Keep ``table`` equal to ``present`` of a streaming aggregate that has a bounded number of groups."""
+
+    def store(batch: Batch, rows: DataFrame) -> None:
+        warehouse.overwrite(table, present(rows))
+
     # A query copies the session's settings when it starts.
     with _shuffle_partitions(totals.sparkSession, STATE_PARTITIONS):
-        return start_job(
-            warehouse, table.name, totals, lambda batch: warehouse.replace(table, present(batch)), interval, "complete"
-        )
+        return start_job(warehouse, table.name, totals, store, interval, "complete")
 
 
 @contextmanager

@@ -11,13 +11,14 @@ from aeromart.functions.predicates import all_present
 from aeromart.operators.joins import join_following
 from aeromart.schema import Table
 from aeromart.sources.warehouse import Warehouse, partitions_holding
+from aeromart.streaming.runner import Batch
 
 MAX_TRIP_MICROS = 12 * 60 * MICROS_PER_MINUTE
 
-# Runs of 2 ** 24 consecutive flight_ref values share a folder, so a batch of recent flights touches
-# few of them, and values of any kind never make more than this many folders.
-STATUS_RUN_BITS = 24
-STATUS_FOLDERS = 1024
+# Runs of 2 ** 12 consecutive flight_ref values are dealt to the folders in turn. A batch of recent flights
+# thus rewrites a small share of the table, and values of any kind never make more than this many folders.
+STATUS_RUN_BITS = 12
+STATUS_FOLDERS = 4096
 
 FLIGHT_STATUS = Table(
     "flight_status",
@@ -28,6 +29,7 @@ FLIGHT_STATUS = Table(
         "message_id": "bigint",
         "delay_minutes": "int",
         "messages": "bigint",
+        "batch": "bigint",
         "bucket": "int",
     },
     partition_by=("bucket",),
@@ -40,6 +42,7 @@ MOVEMENTS = Table(
         "kind": "string",
         "event_at": "timestamp",
         "delay_minutes": "int",
+        "batch": "bigint",
         "day": "date",
     },
     partition_by=("day",),
@@ -53,13 +56,14 @@ COMPLETED_TRIPS = Table(
         "departure_delay": "int",
         "arrival_delay": "int",
         "trip_seconds": "bigint",
+        "batch": "bigint",
     },
 )
 
 _KINDS = {"departure": "departed", "arrival": "arrived"}
 
 
-def update_flight_status(warehouse: Warehouse, messages: DataFrame) -> None:
+def update_flight_status(batch: Batch, messages: DataFrame) -> None:
     """Upsert each flight's latest event, ties to the highest message id; an older event only adds to its count."""
     events = _usable(messages).withColumnsRenamed({"kind": "status", "event_at": "status_at"})
     bucket = F.pmod(F.shiftright("flight_ref", STATUS_RUN_BITS), F.lit(STATUS_FOLDERS))
@@ -69,37 +73,37 @@ def update_flight_status(warehouse: Warehouse, messages: DataFrame) -> None:
         flights = rows.groupBy("bucket", "flight_ref").agg(latest, F.sum("messages").alias("messages"))
         return flights.select("*", "latest.*")
 
-    warehouse.merge(FLIGHT_STATUS, events.withColumns({"messages": F.lit(1), "bucket": bucket}), keep_latest)
+    batch.merge(FLIGHT_STATUS, events.withColumns({"messages": F.lit(1), "bucket": bucket}), keep_latest)
 
 
 def flight_status(warehouse: Warehouse) -> DataFrame:
     """Each flight's current status, and how many messages it has had."""
-    return warehouse.read(FLIGHT_STATUS).drop("bucket")
+    return warehouse.read(FLIGHT_STATUS).drop("batch", "bucket")
 
 
-def update_trips(warehouse: Warehouse, messages: DataFrame) -> None:
+def update_trips(batch: Batch, messages: DataFrame) -> None:
     """Append the pairs of a departure and an arrival within twelve hours after it that new messages complete.
 
     Later messages can add pairs but never undo one, so nothing stored is rewritten. Only the days
     within reach of the new events are read.
     """
-    warehouse.create(MOVEMENTS)
+    batch.start_on(MOVEMENTS, COMPLETED_TRIPS)
     events = _usable(messages).where(F.col("kind").isin(*_KINDS.values())).withColumn("day", utc_date("event_at"))
     instants = [F.timestamp_micros(F.unix_micros("event_at") + sign * MAX_TRIP_MICROS) for sign in (-1, 1)]
     in_reach = partitions_holding(MOVEMENTS, events.select(F.explode(F.array(*map(utc_date, instants))).alias("day")))
-    earlier = warehouse.read(MOVEMENTS, in_reach).join(events.select("flight_ref").distinct(), "flight_ref")
-    fresh = warehouse.append(MOVEMENTS, events)
-    both = earlier.withColumn("new", F.lit(False)).unionByName(fresh.withColumn("new", F.lit(True)))
+    batch.append(MOVEMENTS, events)
+    nearby = batch.warehouse.read(MOVEMENTS, in_reach).join(events.select("flight_ref").distinct(), "flight_ref")
+    both = nearby.withColumn("new", F.col("batch") == batch.number)
     departures, arrivals = (_side(both, side, "new") for side in _KINDS)
     pairs = join_following(departures, arrivals, ["flight_ref"], "departure_time", "arrival_time", MAX_TRIP_MICROS)
     seconds = whole_seconds_between(F.timestamp_micros("departure_time"), F.timestamp_micros("arrival_time"))
     completed = pairs.where(F.col("departure_new") | F.col("arrival_new"))
-    warehouse.append(COMPLETED_TRIPS, completed.withColumn("trip_seconds", seconds))
+    batch.append(COMPLETED_TRIPS, completed.withColumn("trip_seconds", seconds))
 
 
 def trips(warehouse: Warehouse) -> DataFrame:
     """The completed trips, and with a null arrival every departure that has none so far."""
-    completed = warehouse.read(COMPLETED_TRIPS)
+    completed = warehouse.read(COMPLETED_TRIPS).drop("batch")
     departures = _side(warehouse.read(MOVEMENTS), "departure").drop("departure_time")
     open_trips = departures.join(completed.select("departure_id").distinct(), "departure_id", "left_anti")
     return completed.unionByName(open_trips, allowMissingColumns=True)

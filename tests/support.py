@@ -1,17 +1,21 @@
 """Building small tables, and comparing results."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from urllib.parse import urlparse
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from aeromart.catalog import Query, equivalent_sql
 from aeromart.schema import Table
+from aeromart.sources.warehouse import Warehouse
 
 ARROW_TYPES = {
     "tinyint": pa.int8(),
@@ -54,6 +58,35 @@ def rows(result: DataFrame, *columns: str) -> list[tuple]:
     return tuples(result.select(*columns or "*").toArrow())
 
 
+def data_files(warehouse: Warehouse, table: Table, partition: str = "") -> set[Path]:
+    """The Parquet files of a table, or of one partition."""
+    return set(Path(urlparse(warehouse.location).path, table.name, partition).rglob("*.parquet"))
+
+
+def plain_rows(warehouse: Warehouse, table: Table) -> list[tuple]:
+    """The :func:`tuples` that a reader without this library or Spark finds in a table's folder."""
+    return tuples(pq.read_table(Path(urlparse(warehouse.location).path, table.name)))
+
+
+@contextmanager
+def crash_on(
+    owner: object, name: str, when: Callable[..., bool] = lambda *_: True, after: bool = True
+) -> Iterator[None]:
+    """Expect the block to stop just after, or before, a function's first call whose arguments meet ``when``."""
+    function = getattr(owner, name)
+
+    def crash(*arguments, **options):
+        if not when(*arguments):
+            return function(*arguments, **options)
+        if after:
+            function(*arguments, **options)
+        raise OSError("the cluster went away")
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="the cluster went away"):
+        patch.setattr(owner, name, crash)
+        yield
+
+
 def physical_plan(result: DataFrame) -> str:
     """The plan that Spark would run, as text."""
     return result._jdf.queryExecution().executedPlan().toString()

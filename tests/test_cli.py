@@ -5,12 +5,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from aeromart.cli import main
+from aeromart.plans import etl
 from aeromart.plans.star import read_star
 from aeromart.sources.inputs import AIRPORT_CHANGES, FLIGHT_CORRECTIONS, FLIGHT_MESSAGES, FLIGHTS
 from aeromart.sources.jdbc import Database
 from aeromart.streaming.flights import AIRLINE_LEADERBOARD, DAILY_ORPHANS
 from aeromart.streaming.trips import flight_status
-from tests.sample import FLIGHT_ROWS, HEADER, write_csv_files
+from tests.sample import AIRLINE_ROWS, FLIGHT_ROWS, HEADER, write_csv_files
 from tests.support import arrow_table, rows
 
 NOON = datetime(2016, 2, 1, 12)
@@ -45,7 +46,11 @@ def test_a_warehouse_is_loaded_maintained_and_published(spark, run, parquet_fold
     run("append", extra, location, "--park-orphans")
     assert "1 parked" in run("update-airports", parquet_folder(AIRPORT_CHANGES, [(1, NOON, "NEW", "New")]), location)
     run("validate", delivery)
-    run("deliver", delivery, location)
+    assert "| arrival_delay | 1 | 8 | 0.5 |" in run("drift", delivery, location)
+    assert "| ZZ | 5 | 1 |" in run("sql", location, "TABLE profile_airlines")
+    run("extend", tmp_path / "flights.csv", location)
+    run("deliver", delivery, location, "--output", tmp_path / "record")
+    assert pq.read_table(tmp_path / "record")["loaded_rows"].to_pylist() == [1]
     run("correct", parquet_folder(FLIGHT_CORRECTIONS, [(1, NOON, "delete", 1)]), location)
     run("verify", location)
     assert "/f_flights/" in run("compact", location)
@@ -53,7 +58,15 @@ def test_a_warehouse_is_loaded_maintained_and_published(spark, run, parquet_fold
     assert rows(spark.read.parquet(str(tmp_path / "ids"))) == [(2, 8)]
     assert run("export", location, tmp_path / "export", "--month", "2015-03").endswith("year=2015/month=3\n")
     run("reset", location)
-    assert " 0|" in run("sql", location, "SELECT count(*) FROM f_flights")
+    assert "| 0 |" in run("sql", location, "SELECT count(*) FROM f_flights")
+
+
+def test_the_whole_job_prints_everything_in_full_before_it_reports_a_failure(run, tmp_path, monkeypatch):
+    monkeypatch.setattr(etl, "top_airports", lambda facts, airports, major_flights: facts.select("no_such_column"))
+    files = write_csv_files(tmp_path, airlines=[(1, "ZZ", "Long" * 60), *AIRLINE_ROWS[1:]])
+    printed = run("etl", *files, tmp_path / "star", status=1)
+    expected = ["and 4 with an unknown code", "| XX | 1 | 4 |", "| 119 | 178 | 180 | 2 |", "Long" * 60, "Weekend"]
+    assert all(part in printed for part in [*expected, "report_airports failed"])
 
 
 def test_a_repaired_load_wins_back_numeric_airports(run, warehouse, tmp_path):

@@ -2,12 +2,14 @@ from datetime import date
 
 import pytest
 
-from aeromart.plans.deliveries import DELIVERED_FILES, QUARANTINED_LINES, load_deliveries, validate_deliveries
-from aeromart.plans.star import read_star
+from aeromart.plans.deliveries import QUARANTINED_LINES, delivered_files, load_deliveries, validate_deliveries
+from aeromart.plans.star import StarChange, read_star
 from aeromart.quality.constraints import verify_star
+from aeromart.quality.drift import profile_drift
+from aeromart.quality.profiles import store_profiles
 from aeromart.sources.csv import read_lines
-from tests.sample import HEADER
-from tests.support import rows
+from tests.sample import HEADER, flight, flights
+from tests.support import crash_on, rows
 
 # A delivery made up for the test; all but its first and last data lines are deliberately corrupted.
 DELIVERY = f"""{HEADER}
@@ -49,11 +51,26 @@ def test_lines_are_loaded_or_quarantined_with_a_reason(spark, loaded_warehouse,
     assert rows(loaded_warehouse.read(QUARANTINED_LINES), "line_no", "line", "reason") == expected
 
 
-def test_content_is_loaded_once_across_runs_and_names(spark, loaded_warehouse, inbox):
+def test_content_is_loaded_once_across_crashes_runs_and_names(spark, loaded_warehouse, inbox):
+    with crash_on(StarChange, "finish", after=False):
+        load_deliveries(loaded_warehouse, read_lines(spark, str(inbox)))
     load_deliveries(loaded_warehouse, read_lines(spark, str(inbox)))
     (inbox / "again.csv").write_text(DELIVERY)
     load_deliveries(loaded_warehouse, read_lines(spark, str(inbox)))
-    record = loaded_warehouse.read(DELIVERED_FILES).drop("file_name", "fingerprint")
+    record = delivered_files(loaded_warehouse).drop("file_name")
     assert rows(record) == [(False, 2, 5, 42), (True, 0, 0, 0)]
     assert read_star(loaded_warehouse).facts.count() == 8
     assert loaded_warehouse.read(QUARANTINED_LINES).count() == 5
+
+
+def test_drift_counts_codes_that_a_file_lacks_and_delays_up_to_each_bin(spark, warehouse, inbox):
+    usual = [("ZZ", -60), ("ZZ", 0), ("ZZ", 1.9), ("AB", 180), ("ML", 181)]
+    store_profiles(warehouse, flights(spark, [flight(1, airline=code, arrival_delay=delay) for code, delay in usual]))
+    (inbox / "monday.csv").write_text("ARRIVAL_DELAY,AIRLINE,AIRLINE\n2,AB,ZZ\n178,ML,ZZ\nlate,zz,ZZ\n-61,NA,ZZ\n")
+    (inbox / "tuesday.csv").write_text("AIRLINE\nZZ\nZZ\nZZ\nML\n")
+    assert [row[1:] for row in rows(profile_drift(warehouse, read_lines(spark, str(inbox))))] == [
+        ("airline", 3, 5, pytest.approx(0.6)),
+        ("arrival_delay", 2, 4, pytest.approx(0.75)),
+        ("airline", 4, 5, pytest.approx(0.2)),
+        ("arrival_delay", 0, 4, None),
+    ]

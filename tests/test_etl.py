@@ -14,7 +14,7 @@ def test_three_files_become_a_star_with_profiles_and_reports(spark, warehouse, t
     assert rows(result.outputs[AIRLINE_PROFILE]) == [("AB", 4, 2), ("ML", 3, 3), ("XX", 1, 4), ("ZZ", 5, 1)]
     filled_bins = result.outputs[DELAY_PROFILE].where("count > 0")
     assert rows(filled_bins, "bin", "count") == [(0, 1), (28, 1), (30, 2), (40, 2), (119, 2)]
-    assert rows(report_digest(warehouse)) == [
+    assert rows(report_digest(result)) == [
         ("airlines", "Alpine Blue", 1, 180.5),
         ("airlines", "Meadow Lines", 2, -2.0),
         ("airlines", "Zephyr Air", 3, -6.6667),
@@ -40,3 +40,17 @@ def test_a_failing_report_does_not_stop_the_others(warehouse, inputs, monkeypatc
     assert list(result.failures) == [AIRLINE_REPORT]
     assert not warehouse.exists(AIRLINE_REPORT)
     assert warehouse.read(DAY_TYPE_REPORT).count() == 2
+    assert rows(report_digest(result), "label") == [("Weekday",), ("Weekend",)]
+
+
+def test_the_named_query_returns_the_reports_that_did_not_fail(spark, edge_dir, monkeypatch):
+    monkeypatch.setattr(etl, "top_airports", lambda facts, airports, major_flights: facts.select("no_such_column"))
+    assert set(rows(etl.star_etl(spark, edge_dir), "report")) == {("airlines",), ("day_type",)}
+
+
+def test_an_oversized_delay_leaves_the_location_free_for_the_mended_file(spark, warehouse, tmp_path):
+    oversized = (*FLIGHT_ROWS[0][:8], 3_000_000_000, *FLIGHT_ROWS[0][9:])
+    with pytest.raises(ConstraintError, match="oversized value in 1"):
+        run_etl(spark, CsvFiles(*write_csv_files(tmp_path, [oversized])), warehouse.location)
+    assert not (tmp_path / "warehouse").exists()
+    assert run_etl(spark, CsvFiles(*write_csv_files(tmp_path)), warehouse.location).load.rows_stored == 6

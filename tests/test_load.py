@@ -6,15 +6,14 @@ import pytest
 from pyspark import TaskContext
 
 from aeromart.errors import ConstraintError, WarehouseError
-from aeromart.maintenance.compaction import compact
-from aeromart.plans import load
+from aeromart.maintenance.reset import reset_star
 from aeromart.plans.load import LoadOptions, LoadReport, append_flights, load_star
-from aeromart.plans.star import PARKED_FLIGHTS, is_unfinished, read_star, reset_star
+from aeromart.plans.star import PARKED_FLIGHTS, StarChange, is_unfinished, read_star
 from aeromart.schema import D_TIME, F_FLIGHTS, STORED_FLIGHTS
 from aeromart.sources.warehouse import Warehouse
 from tests import sample
 from tests.sample import AIRLINE_ROWS, AIRPORT_ROWS, flight
-from tests.support import rows
+from tests.support import crash_on, data_files, plain_rows, rows
 
 FACTS = [
     (1, 3, 1, 1, 2, 10, 20, 60, 300, 0, 0),
@@ -71,6 +70,7 @@ def test_no_flights_give_an_empty_fact(spark, warehouse):
     [
         ({"values": [flight(1), flight(2, month=2, day=30)]}, "impossible date"),
         ({"values": [flight(1, month=None)]}, "missing or impossible date"),
+        ({"values": [flight(1, arrival_delay=2.0**31)]}, "oversized value"),
         ({"airlines": [*AIRLINE_ROWS, (9, "zż", "Twin Air")]}, "repeated_iata_code"),
         ({"airlines": [*AIRLINE_ROWS, (9, "NN", None)]}, "missing_airline"),
         ({"airports": [*AIRPORT_ROWS, (9, "ABCD", "Long Field")]}, "oversized_iata_code"),
@@ -90,10 +90,10 @@ def test_a_second_load_needs_a_reset(loaded_warehouse, inputs):
     for _ in range(2):
         reset_star(loaded_warehouse)
     for table, stored in read_star(loaded_warehouse).tables().items():
-        assert stored.isEmpty()
+        assert stored.isEmpty() and not data_files(loaded_warehouse, table)
         assert stored.select(*table.columns).dtypes == list(table.columns.items())
     load_star(loaded_warehouse, inputs)
-    assert facts(loaded_warehouse) == FACTS
+    assert facts(loaded_warehouse) == [row[:11] for row in plain_rows(loaded_warehouse, STORED_FLIGHTS)] == FACTS
 
 
 @pytest.mark.parametrize("stop_after", [0, 1, 2])
@@ -112,17 +112,25 @@ def test_many_slices_give_the_same_fact_and_park_each_orphan_once(warehouse, inp
     assert rows(warehouse.read(PARKED_FLIGHTS), "line_no") == [(9,), (11,)]
 
 
-def test_files_of_a_slice_that_crashed_are_never_read(warehouse, inputs, monkeypatch):
-    def write_then_crash(*arguments, append=load.append_facts):
-        append(*arguments)
-        raise OSError("the cluster went away")
-
-    with monkeypatch.context() as patch, pytest.raises(OSError):
-        patch.setattr(load, "append_facts", write_then_crash)
-        load_star(warehouse, inputs)
+@pytest.mark.parametrize(
+    "crash",
+    [(Warehouse, "overwrite"), (StarChange, "append_facts"), (StarChange, "park_orphans")],
+    ids=["in the dimensions", "after a batch", "after the last batch"],
+)
+def test_what_a_crashed_load_had_not_recorded_is_written_once(warehouse, inputs, crash):
+    options = LoadOptions(park_orphans=True, batch_rows=4)
+    with crash_on(*crash):
+        load_star(warehouse, inputs, options)
     assert is_unfinished(warehouse)
-    load_star(warehouse, inputs)
+    load_star(warehouse, inputs, options)
     assert facts(warehouse) == FACTS
+    assert len(plain_rows(warehouse, STORED_FLIGHTS)) == 6 and len(plain_rows(warehouse, PARKED_FLIGHTS)) == 2
+
+
+def test_each_batch_is_a_write_of_its_own(warehouse, inputs):
+    load_star(warehouse, inputs, LoadOptions(batch_rows=4))
+    assert rows(warehouse.read(STORED_FLIGHTS), "flight_id", "write_no") == list(enumerate([1, 1, 1, 1, 2, 2], 1))
+    assert len(data_files(warehouse, STORED_FLIGHTS)) == 2
 
 
 def test_a_load_cannot_be_resumed_with_other_flights(spark, warehouse, inputs):
@@ -143,11 +151,3 @@ def test_a_batch_that_overlaps_stored_lines_is_refused(spark, loaded_warehouse):
     with pytest.raises(ConstraintError, match="1 line"):
         append_flights(loaded_warehouse, sample.flights(spark, [flight(6), flight(20)]))
     assert facts(loaded_warehouse) == FACTS
-
-
-def test_compaction_changes_folders_but_no_row(spark, loaded_warehouse):
-    append_flights(loaded_warehouse, sample.flights(spark, [flight(20), flight(21, month=2)]))
-    before = rows(loaded_warehouse.read(STORED_FLIGHTS))
-    assert compact(loaded_warehouse, STORED_FLIGHTS, max_folders=1) == {"year=2015/month=1"}
-    assert len(loaded_warehouse.folders(STORED_FLIGHTS)) == 2
-    assert rows(loaded_warehouse.read(STORED_FLIGHTS)) == before

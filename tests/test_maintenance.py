@@ -1,21 +1,27 @@
+import shutil
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from aeromart.errors import WarehouseError
 from aeromart.maintenance.airports import REJECTED_CHANGES, airport_versions, upsert_airports
 from aeromart.maintenance.backfill import backfill_parked_flights
+from aeromart.maintenance.compaction import compact, compact_fact
 from aeromart.maintenance.corrections import merge_corrections
+from aeromart.maintenance.evolution import D_AIRCRAFT, extend_star
 from aeromart.maintenance.legacy import REKEYED_FLIGHTS, UNMOVED_FLIGHTS, rekey_legacy_facts
 from aeromart.maintenance.repair import AIRPORT_CROSSWALK, load_repaired_star
 from aeromart.maintenance.summary import MONTHLY_SUMMARY, build_summary, monthly_summary_refresh, refresh_summary
-from aeromart.plans.load import LoadOptions, load_star
-from aeromart.plans.star import PARKED_FLIGHTS, read_star
+from aeromart.plans.load import LoadOptions, append_flights, load_star
+from aeromart.plans.star import PARKED_FLIGHTS, StarChange, read_star
 from aeromart.quality.constraints import verify_star
 from aeromart.schema import D_AIRLINES, D_AIRPORTS, F_FLIGHTS, STORED_FLIGHTS
 from aeromart.sources.inputs import AIRPORT_CHANGES, FLIGHT_CORRECTIONS, FlightInputs, read_input, read_legacy_star
+from aeromart.sources.warehouse import Warehouse
 from tests import sample
 from tests.sample import flight
-from tests.support import frame, rows
+from tests.support import crash_on, data_files, frame, plain_rows, rows
 
 MARCH, APRIL = datetime(2015, 3, 1), datetime(2015, 4, 1)
 
@@ -44,14 +50,23 @@ def test_corrections_update_insert_and_delete_with_stable_ids(merge, loaded_ware
     corrections += [upsert(5, 50), upsert(6, 9), upsert(7, 4, month=2, day=30)]
     expected = [(1, 1, 99), (5, 5, -2), (6, 6, 20), (7, 9, 20), (8, 50, 20)]
     assert merge(*corrections) == expected
-    folders = loaded_warehouse.folders(STORED_FLIGHTS)
+    files = data_files(loaded_warehouse, STORED_FLIGHTS)
     assert merge(*corrections, *corrections) == expected
-    assert loaded_warehouse.folders(STORED_FLIGHTS) == folders
+    assert data_files(loaded_warehouse, STORED_FLIGHTS) == files
     star = read_star(loaded_warehouse)
     verify_star(star.tables())
     assert rows(star.flights().where("line_no = 1"), "flight_date", "corrected") == [(date(2015, 6, 3), True)]
 
 
+def test_a_merge_that_crashed_blocks_other_jobs_until_it_is_repeated(spark, merge, loaded_warehouse):
+    corrections = upsert(1, 1, arrival_delay=99, month=6), delete(2, 2), upsert(3, 50)
+    with crash_on(StarChange, "finish", after=False):
+        merge(*corrections)
+    with pytest.raises(WarehouseError, match="correction .* is unfinished"):
+        append_flights(loaded_warehouse, sample.flights(spark, [flight(60)]))
+    assert merge(*corrections) == [(1, 1, 99), (3, 3, 180), (4, 4, 181), (5, 5, -2), (6, 6, 20), (7, 50, 20)]
+
+
 def test_an_older_correction_that_comes_later_changes_nothing(merge):
     merge(upsert(1, 1, APRIL, arrival_delay=1))
     assert merge(upsert(2, 1, MARCH, arrival_delay=2))[0] == (1, 1, 1)
@@ -59,14 +74,16 @@ def test_an_older_correction_that_comes_later_changes_nothing(merge):
 
 def test_ids_of_deleted_facts_are_not_used_again_and_other_months_stay(merge, loaded_warehouse):
     merge(delete(1, 6))
-    [january] = loaded_warehouse.folders(STORED_FLIGHTS)
+    january = data_files(loaded_warehouse, STORED_FLIGHTS)
     assert merge(upsert(2, 50, month=5))[-1] == (7, 50, 20)
-    assert january in loaded_warehouse.folders(STORED_FLIGHTS)
+    assert january < data_files(loaded_warehouse, STORED_FLIGHTS)
 
 
 def test_a_summary_refreshed_in_overlapping_batches_equals_one_refreshed_at_once(spark, warehouse, edge_dir):
     inputs, corrections = FlightInputs.from_folder(spark, edge_dir), read_input(spark, edge_dir, FLIGHT_CORRECTIONS)
     build_summary(warehouse, inputs)
+    with crash_on(Warehouse, "overwrite"):
+        refresh_summary(warehouse, inputs, corrections)
     for batch in ("correction_id > 600", "correction_id < 300", "true"):
         refresh_summary(warehouse, inputs, corrections.where(batch))
     at_once = monthly_summary_refresh(spark, edge_dir).drop("flights_change")
@@ -83,6 +100,25 @@ def test_airport_changes_keep_keys_and_may_come_again_or_late(spark, loaded_ware
     assert rows(loaded_warehouse.read(REJECTED_CHANGES), "change_id", "reason") == [(3, "missing_airport")]
 
 
+def test_a_code_keeps_one_spelling(spark, loaded_warehouse):
+    changes = [(1, MARCH, "nor", "Lower"), (3, MARCH, "NEW", "Second"), (2, MARCH, "NÉW", "First"), (0, MARCH, "new")]
+    upsert_airports(loaded_warehouse, frame(spark, AIRPORT_CHANGES, [*changes, (4, APRIL, "NO ", "Spaced")]))
+    assert rows(loaded_warehouse.read(D_AIRPORTS), "airport_id", "iata_code")[3:] == [(4, "NO "), (5, "NÉW")]
+    reasons = [(0, "missing_airport"), (1, "repeated_iata_code"), (3, "repeated_iata_code")]
+    assert rows(loaded_warehouse.read(REJECTED_CHANGES), "change_id", "reason") == reasons
+
+
+def test_a_coordinate_that_rounds_to_1000_counts_in_the_history_but_cannot_be_stored(spark, loaded_warehouse, inputs):
+    place = None, None, None
+    values = [(1, MARCH, "SOU", "Just Inside", *place, 999.999999996), (2, APRIL, "SOU", "Outside", *place, 0, -1000)]
+    changes = frame(spark, AIRPORT_CHANGES, values)
+    versions = airport_versions(inputs.airports, changes).where("iata_code = 'SOU'")
+    assert rows(versions, "version", "airport") == [(1, "South Field"), (2, "Just Inside")]
+    upsert_airports(loaded_warehouse, changes)
+    reasons = [("oversized_latitude",), ("oversized_longitude",)]
+    assert rows(loaded_warehouse.read(REJECTED_CHANGES), "reason") == reasons
+
+
 def test_only_a_real_change_opens_a_version(spark, inputs):
     changes = [(1, MARCH, "SOU", "South Field", None, "TX", "MEX"), (2, APRIL, "SOU", "Sunny Field", None, "TX")]
     versions = airport_versions(inputs.airports, frame(spark, AIRPORT_CHANGES, changes)).where("iata_code = 'SOU'")
@@ -106,6 +142,18 @@ def test_parked_flights_load_once_both_airports_are_known(spark, warehouse):
     verify_star(read_star(warehouse).tables())
 
 
+@pytest.mark.parametrize("recorded", [False, True])
+def test_a_backfill_that_crashed_moves_each_flight_once(spark, warehouse, recorded):
+    inputs = sample.inputs(spark, [flight(1, origin_airport="NEW"), flight(2)])
+    load_star(warehouse, inputs, LoadOptions(park_orphans=True))
+    changes = frame(spark, AIRPORT_CHANGES, [(1, MARCH, "NEW", "New")])
+    with crash_on(StarChange, "record", lambda change: change.progress.last_flight_id == 2, after=recorded):
+        backfill_parked_flights(warehouse, changes)
+    backfill_parked_flights(warehouse, changes)
+    assert rows(read_star(warehouse).facts, "flight_id", "line_no") == [(1, 2), (2, 1)]
+    assert warehouse.read(PARKED_FLIGHTS).isEmpty()
+
+
 def test_a_backfill_loads_parked_lines_as_corrected(spark, warehouse):
     flights = [flight(1, origin_airport="NEW"), flight(2, origin_airport="NEW"), flight(3)]
     load_star(warehouse, sample.inputs(spark, flights), LoadOptions(park_orphans=True))
@@ -130,3 +178,46 @@ def test_every_distinct_legacy_fact_is_moved_or_quarantined(spark, loaded_wareho
     moved, unmoved = loaded_warehouse.read(REKEYED_FLIGHTS), loaded_warehouse.read(UNMOVED_FLIGHTS)
     assert moved.count() + unmoved.count() == legacy[F_FLIGHTS].distinct().count()
     assert {("unresolved_time_id",), ("unresolved_airline_id",), ("unlisted_airline",)} <= set(rows(unmoved, "reason"))
+
+
+def test_compaction_merges_files_but_changes_no_row_even_if_it_is_stopped(spark, loaded_warehouse):
+    append_flights(loaded_warehouse, sample.flights(spark, [flight(20), flight(21, month=2)]))
+    before = plain_rows(loaded_warehouse, STORED_FLIGHTS)
+    february = data_files(loaded_warehouse, STORED_FLIGHTS, "year=2015/month=2")
+    with crash_on(Warehouse, "_overwrite"):
+        compact(loaded_warehouse, STORED_FLIGHTS)
+    totals = rows(compact_fact(loaded_warehouse), "month", "flights", "flight_id_sum", "files_after", "bytes_after")
+    files = data_files(loaded_warehouse, STORED_FLIGHTS)
+    assert totals == [(1, 7, 28, 1, min(files).stat().st_size), (2, 1, 8, 1, max(files).stat().st_size)]
+    assert plain_rows(loaded_warehouse, STORED_FLIGHTS) == before and february < files
+    assert not compact(loaded_warehouse, STORED_FLIGHTS) and data_files(loaded_warehouse, STORED_FLIGHTS) == files
+
+
+def test_compaction_replaces_nothing_if_the_merged_rows_differ(spark, loaded_warehouse, monkeypatch):
+    append_flights(loaded_warehouse, sample.flights(spark, [flight(20)]))
+    files = data_files(loaded_warehouse, STORED_FLIGHTS)
+    monkeypatch.setattr(loaded_warehouse, "_in_stored_shape", lambda _, facts: facts.withColumn("distance", F.lit(1)))
+    with pytest.raises(WarehouseError, match="differ"):
+        compact(loaded_warehouse, STORED_FLIGHTS)
+    assert data_files(loaded_warehouse, STORED_FLIGHTS) == files and read_star(loaded_warehouse).facts.count() == 7
+
+
+def test_an_extension_keeps_all_keys_and_lasts_through_later_jobs(spark, warehouse, tmp_path):
+    tails = [(1, "XX", "N2"), (2, "ZZ", "n2"), (3, "ZZ", None), (4, "ZZ", "N2")]
+    flights = [flight(line, airline=code, tail_number=tail, flight_number=line) for line, code, tail in tails]
+    inputs = sample.inputs(spark, flights)
+    load_star(warehouse, inputs)
+    before = rows(warehouse.read(STORED_FLIGHTS))
+    extend_star(warehouse, inputs.flights)
+    files = data_files(warehouse, STORED_FLIGHTS)
+    extend_star(warehouse, inputs.flights)
+    assert rows(warehouse.read(D_AIRCRAFT)) == [(1, "N2"), (2, "n2")]
+    assert rows(warehouse.read(STORED_FLIGHTS), *STORED_FLIGHTS.columns) == before
+    assert data_files(warehouse, STORED_FLIGHTS) == files
+
+    later = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "later")))
+    append_flights(later, sample.flights(spark, [flight(9)]))
+    merge_corrections(later, frame(spark, FLIGHT_CORRECTIONS, [upsert(1, 2, month=3)]))
+    compact(later, STORED_FLIGHTS)
+    expected = [(1, 2, 2), (2, None, 3), (3, 1, 4), (4, None, None)]
+    assert rows(read_star(later).facts, "flight_id", "aircraft_id", "flight_number") == expected

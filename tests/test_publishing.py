@@ -2,6 +2,7 @@ from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aeromart.errors import ConstraintError, InputError
@@ -11,10 +12,11 @@ from aeromart.publishing.adhoc import query_star
 from aeromart.publishing.database import control_totals, copy_star, reset_database
 from aeromart.publishing.export import WIDE_FLIGHTS, export_flights, exported_folders, register_export
 from aeromart.schema import F_FLIGHTS
+from aeromart.sources import jdbc
 from aeromart.sources.jdbc import Database
 from aeromart.sources.warehouse import Warehouse
 from tests import sample
-from tests.support import rows
+from tests.support import data_files, plain_rows, rows
 
 TOTALS = [
     (1, False, 2, 5, -40),
@@ -77,12 +79,36 @@ def test_rows_of_a_task_that_ran_twice_end_up_once(star, database, monkeypatch):
     assert rows(control_totals(database)) == TOTALS
 
 
-def test_exporting_a_month_again_leaves_the_other_folders(star, warehouse):
+def test_facts_go_in_bounded_transactions_with_the_batch_size(star, database, monkeypatch):
+    options, transactions = [], []
+
+    def note_option(writer, key, value):
+        options.append((key, value))
+        return writer
+
+    def note_transactions(writer, *_):
+        tasks = writer._df.groupBy(F.spark_partition_id()).agg(F.sort_array(F.collect_list("flight_id")))
+        transactions.extend(ids for _, ids in rows(tasks))
+
+    monkeypatch.setattr(DataFrameWriter, "option", note_option)
+    monkeypatch.setattr(DataFrameWriter, "jdbc", note_transactions)
+    monkeypatch.setattr(jdbc, "BATCHES_PER_TRANSACTION", 2)
+    database.append(F_FLIGHTS, star.facts, batch_size=1, connections=2)
+    assert transactions == [[1, 2], [3, 4], [5, 6], [7]]
+    database.append(F_FLIGHTS, star.facts)
+    assert options == [("batchsize", 1), ("batchsize", 1), ("batchsize", 50_000)]
+
+
+def test_exporting_again_changes_only_the_months_whose_rows_differ(star, warehouse):
     export_flights(star, warehouse)
-    before, folders = rows(warehouse.read(WIDE_FLIGHTS)), exported_folders(warehouse)
+    before, files = plain_rows(warehouse, WIDE_FLIGHTS), data_files(warehouse, WIDE_FLIGHTS)
     export_flights(star, warehouse, months=[(2015, 2)])
-    assert rows(warehouse.read(WIDE_FLIGHTS)) == before
-    assert [month for month, folder in exported_folders(warehouse).items() if folder != folders[month]] == [(2015, 2)]
+    assert (plain_rows(warehouse, WIDE_FLIGHTS), data_files(warehouse, WIDE_FLIGHTS)) == (before, files)
+    delayed = star.facts.withColumn("arrival_delay", F.expr("IF(month = 2, 1, arrival_delay)"))
+    export_flights(replace(star, facts=delayed), warehouse)
+    assert plain_rows(warehouse, WIDE_FLIGHTS) == [*before[:-1], (*before[-1][:-3], 1, 2015, 2)]
+    assert {path.parent.name for path in files - data_files(warehouse, WIDE_FLIGHTS)} == {"month=2"}
+    assert list(exported_folders(warehouse)) == [(2015, 1), (2015, 2)]
 
 
 def test_a_catalog_table_follows_the_export(spark, star, warehouse):

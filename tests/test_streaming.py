@@ -10,7 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from aeromart.errors import WarehouseError
 from aeromart.plans.dimensions import store_code_lists
-from aeromart.plans.star import read_star
+from aeromart.plans.star import StarChange, read_star
 from aeromart.quality.constraints import verify_star
 from aeromart.sources.inputs import FLIGHT_MESSAGES, FLIGHTS
 from aeromart.streaming.airports import (
@@ -29,9 +29,9 @@ from aeromart.streaming.flights import (
 )
 from aeromart.streaming.messages import LANDED_MESSAGES, start_message_feed
 from aeromart.streaming.runner import read_inbox
-from aeromart.streaming.trips import flight_status, trips, update_flight_status, update_trips
+from aeromart.streaming.trips import FLIGHT_STATUS, flight_status, trips, update_flight_status, update_trips
 from tests.sample import FLIGHT_ROWS, flight
-from tests.support import arrow_table, rows
+from tests.support import arrow_table, crash_on, data_files, plain_rows, rows
 
 MIDNIGHT = datetime(2016, 2, 2)
 
@@ -72,7 +72,7 @@ def feed(warehouse, deliver):
 
 
 def forget_that_the_batch_ended(warehouse):
-    """Leave the checkpoint as a crash would just after the first batch was published."""
+    """Leave the checkpoint as a crash would just after the first batch was written."""
     commits = list(Path(urlparse(warehouse.location).path).glob("_checkpoints/*/commits/*"))
     assert commits
     for path in commits:
@@ -88,6 +88,14 @@ def test_facts_are_loaded_once_although_a_batch_is_offered_twice(warehouse, deli
     verify_star(star.tables())
 
 
+def test_facts_of_a_batch_that_crashed_are_hidden_and_then_replaced(warehouse, deliver):
+    with crash_on(StarChange, "append_facts"):
+        deliver(FLIGHTS, FLIGHT_ROWS[:2], lambda stream: start_fact_load(warehouse, stream))
+    assert read_star(warehouse).facts.isEmpty()
+    deliver(FLIGHTS, FLIGHT_ROWS[2:3], lambda stream: start_fact_load(warehouse, stream))
+    assert rows(read_star(warehouse).facts, "flight_id", "line_no") == [(1, 1), (2, 2), (3, 3)]
+
+
 @pytest.mark.parametrize("damage", [{"month": None}, {"month": 2, "day": 30}])
 def test_an_impossible_date_stops_the_fact_stream(warehouse, deliver, damage):
     deliver(FLIGHTS, [flight(1)], lambda stream: start_fact_load(warehouse, stream))
@@ -128,15 +136,27 @@ def test_a_message_lands_once_however_often_it_comes(warehouse, feed):
 def test_a_batch_that_fails_midway_is_applied_whole_on_restart(warehouse, feed):
     failures = [OSError("the cluster went away")]
 
-    def fragile_view(warehouse, messages):
+    def fragile_view(batch, messages):
         if failures:
             raise failures.pop()
 
+    views = update_flight_status, update_trips, fragile_view, update_delay_episodes
     with pytest.raises(StreamingQueryException, match="went away"):
-        feed([message(1, 0)], update_flight_status, fragile_view)
-    assert not warehouse.exists(LANDED_MESSAGES)
-    feed([message(2, -5)], update_flight_status, fragile_view)
-    assert rows(flight_status(warehouse), "message_id", "messages") == [(1, 2)]
+        feed([message(1, 0), message(3, 90, "arrived")], *views)
+    feed([message(2, -5)], *views)
+    assert rows(warehouse.read(LANDED_MESSAGES), "message_id") == [(1,), (2,), (3,)]
+    assert rows(flight_status(warehouse), "message_id", "messages") == [(3, 3)]
+    assert rows(trips(warehouse), "departure_id", "arrival_id") == [(1, 3), (2, 3)]
+    assert rows(delay_episodes(warehouse), "departures") == [(2,)]
+
+
+def test_one_message_rewrites_a_small_share_of_the_status_table(warehouse, feed):
+    feed([message(ref, 0, flight_ref=ref) for ref in range(0, 200_000, 10)], update_flight_status)
+    before = data_files(warehouse, FLIGHT_STATUS)
+    feed([message(1, 90, "arrived", flight_ref=70_000)], update_flight_status)
+    written = sum(pq.read_metadata(path).num_rows for path in data_files(warehouse, FLIGHT_STATUS) - before)
+    assert 0 < written < 500 and len(plain_rows(warehouse, FLIGHT_STATUS)) == 20_000
+    assert rows(flight_status(warehouse).where("messages > 1"), "flight_ref", "status") == [(70_000, "arrived")]
 
 
 def test_a_feed_cannot_gain_a_view_that_missed_messages(feed):
@@ -147,11 +167,11 @@ def test_a_feed_cannot_gain_a_view_that_missed_messages(feed):
 
 def test_a_late_message_updates_only_the_windows_of_its_day(warehouse, feed):
     feed([message(1, 60), message(2, 5000)], update_delay_windows)
-    other_day = warehouse.folders(DELAY_WINDOWS)[-1]
+    other_day = max(data_files(warehouse, DELAY_WINDOWS))
     feed([message(3, 59, delay=0)], update_delay_windows)
     shared = [(at(start), 2, 1, 10) for start in (15, 30, 45)]
     assert rows(delay_windows(warehouse).drop("origin_airport"))[:5] == [(at(0), 1, 0, 0), *shared, (at(60), 1, 1, 20)]
-    assert other_day in warehouse.folders(DELAY_WINDOWS)
+    assert other_day in data_files(warehouse, DELAY_WINDOWS)
 
 
 def test_a_late_message_unites_two_episodes_across_midnight(warehouse, feed):

@@ -1,3 +1,5 @@
+import shutil
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -5,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeromart.errors import WarehouseError
+from aeromart.operators.parallel import in_parallel
+from aeromart.plans import progress
+from aeromart.plans.progress import STAR_PROGRESS, Progress, read_progress, record_progress
 from aeromart.schema import Table
 from aeromart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
 from aeromart.sources.warehouse import Warehouse
-from tests.support import frame, rows
+from tests.support import crash_on, data_files, frame, plain_rows, rows
 
 SALES = Table("sales", {"amount": "bigint", "month": "int"}, partition_by=("month",))
+TOTALS = Table("totals", SALES.columns)
 
 
 @pytest.fixture
@@ -18,47 +24,62 @@ def sales(spark):
     return lambda *values: frame(spark, "month int, amount bigint", values)
 
 
-def test_rows_are_appended_by_column_name_and_survive_reopening(spark, warehouse, sales):
+def test_rows_are_appended_by_column_name_and_any_reader_sees_them(spark, warehouse, sales):
     warehouse.append(SALES, sales((1, 10)))
-    assert rows(warehouse.append(SALES, sales((1, 20), (2, 30)))) == [(20, 1), (30, 2)]
-    assert rows(Warehouse(spark, warehouse.location).read(SALES)) == [(10, 1), (20, 1), (30, 2)]
-
-
-def test_replacing_partitions_keeps_the_others_and_earlier_readers(warehouse, sales):
-    before = warehouse.append(SALES, sales((1, 10), (2, 20), (3, 30)))
-    first, second, third = warehouse.folders(SALES)
-    warehouse.replace(SALES, sales((1, 11)), partitions={"month=1", "month=2"})
-    assert rows(warehouse.read(SALES)) == [(11, 1), (30, 3)]
-    assert rows(before) == [(10, 1), (20, 2), (30, 3)]
-    assert third in warehouse.folders(SALES)
-    assert warehouse.unused_folders() == [f"{warehouse.location}/{folder}" for folder in (first, second)]
-
-
-def test_merge_rewrites_only_the_partitions_that_change(warehouse, sales):
-    warehouse.append(SALES, sales((1, 10), (2, 20)))
-    untouched = warehouse.folders(SALES)[1]
-    total = F.sum("amount").alias("amount")
-    warehouse.merge(SALES, sales((1, 5), (3, 1)), lambda both: both.groupBy("month").agg(total))
-    assert rows(warehouse.read(SALES)) == [(1, 3), (15, 1), (20, 2)]
-    assert untouched in warehouse.folders(SALES)
-
-
-def test_a_failed_job_publishes_nothing(spark, warehouse, sales):
-    warehouse.append(SALES, sales((1, 10)))
-    with pytest.raises(RuntimeError), warehouse.transaction():
-        warehouse.append(SALES, sales((1, 20)))
-        warehouse.set_note("progress", 1)
-        assert rows(Warehouse(spark, warehouse.location).read(SALES)) == [(10, 1)]
-        raise RuntimeError
-    assert rows(warehouse.read(SALES)) == [(10, 1)]
-    assert warehouse.note("progress") is None
-
-
-def test_the_slower_of_two_writers_is_refused(spark, warehouse):
-    with pytest.raises(WarehouseError, match="another job"), warehouse.transaction():
-        warehouse.set_note("writer", "slow")
-        Warehouse(spark, warehouse.location).set_note("writer", "fast")
-    assert warehouse.note("writer") == "fast"
+    warehouse.append(SALES, sales((1, 20), (2, 30)))
+    expected = [(10, 1), (20, 1), (30, 2)]
+    assert rows(Warehouse(spark, warehouse.location).read(SALES)) == expected
+    assert rows(spark.sql(f"TABLE {warehouse.name_of(SALES)}")) == plain_rows(warehouse, SALES) == expected
+
+
+def test_overwriting_partitions_keeps_the_others_and_frees_the_old_files(warehouse, sales, tmp_path):
+    warehouse.append(SALES, sales((1, 10), (2, 20), (3, 30)))
+    third = data_files(warehouse, SALES, "month=3")
+    warehouse.overwrite(SALES, sales((1, 11)), partitions={"month=1", "month=2"})
+    assert rows(warehouse.read(SALES)) == plain_rows(warehouse, SALES) == [(11, 1), (30, 3)]
+    assert data_files(warehouse, SALES, "month=3") == third
+    assert len(list(tmp_path.rglob("*.parquet"))) == 2
+
+
+@pytest.mark.parametrize("table", [SALES, TOTALS], ids=lambda table: table.name)
+def test_an_earlier_applications_table_can_change_but_its_files_are_kept(spark, warehouse, sales, tmp_path, table):
+    warehouse.append(table, sales((1, 10), (1, 11), (2, 20)))
+    folder = shutil.copytree(tmp_path / "warehouse", tmp_path / "earlier")
+    found, later = {path.name for path in folder.rglob("*.parquet")}, Warehouse(spark, str(folder))
+    later.delete(table, F.col("amount") == 10)
+    assert rows(later.read(table)) == plain_rows(later, table) == [(11, 1), (20, 2)]
+    later.drop(table)
+    assert not later.exists(table) and not spark.catalog.tableExists(later.name_of(table))
+    assert {path.name for path in (folder / "_superseded").rglob("*.parquet")} >= found
+
+
+@pytest.mark.parametrize("table", [SALES, TOTALS], ids=lambda table: table.name)
+def test_a_rewrite_that_stops_after_losing_the_old_files_is_finished_later(spark, warehouse, sales, table):
+    warehouse.append(table, sales((1, 10), (2, 20)))
+    with crash_on(Warehouse, "_overwrite", after=False):
+        warehouse.rewrite(table, warehouse.read(table).withColumn("amount", F.col("amount") + 1))
+    for path in data_files(warehouse, table):
+        path.unlink()
+    reopened = Warehouse(spark, warehouse.location)
+    with pytest.raises(WarehouseError, match="being rewritten"):
+        reopened.read(table)
+    reopened.create(table)
+    assert rows(reopened.read(table)) == plain_rows(reopened, table) == [(11, 1), (21, 2)]
+
+
+def test_writers_of_different_tables_do_not_conflict(spark, warehouse, sales):
+    writes = [partial(Warehouse(spark, warehouse.location).append, table, sales((1, 10))) for table in (SALES, TOTALS)]
+    in_parallel(spark, writes)
+    assert rows(warehouse.read(SALES)) == rows(warehouse.read(TOTALS)) == [(10, 1)]
+
+
+def test_the_progress_table_stays_small(warehouse, monkeypatch):
+    monkeypatch.setattr(progress, "MAX_RECORDS", 3)
+    state = Progress(notes={"job": [1]})
+    for _ in range(4):
+        record_progress(warehouse, state)
+    assert read_progress(warehouse) == state
+    assert rows(warehouse.read(STAR_PROGRESS), "step") == [(3,), (4,)]
 
 
 def test_absent_and_differently_typed_tables_are_refused(warehouse):
@@ -72,7 +93,7 @@ def test_absent_and_differently_typed_tables_are_refused(warehouse):
 def test_locations_may_hold_spaces(spark, tmp_path, sales):
     warehouse = Warehouse(spark, str(tmp_path / "flight data"))
     warehouse.append(SALES, sales((1, 10)))
-    assert rows(warehouse.read(SALES)) == [(10, 1)]
+    assert rows(warehouse.read(SALES)) == plain_rows(warehouse, SALES) == [(10, 1)]
 
 
 def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path):
