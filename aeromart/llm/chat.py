@@ -2,8 +2,9 @@
 
 Prefix sums of the turns' tokens choose spans of whole turns. Every window starts with the opening
 system turn, if there is one, and repeats a little history. Only assistant texts that are new in a
-window are under its loss mask, so each is learned once. A conversation is ranked in blocks of turn
-numbers and cut into segments that are formatted independently, so no task holds all of a long one.
+window are under its loss mask, so each is learned once. Texts are shuffled once. Only a long
+conversation is first ranked, in blocks of turn numbers, and cut into segments that are formatted
+independently, so that no task holds all of it.
 
 Turns are ordered by ``turn``, null last, then by role and text; repeated rows are separate turns. A
 null role or text counts as empty, and rows with a null ``conv_id`` are one conversation. Nothing is
@@ -28,8 +29,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from aeromart.llm.batches import text_slices
 from aeromart.llm.chat_template import END_OF_TURN, escape, header, read_turns, unescape
-from aeromart.llm.frames import text_or_empty, with_rank
+from aeromart.llm.frames import flag_possible_matches, text_or_empty, with_rank
 from aeromart.llm.tokens import TextEncoder
+from aeromart.sources.scratch import materialize
 
 ROWS_PER_BATCH = 256
 
@@ -37,6 +39,7 @@ WINDOWS = pa.schema({
     "conv_id": pa.int64(),
     "first_turn": pa.int64(),
     "repeated_turns": pa.int32(),
+    "next_turn": pa.int64(),
     "over_budget": pa.bool_(),
     "text": pa.string(),
     "loss_spans": pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()})),
@@ -83,23 +86,28 @@ def format_conversations(turns: DataFrame, encoder: TextEncoder, budget: Budget
     """The ``WINDOWS`` of rows with ``conv_id``, ``turn``, ``role`` and ``text``.
 
     ``first_turn`` is the place, from 0, of a window's first new turn; ``repeated_turns`` come before it.
+    ``next_turn`` is that of the next window, and null in the last.
     ``loss_spans`` count code points of ``text``, and ``loss_mask`` marks the same in its token ``ids``.
     """
     rows = turns.select(
         F.col("conv_id").cast("bigint"), "turn", text_or_empty("role").alias("role"), text_or_empty().alias("text")
     )
+    long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > budget.segment_turns))
+    flagged = flag_possible_matches(rows, long, "conv_id")
     block = F.struct(F.isnull("turn"), F.expr(f"CAST(turn AS BIGINT) DIV {budget.segment_turns}"))
-    ranked = with_rank(rows, F.col("conv_id"), block, ["turn", "role", "text"])
+    ranked = with_rank(flagged.where("possible"), F.col("conv_id"), block, ["turn", "role", "text"])
     # The last turn in whose window this one may have to be repeated.
     reach = f"IF(rank = 0 AND role = 'system', group_rows - 1, least(rank + {budget.history_turns}, group_rows - 1))"
     segments = F.expr(f"sequence(rank DIV {budget.segment_turns}, {reach} DIV {budget.segment_turns})")
-    dealt = ranked.select("conv_id", F.explode(segments).alias("segment"), "rank", "role", "text")
+    short = flagged.where("NOT possible").withColumn("segment", F.lit(0))
+    dealt = ranked.withColumn("segment", F.explode(segments)).unionByName(short, allowMissingColumns=True)
 
     def format_segments(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         groups = groupby(_records(batches), itemgetter("conv_id", "segment"))
         return _batches((window for key, own in groups for window in _windows(*key, own, encoder, budget)), WINDOWS)
 
-    ordered = dealt.repartition("conv_id", "segment").sortWithinPartitions("conv_id", "segment", "rank")
+    order = "conv_id", "segment", "rank", F.asc_nulls_last("turn"), "role", "text"
+    ordered = dealt.repartition("conv_id", "segment").sortWithinPartitions(*order).drop("turn", "possible")
     return ordered.mapInArrow(format_segments, from_arrow_schema(WINDOWS))
 
 
@@ -107,15 +115,26 @@ def read_back(windows: DataFrame) -> DataFrame:
     """The ``DIGESTS`` of each conversation, taken from its formatted text alone, to audit what a trainer will see.
 
     They cover each turn's role and text, with a line feed after either, and the unescaped text under
-    the loss mask. A digest is sequential, so a conversation's windows stream through it one at a time.
+    the loss mask. A conversation whose windows lie together and in order is digested where it is. The
+    windows of any other are shuffled, and stream through its digest one at a time.
     """
 
-    def digest_conversations(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _batches((_digest(*group) for group in groupby(_records(batches), itemgetter("conv_id"))), DIGESTS)
+    def digest_in_place(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for batch in text_slices(batches):
+            for conv_id, run in groupby(batch.to_pylist(), itemgetter("conv_id")):
+                run = list(run)
+                is_whole = [0, *(own["next_turn"] for own in run)] == [*(own["first_turn"] for own in run), None]
+                yield from [{"conv_id": conv_id, "text": "", "digest": _digest(conv_id, run)}] if is_whole else run
 
-    needed = windows.select("conv_id", "first_turn", "repeated_turns", "text", "loss_spans")
-    ordered = needed.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    return ordered.mapInArrow(digest_conversations, from_arrow_schema(DIGESTS))
+    def digest_the_rest(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
+        for (conv_id, digest), run in groupby(_records(batches), itemgetter("conv_id", "digest")):
+            yield digest or _digest(conv_id, run)
+
+    needed = windows.select("conv_id", "first_turn", "repeated_turns", "next_turn", "text", "loss_spans")
+    either = pa.schema([*map(WINDOWS.field, needed.columns), pa.field("digest", pa.struct(DIGESTS))])
+    partly = needed.mapInArrow(lambda batches: _batches(digest_in_place(batches), either), from_arrow_schema(either))
+    ordered = partly.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return ordered.mapInArrow(lambda batches: _batches(digest_the_rest(batches), DIGESTS), from_arrow_schema(DIGESTS))
 
 
 def choose_spans(tokens: Sequence[int], start: int, room: int, budget: Budget) -> Iterator[tuple[int, int, int]]:
@@ -130,17 +149,21 @@ def choose_spans(tokens: Sequence[int], start: int, room: int, budget: Budget) -
 
 
 def _windows(conv_id: int, segment: int, rows: Iterable[dict], encoder: TextEncoder, budget: Budget) -> Iterator[dict]:
+    """The windows of one segment's turns, which have no ``rank`` or ``group_rows`` if they are all there are."""
     turns = []
-    for row in rows:
+    for place, row in enumerate(rows):
         parts = header(row["role"]), escape(row["text"]), END_OF_TURN
-        turns.append(_Turn(row["rank"], row["role"], parts, [encoder.encode(part) for part in parts]))
+        turns.append(_Turn(row["rank"] or place, row["role"], parts, [encoder.encode(part) for part in parts]))
+    n_turns = row["group_rows"] or len(turns)
     opens_with_system = turns[0].rank == 0 and turns[0].role == "system" and turns[0].tokens < budget.tokens
     system = [turns.pop(0)] if opens_with_system and len(turns) > 1 else []
     room = budget.tokens - sum(turn.tokens for turn in system)
     earlier = sum(turn.rank < segment * budget.segment_turns for turn in turns)
     for history, start, end in choose_spans([turn.tokens for turn in turns], earlier, room, budget):
         repeated = 0 if segment == start == 0 else len(system) + start - history
-        yield {"conv_id": conv_id, **_window(system + turns[history:end], repeated, budget)}
+        following = turns[end - 1].rank + 1
+        window = _window(system + turns[history:end], repeated, budget)
+        yield {"conv_id": conv_id, "next_turn": following if following < n_turns else None, **window}
 
 
 def _window(turns: Sequence[_Turn], repeated: int, budget: Budget) -> dict:

@@ -53,10 +53,12 @@ def test_windows_fit_keep_the_system_turn_and_learn_each_answer_once(spark, enco
         learned += compress(window.ids, window.loss_mask)
     assert len(windows) > 5
     assert tokenizer.decode(learned) == "".join(text for role, text in turns if role == "assistant")
-    assert [row[:5] for row in rows(read_back(formatted))] == list(digests_by_brute_force(values))
+    for stored in (formatted, formatted.orderBy("text")):
+        assert [row[:5] for row in rows(read_back(stored))] == list(digests_by_brute_force(values))
 
 
-def test_odd_turns_are_read_back_whole(spark, encoder):
+@pytest.mark.parametrize("segment_turns", [3, 256])
+def test_odd_turns_are_read_back_whole(spark, encoder, segment_turns):
     values = [
         (1, 0, "system", None),
         (2, 0, "system", LONG_TEXT),
@@ -69,7 +71,7 @@ def test_odd_turns_are_read_back_whole(spark, encoder):
         (None, None, None, None),
     ]
     turns = with_clashing_columns(frame(spark, TURNS, values[::-1]))
-    windows = format_conversations(turns, encoder)
+    windows = format_conversations(turns, encoder, Budget(segment_turns=segment_turns))
     assert [row[:5] for row in rows(read_back(windows))] == list(digests_by_brute_force(values))
     assert rows(windows.where("over_budget"), "conv_id", "first_turn", "repeated_turns") == [(2, 0, 0), (2, 5, 0)]
     assert rows(read_back(format_conversations(turns.limit(0), encoder))) == []
