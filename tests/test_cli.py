@@ -40,7 +40,7 @@ def parquet_folder(tmp_path):
 
 def test_a_warehouse_is_loaded_maintained_and_published(spark, run, parquet_folder, tmp_path):
     location, extra, delivery = tmp_path / "star", tmp_path / "extra.csv", tmp_path / "delivery.csv"
-    extra.write_text(f"{HEADER}\n2015,2,1,ZZ,NEW,EAS,1,2,60,300,0,0\n")
+    extra.write_text(f"{HEADER}\n2015,3,2,ZZ,NEW,EAS,1,2,60,300,0,0\n")
     delivery.write_text(f"{HEADER}\n2015,3,1,ZZ,NOR,EAS,1,2,60,300,0,0\n")
     assert "Alpine Blue" in run("etl", *write_csv_files(tmp_path), location)
     run("append", extra, location, "--park-orphans")
