@@ -3,8 +3,9 @@
 A source's target gives each of its documents the same fractional number of copies. Two undecided
 documents at a time move words between them, at random and without changing either one's
 expectation, until one has a whole number of copies. The other goes on to meet the next. Each leaf of
-a tree thus leaves one residual to its parent, and only the one left at the root is rounded, to the
-nearer side. A source therefore misses its target by at most half of one document.
+a tree thus leaves one residual to its parent. Only that of the root is rounded, to the nearer side,
+and the root's other documents make up for it where they can. A source therefore misses its target
+by at most half of one document, and usually by far less.
 
 Leaves and draws follow from hashes of the rows, so reruns agree however the input is partitioned,
 and a source of any size is spread over bounded groups. A null source is a source of its own. A null
@@ -15,6 +16,7 @@ together, as one document, and null ids are like any others. An empty table give
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -24,6 +26,9 @@ from aeromart.llm.frames import WORD, lookup, row_identity, text_or_empty, with_
 from aeromart.operators.frames import union_all
 from aeromart.sources.scratch import materialize
 
+# The share of its target by which a source may be off before its root tries to do better.
+TOLERANCE = 0.001
+
 
 @dataclass(frozen=True)
 class Mix:
@@ -93,13 +98,14 @@ def _decide(sized: DataFrame, mix: Mix) -> DataFrame:
         "words",
         "source_size",
         "target",
+        "leaves",
         F.col("source.name").alias("source"),
         F.pmod(F.xxhash64(F.lit(mix.seed), "unit"), F.col("leaves")).alias("node"),
         F.floor(rate).alias("whole"),
         (rate - F.floor(rate)).alias("chance"),
     )
     rounded = _round_in_tree(pending, sources.agg(F.max("leaves")).first()[0] or 1, mix)
-    copies = F.col("whole") + (F.col("chance") >= 0.5).cast("bigint")
+    copies = F.col("whole") + F.col("chance").cast("bigint")
     return rounded.select("unit", "source_size", "target", copies.alias("copies"))
 
 
@@ -128,12 +134,12 @@ def _target(sources: DataFrame, mix: Mix) -> Column:
 
 
 def _round_in_tree(pending: DataFrame, leaves: int, mix: Mix) -> DataFrame:
-    """Make every ``chance`` of a further copy 0 or 1, but for one per source, keeping each source's expected words."""
+    """Make every ``chance`` of a further copy 0 or 1, keeping each source's words."""
     settled, undecided = [], (F.col("chance") > 0) & (F.col("chance") < 1)
     while True:
         height = len(settled)
         draw = F.shiftrightunsigned(F.xxhash64("unit", F.lit(mix.seed), F.lit(height)), 11) / float(1 << 53)
-        drawn = pending.withColumn("draw", draw)
+        drawn = pending.withColumns({"draw": draw, "is_root": F.col("leaves") <= mix.fan_in**height})
         met = drawn.groupBy("source", "node").applyInArrow(_pivot_node, drawn.schema.simpleString())
         if leaves <= mix.fan_in**height:
             return union_all([*settled, met])
@@ -147,7 +153,8 @@ def _pivot_node(node: pa.Table) -> pa.Table:
     identity = node["unit"].combine_chunks().field("identity")
     keys = pa.table([node["words"], *identity.flatten()], ["words", "doc_id", "text_hash"])
     node = node.take(pc.sort_indices(keys, [(name, "descending") for name in keys.column_names]))
-    chances = pivot(*(node[name].to_pylist() for name in ("chance", "words", "draw")))
+    values = [node[name].to_pylist() for name in ("chance", "words", "draw")]
+    chances = land(*values, TOLERANCE * node["target"][0].as_py()) if node["is_root"][0].as_py() else pivot(*values)
     return node.set_column(node.column_names.index("chance"), "chance", pa.array(chances, pa.float64()))
 
 
@@ -167,3 +174,26 @@ def pivot(chances: Sequence[float], sizes: Sequence[int], draws: Sequence[float]
             new = loser if result[winner] == 1 else winner
         held = new if 0 < result[new] < 1 else None
     return result
+
+
+def land(chances: Sequence[float], sizes: Sequence[int], draws: Sequence[float], tolerance: float) -> list[float]:
+    """Round every chance to 0 or 1, missing their weighted sum by at most half of one size.
+
+    If rounding the residual of :func:`pivot` misses by more than ``tolerance``, that one is fixed, the
+    other chances are shifted to make up for it, and they pivot again.
+    """
+    chances, weights = np.array(chances), np.array(sizes)
+    wanted, outcomes = chances @ weights, []
+    while True:
+        pivoted = np.array(pivot(chances.tolist(), sizes, draws))
+        rounded = np.round(pivoted)
+        outcomes.append((abs(rounded @ weights - wanted), rounded.tolist()))
+        residual = pivoted != rounded
+        free = (chances > 0) & (chances < 1) & ~residual
+        if outcomes[-1][0] <= tolerance or not (residual.any() and free.any()):
+            return min(outcomes)[1]
+        # The nearer side is taken unless the free chances could not make up for it.
+        to_place, nearer = wanted - chances[~free & ~residual] @ weights[~free & ~residual], rounded[residual]
+        can_stay_out, can_go_in = to_place <= weights[free].sum(), to_place >= weights[residual].sum()
+        chances[residual] = nearer if can_stay_out == can_go_in else can_go_in
+        chances[free] = np.clip(chances[free] + (wanted - chances @ weights) / weights[free].sum(), 0, 1)

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aeromart.llm.mixing import Mix, mix_documents, pivot, plan_mix
+from aeromart.llm.mixing import Mix, land, mix_documents, pivot, plan_mix
 from aeromart.llm.queries import source_mix
 from tests.llm.support import DOCUMENTS, documents, odd_documents
 from tests.support import frame, rows
@@ -23,6 +23,13 @@ def test_pivoting_keeps_the_weighted_sum_and_every_mean():
     assert outcomes.mean(axis=0) == pytest.approx(chances, abs=0.015)
 
 
+def test_short_documents_make_up_for_a_long_residual():
+    rng, sizes = np.random.default_rng(0), [600, *range(60, 0, -1)]
+    taken = np.array([land([0.5] * len(sizes), sizes, rng.random(len(sizes)), 2) for _ in range(200)])
+    assert np.abs(taken @ sizes - sum(sizes) / 2).max() <= 10
+    assert taken.mean(axis=0) == pytest.approx(0.5, abs=0.15)
+
+
 def test_weights_cycle_by_code_point_and_the_excess_is_shared_until_none_is_left(spark):
     sizes = {"B": 10, "a": 40, "é": 200, None: 150}
     docs = frame(spark, DOCUMENTS, [(size, "w " * size, source) for source, size in sizes.items()])
@@ -61,4 +68,5 @@ def test_the_query_comes_within_half_a_document_of_every_target(spark, data_dir)
     _, sizes, targets, taken, largest = map(np.array, zip(*per_source(plan)))
     assert targets.sum() == pytest.approx(1.5 * sizes.sum())
     assert all(targets <= 2 * sizes) and all(abs(taken - targets) <= largest / 2 + 1e-6)
+    assert taken == pytest.approx(targets, rel=0.01)
     assert plan.where("taken NOT IN (0, size, 2 * size)").isEmpty()
