@@ -101,7 +101,16 @@ def similar_pairs(docs: DataFrame, join: JaccardJoin = JaccardJoin()) -> tuple[D
     named = pairs.join(nodes.selectExpr("node", "first_id AS one"), "node")
     named = named.join(nodes.selectExpr("node AS other", "first_id AS two"), "other")
     links = named.selectExpr("least(one, two) AS set_id", "greatest(one, two) AS other_set_id", "similarity")
-    return links, rows.join(nodes, "fingerprint").select("identity.doc_id", F.col("first_id").alias("set_id"))
+    return materialize(links), rows.join(nodes, "fingerprint").selectExpr("identity.doc_id", "first_id AS set_id")
+
+
+def count_links(links: DataFrame, membership: DataFrame) -> DataFrame:
+    """From :func:`similar_pairs`, each member's ``n_links`` to other rows, copies included but never listed."""
+    sizes = membership.groupBy("set_id").count()
+    ends = links.select("set_id", "other_set_id").union(links.select("other_set_id", "set_id"))
+    partners = ends.join(sizes.withColumnRenamed("set_id", "other_set_id"), "other_set_id").select("set_id", "count")
+    totals = partners.union(sizes).groupBy("set_id").agg((F.sum("count") - 1).alias("n_links"))
+    return membership.join(lookup(totals), "set_id", "left").select("doc_id", "set_id", "n_links")
 
 
 def cheapest_boundary(costs: Iterable[tuple[int, float, float]]) -> int:

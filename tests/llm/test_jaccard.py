@@ -11,6 +11,7 @@ from aeromart.llm.components import connected_components
 from aeromart.llm.jaccard import (
     JaccardJoin,
     cheapest_boundary,
+    count_links,
     drop_near_duplicates,
     near_duplicate_groups,
     similar_pairs,
@@ -90,7 +91,8 @@ def test_no_link_between_different_sets_is_lost(spark, boundary):
     pairs, membership = similar_pairs(documents(spark, texts), join)
     firsts = {sets.index(own) for own in sets}
     assert rows(pairs) == [(a, b, float(similarity)) for (a, b), similarity in links.items() if {a, b} <= firsts]
-    assert rows(membership) == [(doc_id, sets.index(own)) for doc_id, own in enumerate(sets) if own]
+    members = [(doc_id, sets.index(own), sum(doc_id in pair for pair in links)) for doc_id, own in enumerate(sets)]
+    assert rows(count_links(pairs, membership)) == [member for member in members if sets[member[0]]]
 
 
 def test_the_boundary_minimises_the_total_cost():
