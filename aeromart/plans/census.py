@@ -4,7 +4,6 @@ The census finds the dates, counts what each filter will reject, sizes the block
 is numbered, and takes a fingerprint by which the same input is recognised later.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -64,14 +63,14 @@ class Census:
         return self.block_sizes(first_line, last_line).agg(or_zero(F.sum("rows"))).first()[0]
 
 
-def take_census(keyed: DataFrame, block_bits: int, keep: Callable[[DataFrame], DataFrame] = materialize) -> Census:
-    """Count raw flights that have their code keys, and ``keep`` the cells for further use.
+def take_census(keyed: DataFrame, block_bits: int) -> Census:
+    """Count raw flights that have their code keys.
 
     Raises ``ConstraintError`` if a row has no real date, or would load but has a value too large for the fact.
     """
     # The hash skips nulls, so it also takes in which columns are null.
     content = F.xxhash64("line_no", *REQUIRED_COLUMNS, *map(F.isnull, REQUIRED_COLUMNS))
-    cells = keep(
+    cells = materialize(
         keyed.groupBy(block_of("line_no", block_bits), flight_date_or_null()).agg(
             F.count("*").alias("rows"),
             F.count_if(all_present(*MEASURES)).alias("measured"),

@@ -1,6 +1,9 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from uuid import uuid4
 
@@ -11,11 +14,27 @@ from aeromart.sources.files import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_PATHS_IN_SCOPE: ContextVar[list[str]] = ContextVar("paths_in_scope")
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """An unused path in shared storage, removed with its content when the application ends."""
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    return f"{_application_folder(spark.sparkContext, shared)}/{label}-{uuid4().hex}"
+    path = f"{_application_folder(spark.sparkContext, shared)}/{label}-{uuid4().hex}"
+    _PATHS_IN_SCOPE.get([]).append(path)
+    return path
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that this thread takes in the block as soon as the block ends."""
+    token = _PATHS_IN_SCOPE.set(paths := [])
+    try:
+        yield
+    finally:
+        _PATHS_IN_SCOPE.reset(token)
+        for folder, _, name in (path.rpartition("/") for path in paths):
+            Folder(spark, folder).discard(name)
 
 
 def materialize(rows: DataFrame) -> DataFrame:

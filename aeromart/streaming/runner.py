@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from aeromart.schema import Table
+from aeromart.sources.scratch import scratch_scope
 from aeromart.sources.warehouse import Warehouse, partitions_holding
 
 CHECKPOINTS = "_checkpoints"
@@ -75,7 +76,8 @@ def start_job(
     earlier_batches = count()
 
     def apply(rows: DataFrame, number: int) -> None:
-        apply_batch(Batch(warehouse, number, may_repeat=not next(earlier_batches)), rows)
+        with scratch_scope(warehouse.spark):
+            apply_batch(Batch(warehouse, number, may_repeat=not next(earlier_batches)), rows)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     checkpoint = f"{warehouse.location}/{CHECKPOINTS}/{name}"

@@ -11,7 +11,7 @@ from aeromart.operators.parallel import in_parallel
 from aeromart.plans import progress
 from aeromart.plans.progress import STAR_PROGRESS, Progress, read_progress, record_progress
 from aeromart.schema import Table
-from aeromart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path
+from aeromart.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_path, scratch_scope
 from aeromart.sources.warehouse import Warehouse
 from tests.support import crash_on, data_files, frame, plain_rows, rows
 
@@ -102,3 +102,11 @@ def test_intermediate_tables_lie_in_the_shared_checkpoint_folder(spark, tmp_path
         spark.sparkContext.setCheckpointDir(shared := str(tmp_path))
     for path in (scratch_path(spark, "test"), *materialize(spark.range(3)).inputFiles()):
         assert Path(urlparse(path).path).is_relative_to(urlparse(shared).path)
+
+
+def test_a_scope_frees_only_its_own_intermediate_tables(spark):
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        files = materialize(before).inputFiles()
+    assert files and not any(Path(urlparse(path).path).exists() for path in files)
+    assert before.count() == 3
