@@ -12,7 +12,7 @@ from aeromart.llm.jaccard import JaccardJoin, drop_near_duplicates
 from aeromart.llm.mixing import mix_documents
 from aeromart.llm.quality import drop_low_quality
 from aeromart.llm.queries import TRAINING_MIX, packing_manifest, read_table
-from aeromart.sources.scratch import materialize
+from aeromart.sources.scratch import scratch_path, scratch_scope
 
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,6 +52,9 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` of a data folder, storing each result as Parquet in scratch space."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
