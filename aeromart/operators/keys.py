@@ -30,6 +30,7 @@ def number_rows(
     within: Sequence[str] = (),
     block_bits: int = DEFAULT_BLOCK_BITS,
     block_sizes: DataFrame | None = None,
+    filled_range: tuple[int, int] | None = None,
 ) -> DataFrame:
     """Number rows from ``after + 1`` by a unique integer ``position``, in each ``within`` group.
 
@@ -39,14 +40,21 @@ def number_rows(
     how the input is split or on which tasks had to run twice.
 
     A caller that knows the ``rows`` per group and :func:`block_of` saves a scan by passing them as
-    ``block_sizes``.
+    ``block_sizes``. Given a ``filled_range`` over which the positions are spread about evenly, each task
+    takes neighbouring blocks, and so writes to few folders.
     """
     block = [*within, "block"]
     blocked = rows.select("*", block_of(position, block_bits))
     if block_sizes is None:
         block_sizes = blocked.groupBy(*block).agg(F.count("*").alias("rows"))
-    ranked = blocked.withColumn("_rank", F.row_number().over(Window.partitionBy(*block).orderBy(position)))
-    shifted = ranked.join(_block_offsets(block_sizes, within, block_bits), block, "left")
+    window = block
+    if filled_range:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        first, last = (end >> block_bits for end in filled_range)
+        task = F.expr(f"CAST((block - {first}) * {tasks} DIV {last - first + 1} AS INT)")
+        blocked, window = blocked.withColumn("_task", task).repartitionById(tasks, "_task"), ["_task", *block]
+    ranked = blocked.withColumn("_rank", F.row_number().over(Window.partitionBy(*window).orderBy(position)))
+    shifted = ranked.drop("_task").join(_block_offsets(block_sizes, within, block_bits), block, "left")
     return shifted.withColumn(name, F.col("_offset") + F.col("_rank") + after).drop("block", "_offset", "_rank")
 
 

@@ -41,6 +41,11 @@ class Census:
         """Equal for the same rows in any order or file layout."""
         return f"{self.rows}:{self.checksum}"
 
+    @property
+    def is_dense(self) -> bool:
+        """Whether at least a quarter of the line numbers occur, so that no range holds far more than its share."""
+        return 4 * self.rows > self.last_line - self.first_line
+
     def line_ranges(self, slices: int) -> list[list[int]]:
         """Up to ``slices`` inclusive ranges of ``line_no``, of whole blocks and similar size, that cover the input."""
         ends = {self.last_line}

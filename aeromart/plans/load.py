@@ -167,6 +167,7 @@ def _store_slices(change: StarChange, keyed: DataFrame, census: Census, options:
     for first, last in due:
         lines, after = keyed.where(F.col("line_no").between(first, last)), plan["ids_before_slice"]
         blocks = {"block_bits": census.block_bits, "block_sizes": census.block_sizes(first, last)}
+        blocks["filled_range"] = (first, last) if census.is_dense else None
         numbered = number_rows(keep_loadable(lines), "line_no", "flight_id", after, **blocks)
         numbered = with_lineage(numbered, plan["source"])
         _append_batches(change, numbered, after + census.loadable_between(first, last), options.batch_rows)

@@ -93,7 +93,7 @@ class Warehouse:
         self._in_stored_shape(table, rows).write.insertInto(self.name_of(table))
 
     def overwrite(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
-        """Store rows that come from elsewhere in place of the whole table, or of the named partitions."""
+        """Store rows that come from elsewhere in place of the table, or of named partitions that hold them all."""
         self.create(table)
         self._overwrite(table, rows, self.partitions(table) if partitions is None else partitions)
 

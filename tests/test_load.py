@@ -1,3 +1,4 @@
+import shutil
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -96,6 +97,15 @@ def test_a_second_load_needs_a_reset(loaded_warehouse, inputs):
     assert facts(loaded_warehouse) == [row[:11] for row in plain_rows(loaded_warehouse, STORED_FLIGHTS)] == FACTS
 
 
+def test_reset_and_reload_may_each_be_an_application_of_its_own(spark, loaded_warehouse, inputs, tmp_path):
+    (tmp_path / "loaded" / "notes.txt").write_text("not a table")
+    reset_star(loaded_warehouse)
+    later = Warehouse(spark, str(shutil.copytree(tmp_path / "loaded", tmp_path / "later")))
+    load_star(later, inputs)
+    assert facts(later) == [row[:11] for row in plain_rows(later, STORED_FLIGHTS)] == FACTS
+    assert (tmp_path / "later" / "notes.txt").exists()
+
+
 @pytest.mark.parametrize("stop_after", [0, 1, 2])
 def test_a_stopped_load_resumes_to_the_same_tables(spark, warehouse, inputs, stop_after):
     assert not load_star(warehouse, inputs, LoadOptions(slices=4, max_slices=stop_after)).finished

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from aeromart.movements.congestion import departure_congestion, recent_traffic
 from aeromart.movements.connections import missed_connections
 from aeromart.movements.rotations import aircraft_turnarounds, delay_propagation_chains, turnarounds
+from aeromart.operators.keys import number_rows
 from aeromart.plans.star import read_star
 from aeromart.quality.integrity import integrity_audit, orphan_flights
 from aeromart.reports.airlines import airline_delay_percentiles
 from aeromart.reports.patterns import delay_cube
 from aeromart.reports.standard import top_airlines_by_arrival_delay
-from tests.support import physical_plan
+from tests.support import physical_plan, rows
 
 
 @pytest.fixture
@@ -64,3 +65,11 @@ def test_one_aircraft_at_one_airport_is_spread_over_many_tasks(session, analysis
     )
     rows_per_task = analysis(loaded).groupBy(F.spark_partition_id()).count()
     assert max(row["count"] for row in rows_per_task.collect()) < 6000
+
+
+def test_the_fact_is_numbered_in_one_shuffle_by_tasks_with_neighbouring_lines(session):
+    numbered = number_rows(session.range(1000), "id", "key", block_bits=3, filled_range=(0, 999))
+    assert physical_plan(numbered).lower().count("exchange shufflepartitionidpassthrough") == 1
+    assert "hashpartitioning(_task" not in physical_plan(numbered)
+    tasks = rows(numbered.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key"), F.count("*")))
+    assert len(tasks) == 8 and all(last - first + 1 == count for _, first, last, count in tasks)
