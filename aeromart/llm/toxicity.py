@@ -45,6 +45,7 @@ class Training:
     max_features: int = 512
     min_evidence: float = 16.0
     penalty: float = 3e-4
+    bias_decay: float = 5e-3
     steps: int = 400
     learning_rate: float = 0.3
 
@@ -68,7 +69,8 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit a model to documents of which a share ``prior`` is toxic, given the ``doc_id`` of some ``confirmed`` ones.
 
-    The unlabelled sample is drawn from all documents. Without a confirmed one, every text scores ``prior``.
+    The unlabelled sample is drawn from all documents. If nothing marks the confirmed ones, or there are
+    none, every text scores ``prior``.
     """
     if not 0 <= prior <= 1:
         raise ValueError("the prior must lie between 0 and 1")
@@ -77,9 +79,9 @@ def train_toxicity(
     unlabelled = sample_documents(texts, training.max_unlabelled).withColumn("confirmed", F.lit(False))
     sample = materialize(positives.union(unlabelled).select("doc_id", "confirmed", "text"))
     sizes = dict(sample.groupBy("confirmed").count().collect())
-    if len(sizes) < 2:
-        return ToxicityModel(np.empty(0, np.int64), np.empty(0), _logit(prior))
     features, evidence = _telling_features(sample, training)
+    if not len(features):
+        return ToxicityModel(features, evidence, _logit(prior))
     schema = "doc_id bigint, confirmed boolean, values array<float>"
     table = sample.mapInArrow(partial(_matrix_rows, features=features), schema).toArrow()
     table = table.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
@@ -104,10 +106,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 def minimise_risk(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float, penalties: np.ndarray, training: Training = Training()
 ) -> tuple[np.ndarray, float]:
-    """The weights, none negative, and the bias that Adam finds for the non-negative risk under the sigmoid loss."""
+    """The weights, none negative, and the bias that Adam finds for the non-negative risk.
+
+    Calling a text toxic costs its score, which is bounded, as a difference of two means needs. Missing
+    a confirmed one costs the logistic loss, which never gives up on it.
+    """
 
     def mean_score(rows: np.ndarray) -> tuple[float, np.ndarray]:
-        """The loss of calling all these rows clean, and its gradient."""
+        """The loss if all these rows were clean, and its gradient."""
         scores = _sigmoid(rows @ parameters)
         return scores.mean(), scores * (1 - scores) @ rows / len(rows)
 
@@ -118,7 +124,10 @@ def minimise_risk(
     for step in range(1, training.steps + 1):
         (on_toxic, toxic_slope), (on_any, any_slope) = mean_score(positives), mean_score(unlabelled)
         clean_risk, clean_slope = on_any - prior * on_toxic, any_slope - prior * toxic_slope
-        slope = (clean_slope - prior * toxic_slope if clean_risk >= 0 else -clean_slope) + penalties
+        missed_slope = -prior * _sigmoid(-(positives @ parameters)) @ positives / len(positives)
+        slope = (missed_slope + clean_slope if clean_risk >= 0 else -clean_slope) + penalties
+        # Left to sink, the bias would drown the weaker signs in texts that were not among the examples.
+        slope[0] += training.bias_decay * (parameters[0] - _logit(prior))
         momentum += 0.1 * (slope - momentum)
         variance += 0.001 * (slope**2 - variance)
         rate = training.learning_rate * (1 - step / (training.steps + 1))

@@ -47,8 +47,8 @@ def test_odd_rows_get_a_score_and_empty_texts_the_lowest(spark, model):
 
 def test_training_copes_with_odd_rows_and_without_examples(spark):
     docs = odd_documents(spark)
-    assert train_toxicity(docs, docs.limit(0), 0.25).scores(pa.array(["any"])) == pytest.approx([0.25])
-    assert train_toxicity(docs, docs.where("doc_id IN (1, 2)"), 0.25).scores(pa.array(["any"])) < 0.25
+    for corpus, confirmed in [(docs, docs.where("doc_id IN (1, 2)")), (docs, docs.limit(0)), (docs.limit(0), docs)]:
+        assert train_toxicity(corpus, confirmed, 0.25).scores(pa.array(["any"])) == pytest.approx([0.25])
 
 
 def test_the_query_is_accurate_on_held_out_documents(spark, data_dir):
