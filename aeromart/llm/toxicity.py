@@ -44,8 +44,8 @@ class Training:
     max_unlabelled: int = 9_000
     max_features: int = 512
     min_evidence: float = 16.0
-    penalty: float = 3e-4
-    bias_decay: float = 5e-3
+    penalty: float = 1e-4
+    bias_decay: float = 1e-3
     steps: int = 400
     learning_rate: float = 0.3
 
@@ -86,8 +86,8 @@ def train_toxicity(
     table = sample.mapInArrow(partial(_matrix_rows, features=features), schema).toArrow()
     table = table.sort_by([("confirmed", "ascending"), ("doc_id", "ascending")])
     matrix = pc.list_flatten(table["values"]).to_numpy().reshape(len(table), len(features))
-    # The weaker the evidence for a feature, the more its weight costs.
-    penalties = training.penalty * (training.min_evidence / evidence) ** 2
+    # Weight costs more the weaker a feature is beside the best, so that stems win over the single words they cover.
+    penalties = training.penalty * training.min_evidence * evidence.max() / evidence**2
     weights, bias = minimise_risk(matrix[sizes[False] :], matrix[: sizes[False]], prior, penalties, training)
     return ToxicityModel(features[weights > 0], weights[weights > 0], bias)
 
