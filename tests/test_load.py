@@ -140,7 +140,8 @@ def test_what_a_crashed_load_had_not_recorded_is_written_once(warehouse, inputs,
 def test_each_batch_is_a_write_of_its_own(warehouse, inputs):
     load_star(warehouse, inputs, LoadOptions(batch_rows=4))
     assert rows(warehouse.read(STORED_FLIGHTS), "flight_id", "write_no") == list(enumerate([1, 1, 1, 1, 2, 2], 1))
-    assert len(data_files(warehouse, STORED_FLIGHTS)) == 2
+    # Spark names a file part-<task>-<id of the write>.
+    assert len({path.name.split("-", 2)[2] for path in data_files(warehouse, STORED_FLIGHTS)}) == 2
 
 
 def test_a_load_cannot_be_resumed_with_other_flights(spark, warehouse, inputs):

@@ -111,7 +111,8 @@ def test_salting_spreads_a_hot_key_and_loses_no_pair(spark, timeline):
 
 
 def test_a_key_that_is_hot_only_on_the_right_is_spread_too(spark):
-    joined = join_salted(spark.range(1).selectExpr("0 AS k"), spark.range(500).selectExpr("0 AS k", "id"), ["k"], 10)
+    left, right = frame(spark, "k int", [(0,)]), frame(spark, "k int, id int", [(0, value) for value in range(500)])
+    joined = join_salted(left, right, ["k"], rows_per_salt=10)
     assert rows(joined, "id") == [(value,) for value in range(500)]
     assert joined.select(F.spark_partition_id()).distinct().count() > 3
 
