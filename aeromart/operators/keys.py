@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from aeromart.sources.scratch import materialize
+
 DEFAULT_BLOCK_BITS = 16
 MAX_BLOCK_BITS = 22
 BLOCKS_PER_CORE = 32
@@ -22,6 +24,20 @@ def number_dimension(rows: DataFrame, order: Sequence[str], name: str, after: Co
     return rows.coalesce(1).withColumn(name, F.row_number().over(Window.orderBy(*order)) + after)
 
 
+def number_in_order(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+    """Number rows from 1 in any order, however many there are.
+
+    A sort deals them out in ranges. Each task counts off its own, and is shifted by the rows of the
+    tasks before it. Only one row per task is gathered and broadcast.
+    """
+    counters = {"_task": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
+    counted = materialize(rows.orderBy(*order).withColumns(counters))
+    tasks = counted.groupBy("_task").agg(F.count("*").alias("rows"), F.max("_serial").alias("last"))
+    shift = F.sum("rows").over(Window.orderBy("_task")) - F.col("last")
+    shifted = counted.join(F.broadcast(tasks.select("_task", shift.alias("_shift"))), "_task")
+    return shifted.withColumn(name, F.col("_serial") + F.col("_shift")).drop(*counters, "_shift")
+
+
 def number_rows(
     rows: DataFrame,
     position: str,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.operators.aggregates import place_by
+from aeromart.operators.keys import number_in_order
 from aeromart.operators.profiles import column_profile, histogram, value_counts
 from aeromart.schema import Table
 from aeromart.sources.inputs import FLIGHTS, REQUIRED_COLUMNS, read_input
@@ -20,7 +20,9 @@ DELAY_PROFILE = Table("profile_arrival_delay", {"bin": "int", "bin_start": "int"
 def airline_frequencies(flights: DataFrame) -> DataFrame:
     """The rows of each airline code as written, listed or not, most frequent first."""
     counts = value_counts(flights, "airline").withColumnRenamed("count", "flights")
-    return counts.withColumn("place", place_by("flights", "airline")).orderBy("place")
+    # Nothing bounds the spellings of a raw column: in a file with shifted fields, each row may have its own.
+    placed = number_in_order(counts, [F.desc("flights"), "airline"], "place")
+    return placed.withColumn("place", F.col("place").cast("int")).orderBy("place")
 
 
 def delay_histogram(flights: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from aeromart.movements.congestion import departure_congestion, recent_traffic
 from aeromart.movements.connections import missed_connections
 from aeromart.movements.rotations import aircraft_turnarounds, delay_propagation_chains, turnarounds
-from aeromart.operators.keys import number_rows
+from aeromart.operators.keys import number_in_order, number_rows
 from aeromart.plans.star import read_star
 from aeromart.quality.integrity import integrity_audit, orphan_flights
 from aeromart.reports.airlines import airline_delay_percentiles
@@ -73,3 +73,12 @@ def test_the_fact_is_numbered_in_one_shuffle_by_tasks_with_neighbouring_lines(se
     assert "hashpartitioning(_task" not in physical_plan(numbered)
     tasks = rows(numbered.groupBy(F.spark_partition_id()).agg(F.min("key"), F.max("key"), F.count("*")))
     assert len(tasks) == 8 and all(last - first + 1 == count for _, first, last, count in tasks)
+
+
+def test_rows_that_many_tasks_sort_are_numbered_without_gaps(session):
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    counts, order = session.range(1000).selectExpr("id", "int(id % 100 = 0) AS flights"), [F.desc("flights"), "id"]
+    numbered = number_in_order(counts, order, "place")
+    assert rows(numbered, "place", "id") == list(enumerate(sorted(range(1000), key=lambda n: (n % 100 > 0, n)), 1))
+    assert len(numbered.inputFiles()) == 8
+    assert rows(number_in_order(counts.limit(0), order, "place")) == []
