@@ -9,6 +9,7 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 KINDS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}",
     "ip": rf"(?=\d)(?<!\d\.)(?:{_OCTET}\.){{3}}{_OCTET}(?!\.\d)",
+    "iban": r"[A-Z]{2}\d{2}(?=(?: ?[A-Z\d]){11}) ?[A-Z\d]{4}(?: ?(?![A-Z]{4})[A-Z\d]{4}){1,6}(?: ?\d{1,3})?",
     "card": r"\d{4}(?:[ -]?\d{4}){3}|3[47]\d{2}[ -]?\d{6}[ -]?\d{5}",
     "ssn": r"\d{3}-\d{2}-\d{4}",
     "phone": r"(?=[\d+(])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}|\+\d{1,3}(?:[ .-]?\d){7,12}",
@@ -68,5 +69,5 @@ def value_of(mention: Column, kind: Column) -> Column:
     return (
         F.when(kind == "phone", F.right(national, F.lit(10)))
         .when(kind.isin(*DIGIT_KINDS), national)
-        .otherwise(F.lower(mention))
+        .otherwise(F.lower(F.translate(mention, " ", "")))
     )

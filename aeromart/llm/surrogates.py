@@ -1,10 +1,11 @@
 """Replacing personal data by keyed surrogates, with built-in functions only.
 
 Placeholders teach a model to write placeholders. Here each entity becomes another of its kind: an
-address keeps its shape and script, a card its network and a valid check digit, a name its script
-and gender. The same entity gets the same surrogate throughout the corpus, in the layout of each
-mention, and collision checks make sure that different entities stay different and that no surrogate
-is a real entity of the corpus. Listed given names are the exception to the latter: they trade places.
+address keeps its shape and script, a name its script and gender, a card its network and a bank
+account its country, both with valid check digits. The same entity gets the same surrogate throughout
+the corpus, in the layout of each mention, and collision checks make sure that different entities stay
+different and that no surrogate is a real entity of the corpus. Listed given names are the exception
+to the latter: they trade places.
 
 A null text stays null, and a text without mentions stays as it is and is not shuffled. Null ids and
 repeated rows pass through, and an empty table gives an empty result. The mentions lie in scratch space
@@ -124,6 +125,7 @@ def _proposal(attempt: int) -> Column:
     proposals = {
         "email": scrambled_between("", r"\.[^.]+", "x"),
         "ip": F.array_join(F.transform(F.split(F.concat("value", F.lit(".0" * extra)), r"\."), octet), "."),
+        "iban": _with_account_check(scrambled_between("....", "", "0")),
         "card": _with_check_digit(scrambled_between("..", ".", "0")),
         "ssn": F.concat(_drawn_from("1234578", F.lit(-1)), F.substring(scrambled_between(".", "", "0"), 2, 99)),
         "phone": scrambled_between("0?.", "", "0"),
@@ -153,6 +155,16 @@ def _with_check_digit(number: Column) -> Column:
     return F.concat(body, F.pmod(-total, F.lit(10)).cast("string"))
 
 
+def _with_account_check(iban: Column) -> Column:
+    """The account number with the two digits after its country set so that it passes the modulo 97 test."""
+
+    def appended(remainder: Column, character: Column) -> Column:
+        return F.concat(remainder.cast("string"), F.conv(character, 36, 10)).cast("int") % 97
+
+    rotated = F.split(F.regexp_replace(iban, "^(..)..(.*)", r"$2$1\00"), "")
+    return F.overlay(iban, F.format_string("%02d", 98 - F.aggregate(rotated, F.lit(0), appended)), 3)
+
+
 def _draw(place: Column, choices: Column) -> Column:
     return F.pmod(F.xxhash64(place, "seed"), choices).cast("int")
 
@@ -171,7 +183,9 @@ def _laid_out() -> Column:
         lambda new, old: F.when(old != F.lower(old), F.upper(new)).otherwise(new),
     )
     separated = _interleave(F.split("mention", r"\d"), F.split(new_digits, ""))
-    return F.when(F.col("kind").isin(*DIGIT_KINDS), separated).otherwise(F.concat_ws("", cased))
+    spaced = _interleave(F.split("mention", r"\S"), F.split(F.upper("surrogate"), ""))
+    kind = F.col("kind")
+    return F.when(kind.isin(*DIGIT_KINDS), separated).when(kind == "iban", spaced).otherwise(F.concat_ws("", cased))
 
 
 def _interleave(gaps: Column, fillings: Column) -> Column:

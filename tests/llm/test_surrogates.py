@@ -16,12 +16,13 @@ TEXTS = {
     "scripts": "иван@почта.рф 王小明@example.cn",
     "phone": "+1 (212) 555-0147, 212.555.0147, +44 20 7946 0958",
     "card": "4111 1111 1111 1111, 4111111111111111",
+    "account": "GB82 WEST 1234 5698 7654 32, GB82WEST12345698765432, NO93 8601 1117 947, BE68 5390 0754 7034 ONLY",
     "numbers": "192.0.2.17, 078-05-1120",
     "people": "Maria Oberg met Dr. Peter Oberg. Later Maria thanked Oberg.",
     "elsewhere": "Ms. Oberg wrote to ann.lee7@mail.example.org",
     "russian": "Ольга Смирнова",
     "greek": "Νίκος Παππάς",
-    "clean": "Version 2.0 of 1.2.3.4.5 costs 1234 on 2015-01-03. The Long Road. Maria alone.",
+    "clean": "Version 2.0 of 1.2.3.4.5 costs 1234 on 2015-01-03. The Long Road. Maria alone. RS23 2000 PLUS",
     "long": f"{LONG_TEXT} 192.0.2.17",
 }
 
@@ -40,7 +41,7 @@ def new(spark):
     return {name: text for name, (_, text) in zip(TEXTS, replaced)}
 
 
-@pytest.mark.parametrize("name", ["email", "phone", "card", "numbers"])
+@pytest.mark.parametrize("name", ["email", "phone", "card", "account", "numbers"])
 def test_values_change_but_formats_stay(new, name):
     assert shape(new[name]) == shape(TEXTS[name])
     assert all(old not in new[name] for old in TEXTS[name].split(", "))
@@ -60,6 +61,13 @@ def test_a_card_keeps_its_network_and_passes_the_luhn_test(new):
     assert sum(sum(divmod(int(digit) * (1 + place % 2), 10)) for place, digit in enumerate(plain[::-1])) % 10 == 0
 
 
+def test_a_bank_account_keeps_its_country_and_has_valid_check_digits(new):
+    accounts = new["account"].removesuffix(" ONLY").replace(" ", "").split(",")
+    assert [account[:2] for account in accounts] == ["GB", "GB", "NO", "BE"] and accounts[0] == accounts[1]
+    for account in accounts:
+        assert int("".join(str(int(character, 36)) for character in account[4:] + account[:4])) % 97 == 1
+
+
 def test_names_keep_gender_script_and_coreference(new):
     woman, family, man = re.fullmatch(r"(\w+) (\w+) met Dr\. (\w+) \2\. Later \1 thanked \2\.", new["people"]).groups()
     assert woman in set(GIVEN_NAMES["latin", "female"]) - {"Maria"}
