@@ -27,6 +27,15 @@ def prose(seed: int, words: int = 80) -> str:
     )
 
 
+def awkward_texts(count: int = 200) -> list[str]:
+    """Jumbles of what Python, Java and Arrow might split, fold or count differently, and of bits of made-up keys."""
+    spaces = [" ", " ", "  ", "\n", "\r", "\t", "\x0b", "\x0c", "\0", "\x1c", "\x85", "\xa0", " ", "﻿"]
+    letters = ["a", "b", "B", "é", "É", "İ", "ſ", "K", "😀", "￿", "\U0010ffff"]
+    marks = ["<|endoftext|>", "'s", "toKen=", "paſſword:", "api_key':'", "AKIA", "ABCDEFGH12345678", "0123abcd"]
+    rng = random.Random(5)
+    return ["".join(rng.choices(spaces + letters + marks, k=rng.choice([1, 2, 3, 9, 40, 300]))) for _ in range(count)]
+
+
 def words_of(text: str | None) -> list[str]:
     """The runs of anything but ASCII white space."""
     return re.findall(r"[^\x20\x09-\x0D]+", text or "")

@@ -18,7 +18,7 @@ from aeromart.llm.jaccard import (
 )
 from aeromart.llm.queries import shingle_components
 from aeromart.llm.shingles import count_private_shingles, shingle_sets
-from tests.llm.support import documents, odd_documents, prose, words_of
+from tests.llm.support import awkward_texts, documents, odd_documents, prose, words_of
 from tests.support import assert_matches_sql, frame, rows
 
 
@@ -126,3 +126,11 @@ def test_an_empty_table_gives_no_rows(spark):
 
 def test_the_query_matches_its_sql(spark, data_dir):
     assert_matches_sql(shingle_components(spark, data_dir).toArrow(), shingle_components, data_dir)
+
+
+def test_only_ascii_spaces_split_words_and_only_ascii_letters_fold(spark):
+    texts = [variant for text in awkward_texts(80) for variant in (text, text.lower(), f"{text} more")]
+    join = JaccardJoin(width=3, threshold=0.9)
+    sets, links = links_by_brute_force(texts, join)
+    expected = list(zip(range(len(texts)), map(len, sets), smallest_reachable(len(texts), links)))
+    assert rows(near_duplicate_groups(documents(spark, texts), join).drop("component_size")) == expected

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 from aeromart.llm.packing import assemble_sequences, cut_pieces, pack_pieces, plan_slots
 from aeromart.llm.queries import packed_pieces, read_table
 from aeromart.llm.tokens import TextEncoder
-from tests.llm.support import ODD_ROWS, documents, odd_documents
+from tests.llm.support import ODD_ROWS, awkward_texts, documents, odd_documents
 from tests.support import frame, rows
 
 FRAGMENTS = st.sampled_from([" ", "  ", "\n", "\r\n", "\xa0", "\x1c", "\x85", "　", "'s", "'", "a", "12", "é", "!"])
@@ -44,6 +44,11 @@ def test_ids_equal_those_of_the_tokenizers_library(encoder, tokenizer, text):
     assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_awkward_texts_get_the_ids_of_the_tokenizers_library(encoder, tokenizer):
+    for text in awkward_texts():
+        assert encoder.encode(text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_other_kinds_of_tokenizer_work_too(spark):
     path, text = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), "Some  Words"
     expected = Tokenizer.from_file(path).encode(text, add_special_tokens=False).ids
