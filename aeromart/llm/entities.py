@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from aeromart.llm.frames import sorted_position
+
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
 # Where several kinds match at one place, the first wins.
@@ -31,25 +33,41 @@ ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 # Forms of address in English, German, French, Spanish and Russian.
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra)\.?|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
+# Words that stand before a family name in German, Dutch and the Romance languages.
+_PARTICLE = "von|van|der|den|de|del|du|da|di|la|le"
 
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _NAME = r"\p{Lu}\p{Ll}{1,40}+(?:\p{Lu}\p{Ll}{1,40}+)?"
+_NAME_PART = rf"(?:(?:\p{{Lu}}\.|{_PARTICLE}) ){{0,3}}(?:[OdD]['’])?{_NAME}"
 _FULL_NAME = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:(?:{_TITLE}) ){{1,3}}|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME}{_END}))"
-    rf"({_NAME}(?:[ -]{_NAME}){{0,2}}){_END}"
+    rf"(?=\p{{Lu}}){_START}(?:(?:(?:{_TITLE}) ){{1,3}}|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME_PART}{_END}))"
+    rf"({_NAME_PART}(?:[ -]{_NAME_PART}){{0,2}}){_END}"
 )
 
+# All that may be a mention: a value of one of the kinds, or a capitalised word.
+CANDIDATE = f"{_START}(?:{'|'.join(KINDS.values())}|{_NAME}){_END}"
+
+
+def candidates(text: Column) -> Column:
+    """The text's matches of ``CANDIDATE``, in order."""
+    return F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
+
 
-def mention_pattern(text: Column) -> Column:
-    """A regular expression for the mentions in this text.
+def name_words(text: Column) -> Column:
+    """The distinct capitalised words of the text's names, in ascending order.
 
-    A name is capitalised words after a title, or from a listed given name on. Each of its words is a
-    mention wherever else the text has it, so a later bare surname still refers to the same person.
+    A name follows a title or starts with a listed given name, and runs on across initials and particles.
     """
     full_names = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_FULL_NAME), 1))
-    name_words = F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME), 0))
-    alternatives = F.concat_ws("|", F.lit("|".join(KINDS.values())), name_words)
-    return F.concat(F.lit(f"{_START}(?:"), alternatives, F.lit(f"){_END}"))
+    return F.sort_array(F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME), 0)))
+
+
+def is_mention(candidate: Column, names: str) -> Column:
+    """Whether a candidate is personal data, given the column with the :func:`name_words` of its text.
+
+    Those count wherever the text has them, so a later bare surname still refers to the same person.
+    """
+    return ~candidate.rlike(f"^{_NAME}$") | F.isnotnull(sorted_position(names, candidate))
 
 
 def kind_of(mention: Column) -> Column:

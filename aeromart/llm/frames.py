@@ -23,6 +23,20 @@ def row_identity() -> Column:
     return F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def sorted_position(values: str, wanted: Column) -> Column:
+    """Where the ascending array in column ``values`` has a value, from 0, or null if nowhere.
+
+    It bisects, whereas Spark's own lookups in arrays and maps go through every element.
+    """
+
+    def narrowed(low: Column, bit: Column) -> Column:
+        middle = low + F.call_function("shiftleft", F.lit(1), bit)
+        return F.when(F.get(values, middle) <= wanted, middle).otherwise(low)
+
+    bits = F.sequence(F.log2(F.array_size(values) + 1).cast("int"), F.lit(0))
+    return F.aggregate(bits, F.lit(0), narrowed, lambda low: F.when(F.get(values, low) == wanted, low))
+
+
 def lookup(rows: DataFrame) -> DataFrame:
     """Store an aggregate that is about to be joined back to the rows it came from.
 

@@ -19,8 +19,18 @@ from itertools import count
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from aeromart.llm.entities import DIGIT_KINDS, GIVEN_NAMES, is_given_name, kind_of, mention_pattern, value_of
-from aeromart.llm.frames import left_join_sparse, row_identity
+from aeromart.llm.entities import (
+    CANDIDATE,
+    DIGIT_KINDS,
+    GIVEN_NAMES,
+    candidates,
+    is_given_name,
+    is_mention,
+    kind_of,
+    name_words,
+    value_of,
+)
+from aeromart.llm.frames import left_join_sparse, row_identity, sorted_position
 from aeromart.operators.frames import union_all
 from aeromart.sources.scratch import materialize
 
@@ -59,22 +69,31 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    mention, matches = F.col("mention"), F.regexp_extract_all("text", mention_pattern(F.col("text")), 0)
-    found = docs.select(row_identity().alias("identity"), F.posexplode(matches).alias("place", "mention")).distinct()
-    typed = found.withColumn("kind", kind_of(mention))
-    mentions = materialize(typed.withColumn("value", value_of(mention, F.col("kind"))))
+    mentions = materialize(find_mentions(docs))
     written = mentions.join(assign_surrogates(mentions, key), ["kind", "value"]).withColumn("written", _laid_out())
-    in_order = F.sort_array(F.collect_list(F.struct("place", "written")))["written"]
-    replacements = materialize(written.groupBy("identity").agg(in_order.alias("replacements")))
+    in_order = written.groupBy("identity").agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("all"))
+    replacements = materialize(in_order.select("identity", F.col("all.place").alias("places"), "all.written"))
+
+    def replaced(candidate: Column, place: Column) -> Column:
+        return F.coalesce(F.get("written", sorted_position("places", place)), candidate)
 
     packed = docs.select(F.struct("*").alias("row"), row_identity().alias("identity"))
-    text, surrogates = F.col("row.text"), F.col("replacements")
-    gaps, n_mentions = F.split(text, mention_pattern(text)), F.coalesce(F.array_size(surrogates), F.lit(0))
-    rewritten = F.when(surrogates.isNull(), text).otherwise(_interleave(gaps, surrogates))
-    row = F.col("row").withField("text", rewritten).withField("n_mentions", n_mentions)
+    text, n_mentions = F.col("row.text"), F.coalesce(F.array_size("places"), F.lit(0))
+    rewritten = _interleave(F.split(text, CANDIDATE), F.transform(candidates(text), replaced))
+    row = F.col("row").withField("text", F.when(n_mentions > 0, rewritten).otherwise(text))
+    row = row.withField("n_mentions", n_mentions)
     return left_join_sparse(packed, replacements, "identity").select(row.alias("row")).select("row.*")
 
 
+def find_mentions(docs: DataFrame) -> DataFrame:
+    """Per ``identity`` of a row, each ``mention`` with its ``kind``, ``value`` and ``place`` among the candidates."""
+    text, mention = F.col("text"), F.col("mention")
+    named = docs.select(row_identity().alias("identity"), text, name_words(text).alias("names"))
+    personal = F.transform(candidates(text), lambda candidate: F.when(is_mention(candidate, "names"), candidate))
+    found = named.select("identity", F.posexplode(personal).alias("place", "mention")).where(mention.isNotNull())
+    return found.distinct().withColumn("kind", kind_of(mention)).withColumn("value", value_of(mention, F.col("kind")))
+
+
 def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """One ``surrogate`` for each distinct ``kind`` and ``value``, no two of a kind alike.
 

@@ -1,7 +1,7 @@
 from pyspark.sql import functions as F
 
 from aeromart.llm import frames
-from aeromart.llm.frames import flag_possible_matches, left_join_sparse, sample_documents, with_rank
+from aeromart.llm.frames import flag_possible_matches, left_join_sparse, sample_documents, sorted_position, with_rank
 from tests.support import rows
 
 
@@ -13,6 +13,13 @@ def test_a_hot_group_is_ranked_without_gaps_by_many_tasks(spark):
     assert max(count for _, count in rows(ranked.groupBy(F.spark_partition_id()).count())) < 300
 
 
+def test_bisection_finds_every_value_in_arrays_of_any_length(spark):
+    evens = spark.range(35).selectExpr("id", "slice(sequence(0, 70, 2), 1, int(id)) AS evens")
+    probes = evens.withColumn("wanted", F.explode(F.sequence(F.lit(-1), F.lit(70))))
+    found = probes.select("id", "wanted", sorted_position("evens", F.col("wanted")).alias("position")).dropna()
+    assert rows(found) == [(length, 2 * place, place) for length in range(35) for place in range(length)]
+
+
 def test_a_full_bitmap_costs_work_but_no_match(spark, monkeypatch):
     everything, notes = spark.range(2000), spark.range(0, 2000, 4).withColumn("note", F.col("id") + 1)
     assert 500 <= flag_possible_matches(everything, notes, "id").where("possible").count() < 510

@@ -1,13 +1,14 @@
 """All people, addresses, numbers and keys here are made up for the tests."""
 
 import re
+from itertools import product
 
 import pytest
 
 from aeromart.llm import surrogates
 from aeromart.llm.entities import GIVEN_NAMES
 from aeromart.llm.queries import pseudonymised_documents, read_table
-from aeromart.llm.surrogates import assign_surrogates, replace_personal_data
+from aeromart.llm.surrogates import assign_surrogates, find_mentions, replace_personal_data
 from tests.llm.support import LONG_TEXT, documents, odd_documents
 from tests.support import frame, physical_plan, rows
 
@@ -20,6 +21,7 @@ TEXTS = {
     "numbers": "192.0.2.17, 078-05-1120",
     "people": "Maria Oberg met Dr. Peter Oberg. Later Maria thanked Oberg.",
     "elsewhere": "Ms. Oberg wrote to ann.lee7@mail.example.org",
+    "parts": "John F. Oberg saw Dr. O'Tarran and Anna van der Molk in Lisbon. Molk left. Then Tarran did.",
     "russian": "Ольга Смирнова",
     "greek": "Νίκος Παππάς",
     "clean": "Version 2.0 of 1.2.3.4.5 costs 1234 on 2015-01-03. The Long Road. Maria alone. RS23 2000 PLUS",
@@ -78,6 +80,19 @@ def test_names_keep_gender_script_and_coreference(new):
     assert re.fullmatch(r"(?!иван)[а-я]{4}@[а-я]{5}\.рф (?!王小明)[一-鿿]{3}@[a-z]{7}\.cn", new["scripts"])
 
 
+def test_a_name_runs_on_across_initials_and_particles(new):
+    sentence = r"(\w+) F\. (\w+) saw Dr\. O'(\w+) and (\w+) van der (\w+) in Lisbon\. \5 left\. Then \3 did\."
+    surrogate_names, names = (re.fullmatch(sentence, texts["parts"]).groups() for texts in (new, TEXTS))
+    assert all(surrogate != name for surrogate, name in zip(surrogate_names, names))
+    assert new["elsewhere"].startswith(f"Ms. {surrogate_names[1]} ")
+
+
+def test_every_name_of_a_long_directory_is_found(spark):
+    names = ["Z" + "".join(letters) for letters in product("bdkmtaeiou", repeat=5)]
+    directory = documents(spark, [" ".join(f"Dr. {name}, Room 1." for name in names)])
+    assert rows(find_mentions(directory), "place", "mention") == [(3 * n + 1, name) for n, name in enumerate(names)]
+
+
 def test_other_text_is_left_alone(new):
     assert new["clean"] == TEXTS["clean"]
 
