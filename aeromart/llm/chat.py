@@ -3,14 +3,14 @@
 Prefix sums of the turns' tokens choose spans of whole turns. Every window starts with the opening
 system turn, if there is one, and repeats a little history. Only assistant texts that are new in a
 window are under its loss mask, so each is learned once. Texts are shuffled once. Only a long
-conversation is first ranked, in blocks of turn numbers, and cut into segments that are formatted
-independently, so that no task holds all of it.
-
-Turns are ordered by ``turn``, null last, then by role and text; repeated rows are separate turns. A
-null role or text counts as empty, and rows with a null ``conv_id`` are one conversation. Nothing is
-cut or dropped: a turn that cannot fit gets a window of its own, marked ``over_budget``, and a
-system turn that fills the budget alone is not repeated. Other columns are ignored, and an empty
-table gives an empty result.
+conversation is first ranked, by a sort in ranges, and cut into segments that are formatted
+independently, so that no task holds all of it, even if all its turns are alike.
+
+Turns are ordered by ``turn``, null last, and ties by role and by the text's beginning, length and hash.
+Repeated rows are separate turns. A null role or text counts as empty, and rows with a null ``conv_id``
+are one conversation. Nothing is cut or dropped: a turn that cannot fit gets a window of its own, marked
+``over_budget``, and a system turn that fills the budget alone is not repeated. Other columns are
+ignored, and an empty table gives an empty result.
 """
 
 import hashlib
@@ -23,17 +23,20 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from aeromart.llm.batches import text_slices
 from aeromart.llm.chat_template import END_OF_TURN, escape, header, read_turns, unescape
-from aeromart.llm.frames import flag_possible_matches, text_or_empty, with_rank
+from aeromart.llm.frames import flag_possible_matches, lookup, text_or_empty
 from aeromart.llm.tokens import TextEncoder
+from aeromart.operators.keys import number_in_order
 from aeromart.sources.scratch import materialize
 
 ROWS_PER_BATCH = 256
+# A sort samples its keys to choose its ranges, so they hold no more of a text than this.
+SORT_KEY_CHARS = 64
 
 WINDOWS = pa.schema({
     "conv_id": pa.int64(),
@@ -94,8 +97,7 @@ def format_conversations(turns: DataFrame, encoder: TextEncoder, budget: Budget
     )
     long = materialize(rows.groupBy("conv_id").count().where(F.col("count") > budget.segment_turns))
     flagged = flag_possible_matches(rows, long, "conv_id")
-    block = F.struct(F.isnull("turn"), F.expr(f"CAST(turn AS BIGINT) DIV {budget.segment_turns}"))
-    ranked = with_rank(flagged.where("possible"), F.col("conv_id"), block, ["turn", "role", "text"])
+    ranked = rank_turns(flagged.where("possible"))
     # The last turn in whose window this one may have to be repeated.
     reach = f"IF(rank = 0 AND role = 'system', group_rows - 1, least(rank + {budget.history_turns}, group_rows - 1))"
     segments = F.expr(f"sequence(rank DIV {budget.segment_turns}, {reach} DIV {budget.segment_turns})")
@@ -106,11 +108,21 @@ def format_conversations(turns: DataFrame, encoder: TextEncoder, budget: Budget
         groups = groupby(_records(batches), itemgetter("conv_id", "segment"))
         return _batches((window for key, own in groups for window in _windows(*key, own, encoder, budget)), WINDOWS)
 
-    order = "conv_id", "segment", "rank", F.asc_nulls_last("turn"), "role", "text"
+    order = "conv_id", "segment", "rank", *_turn_order()
     ordered = dealt.repartition("conv_id", "segment").sortWithinPartitions(*order).drop("turn", "possible")
     return ordered.mapInArrow(format_segments, from_arrow_schema(WINDOWS))
 
 
+def rank_turns(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``rank`` from 0 in its conversation, and the conversation's ``group_rows``."""
+    # A range may end between equal rows of different input partitions, which a repeated task gives again.
+    marked = turns.withColumns({"origin": F.spark_partition_id(), "conversation": F.struct("conv_id")})
+    placed = number_in_order(marked, ["conv_id", *_turn_order(), "origin"], "place")
+    extents = placed.groupBy("conversation").agg(F.min("place").alias("first"), F.count("*").alias("group_rows"))
+    rank = (F.col("place") - F.col("first")).alias("rank")
+    return placed.join(lookup(extents), "conversation").select(*turns.columns, rank, "group_rows")
+
+
 def read_back(windows: DataFrame) -> DataFrame:
     """The ``DIGESTS`` of each conversation, taken from its formatted text alone, to audit what a trainer will see.
 
@@ -148,6 +160,11 @@ def choose_spans(tokens: Sequence[int], start: int, room: int, budget: Budget) -
         start = end
 
 
+def _turn_order() -> list[Column]:
+    text = [F.substring("text", 1, SORT_KEY_CHARS), F.octet_length("text"), F.xxhash64("text")]
+    return [F.asc_nulls_last("turn"), F.col("role"), *text]
+
+
 def _windows(conv_id: int, segment: int, rows: Iterable[dict], encoder: TextEncoder, budget: Budget) -> Iterator[dict]:
     """The windows of one segment's turns, which have no ``rank`` or ``group_rows`` if they are all there are."""
     turns = []

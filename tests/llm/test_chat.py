@@ -6,8 +6,9 @@ from itertools import compress, groupby
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from aeromart.llm.chat import Budget, choose_spans, format_conversations, read_back
+from aeromart.llm.chat import Budget, choose_spans, format_conversations, rank_turns, read_back
 from aeromart.llm.chat_template import END_OF_TURN, escape, header, read_turns
 from aeromart.llm.queries import read_table
 from tests.llm.support import LONG_TEXT, prose, with_clashing_columns
@@ -77,6 +78,16 @@ def test_odd_turns_are_read_back_whole(spark, encoder, segment_turns):
     assert rows(read_back(format_conversations(turns.limit(0), encoder))) == []
 
 
+def test_a_conversation_of_equal_turns_is_ranked_by_many_tasks(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    columns = "IF(id < 10, 1, NULL) AS conv_id", "0 AS turn", "'user' AS role", "'hello' AS text"
+    ranked = rank_turns(session.range(4000, numPartitions=40).selectExpr(*columns))
+    expected = [(1, rank, 10) for rank in range(10)] + [(None, rank, 3990) for rank in range(3990)]
+    assert rows(ranked, "conv_id", "rank", "group_rows") == expected
+    assert max(count for _, count in rows(ranked.groupBy(F.spark_partition_id()).count())) < 1000
+
+
 def test_all_conversations_survive_the_round_trip(spark, data_dir, encoder):
     turns = read_table(spark, data_dir, "conversations")
     digests = rows(read_back(format_conversations(turns, encoder, Budget(tokens=1024))))
