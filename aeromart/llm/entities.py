@@ -1,5 +1,7 @@
 """What counts as personal data, and the value by which two mentions are the same entity. All are column expressions."""
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,8 +20,10 @@ KINDS = {
 }
 DIGIT_KINDS = ("card", "ssn", "phone")
 
+GivenNames = Mapping[tuple[str, str], Sequence[str]]
+
 # Common given names by script and gender.
-GIVEN_NAMES = {
+GIVEN_NAMES: GivenNames = {
     ("latin", "female"): """Alice Anna Camille Carmen Claire Elena Elizabeth Emma Hannah Isabel Jane Jennifer Julia
         Laura Linda Lucía Maria Marie Mary Olivia Sabine Sarah Sophie Susan""".split(),
     ("latin", "male"): """Andreas Antonio Carlos Daniel David François Hans Jacques James Javier John José Juan
@@ -29,7 +33,6 @@ GIVEN_NAMES = {
     ("greek", "female"): "Αικατερίνη Βασιλική Ειρήνη Ελένη Μαρία Σοφία".split(),
     ("greek", "male"): "Βασίλης Γιάννης Γιώργος Δημήτρης Κώστας Νίκος".split(),
 }
-ALL_GIVEN_NAMES = [name for names in GIVEN_NAMES.values() for name in names]
 
 # Forms of address in English, German, French, Spanish and Russian.
 _TITLE = r"(?:Mr|Mrs|Ms|Dr|Prof|Mme|Mlle|Sr|Sra)\.?|Miss|Herr|Frau|Monsieur|Madame|Señor|Señora|Господин|Госпожа"
@@ -39,10 +42,6 @@ _PARTICLE = "von|van|der|den|de|del|du|da|di|la|le"
 _START, _END = r"(?<![\p{L}\p{N}_])", r"(?![\p{L}\p{N}_])"
 _NAME = r"\p{Lu}\p{Ll}{1,40}+(?:\p{Lu}\p{Ll}{1,40}+)?"
 _NAME_PART = rf"(?:(?:\p{{Lu}}\.|{_PARTICLE}) ){{0,3}}(?:[OdD]['’])?{_NAME}"
-_FULL_NAME = (
-    rf"(?=\p{{Lu}}){_START}(?:(?:(?:{_TITLE}) ){{1,3}}|(?=(?:{'|'.join(ALL_GIVEN_NAMES)}) {_NAME_PART}{_END}))"
-    rf"({_NAME_PART}(?:[ -]{_NAME_PART}){{0,2}}){_END}"
-)
 
 # All that may be a mention: a value of one of the kinds, or a capitalised word.
 CANDIDATE = f"{_START}(?:{'|'.join(KINDS.values())}|{_NAME}){_END}"
@@ -53,12 +52,14 @@ def candidates(text: Column) -> Column:
     return F.regexp_extract_all(text, F.lit(CANDIDATE), 0)
 
 
-def name_words(text: Column) -> Column:
+def name_words(text: Column, given_names: GivenNames) -> Column:
     """The distinct capitalised words of the text's names, in ascending order.
 
     A name follows a title or starts with a listed given name, and runs on across initials and particles.
     """
-    full_names = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(_FULL_NAME), 1))
+    opening = f"(?:(?:{_TITLE}) ){{1,3}}|(?={_any_of(given_names)} {_NAME_PART}{_END})"
+    full_name = rf"(?=\p{{Lu}}){_START}(?:{opening})({_NAME_PART}(?:[ -]{_NAME_PART}){{0,2}}){_END}"
+    full_names = F.concat_ws(" ", F.regexp_extract_all(text, F.lit(full_name), 1))
     return F.sort_array(F.array_distinct(F.regexp_extract_all(full_names, F.lit(_NAME), 0)))
 
 
@@ -70,15 +71,15 @@ def is_mention(candidate: Column, names: str) -> Column:
     return ~candidate.rlike(f"^{_NAME}$") | F.isnotnull(sorted_position(names, candidate))
 
 
-def kind_of(mention: Column) -> Column:
+def kind_of(mention: Column, given_names: GivenNames) -> Column:
     """One of the ``KINDS``, ``given_name`` for a listed one, or ``name`` for any other word of a name."""
     patterned = [F.when(mention.rlike(f"^(?:{pattern})$"), kind) for kind, pattern in KINDS.items()]
-    return F.coalesce(*patterned, F.when(is_given_name(mention), "given_name"), F.lit("name"))
+    return F.coalesce(*patterned, F.when(is_given_name(mention, given_names), "given_name"), F.lit("name"))
 
 
-def is_given_name(word: Column) -> Column:
-    """Whether a word, in any case, is one of the ``GIVEN_NAMES``."""
-    return word.rlike(f"(?iu)^(?:{'|'.join(ALL_GIVEN_NAMES)})$")
+def is_given_name(word: Column, given_names: GivenNames) -> Column:
+    """Whether a word, in any case, is a listed given name."""
+    return word.rlike(f"(?iu)^{_any_of(given_names)}$")
 
 
 def value_of(mention: Column, kind: Column) -> Column:
@@ -89,3 +90,7 @@ def value_of(mention: Column, kind: Column) -> Column:
         .when(kind.isin(*DIGIT_KINDS), national)
         .otherwise(F.lower(F.translate(mention, " ", "")))
     )
+
+
+def _any_of(given_names: GivenNames) -> str:
+    return f"(?:{'|'.join(name for names in given_names.values() for name in names)})"

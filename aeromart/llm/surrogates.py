@@ -23,6 +23,7 @@ from aeromart.llm.entities import (
     CANDIDATE,
     DIGIT_KINDS,
     GIVEN_NAMES,
+    GivenNames,
     candidates,
     is_given_name,
     is_mention,
@@ -62,15 +63,18 @@ LETTER_RANGES = {
 GENDERED_ENDING = "(?<=..)(?:[oe]va?|sk[ai]|dóttir|son|a|o|[ое]ва?|ина?|ская|ский|а|[οόηήαά]ς|ου|[αάηή])$"
 
 
-def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
+def replace_personal_data(docs: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """The documents with surrogates in their ``text``, and ``n_mentions``, which replaces a column of that name.
 
     With the same ``key`` and corpus, the result is the same. Without the key, surrogates cannot be traced back.
+    ``given_names`` lists, per script and gender, the names that mark a person and stand in for each other.
     """
     if not key:
         raise ValueError("surrogates need a secret key")
-    mentions = materialize(find_mentions(docs))
-    written = mentions.join(assign_surrogates(mentions, key), ["kind", "value"]).withColumn("written", _laid_out())
+    _check_given_names(given_names)
+    mentions = materialize(find_mentions(docs, given_names))
+    surrogates = assign_surrogates(mentions, key, given_names)
+    written = mentions.join(surrogates, ["kind", "value"]).withColumn("written", _laid_out())
     in_order = written.groupBy("identity").agg(F.sort_array(F.collect_list(F.struct("place", "written"))).alias("all"))
     replacements = materialize(in_order.select("identity", F.col("all.place").alias("places"), "all.written"))
 
@@ -85,16 +89,17 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     return left_join_sparse(packed, replacements, "identity").select(row.alias("row")).select("row.*")
 
 
-def find_mentions(docs: DataFrame) -> DataFrame:
+def find_mentions(docs: DataFrame, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """Per ``identity`` of a row, each ``mention`` with its ``kind``, ``value`` and ``place`` among the candidates."""
     text, mention = F.col("text"), F.col("mention")
-    named = docs.select(row_identity().alias("identity"), text, name_words(text).alias("names"))
+    named = docs.select(row_identity().alias("identity"), text, name_words(text, given_names).alias("names"))
     personal = F.transform(candidates(text), lambda candidate: F.when(is_mention(candidate, "names"), candidate))
     found = named.select("identity", F.posexplode(personal).alias("place", "mention")).where(mention.isNotNull())
-    return found.distinct().withColumn("kind", kind_of(mention)).withColumn("value", value_of(mention, F.col("kind")))
+    typed = found.distinct().withColumn("kind", kind_of(mention, given_names))
+    return typed.withColumn("value", value_of(mention, F.col("kind")))
 
 
-def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
+def assign_surrogates(mentions: DataFrame, key: str, given_names: GivenNames = GIVEN_NAMES) -> DataFrame:
     """One ``surrogate`` for each distinct ``kind`` and ``value``, no two of a kind alike.
 
     Every entity proposes one. A proposal fails if it is real or taken, and of equal proposals that of
@@ -102,7 +107,7 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
     """
     secret = F.lit(hashlib.sha256(key.encode()).hexdigest())
     entities = mentions.select("kind", "value").distinct()
-    assigned = [entities.where("kind = 'given_name'").withColumn("surrogate", _traded_given_name(key))]
+    assigned = [entities.where("kind = 'given_name'").withColumn("surrogate", _traded_given_name(key, given_names))]
     pending = entities.where("kind != 'given_name'")
     taken = [pending.withColumnRenamed("value", "surrogate")]
     for attempt in count():
@@ -110,7 +115,7 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
         seeded = pending.withColumn("seed", F.sha2(F.concat(secret, inner), 256))
         proposals = seeded.select("kind", "value", _proposal(attempt).alias("surrogate"))
         claims = proposals.unionByName(union_all(taken), allowMissingColumns=True).groupBy("kind", "surrogate")
-        is_free = F.bool_and(F.isnotnull("value") & ~is_given_name(F.col("surrogate")))
+        is_free = F.bool_and(F.isnotnull("value") & ~is_given_name(F.col("surrogate"), given_names))
         winners = materialize(claims.agg(F.when(is_free, F.min("value")).alias("value")).dropna())
         assigned.append(winners)
         taken.append(winners.drop("value"))
@@ -119,10 +124,18 @@ def assign_surrogates(mentions: DataFrame, key: str) -> DataFrame:
             return union_all(assigned)
 
 
-def _traded_given_name(key: str) -> Column:
+def _check_given_names(given_names: GivenNames) -> None:
+    """A name that is alone in its list would stay as it is, and one in two lists would share its surrogate."""
+    listed = [name.lower() for names in given_names.values() for name in names]
+    shortest = min(map(len, given_names.values()), default=0)
+    if shortest < 2 or len(set(listed)) < len(listed) or not all(map(str.isalpha, listed)):
+        raise ValueError("given names must be distinct words of letters, at least two to a list")
+
+
+def _traded_given_name(key: str, given_names: GivenNames) -> Column:
     """The next name of the same script and gender, in an order that depends on the key."""
     pairs = []
-    for names in GIVEN_NAMES.values():
+    for names in given_names.values():
         ring = sorted(map(str.lower, names), key=lambda name: hmac.digest(key.encode(), name.encode(), "sha256"))
         pairs += [f"{name}:{following}" for name, following in zip(ring, ring[1:] + ring[:1])]
     return F.element_at(F.str_to_map(F.lit(",".join(pairs))), F.col("value"))

@@ -93,6 +93,18 @@ def test_every_name_of_a_long_directory_is_found(spark):
     assert rows(find_mentions(directory), "place", "mention") == [(3 * n + 1, name) for n, name in enumerate(names)]
 
 
+def test_a_caller_can_list_its_own_given_names(spark):
+    listed = {("latin", "female"): ["Sigrún", "Helga"], ("latin", "male"): ["Einar", "Björn"]}
+    [(text,)] = rows(replace_personal_data(documents(spark, ["Helga Valdóttir, Einar Valson"]), "key", listed), "text")
+    assert re.fullmatch(r"Sigrún (?!Val)\w{3}dóttir, Björn (?!Val)\w{3}son", text)
+
+
+@pytest.mark.parametrize("names", [["Helga"], ["Helga", "HELGA"], ["Helga", ".*"]])
+def test_given_names_that_cannot_trade_places_are_refused(spark, names):
+    with pytest.raises(ValueError, match="given names"):
+        replace_personal_data(documents(spark, []), "key", {("latin", "female"): names})
+
+
 def test_other_text_is_left_alone(new):
     assert new["clean"] == TEXTS["clean"]
 
