@@ -1,4 +1,9 @@
-"""Sparse linear systems, stated as a DataFrame and solved by restarted GMRES (Saad and Schultz, 1986)."""
+"""Sparse linear systems, stated as a DataFrame and solved by restarted GMRES (Saad and Schultz, 1986).
+
+A pass over the matrix is a Spark job, which costs far more than its arithmetic. So the residual is cut
+into parts, and every pass follows them all (Grigori, Moufawad and Nataf, "Enlarged Krylov subspace
+conjugate gradient methods for reducing communication", 2016).
+"""
 
 from collections.abc import Callable
 
@@ -11,15 +16,17 @@ from aeromart.operators.keys import number_dimension
 from aeromart.sources.scratch import materialize
 
 TOLERANCE = 1e-13
-STEPS_PER_CYCLE = 80
+DIRECTIONS_PER_STEP = 16
+STEPS_PER_CYCLE = 50
 MAX_CYCLES = 20
+NEGLIGIBLE_LENGTH = 1e-12
 
 
 def solve(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The ``value`` of each ``unknown`` in a system that has one ``equation`` named after each of them.
 
     ``terms`` has a ``coefficient`` and a part of the equation's ``target``; rows for the same equation
-    and unknown add up. As in MLlib, the matrix stays distributed, and each step sends out one vector
+    and unknown add up. As in MLlib, the matrix stays distributed, and each step sends out a few vectors
     of model parameters, such as one per airport. The same method runs at every size until the measured
     residual is within ``tolerance`` of the largest target and value, or raises ``ConvergenceError``.
     """
@@ -38,9 +45,11 @@ def solve(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     def per_row(expression: str) -> np.ndarray:
         return rows.selectExpr("row", f"{expression} AS result").toArrow().sort_by("row")["result"].to_numpy()
 
-    def multiply(vector: np.ndarray) -> np.ndarray:
-        product = f"entry.factor * {_constant(vector)}[entry.index]"
-        return per_row(f"aggregate(entries, 0D, (total, entry) -> total + {product})")
+    def multiply(vectors: np.ndarray) -> np.ndarray:
+        product = f"entry.factor * {_constant(vectors.ravel())}[start + entry.index]"
+        total = f"aggregate(entries, 0D, (total, entry) -> total + {product})"
+        starts = f"sequence(0, {vectors.size - 1}, {vectors.shape[1]})"
+        return np.column_stack(per_row(f"transform({starts}, start -> {total})"))
 
     residual = target = per_row("target")
     values = np.zeros(len(target))
@@ -49,23 +58,35 @@ def solve(terms: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
         if np.abs(residual).max(initial=0) <= allowed:
             return unknowns.selectExpr("unknown", f"{_constant(values)}[index] AS value")
         values = values + _correction(multiply, residual, allowed)
-        residual = target - multiply(values)
+        residual = target - multiply(values[None])[0]
     raise ConvergenceError(f"the residual of {len(values)} unknowns is still {np.abs(residual).max():.1e}")
 
 
 def _correction(multiply: Callable[[np.ndarray], np.ndarray], residual: np.ndarray, allowed: float) -> np.ndarray:
-    """The combination of the residual and its images under the matrix that leaves the least of it."""
-    basis, images, direction = [], [], residual
-    for _ in range(min(STEPS_PER_CYCLE, len(residual))):
-        basis.append(direction / np.linalg.norm(direction))
-        images.append(direction := multiply(basis[-1]))
-        weights = np.linalg.lstsq(np.transpose(images), residual)[0]
-        # The second projection removes what rounding left of the first.
-        for _ in range(2):
-            direction = direction - (basis @ direction) @ basis
-        if np.abs(residual - weights @ images).max() <= allowed or not direction.any():
+    """The combination of the residual's parts and their images under the matrix that leaves the least of it."""
+    part = np.arange(len(residual)) * DIRECTIONS_PER_STEP // len(residual)
+    directions = residual * (part == np.arange(DIRECTIONS_PER_STEP)[:, None])
+    basis = images = span = np.empty((0, len(residual)))
+    for _ in range(STEPS_PER_CYCLE):
+        if not len(new := _beyond(basis, directions)):
+            break
+        directions = multiply(new)
+        basis, images = np.vstack([basis, new]), np.vstack([images, directions])
+        span = np.vstack([span, _beyond(span, directions)])
+        if np.abs(residual - span @ residual @ span).max() <= allowed:
             break
-    return weights @ basis
+    return np.linalg.lstsq(images.T, residual)[0] @ basis
+
+
+def _beyond(basis: np.ndarray, vectors: np.ndarray) -> np.ndarray:
+    """Orthonormal rows for what the vectors add to an orthonormal basis."""
+    lengths = np.linalg.norm(vectors, axis=1)
+    vectors = vectors[lengths > 0] / lengths[lengths > 0, None]
+    # The second projection removes what rounding left of the first.
+    for _ in range(2):
+        _, lengths, axes = np.linalg.svd(vectors - vectors @ basis.T @ basis, full_matrices=False)
+        vectors = axes[lengths > NEGLIGIBLE_LENGTH]
+    return vectors
 
 
 def _constant(values: np.ndarray) -> str:

@@ -146,3 +146,17 @@ def test_page_rank_is_equally_accurate_at_any_size(spark, size):
         scores = 1 + np.bincount(targets, scores[sources] * shares)
     found = page_rank(frame(spark, EDGES, [(source, target, 1) for source, target in zip(sources, targets)]))
     assert [score for _, score in rows(found)] == pytest.approx(scores / scores.sum(), rel=1e-9)
+
+
+def test_a_nearly_singular_system_is_solved_in_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(linear, "STEPS_PER_CYCLE", 25)
+    monkeypatch.setattr(linear, "MAX_CYCLES", 3)
+    # Origin and destination effects of billions of flights, which only a small penalty tells apart.
+    rng = np.random.default_rng(0)
+    flights = np.round(10 ** rng.uniform(2, 8, (150, 150))) * (rng.random((150, 150)) < 0.03)
+    matrix = np.block([[np.diag(flights.sum(1)), flights], [flights.T, np.diag(flights.sum(0))]]) + 10 * np.eye(300)
+    values = rng.normal(size=300)
+    terms = [(row, column, matrix[row, column]) for row, column in zip(*np.nonzero(matrix))]
+    columns = "equation bigint, unknown bigint, coefficient double, target double"
+    found = linear.solve(frame(spark, columns, [(*term, term[2] * values[term[1]]) for term in terms]))
+    assert [value for _, value in rows(found)] == pytest.approx(values, abs=1e-5)
