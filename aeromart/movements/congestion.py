@@ -5,30 +5,41 @@ from pyspark.sql import functions as F
 
 from aeromart.functions.dates import MINUTES_PER_DAY
 from aeromart.movements.timeline import with_departure_times
+from aeromart.operators.joins import broadcast_if_small
 from aeromart.operators.ranges import with_trailing_sums
 from aeromart.plans.facts import read_loaded_flights
+from aeromart.sources.scratch import materialize
 
+FLIGHTS_PER_SALT = 1_000_000
 
-def recent_traffic(loaded: DataFrame, minutes: int = 60) -> DataFrame:
+
+def recent_traffic(loaded: DataFrame, minutes: int = 60, flights_per_salt: int = FLIGHTS_PER_SALT) -> DataFrame:
     """Per flight, the other flights that actually left its origin in the ``minutes`` before its planned time.
 
     Departures are totalled per airport and minute, and the trailing sums are taken over those
-    totals. A flight then needs a single lookup, however busy its airport is.
+    totals. A flight then needs a single lookup, however busy its airport is. Where very many are due
+    in one minute, they look it up in groups of about ``flights_per_salt``.
     """
     flights = with_departure_times(loaded)
     delay, actual = F.col("departure_delay"), F.col("event") == "actual_departure"
     # Planned minutes count nothing; they are there so that every flight finds a row to look up.
     events = flights.unpivot(["origin_airport", delay], ["actual_departure", "planned_departure"], "event", "minute")
-    cells = events.groupBy("origin_airport", "minute").agg(
-        F.count_if(actual).alias("departures"), F.sum(F.when(actual, delay)).alias("delay"), F.max(~actual).alias("due")
-    )
+    cells = materialize(events.groupBy("origin_airport", "minute").agg(
+        F.count_if(actual).alias("departures"),
+        F.sum(F.when(actual, delay)).alias("delay"),
+        F.ceil(F.count_if(~actual) / flights_per_salt).alias("salts"),
+    ))
     sums = {"recent": "departures", "recent_delay": "delay"}
     trailing = with_trailing_sums(cells, ["origin_airport"], "minute", sums, minutes, max(minutes, MINUTES_PER_DAY))
-    before = trailing.where("due").select("origin_airport", F.col("minute").alias("planned_departure"), *sums)
+    cell = ["origin_airport", "minute"]
+    before = trailing.where("salts > 0").selectExpr(*cell, *sums, "explode(sequence(0, salts - 1)) AS salt")
+    crowded = broadcast_if_small(cells.where("salts > 1").select(*cell, "salts"))
+    due = flights.withColumn("minute", F.col("planned_departure")).join(crowded, cell, "left")
+    salted = due.withColumn("salt", F.pmod(F.xxhash64("line_no"), F.coalesce("salts", F.lit(1))))
     # A flight that left early lies in its own range.
     itself = delay.between(-minutes, -1).cast("int")
     others = F.col("recent") - itself
-    return flights.join(before, ["origin_airport", "planned_departure"]).select(
+    return salted.join(before, [*cell, "salt"]).select(
         "line_no",
         "origin_airport",
         others.alias("recent_departures"),

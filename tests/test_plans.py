@@ -67,6 +67,22 @@ def test_one_aircraft_at_one_airport_is_spread_over_many_tasks(session, analysis
     assert max(row["count"] for row in rows_per_task.collect()) < 6000
 
 
+def test_flights_of_one_origin_and_minute_are_looked_up_by_many_tasks(session):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    loaded = session.range(40_000, numPartitions=16).selectExpr(
+        "id AS line_no",
+        "date_add(DATE'2015-01-01', IF(id % 10 = 0, int(id), 0)) AS flight_date",
+        "800 AS scheduled_departure",
+        "'HOT' AS origin_airport",
+        "-5 AS departure_delay",
+    )
+    traffic = recent_traffic(loaded, flights_per_salt=200)
+    per_task = rows(traffic.groupBy(F.spark_partition_id(), "recent_departures").count())
+    hot_rows = [count for _, recent, count in per_task if recent == 36_000]
+    assert sum(hot_rows) == 36_001 and max(hot_rows) < 10_000
+
+
 def test_the_fact_is_numbered_in_one_shuffle_by_tasks_with_neighbouring_lines(session):
     numbered = number_rows(session.range(1000), "id", "key", block_bits=3, filled_range=(0, 999))
     assert physical_plan(numbered).lower().count("exchange shufflepartitionidpassthrough") == 1
