@@ -5,12 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.operators.joins import broadcast_if_small
+from aeromart.operators.joins import broadcast_if_small, flag_possible_matches
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 MAX_LOOKUP_ROWS = 200_000
-BITMAP_ROWS = 1 << 20
 
 
 def text_or_empty(name: str = "text") -> Column:
@@ -46,20 +45,6 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, MAX_LOOKUP_ROWS)
 
 
-def flag_possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """Add ``possible``, true for every row whose ``key`` is in ``wanted`` and for few others, without a shuffle.
-
-    The wanted keys become a bitmap of at most ``BITMAP_ROWS`` 64-bit rows, which bounds the broadcast.
-    The fuller it gets, the more rows are flagged needlessly; none is ever missed.
-    """
-    hashed = F.xxhash64(key)
-    slot, bit = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_ROWS)), hashed.bitwiseAND(63).cast("int")
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
-    bitmap = wanted.groupBy(slot.alias("_slot")).agg(bits.alias("_bits"))
-    probed = rows.withColumn("_slot", slot).join(F.broadcast(bitmap), "_slot", "left")
-    return probed.withColumn("possible", F.getbit("_bits", bit).eqNullSafe(1)).drop("_slot", "_bits")
-
-
 def left_join_sparse(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
     """Left-join notes that few rows have. Rows that certainly have none bypass the shuffle."""
     flagged = flag_possible_matches(rows, notes, key)

@@ -1,4 +1,4 @@
-"""Submitting independent Spark actions together."""
+"""Spreading work: sizing a shuffle, and submitting independent Spark actions together."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -9,6 +9,13 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+ROWS_PER_TASK = 1_000_000
+
+
+def tasks_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """Enough tasks to use every core and to give each at most about ``rows_per_task``."""
+    return max(spark.sparkContext.defaultParallelism, -(-rows // rows_per_task))
+
 
 def in_parallel(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run the actions at once, so that small ones do not leave the cluster idle in turn; returns their results.

@@ -8,6 +8,7 @@ from aeromart.functions.predicates import all_present
 from aeromart.operators.aggregates import with_percentiles
 from aeromart.operators.frames import one_row_each
 from aeromart.operators.joins import broadcast_if_small, look_up
+from aeromart.operators.repeats import possibly_repeated
 from aeromart.plans.dimensions import flight_date
 from aeromart.plans.facts import MEASURES, ROUTE, loaded_flights, read_loaded_flights
 from aeromart.sources.inputs import DELAY_CAUSES, FLIGHTS, FlightInputs, read_input
@@ -19,13 +20,14 @@ FLIGHT_IDENTITY = ("airline", "flight_number", "origin_airport", "scheduled_depa
 def find_duplicates(flights: DataFrame) -> DataFrame:
     """The flights that several raw rows report: their ``copies``, and how many ``versions`` differ.
 
-    Rows that lack part of a flight's identity are left out. Equal rows are counted together before
-    anything is shuffled, so a flight may have any number of copies.
+    Rows that lack part of a flight's identity are left out. Only those whose identity may repeat are
+    compared whole. Equal rows are counted together before they are shuffled, so a flight may have any
+    number of copies.
     """
     identity = ["year", "month", "day", *FLIGHT_IDENTITY]
     content = [name for name in flights.columns if name != "line_no"]
     versions = (
-        flights.where(all_present(*identity))
+        possibly_repeated(flights.where(all_present(*identity)), identity)
         .groupBy(*content)
         .agg(F.min("line_no").alias("first"), F.max("line_no").alias("last"), F.count("*").alias("copies"))
     )

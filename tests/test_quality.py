@@ -4,12 +4,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from aeromart.errors import ConstraintError
+from aeromart.operators.repeats import possibly_repeated
 from aeromart.plans.star import read_star
 from aeromart.quality.constraints import verify_star
 from aeromart.quality.integrity import account_for_rows, audit_airports, find_orphans
+from aeromart.quality.plausibility import find_duplicates
 from aeromart.quality.reconciliation import reconcile
 from tests import sample
-from tests.support import rows
+from tests.support import physical_plan, rows
 
 
 def test_the_audit_counts_raw_rows_and_each_orphan_once(spark, inputs):
@@ -43,3 +45,17 @@ def test_reconciliation_notices_a_wrong_key_that_no_count_shows(loaded_warehouse
     assert rows(reconcile(star, inputs)) == [(2015, 1, 6, 6, True)]
     miskeyed = star.facts.withColumn("airline_id", F.expr("if(flight_id = 2, 4, airline_id)"))
     assert rows(reconcile(replace(star, facts=miskeyed), inputs)) == [(2015, 1, 6, 6, False)]
+
+
+def test_only_flights_that_may_repeat_are_compared_whole(spark):
+    once = [sample.flight(line, flight_number=line, scheduled_departure=800) for line in range(1, 50)]
+    again = [{**once[6], "line_no": 50}, {**once[6], "line_no": 51, "distance": 1}]
+    found = find_duplicates(sample.flights(spark, once + again))
+    assert "BroadcastHashJoin" in physical_plan(found).partition("partial_min(line_no")[2]
+    assert rows(found, "first_line_no", "last_line_no", "copies", "versions") == [(7, 51, 3, 2)]
+
+
+def test_repeated_keys_are_all_kept_also_beside_a_very_frequent_one(spark):
+    keyed = spark.range(3000).selectExpr("id", "CASE WHEN id < 20 THEN id % 10 WHEN id < 2000 THEN id END AS key")
+    kept = {number for number, _ in rows(possibly_repeated(keyed, ["key"], rows_per_task=100))}
+    assert kept >= {*range(20), *range(2000, 3000)} and len(kept) < 1200
