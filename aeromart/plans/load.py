@@ -2,8 +2,8 @@
 
 A load takes a census of its input, stores the dimensions, and then the fact. It reads the flights
 twice and shuffles them once. The fact may be stored in slices of consecutive lines. The load records
-its progress after each write, so one that stops, however it stops, resumes at the first unrecorded
-write and ends with the same tables.
+its progress after each slice and each run of batches, so one that stops, however it stops, resumes at
+the first unrecorded write and ends with the same tables.
 """
 
 import logging
@@ -170,7 +170,7 @@ def _store_slices(change: StarChange, keyed: DataFrame, census: Census, options:
         blocks["filled_range"] = (first, last) if census.is_dense else None
         numbered = number_rows(keep_loadable(lines), "line_no", "flight_id", after, **blocks)
         numbered = with_lineage(numbered, plan["source"])
-        _append_batches(change, numbered, after + census.loadable_between(first, last), options.batch_rows)
+        _append_missing(change, numbered, after + census.loadable_between(first, last), options.batch_rows)
         if plan["park_orphans"]:
             change.park_orphans(with_lineage(lines, plan["source"]))
         plan.update(pending=plan["pending"][1:], ids_before_slice=change.progress.last_flight_id)
@@ -183,15 +183,11 @@ def _store_slices(change: StarChange, keyed: DataFrame, census: Census, options:
     return report
 
 
-def _append_batches(change: StarChange, numbered: DataFrame, last_id: int, batch_rows: int | None) -> None:
-    """Append those facts of a slice, up to ``last_id``, that are not stored yet. The last write is not recorded."""
-    if batch_rows:
-        numbered = materialize(numbered)
-    while (stored := change.progress.last_flight_id) < last_id:
-        count = min(batch_rows or last_id, last_id - stored)
-        change.append_facts(numbered.where(F.col("flight_id").between(stored + 1, stored + count)), count)
-        if stored + count < last_id:
-            change.record()
+def _append_missing(change: StarChange, numbered: DataFrame, last_id: int, batch_rows: int | None) -> None:
+    """Append those facts of a slice, up to ``last_id``, that are not stored yet. The last writes are not recorded."""
+    if (stored := change.progress.last_flight_id) < last_id:
+        missing = numbered.where(F.col("flight_id").between(stored + 1, last_id))
+        change.append_facts(missing, last_id - stored, batch_rows)
 
 
 def _finish(change: StarChange, census: Census) -> None:

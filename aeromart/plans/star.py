@@ -14,10 +14,14 @@ from aeromart.plans.facts import MEASURES, OTHER_VALUES, ROLES, with_code_keys,
 from aeromart.plans.progress import STAR_PROGRESS, read_progress, record_progress
 from aeromart.schema import D_AIRLINES, D_AIRPORTS, D_TIME, DIMENSIONS, F_FLIGHTS, LINEAGE, STORED_FLIGHTS, Table
 from aeromart.sources.inputs import REQUIRED_COLUMNS
+from aeromart.sources.scratch import materialize_parts, scratch_scope
 from aeromart.sources.warehouse import Warehouse
 
 MAIN_SOURCE = "flights"
 
+# The most batches that a restart repeats. It is odd, so that steps still reach those that restart the progress table.
+BATCHES_PER_RECORD = 125
+
 # While one of these jobs is unfinished, the star cannot be read. The others only add facts, all in one step.
 LOAD, APPEND, CORRECTION, EXTENSION = EXCLUSIVE_JOBS = ("load", "append", "correction", "extension")
 
@@ -134,10 +138,18 @@ class StarChange:
         after = self.progress.last_flight_id
         return number_rows(rows, position, "flight_id", after, block_bits=block_bits, block_sizes=block_sizes)
 
-    def append_facts(self, numbered: DataFrame, count: int) -> None:
-        """Append the rows, with their lineage, that have the next ``count`` free ids."""
-        self.warehouse.append(STORED_FLIGHTS, as_stored_facts(self.warehouse, self.stamp(numbered)))
-        self.progress.last_flight_id += count
+    def append_facts(self, numbered: DataFrame, count: int, batch_rows: int | None = None) -> None:
+        """Append the rows, with their lineage, that have the next ``count`` free ids.
+
+        With ``batch_rows``, each run of that many ids is a write and a step of its own. They are recorded
+        ``BATCHES_PER_RECORD`` at a time; recording the last ones is left to the caller.
+        """
+        if batch_rows:
+            with scratch_scope(self.warehouse.spark):
+                self._append_batches(numbered, count, batch_rows)
+        else:
+            self.warehouse.append(STORED_FLIGHTS, as_stored_facts(self.warehouse, self.stamp(numbered)))
+            self.progress.last_flight_id += count
 
     def park_orphans(self, keyed: DataFrame) -> None:
         """Keep those keyed rows, with their lineage, that would load if their airports were listed."""
@@ -146,6 +158,19 @@ class StarChange:
         orphans = keyed.where(otherwise_loadable & any_of(unknown.values()))
         self.warehouse.append(PARKED_FLIGHTS, self.stamp(orphans.withColumns(unknown)))
 
+    def _append_batches(self, numbered: DataFrame, count: int, batch_rows: int) -> None:
+        first_step, after = self.progress.step, self.progress.last_flight_id
+        stamped = numbered.withColumn("write_no", F.expr(f"(flight_id - {after + 1}) DIV {batch_rows}") + first_step)
+        batch_of = materialize_parts(as_stored_facts(self.warehouse, stamped), "write_no")
+        steps = range(first_step, first_step + (count + batch_rows - 1) // batch_rows)
+        for done in range(0, len(steps), BATCHES_PER_RECORD):
+            if done:
+                self.record()
+            due = steps[done : done + BATCHES_PER_RECORD]
+            self.warehouse.append_each(STORED_FLIGHTS, map(batch_of, due))
+            self.progress.step = due[-1]
+            self.progress.last_flight_id = after + min((done + len(due)) * batch_rows, count)
+
 
 def with_lineage(rows: DataFrame, source: Column | str, corrected: bool = False) -> DataFrame:
     """Add the ``source`` whose lines ``line_no`` counts, and whether a correction supplied the values."""

@@ -73,6 +73,11 @@ class Folder:
         if self.exists(new_name) or not self._file_system.rename(self._entry(name), self._entry(new_name)):
             raise FileExistsError(self.path(new_name))
 
+    def move(self, name: str, new_name: str) -> None:
+        """Like :meth:`rename`, into a folder that may not exist yet."""
+        self._file_system.mkdirs(self._entry(new_name).getParent())
+        self.rename(name, new_name)
+
     def claim(self, name: str) -> None:
         """Note that this application is about to make a folder. One that is there already is not its own."""
         if not self.is_own(name) and not self.exists(name):
@@ -89,9 +94,7 @@ class Folder:
             self._file_system.delete(self._entry(name), True)
             _OWN_FOLDERS.discard(self.path(name))
         elif self.exists(name):
-            kept = f"{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}/{name}"
-            self._file_system.mkdirs(self._entry(kept).getParent())
-            self.rename(name, kept)
+            self.move(name, f"{SUPERSEDED}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid4().hex[:8]}/{name}")
 
     def create_temporary(self, prefix: str) -> str:
         """Make a subfolder with a new random name that lasts until the application ends; returns its URI."""

@@ -1,7 +1,7 @@
 """Intermediate tables, kept in the cluster's shared checkpoint folder so that they outlive executors."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -49,6 +49,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_parts(rows: DataFrame, number: str) -> Callable[[int], DataFrame]:
+    """Compute the rows once; returns a reader of those with a given ``number`` that opens no other's files."""
+    spark, schema = rows.sparkSession, rows.schema
+    path = scratch_path(spark, "parts")
+    rows.withColumn("part", rows[number]).write.partitionBy("part").parquet(path)
+    return lambda part: spark.read.schema(schema).parquet(f"{path}/part={part}")
+
+
 @cache
 def _application_folder(context, shared: str | None) -> str:
     if not shared:

@@ -11,13 +11,15 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aeromart.errors import WarehouseError
 from aeromart.functions.text import sql_literal
+from aeromart.operators.parallel import in_parallel
 from aeromart.schema import Table
 from aeromart.sources.files import Folder
 from aeromart.sources.scratch import scratch_path
@@ -92,6 +94,29 @@ class Warehouse:
         self.create(table)
         self._in_stored_shape(table, rows).write.insertInto(self.name_of(table))
 
+    def append_each(self, table: Table, batches: Iterable[DataFrame]) -> None:
+        """Append each batch by a write of its own, several at a time.
+
+        Spark's writes cannot share a folder while they run. So each gets one in ``_staging``, and
+        their files move into the table once all have succeeded.
+        """
+
+        def write(number: int, rows: DataFrame) -> None:
+            writer = self._in_stored_shape(table, rows).write.partitionBy(*table.partition_by)
+            writer.parquet(self.folder.path(f"{staged}/{number}"))
+
+        self.create(table)
+        self._stored_columns(table)
+        staged = self._fresh_staging(table)
+        in_parallel(self.spark, (partial(write, *batch) for batch in enumerate(batches)))
+        # Should the moves stop midway, the next use of the table looks for new partitions.
+        del self._columns[table.name]
+        for name in self.folder.find(f"{staged}/*/{'*/' * len(table.partition_by)}part-*"):
+            self.folder.move(name, f"{table.name}/{name.split('/', 3)[3]}")
+        self.folder.discard(staged)
+        self._adopt(table)
+        self.spark.catalog.refreshTable(self.name_of(table))
+
     def overwrite(self, table: Table, rows: DataFrame, partitions: Collection[str] | None = None) -> None:
         """Store rows that come from elsewhere in place of the table, or of named partitions that hold them all."""
         self.create(table)
@@ -112,9 +137,7 @@ class Warehouse:
         ``arrange`` partitions it into the final files.
         """
         self.create(table)
-        staged, shaped = f"{_STAGING}/{table.name}", self._in_stored_shape(table, rows)
-        self.folder.discard(staged)
-        self.folder.claim(staged)
+        shaped, staged = self._in_stored_shape(table, rows), self._fresh_staging(table)
         shaped.write.partitionBy(*table.partition_by).parquet(self.folder.path(staged))
         if check:
             check(self.spark.read.schema(shaped.schema).parquet(self.folder.path(staged)))
@@ -129,6 +152,12 @@ class Warehouse:
             if partitions := partitions_holding(table, self.read(table).where(condition)):
                 self.rewrite(table, self.read(table, partitions).where(~condition.eqNullSafe(True)), partitions)
 
+    def _fresh_staging(self, table: Table) -> str:
+        staged = f"{_STAGING}/{table.name}"
+        self.folder.discard(staged)
+        self.folder.claim(staged)
+        return staged
+
     def _is_being_rewritten(self, table: Table) -> bool:
         return self.folder.exists(f"{_STAGING}/{table.name}/{_READY}")
 

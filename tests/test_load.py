@@ -9,8 +9,10 @@ from pyspark import TaskContext
 from aeromart.errors import ConstraintError, WarehouseError
 from aeromart.maintenance.reset import reset_star
 from aeromart.plans.load import LoadOptions, LoadReport, append_flights, load_star
+from aeromart.plans.progress import STAR_PROGRESS
 from aeromart.plans.star import PARKED_FLIGHTS, StarChange, is_unfinished, read_star
 from aeromart.schema import D_TIME, F_FLIGHTS, STORED_FLIGHTS
+from aeromart.sources.files import Folder
 from aeromart.sources.warehouse import Warehouse
 from tests import sample
 from tests.sample import AIRLINE_ROWS, AIRPORT_ROWS, flight
@@ -144,6 +146,28 @@ def test_each_batch_is_a_write_of_its_own(warehouse, inputs):
     assert len({path.name.split("-", 2)[2] for path in data_files(warehouse, STORED_FLIGHTS)}) == 2
 
 
+def test_batches_do_not_wait_for_a_record_of_the_one_before(warehouse, inputs):
+    load_star(warehouse, inputs, LoadOptions(batch_rows=1))
+    assert facts(warehouse) == FACTS
+    assert len({path.name.split("-", 2)[2] for path in data_files(warehouse, STORED_FLIGHTS)}) == 6
+    assert rows(warehouse.read(STAR_PROGRESS), "step", "last_flight_id") == [(1, 0), (7, 6)]
+
+
+@pytest.mark.parametrize("moved", [0, 4], ids=["among the first batches", "after a record"])
+def test_a_load_that_stops_while_batches_enter_the_table_stores_each_once(warehouse, inputs, monkeypatch, moved):
+    def is_due(folder, name, new_name):
+        return new_name.startswith(STORED_FLIGHTS.name) and len(data_files(warehouse, STORED_FLIGHTS)) == moved
+
+    monkeypatch.setattr("aeromart.plans.star.BATCHES_PER_RECORD", 3)
+    with crash_on(Folder, "move", is_due):
+        load_star(warehouse, inputs, LoadOptions(batch_rows=1))
+    load_star(warehouse, inputs, LoadOptions(batch_rows=1))
+    assert [row[:11] for row in plain_rows(warehouse, STORED_FLIGHTS)] == FACTS
+    # Resuming is a step too, so the batches that were not recorded come one step later.
+    steps = [(key, key + (key > moved // 3 * 3)) for key in range(1, 7)]
+    assert rows(warehouse.read(STORED_FLIGHTS), "flight_id", "write_no") == steps
+
+
 def test_a_load_cannot_be_resumed_with_other_flights(spark, warehouse, inputs):
     load_star(warehouse, inputs, LoadOptions(max_slices=0))
     with pytest.raises(WarehouseError, match="other flights"):
