@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aeromart.functions.predicates import all_present
-from aeromart.operators.joins import look_up
+from aeromart.functions.predicates import all_present, any_of
+from aeromart.operators.joins import left_join_in_ranges, look_up
 from aeromart.operators.keys import number_rows
 from aeromart.plans.load import load_temporary_star
 from aeromart.plans.star import EXTENSION, MAIN_SOURCE, StarChange, read_star
 from aeromart.schema import STORED_FLIGHTS, Table
 from aeromart.sources.inputs import FLIGHTS, read_input
 from aeromart.sources.scratch import materialize
-from aeromart.sources.warehouse import Warehouse, partition_name, partitions_holding
+from aeromart.sources.warehouse import Warehouse, partitions_holding
 
 D_AIRCRAFT = Table("d_aircraft", {"aircraft_id": "int", "tail_number": "string"}, primary_key="aircraft_id")
 
@@ -23,21 +23,28 @@ def extend_star(warehouse: Warehouse, flights: DataFrame, source: str = MAIN_SOU
     """Give the facts that came from these raw ``flights`` their aircraft and timetable.
 
     New tail numbers, compared exactly, take the next free keys in the order of their first lines.
-    Only months with a fact that lacks its values are rewritten, so extending again changes nothing.
+    The first extension rewrites the months that hold facts of the source. Later ones rewrite only
+    months with a fact that lacks its values, so extending again changes nothing.
     Facts that are loaded later have nulls until the star is extended with their source.
     """
     change = StarChange(warehouse, EXTENSION)
     change.begin()
     _add_aircraft(warehouse, flights)
+    was_extended = ADDED_COLUMNS.keys() <= set(warehouse.read(STORED_FLIGHTS).columns)
     warehouse.add_columns(STORED_FLIGHTS, ADDED_COLUMNS)
     keyed = look_up(flights, "tail_number", warehouse.read(D_AIRCRAFT), "tail_number", {"aircraft_id": "aircraft_id"})
-    stored = F.struct(*ADDED_COLUMNS)
-    given = keyed.select(F.lit(source).alias("source"), "line_no", stored.alias("given"))
-    facts = warehouse.read(STORED_FLIGHTS).join(given, ["source", "line_no"], "left")
-    if months := partitions_holding(STORED_FLIGHTS, facts.where(F.col("given") != stored)):
-        filled = facts.withColumns({name: F.coalesce("given", stored)[name] for name in ADDED_COLUMNS})
-        in_months = partition_name(STORED_FLIGHTS).isin(*months)
-        warehouse.rewrite(STORED_FLIGHTS, filled.where(in_months), months, arrange=_by_id)
+    names = {name: f"given_{name}" for name in ADDED_COLUMNS}
+    given = keyed.select(F.lit(source).alias("source"), "line_no", F.lit(True).alias("is_given"), *ADDED_COLUMNS)
+    given = given.withColumnsRenamed(names)
+    lacking = warehouse.read(STORED_FLIGHTS).where(F.col("source") == source)
+    if was_extended:
+        differs = any_of(~F.col(name).eqNullSafe(F.col(new)) for name, new in names.items())
+        lacking = lacking.join(given, ["line_no", "source"]).where(differs)
+    if months := partitions_holding(STORED_FLIGHTS, lacking):
+        facts = left_join_in_ranges(warehouse.read(STORED_FLIGHTS, months), given, "line_no", "source")
+        values = {name: F.when(F.col("is_given"), F.col(new)).otherwise(F.col(name)) for name, new in names.items()}
+        filled = facts.withColumns(values).sortWithinPartitions("year", "month", "flight_id")
+        warehouse.rewrite(STORED_FLIGHTS, filled, months, keep_files=True)
     change.finish()
 
 
@@ -59,8 +66,3 @@ def _add_aircraft(warehouse: Warehouse, flights: DataFrame) -> None:
     if not new.isEmpty():
         numbered = number_rows(new, "line_no", "aircraft_id", after=stored.count())
         warehouse.rewrite(D_AIRCRAFT, stored.unionByName(D_AIRCRAFT.conform(numbered)))
-
-
-def _by_id(facts: DataFrame) -> DataFrame:
-    """The join scatters each month over all tasks; this restores few files with narrow ranges of ids."""
-    return facts.orderBy("year", "month", "flight_id")

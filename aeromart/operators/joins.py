@@ -5,16 +5,20 @@ Joins to stored tables carry no hint: Spark broadcasts a side whose files are be
 """
 
 from collections.abc import Mapping, Sequence
+from math import inf
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import floor_to
+from aeromart.operators.parallel import tasks_for
 from aeromart.sources.scratch import materialize
 
 MAX_BROADCAST_ROWS = 1_000_000
 ROWS_PER_SALT = 256
 BITMAP_ROWS = 1 << 20
+DRAWS_PER_RANGE = 200
 
 
 def broadcast_if_small(rows: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -56,6 +60,27 @@ def flag_possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataF
     return probed.withColumn("possible", F.getbit("_bits", bit).eqNullSafe(1)).drop("_slot", "_bits")
 
 
+def left_join_in_ranges(rows: DataFrame, other: DataFrame, position: str, *keys: str) -> DataFrame:
+    """Left-join on an integer ``position`` and further keys, so that each task gets one range of positions.
+
+    A plain join scatters neighbouring rows, and it would take another shuffle to gather them. As in a
+    sort, the ends of the ranges are estimated; they decide only where a row is joined.
+    """
+    positions = rows.select(position).union(other.select(position))
+    count = max(positions.count(), 1)
+    tasks = tasks_for(rows.sparkSession, count // 2)
+    drawn = positions.sample(min(DRAWS_PER_RANGE * tasks / count, 1.0), seed=0)
+    ends = drawn.approxQuantile(position, [number / tasks for number in range(1, tasks)], 0.05 / tasks)
+    splits = [-inf, *sorted(set(ends) or [0.0]), inf]
+    ranges = Bucketizer(splits=splits, inputCol=position, outputCol="_range", handleInvalid="keep")
+
+    def dealt(side: DataFrame) -> DataFrame:
+        numbered = ranges.transform(side).withColumn("_range", F.col("_range").cast("int"))
+        return numbered.repartitionById(len(splits) - 1, "_range")
+
+    return dealt(rows).join(dealt(other), [position, *keys, "_range"], "left").drop("_range")
+
+
 def join_as_of(rows: DataFrame, versions: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
     """Give each row the other columns of the latest version of its key at or before its time.
 

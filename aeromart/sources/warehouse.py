@@ -129,12 +129,14 @@ class Warehouse:
         partitions: Collection[str] | None = None,
         check: Callable[[DataFrame], None] | None = None,
         arrange: Callable[[DataFrame], DataFrame] | None = None,
+        keep_files: bool = False,
     ) -> None:
         """Like :meth:`overwrite`, for rows that are computed from the very rows they replace.
 
         An overwrite that stops midway has lost those, so the new rows are first copied to ``_staging``,
         from where :meth:`create` can finish the job. ``check`` may refuse that copy by raising, and
-        ``arrange`` partitions it into the final files.
+        ``arrange`` partitions it into the final files. With ``keep_files``, the rows of a partitioned
+        table are arranged already, so the copy's folders are moved into place instead.
         """
         self.create(table)
         shaped, staged = self._in_stored_shape(table, rows), self._fresh_staging(table)
@@ -142,7 +144,9 @@ class Warehouse:
         if check:
             check(self.spark.read.schema(shaped.schema).parquet(self.folder.path(staged)))
         scope = self.partitions(table) if partitions is None else sorted(partitions)
-        self.folder.create_text(f"{staged}/{_READY}", json.dumps({"partitions": scope, "columns": dict(shaped.dtypes)}))
+        moves = [name for name in scope if keep_files and name and self.folder.exists(f"{staged}/{name}")]
+        ready = {"partitions": sorted(set(scope) - set(moves)), "moves": moves, "columns": dict(shaped.dtypes)}
+        self.folder.create_text(f"{staged}/{_READY}", json.dumps(ready))
         self._install_staged(table, arrange)
 
     def delete(self, table: Table, condition: Column) -> None:
@@ -165,12 +169,28 @@ class Warehouse:
         staged = f"{_STAGING}/{table.name}"
         ready = json.loads(self.folder.read_text(f"{staged}/{_READY}"))
         self.add_columns(table, ready["columns"])
-        rows = self.spark.read.schema(Table(table.name, ready["columns"]).ddl).parquet(self.folder.path(staged))
-        refilled = [partition for partition in ready["partitions"] if self.folder.exists(f"{staged}/{partition}")]
-        self._overwrite(table, arrange(rows) if arrange else rows, ready["partitions"], refilled)
+        if moves := ready.get("moves"):
+            self._move_staged(table, moves, emptied=ready["partitions"])
+        else:
+            rows = self.spark.read.schema(Table(table.name, ready["columns"]).ddl).parquet(self.folder.path(staged))
+            refilled = [partition for partition in ready["partitions"] if self.folder.exists(f"{staged}/{partition}")]
+            self._overwrite(table, arrange(rows) if arrange else rows, ready["partitions"], refilled)
         self.folder.discard(f"{staged}/{_READY}")
         self.folder.discard(staged)
 
+    def _move_staged(self, table: Table, partitions: Collection[str], emptied: Collection[str]) -> None:
+        """A partition that is no longer staged was moved before the job stopped."""
+        for partition in emptied:
+            self.folder.discard(f"{table.name}/{partition}")
+        for folder in (f"{table.name}/{partition}" for partition in partitions):
+            if self.folder.exists(staged := f"{_STAGING}/{folder}"):
+                self.folder.discard(folder)
+                if self.folder.is_own(staged):
+                    self.folder.claim(folder)
+                self.folder.move(staged, folder)
+        self._adopt(table)
+        self.spark.catalog.refreshTable(self.name_of(table))
+
     def _overwrite(
         self, table: Table, rows: DataFrame, partitions: Collection[str], refilled: Collection[str] = ("",)
     ) -> None:

@@ -1,7 +1,9 @@
+import re
 import shutil
 from datetime import date, datetime
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from aeromart.errors import WarehouseError
@@ -17,11 +19,12 @@ from aeromart.plans.load import LoadOptions, append_flights, load_star
 from aeromart.plans.star import PARKED_FLIGHTS, StarChange, read_star
 from aeromart.quality.constraints import verify_star
 from aeromart.schema import D_AIRLINES, D_AIRPORTS, F_FLIGHTS, STORED_FLIGHTS
+from aeromart.sources.files import Folder
 from aeromart.sources.inputs import AIRPORT_CHANGES, FLIGHT_CORRECTIONS, FlightInputs, read_input, read_legacy_star
 from aeromart.sources.warehouse import Warehouse
 from tests import sample
 from tests.sample import flight
-from tests.support import crash_on, data_files, frame, plain_rows, rows
+from tests.support import crash_on, data_files, frame, physical_plan, plain_rows, rows
 
 MARCH, APRIL = datetime(2015, 3, 1), datetime(2015, 4, 1)
 
@@ -221,3 +224,44 @@ def test_an_extension_keeps_all_keys_and_lasts_through_later_jobs(spark, warehou
     compact(later, STORED_FLIGHTS)
     expected = [(1, 2, 2), (2, None, 3), (3, 1, 4), (4, None, None)]
     assert rows(read_star(later).facts, "flight_id", "aircraft_id", "flight_number") == expected
+
+
+def test_an_extension_shuffles_and_writes_the_facts_once(spark, warehouse, monkeypatch):
+    session, plans, inserted = spark.newSession(), {}, []
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    warehouse = Warehouse(session, warehouse.location)
+    inputs = sample.inputs(session, [flight(line**5, flight_number=line) for line in range(1, 41)])
+    load_star(warehouse, inputs)
+    rewrite, insert = Warehouse.rewrite, DataFrameWriter.insertInto
+
+    def noting_plan(self, table, new_rows, *arguments, **options):
+        plans[table] = physical_plan(new_rows)
+        rewrite(self, table, new_rows, *arguments, **options)
+
+    def noting_table(self, name, **options):
+        inserted.append(name)
+        insert(self, name, **options)
+
+    monkeypatch.setattr(Warehouse, "rewrite", noting_plan)
+    monkeypatch.setattr(DataFrameWriter, "insertInto", noting_table)
+    extend_star(warehouse, inputs.flights)
+    assert warehouse.name_of(STORED_FLIGHTS) not in inserted
+    assert not re.search(r"hashpartitioning\(.*line_no", plans[STORED_FLIGHTS])
+    facts = warehouse.read(STORED_FLIGHTS)
+    assert rows(facts, "flight_id", "flight_number") == [(line, line) for line in range(1, 41)]
+    files = rows(facts.groupBy(F.input_file_name()).agg(F.min("flight_id"), F.max("flight_id"), F.count("*")))
+    assert all(last - first + 1 == count for _, first, last, count in files)
+
+
+@pytest.mark.parametrize("after", [False, True], ids=["with a month taken away", "with a month replaced"])
+def test_a_stopped_extension_is_finished_and_leaves_other_sources_alone(spark, warehouse, tmp_path, after):
+    inputs = sample.inputs(spark, [flight(line, month=line, flight_number=line) for line in (1, 2)])
+    load_star(warehouse, inputs)
+    append_flights(warehouse, sample.flights(spark, [flight(1)]), source="other")
+    with crash_on(Folder, "move", lambda folder, name, new_name: new_name.endswith("month=1"), after):
+        extend_star(warehouse, inputs.flights)
+    later = Warehouse(spark, str(shutil.copytree(tmp_path / "warehouse", tmp_path / "later")))
+    extend_star(later, inputs.flights)
+    assert rows(read_star(later).facts, "flight_id", "flight_number") == [(1, 1), (2, 2), (3, None)]
+    extend_star(later, sample.flights(spark, [flight(1, flight_number=7)]), source="other")
+    assert rows(read_star(later).facts, "flight_id", "flight_number") == [(1, 1), (2, 2), (3, 7)]
