@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from aeromart.movements.timeline import with_trip_times
 from aeromart.operators.frames import one_row_each
 from aeromart.operators.ranges import count_pairs
-from aeromart.plans.facts import read_loaded_flights
+from aeromart.plans.facts import ROUTE, read_loaded_flights
 from aeromart.sources.scratch import materialize
 
 MIN_CONNECTION_MINUTES = 30
@@ -29,20 +29,16 @@ def count_connections(
     is_loop = F.col("origin_airport") == F.col("destination_airport")
     is_loop &= F.col("scheduled_time").between(-max_minutes, -min_minutes)
     roles = {
-        "arrival": {"airport": F.col("destination_airport"), **ready},
-        "departure": {"airport": F.col("origin_airport"), **leaving},
+        "arrival": {"airport": F.col("destination_airport"), **ready, "probes": F.lit(1), "points": F.lit(0)},
+        "departure": {"airport": F.col("origin_airport"), **leaving, "probes": F.lit(0), "points": F.lit(1)},
     }
     loop_is_missed = F.when(is_loop, leaving["y"] < ready["y"]).alias("loop_is_missed")
-    ends = with_trip_times(loaded).select("airline", loop_is_missed, one_row_each("role", roles))
-    arrives = F.col("role") == "arrival"
-    cells = materialize(ends.groupBy(*keys, "x", "y").agg(
-        F.count_if(arrives).alias("probes"),
-        F.count_if(~arrives).alias("points"),
-        F.count_if(arrives & F.isnotnull("loop_is_missed")).alias("loops"),
-        F.count_if(arrives & F.col("loop_is_missed")).alias("missed_loops"),
-    ))
-    pairs = count_pairs(cells, keys, max_minutes - min_minutes + 1)
-    loops = cells.where("loops > 0").selectExpr(*keys, "-loops AS in_range", "-missed_loops AS below")
+    times = ("planned_departure", "actual_departure", "planned_arrival", "actual_arrival")
+    trips = materialize(with_trip_times(loaded).select("airline", *ROUTE, *times, loop_is_missed))
+    pairs = count_pairs(trips.select("airline", one_row_each("role", roles)), keys, max_minutes - min_minutes + 1)
+    loops = trips.where(F.isnotnull("loop_is_missed")).selectExpr(
+        "airline", "destination_airport AS airport", "-1 AS in_range", "-int(loop_is_missed) AS below"
+    )
     return (
         pairs.unionByName(loops)
         .groupBy(*keys)

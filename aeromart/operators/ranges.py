@@ -1,12 +1,17 @@
 """Sums over ranges of integer time that never pair one row with another."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from math import isqrt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from aeromart.functions.numbers import floor_to, or_zero
+from aeromart.operators.parallel import ROWS_PER_TASK
+
+# Slots are hashed to this many totals, the largest of which bounds any one slot.
+SLOT_TOTALS = 1 << 16
 
 
 def with_trailing_sums(
@@ -35,12 +40,20 @@ def count_pairs(cells: DataFrame, keys: Sequence[str], length: int) -> DataFrame
 
     The ``x`` axis is cut into slots, and each slot into a square of bands and steps. In ``y`` order,
     running sums per band give the points below a probe in whole bands, and running sums per step
-    those in the band where its range ends. A range is the difference of two such prefixes. The cost
-    is three sorts, however many pairs there are, and no window outlasts one slot of one key.
+    those in the band where its range ends. The totals of the same sums give the points at any ``y``.
+    A range is the difference of two such prefixes. The cost is two sorts, however many pairs there
+    are, and no window outlasts one slot of one key. Cells may repeat; if a slot has too many for a task,
+    equal ones are merged first. They are read twice.
     """
     side = isqrt(length - 1) + 1
     slot = side * side
     x, weight = F.col("x"), F.col("probes")
+    hashed = cells.groupBy(F.pmod(F.hash(*keys, floor_to(x, slot)), F.lit(SLOT_TOTALS)))
+    totals = hashed.agg(F.sum("points").alias("points"), F.count("*").alias("cells"))
+    most_points, most_cells = totals.agg(or_zero(F.max("points")), or_zero(F.max("cells"))).first()
+    if most_cells > ROWS_PER_TASK:
+        cells = cells.groupBy(*keys, "x", "y").agg(*(F.sum(name).alias(name) for name in ("probes", "points")))
+    counters = _Counters(side, bits=max(most_points.bit_length(), 1))
 
     def event(at: Column, point: Column | int = 0, prefix: Column | int = 0, whole: Column | int = 0) -> Column:
         """A ``point``, or a weighted request for the points of its slot: the ``prefix`` before it, or the ``whole``."""
@@ -53,22 +66,50 @@ def count_pairs(cells: DataFrame, keys: Sequence[str], length: int) -> DataFrame
     events = events.where((F.col("point") != 0) | (F.col("prefix") != 0))
     offset = F.pmod(x, F.lit(slot)).cast("int")
     place = {"slot": floor_to(x, slot), "band": (offset / side).cast("int"), "step": offset % side}
-    counted = events.withColumns({**place, "below": F.lit(0)}).drop("x").repartition(*keys, "slot")
+    counted = events.withColumns(place).drop("x").repartition(*keys, "slot")
 
+    reaches = {"in_range": Window.unboundedFollowing, "below": Window.currentRow}
     for within, digit in ((["slot"], "band"), (["slot", "band"], "step")):
+        # A sort is fast where its first column decides. This one also keeps the bands of a slot together.
+        lead = F.shiftright(F.xxhash64("slot", *keys), 1) if digit == "band" else F.col("_lead") + F.col("band")
         # A probe sorts before points with the same y, which are not below it.
-        lower = Window.partitionBy(*within, *keys).orderBy("y", "point").rowsBetween(Window.unboundedPreceding, 0)
-        before = [F.sum(F.when(F.col(digit) < limit, F.col("point"))).over(lower) for limit in range(1, side)]
-        below = F.col("below") + F.col("prefix") * or_zero(F.get(F.array(*before), F.col(digit) - 1))
-        if digit == "band":
-            below += F.col("whole") * F.sum("point").over(lower)
-        counted = counted.withColumn("below", below)
-
-    # What is in range does not depend on y, so one row per x is enough to count it.
-    totals = [F.sum(name).alias(name) for name in ("point", "prefix", "whole", "below")]
-    per_x = counted.groupBy(*keys, *place).agg(*totals)
-    along = Window.partitionBy("slot", *keys).orderBy("band", "step")
-    points_before = F.sum("point").over(along.rowsBetween(Window.unboundedPreceding, 0)) - F.col("point")
-    points_in_slot = F.sum("point").over(along.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    ranged = per_x.withColumn("in_range", F.col("prefix") * points_before + F.col("whole") * points_in_slot)
-    return ranged.groupBy(*keys).agg(F.sum("in_range").alias("in_range"), F.sum("below").alias("below"))
+        by_y = Window.partitionBy("_lead", *within, *keys).orderBy("y", "point")
+        counted = counted.withColumn("_lead", lead).withColumns({
+            f"_{name}": counters.summed(F.col(digit), F.col("point"), by_y.rowsBetween(Window.unboundedPreceding, end))
+            for name, end in reaches.items()
+        })
+        for name in reaches:
+            sums = F.col(f"_{name}")
+            so_far = F.col("whole") * counters.before(sums, F.lit(side)) if digit == "band" else F.col(name)
+            counted = counted.withColumn(name, so_far + F.col("prefix") * counters.before(sums, F.col(digit)))
+    return counted.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in reaches))
+
+
+@dataclass(frozen=True)
+class _Counters:
+    """For each digit below ``base``, the weight of the rows with that digit or a smaller one.
+
+    A window pays for each sum that it keeps, so counters that never exceed ``bits`` share 64-bit integers.
+    """
+
+    base: int
+    bits: int
+
+    @property
+    def per_word(self) -> int:
+        return 63 // self.bits
+
+    def summed(self, digit: Column, weight: Column, window: WindowSpec) -> Column:
+        """The counters over a window, as an array of integers."""
+        words = []
+        for first in range(0, self.base, self.per_word):
+            held = range(first, min(first + self.per_word, self.base))
+            units = [sum(1 << self.bits * (top - first) for top in held if own <= top) for own in range(self.base)]
+            words.append(F.sum(F.get(F.lit(units).cast("array<bigint>"), digit) * weight).over(window))
+        return F.array(*words)
+
+    def before(self, sums: Column, digit: Column) -> Column:
+        """From :meth:`summed`, the weight of the rows with a smaller digit."""
+        word, place = F.floor((digit - 1) / self.per_word).cast("int"), (digit - 1) % self.per_word
+        shifted = F.call_function("shiftright", F.get(sums, word), place * self.bits)
+        return or_zero(shifted.bitwiseAND((1 << self.bits) - 1))

@@ -90,6 +90,21 @@ def test_pairs_are_counted_exactly(spark, length):
     assert rows(count_pairs(cells, ["k"], length)) == [(key, in_range[key], below[key]) for key in "ab"]
 
 
+@pytest.mark.parametrize("weight", [1, 41, 10**6, 10**13])
+def test_pairs_are_counted_exactly_however_many_points_a_slot_has(spark, weight):
+    places = [(x, x * 37 % 11) for x in range(-20, 230)]
+    cells = frame(spark, "k string, x int, y int, probes int, points bigint", [(None, *at, 1, weight) for at in places])
+    pairs = [point_y < y for x, y in places for point_x, point_y in places if x <= point_x < x + 91]
+    assert rows(count_pairs(cells, ["k"], 91)) == [(None, len(pairs) * weight, sum(pairs) * weight)]
+
+
+def test_pairs_are_counted_with_two_sorts_and_few_running_sums(spark):
+    cells = frame(spark, "k string, x int, y int, probes int, points int", [("a", x, x, 1, 9) for x in range(200)])
+    plan = physical_plan(count_pairs(cells, ["k"], 91))
+    assert plan.count("Sort [") == 2 and plan.count("windowspecdefinition") == 8
+    assert rows(count_pairs(cells.limit(0), ["k"], 91)) == []
+
+
 def test_as_of_join_takes_the_latest_version_at_or_before_each_row(spark):
     versions = frame(spark, "k string, t int, name string", [("a", None, "first"), ("a", 5, None), ("b", 5, "late")])
     days = frame(spark, "k string, t int", [("a", 4), ("a", 5), ("b", 4), ("b", 5), ("c", 9)])
