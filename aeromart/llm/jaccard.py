@@ -179,17 +179,25 @@ def _rarest_shingles(sets: DataFrame, join: JaccardJoin) -> DataFrame:
     """Per set, the ``probes`` of which a linked set shares one, and the ``pool`` of which it shares a subset.
 
     If two sets share n shingles, the k rarest of those are not among the n - k most frequent of either.
-    ``scanned`` is the length of the probes' inverted lists.
+
+    ``scanned`` is the part of the probes' inverted lists that subsets would spare the set. A subset's worth
+    of lists that begin with one node are taken to hold the same sets, such as near copies. Those would meet
+    under every subset too, so only what a list has beyond their number counts.
     """
     postings = sets.select("node", "size", F.explode("shingles").alias("shingle"))
-    frequencies = postings.groupBy("shingle").agg(F.count("*").alias("frequency")).where("frequency > 1")
+    lists = postings.groupBy("shingle").agg(F.count("*").alias("frequency"), F.min("node").alias("head"))
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "shingle"))
-    placed = postings.join(lookup(frequencies), "shingle").withColumn("beyond", place - join.least_overlap())
-    is_probe = F.col("beyond") >= 0
-    return materialize(placed.where(F.col("beyond") > -join.subset_size).groupBy("node", "size").agg(
+    placed = postings.join(lookup(lists.where("frequency > 1")), "shingle")
+    pooled = placed.withColumn("beyond", place - join.least_overlap()).where(F.col("beyond") > -join.subset_size)
+    is_probe, frequency = F.col("beyond") >= 0, F.col("frequency")
+    alike = F.count("*").over(Window.partitionBy("node", "head")) >= join.subset_size
+    met_anyway = F.max(F.when(F.col("alike"), frequency).otherwise(0))
+    lengths = F.collect_list(F.when(is_probe, frequency))
+    scanned = F.aggregate(lengths, F.lit(0.0), lambda total, length: total + F.greatest(length - met_anyway, F.lit(1)))
+    return materialize(pooled.withColumn("alike", alike).groupBy("node", "size").agg(
         F.sort_array(F.collect_list("shingle")).alias("pool"),
         F.collect_list(F.when(is_probe, F.col("shingle"))).alias("probes"),
-        F.sum(F.when(is_probe, F.col("frequency")).otherwise(0)).alias("scanned"),
+        scanned.alias("scanned"),
     ))
 
 

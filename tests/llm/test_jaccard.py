@@ -1,3 +1,4 @@
+import logging
 import random
 from fractions import Fraction
 from itertools import combinations
@@ -101,6 +102,24 @@ def test_the_boundary_minimises_the_total_cost():
     assert cheapest_boundary([(90, 300, 20), (20, 10, 8), (40, 50, 5000), (5, 1, 4)]) == 40
 
 
+def groups_and_boundary(spark, caplog, texts, join):
+    with caplog.at_level(logging.INFO, "aeromart.llm.jaccard"):
+        groups = {label for (label,) in rows(near_duplicate_groups(documents(spark, texts), join), "component_id")}
+    [boundary] = [record.args[0] for record in caplog.records if record.name == "aeromart.llm.jaccard"]
+    return groups, boundary
+
+
+def test_many_near_copies_are_not_filed_under_all_their_subsets(spark, caplog):
+    words = [f"w{place}" for place in range(100)]
+    texts = [" ".join([*words[: copy % 100], f"edit{copy}", *words[copy % 100 + 1 :]]) for copy in range(300)]
+    assert groups_and_boundary(spark, caplog, texts, JaccardJoin(3, 0.8)) == ({0}, 0)
+
+
+def test_small_sets_that_share_single_common_words_are_filed_under_their_subsets(spark, caplog):
+    texts = [" ".join(f"w{row}-{(a + b * row) % 17}" for row in range(5)) for a in range(17) for b in range(17)]
+    assert groups_and_boundary(spark, caplog, texts, JaccardJoin(1, 0.8)) == (set(range(289)), 5)
+
+
 def test_long_chains_become_stars(spark):
     order = random.Random(2).sample(range(120), 120)
     links = [(max(pair), min(pair)) for place, pair in enumerate(zip(order, order[1:])) if place != 70]
