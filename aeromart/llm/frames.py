@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from aeromart.operators.joins import broadcast_if_small, flag_possible_matches
+from aeromart.operators import joins
+from aeromart.operators.joins import BITMAP_ROWS, broadcast_if_small
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -45,6 +46,11 @@ def lookup(rows: DataFrame) -> DataFrame:
     return broadcast_if_small(rows, MAX_LOOKUP_ROWS)
 
 
+def flag_possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Add ``possible``, true for every row whose ``key`` is in ``wanted``, from a bitmap of ``BITMAP_ROWS``."""
+    return joins.flag_possible_matches(rows, wanted, key, BITMAP_ROWS)
+
+
 def left_join_sparse(rows: DataFrame, notes: DataFrame, key: str) -> DataFrame:
     """Left-join notes that few rows have. Rows that certainly have none bypass the shuffle."""
     flagged = flag_possible_matches(rows, notes, key)

@@ -46,14 +46,14 @@ def keep_listed(rows: DataFrame, column: str, listing: DataFrame, key: str) -> D
     return rows.join(listing.select(F.col(key).alias(column)), column, "left_semi")
 
 
-def flag_possible_matches(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+def flag_possible_matches(rows: DataFrame, wanted: DataFrame, key: str, bitmap_rows: int = BITMAP_ROWS) -> DataFrame:
     """Add ``possible``, true for every row whose ``key`` is in ``wanted`` and for few others, without a shuffle.
 
-    The wanted keys become a bitmap of at most ``BITMAP_ROWS`` 64-bit rows, which bounds the broadcast.
+    The wanted keys become a bitmap of at most ``bitmap_rows`` 64-bit rows, which bounds the broadcast.
     The fuller it gets, the more rows are flagged needlessly; none is ever missed.
     """
     hashed = F.xxhash64(key)
-    slot, bit = F.pmod(F.shiftright(hashed, 6), F.lit(BITMAP_ROWS)), hashed.bitwiseAND(63).cast("int")
+    slot, bit = F.pmod(F.shiftright(hashed, 6), F.lit(bitmap_rows)), hashed.bitwiseAND(63).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
     bitmap = wanted.groupBy(slot.alias("_slot")).agg(bits.alias("_bits"))
     probed = rows.withColumn("_slot", slot).join(F.broadcast(bitmap), "_slot", "left")
