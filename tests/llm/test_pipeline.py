@@ -1,10 +1,11 @@
+import logging
 from collections import Counter
 
 import pyarrow.parquet as pq
 
 from aeromart.sources.scratch import materialize
-from corpus_pipeline import STAGES, run
-from tests.llm.support import DOCUMENTS, ODD_ROWS, prose, with_clashing_columns
+from corpus_pipeline import STAGES, remove_near_copies, run
+from tests.llm.support import DOCUMENTS, ODD_ROWS, documents, prose, with_clashing_columns
 from tests.support import arrow_table, frame, rows
 
 
@@ -26,3 +27,11 @@ def test_no_documents_give_no_sequences(spark, tmp_path):
     packed = run(spark, str(tmp_path))
     assert packed.columns == ["doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset"]
     assert packed.isEmpty()
+
+
+def test_a_large_group_of_near_copies_leaves_one_and_is_not_filed_under_subsets(spark, caplog):
+    words = [f"w{place}" for place in range(150)]
+    texts = [" ".join([*words[: copy % 150], f"edit{copy}", *words[copy % 150 + 1 :]]) for copy in range(300)]
+    with caplog.at_level(logging.INFO, "aeromart.llm.jaccard"):
+        assert rows(remove_near_copies(spark, documents(spark, texts), ""), "doc_id") == [(0,)]
+    assert "sets of up to 0 shingles are joined by their subsets" in caplog.messages
